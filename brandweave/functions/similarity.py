@@ -1,8 +1,7 @@
-"""The Ratcliff-Obershelp similarity of two spellings, and two cheap upper bounds of it.
+"""The Ratcliff-Obershelp similarity of two spellings, and a cheaper upper bound of it.
 
-Spark has no built-in for the measure, so these helpers run inside the tasks of the similarity join. Matched
-characters are a common subsequence, and a common subsequence is a bag of shared characters; each bound
-therefore discards pairs without ever losing a similar one.
+Spark has no built-in for the measure, so these helpers run inside the tasks of the similarity join. The matched
+characters are always a common subsequence, so the bound discards pairs without ever losing a similar one.
 """
 
 from collections.abc import Sequence
@@ -36,32 +35,34 @@ def similarity(name: str, candidate: str) -> float:
     return 2.0 * matched / (len(name) + len(candidate)) if name or candidate else 1.0
 
 
-def code_points(texts: Sequence[str]) -> np.ndarray:
-    """A matrix with one row per text of its code points plus one, padded with zeros."""
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    filled = np.arange(lengths.max()) < lengths[:, None]
-    matrix = np.zeros(filled.shape, np.int32)
-    matrix[filled] = np.frombuffer("".join(texts).encode("utf-32-le"), "<i4") + 1
-    return matrix
+def common_subsequences(
+    names: Sequence[str], candidates: Sequence[str], rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The length of the longest common subsequence of each pair `names[row]`, `candidates[column]`.
 
+    The pairs must be ordered by the length of their candidate. This is the bit-vector recurrence of Crochemore et
+    al. (2001), run for all pairs at once with one machine word each; longer names use Python integers.
+    """
+    (name_codes, name_lengths), (codes, lengths) = _code_points(names), _code_points(candidates)
+    alphabet, name_symbols = np.unique(name_codes, return_inverse=True)
+    symbol_of = np.full(max(alphabet[-1], codes.max()) + 1, len(alphabet))
+    symbol_of[alphabet] = np.arange(len(alphabet))
 
-def common_subsequence(names: np.ndarray, candidates: np.ndarray, pairs: tuple[np.ndarray, ...]) -> np.ndarray:
-    """Longest common subsequence of each (name row, candidate row) in `pairs`, for all pairs at once.
+    # For each symbol and name, the places at which the name has it, as bits.
+    ones = (1 << int(name_lengths.max())) - 1
+    places = np.zeros((len(alphabet) + 1) * len(names), np.min_scalar_type(ones))
+    owners, bits = np.nonzero(np.arange(name_lengths.max()) < name_lengths[:, None])
+    np.add.at(places, name_symbols * len(names) + owners, 1 << bits.astype(places.dtype))
 
-    Both matrices hold small positive symbols and are padded with zeros. This is the bit-vector recurrence of
-    Crochemore et al. (2001) with one machine word per pair; names too long for one use Python integers.
-    """
-    rows, columns = pairs
-    ones = (1 << names.shape[1]) - 1
-    word = np.min_scalar_type(ones)
-    alphabet = int(max(names.max(), candidates.max())) + 1
-    positions = np.zeros((len(names), alphabet), word)
-    for at, symbols in enumerate(names.T):
-        positions[np.arange(len(names)), symbols] |= 1 << at
-    positions[:, 0] = 0
-    positions, offsets = positions.ravel(), rows * alphabet
-    unmatched = np.full(len(rows), ones, word)
-    for symbols in candidates.T:
-        hits = unmatched & positions[offsets + symbols[columns]]
-        unmatched = (unmatched + hits) | (unmatched - hits)
+    slots, starts = symbol_of[codes] * len(names), (np.cumsum(lengths) - lengths)[columns]
+    unmatched = np.full(len(rows), ones, places.dtype)
+    for at, done in enumerate(np.searchsorted(lengths[columns], np.arange(lengths[columns[-1]]), side="right")):
+        state = unmatched[done:]
+        hits = state & places.take(slots[at:].take(starts[done:]) + rows[done:])
+        unmatched[done:] = (state + hits) | (state - hits)
     return np.bitwise_count(~unmatched & ones).astype(np.int64)
+
+
+def _code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts end to end, and each text's length."""
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<i4"), np.fromiter(map(len, texts), np.int64)

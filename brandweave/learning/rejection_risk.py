@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandweave.entities.matches import attach_to_side, product_pairs
-from brandweave.entities.products import product_brands
-from brandweave.functions.dates import folder_date
+from brandweave.entities.matches import attach_to_side, calendar, product_pairs
 from brandweave.functions.keys import unordered
 from brandweave.functions.likeness import spelling_features
 from brandweave.learning.cross_fitting import cross_fit, score_with_saved_model
-from brandweave.schemas import PAIR
+from brandweave.operators.relational import with_group_size
+from brandweave.operators.triangles import triangles_per_link, vertex_degrees
+from brandweave.schemas import DATE_PARTS, PAIR
 from brandweave.sources.tables import Data, read_tables
 from brandweave.workspace import materialize, output_folder
 
@@ -19,7 +19,7 @@ KEYS = ("sku_low", "sku_high")
 def learned_rejection_risk(
     spark: SparkSession, data: Data, *, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score every matched product pair by the `risk` that a customer rejects it, from its scores and brands.
+    """Score every matched product pair by the `risk` that a customer rejects it, from its history and brands.
 
     `label` says whether one did. With `model_dir`, the output folder of an earlier run, that run's model is
     applied instead of training.
@@ -33,38 +33,43 @@ def learned_rejection_risk(
 
 
 def _examples(snapshots: DataFrame, rejections: DataFrame, product_dim: DataFrame) -> DataFrame:
-    score = F.expr("if(score BETWEEN 0 AND 1, score, NULL)")
     pairs = materialize(
         snapshots.where("sku_uuid_a != sku_uuid_b")
+        .join(calendar(snapshots), ["segment", *DATE_PARTS])
         .groupBy(*unordered(*PAIR, "sku"))
         .agg(
-            F.min(score).alias("least_score"),
-            F.max(score).alias("best_score"),
-            F.datediff(F.max(folder_date()), F.min(folder_date())).alias("days_matched"),
-            F.expr("bool_or(match_source = 'manual') AS is_manual"),
+            F.expr("avg(score) FILTER (WHERE score BETWEEN 0 AND 1) AS score"),
+            F.expr("min(recency) > 1 AS is_gone"),
+            F.expr("bool_or(sku_uuid_a < sku_uuid_b) AND bool_or(sku_uuid_a > sku_uuid_b) AS is_mirrored"),
         )
     )
-    products = (
-        pairs.select(F.explode(F.array(*KEYS)).alias("sku"))
-        .groupBy("sku")
-        .agg(F.count("*").alias("degree"))
-        .join(product_brands(product_dim).toDF("sku", "brand"), "sku", "left")
+    listings = product_dim.groupBy(F.col("uuid_n").alias("sku")).agg(
+        F.min("brand").alias("brand"), F.min("product_segment").alias("segment")
+    )
+    products = vertex_degrees(pairs.select(*KEYS)).toDF("sku", "degree").join(listings, "sku", "left")
+    pairs = (
+        pairs.join(triangles_per_link(pairs.select(*KEYS)), list(KEYS), "left")
+        .join(product_pairs(rejections).withColumn("label", F.lit(1)), list(KEYS), "left")
+        .fillna(0, ["triangles", "label"])
     )
-    pairs = pairs.join(product_pairs(rejections).withColumn("label", F.lit(1)), list(KEYS), "left").fillna(0, "label")
     for end in ("low", "high"):
         pairs = attach_to_side(pairs, products, "sku", end)
-    return pairs
+    pairs = materialize(pairs.withColumn("brands", F.sort_array(F.array("brand_low", "brand_high"))))
+    return with_group_size(pairs, "brands", "like_matches")
 
 
 def _features() -> dict[str, Column]:
     return {
         **spelling_features("brand_low", "brand_high"),
         "lacks_brand": F.expr("brand_low IS NULL OR brand_high IS NULL"),
-        "least_score": F.col("least_score"),
-        "best_score": F.col("best_score"),
-        "lacks_score": F.isnull("best_score"),
-        "days_matched": F.log1p("days_matched"),
-        "is_manual": F.col("is_manual"),
-        "lesser_degree": F.expr("ln(least(degree_low, degree_high))"),
+        "crosses_segments": F.expr("segment_low != segment_high"),
+        "rarity_of_brand_pair": F.expr("if(brand_low != brand_high, 1 / like_matches, 0)"),
+        "shares_a_partner": F.expr("triangles > 0"),
+        "unshared_partners": F.expr("ln(least(degree_low, degree_high) - triangles)"),
+        "doubt": F.expr("1 - score"),
+        "is_gone": F.col("is_gone"),
+        "is_mirrored": F.col("is_mirrored"),
+        "share_of_rarer_product": F.expr("1 / least(degree_low, degree_high)"),
+        "share_of_commoner_product": F.expr("1 / greatest(degree_low, degree_high)"),
         "greater_degree": F.expr("ln(greatest(degree_low, degree_high))"),
     }

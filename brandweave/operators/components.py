@@ -11,7 +11,6 @@ No task holds more than `rows_per_task` edges. The edges of a hub are split over
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandweave.operators.relational import balanced_join, with_group_size
-from brandweave.workspace import materialize, rows_per_task
+from brandweave.workspace import materialize, rows_per_task, tasks_for
 
 
 def connected_components(edges: DataFrame, src: str, dst: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -32,22 +31,21 @@ def connected_components(edges: DataFrame, src: str, dst: str, scope: Sequence[s
     """
     vertex = [*scope, "vertex"]
     edges = edges.select(*scope, F.col(src).alias("src"), F.col(dst).alias("dst")).dropna()
-    parents = []
-    for level in count():
-        labels = materialize(_contract(edges, scope, level))
-        if len(labels.where("opens_chunk").select("opens_chunk").take(2)) < 2:
-            break
+    # The size of the input is unknown, so adaptive execution deals out the first level. Any deal is correct.
+    labels, levels = _contract(_owned(edges, scope, 0).distinct().hint("rebalance", *scope, "src"), scope), []
+    while len(labels.select("opens_chunk").where("opens_chunk").take(2)) > 1:
         # A vertex has one row per chunk that saw it, so even a hub makes a small window.
-        tied = materialize(labels.withColumn("parent", F.min("component").over(Window.partitionBy(*vertex))))
-        parents.append(tied.where("component = parent").select(*vertex, "parent").distinct())
-        edges = tied.where("component != parent").selectExpr(*scope, "component AS src", "parent AS dst")
-    if not parents:
+        tied = materialize(labels.select(*vertex, "component", F.min("component").over(Window.partitionBy(vertex)).alias("parent")))
+        levels.append(tied.where("component = parent").select(*vertex, "parent").distinct())
+        ties = tied.where("component != parent").selectExpr(*scope, "component AS src", "parent AS dst")
+        labels = _contract(_dealt(_owned(ties, scope, len(levels)), scope), scope)
+    if not levels:
         return labels.drop("opens_chunk")
-    for level in reversed(parents):
+    for parents in reversed(levels):
         above = labels.select(*scope, F.col("vertex").alias("parent"), "component")
-        labels = balanced_join(level, above, [*scope, "parent"], "left")
-        labels = labels.select(*vertex, F.coalesce("component", "parent").alias("component"))
-    return materialize(with_group_size(materialize(labels), [*scope, "component"]))
+        labels = balanced_join(parents, above, [*scope, "parent"], "left")
+        labels = materialize(labels.select(*vertex, F.coalesce("component", "parent").alias("component")))
+    return materialize(with_group_size(labels, [*scope, "component"]))
 
 
 def least_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -63,17 +61,26 @@ def least_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.n
     return root
 
 
-def _contract(edges: DataFrame, scope: Sequence[str], level: int) -> DataFrame:
-    """Send each edge to the task of one of its ends, drawn anew per level, and label each task's edges."""
-    swap = F.expr(f"(xxhash64({level}, src), src) < (xxhash64({level}, dst), dst)")
-    owned = edges.select(
-        *scope,
-        F.when(swap, F.col("dst")).otherwise(F.col("src")).alias("src"),
-        F.when(swap, F.col("src")).otherwise(F.col("dst")).alias("dst"),
-    )
-    dealt = owned.distinct().hint("rebalance", *scope, "src").sortWithinPartitions(*scope, "src")
-    labels = edges.selectExpr(*scope, "src AS vertex", "src AS component", "0L AS size", "true AS opens_chunk")
-    return dealt.mapInArrow(partial(_label_chunks, limit=rows_per_task(edges.sparkSession)), labels.schema)
+def _owned(edges: DataFrame, scope: Sequence[str], level: int) -> DataFrame:
+    """Turn each edge so that `src` is the end that owns it, which is drawn anew for each level."""
+    swap = f"(xxhash64({level}, src), src) < (xxhash64({level}, dst), dst)"
+    return edges.selectExpr(*scope, f"if({swap}, dst, src) AS src", f"if({swap}, src, dst) AS dst")
+
+
+def _dealt(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Bring each owner's edges together, which is what makes the graph shrink. Only hubs are salted apart."""
+    spark, owner = edges.sparkSession, [*scope, "src"]
+    tasks, share = tasks_for(spark, edges.count()), max(rows_per_task(spark) // 10, 2)
+    hubs = edges.groupBy(owner).agg(F.ceil(F.count("*") / share).alias("salts")).where("salts > 1")
+    salted = balanced_join(edges.distinct(), materialize(hubs), owner, "left")
+    return salted.repartition(tasks, *owner, F.pmod(F.xxhash64("dst"), "salts")).drop("salts")
+
+
+def _contract(dealt: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Label the vertices of each chunk of each partition on their own, and flag one row per chunk."""
+    labels = dealt.selectExpr(*scope, "src AS vertex", "src AS component", "0L AS size", "true AS opens_chunk")
+    label = partial(_label_chunks, limit=rows_per_task(dealt.sparkSession))
+    return materialize(dealt.sortWithinPartitions(*scope, "src").mapInArrow(label, labels.schema.toNullable()))
 
 
 def _label_chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

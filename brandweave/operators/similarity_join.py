@@ -8,28 +8,22 @@ share one of their first few tokens (Chaudhuri et al., 2006; Bayardo et al., 200
 those. The filter loses no pair, and whole texts are scored.
 """
 
-import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandweave.operators.relational import top_rows, union_all
-from brandweave.operators.tiles import (
-    SLACK,
-    Selection,
-    best_per_name,
-    character_tokens,
-    compare_in_tiles,
-    every_match,
-    spanning_matches,
-)
-from brandweave.workspace import materialize
+from brandweave.operators.relational import top_rows
+from brandweave.operators.selections import Selection, best_per_name, every_match, spanning_matches
+from brandweave.operators.tiles import SLACK, compare_in_tiles
+from brandweave.workspace import materialize, measure, run_together
 
 # Only this many of the commonest tokens are ranked by frequency; any other one is rare enough.
 RANKED_TOKENS = 256
-FIRST_RANKED_TOKEN = 1 << 60
+ABOVE_ALL_TOKENS = 1 << 60
 
-NAMES_PER_HASH_BUCKET = 512
+# MinHash buckets are packed to about this size, below which a tile's fixed cost would dominate.
+NAMES_PER_HASH_BUCKET = 256
 
 
 def similar_pairs(names: DataFrame, cutoff: float) -> DataFrame:
@@ -44,7 +38,7 @@ def best_matches(
 
     Candidates default to the other names; `later_only` admits only those that sort after the name.
     """
-    found = _exact_join(names, candidates, cutoff, best_per_name(max(limit, 1)), later_only)
+    found = _exact_join(names, candidates, cutoff, partial(best_per_name, limit=max(limit, 1)), later_only)
     return top_rows(found, ["name"], [F.desc("similarity"), F.desc("candidate")], limit)
 
 
@@ -56,65 +50,73 @@ def spanning_links(names: DataFrame, cutoff: float) -> DataFrame:
     return _exact_join(names, None, cutoff, spanning_matches, later_only=True)
 
 
-def likely_similar_pairs(names: DataFrame, cutoff: float, bands: int = 24, band_width: int = 2) -> DataFrame:
-    """Nearly all of `similar_pairs`, with exact scores, at a cost per name that hardly grows with the input.
+def likely_similar_pairs(names: DataFrame, cutoff: float, bands: int = 32, band_width: int = 3) -> DataFrame:
+    """Nearly all of `similar_pairs` for cutoffs from about 0.8, with exact scores and far fewer comparisons.
 
     Texts meet if they agree on all `band_width` MinHash values of their character pairs in any of `bands` bands.
     More bands find more pairs; wider bands compare fewer.
     """
-    _check_cutoff(cutoff)
-    texts, count = _tokenized(names)
-    buckets_per_band = math.ceil(count / NAMES_PER_HASH_BUCKET) or 1
-    padded = "concat(' ', text, ' ')"
-    bigrams = f"transform(sequence(1, length(text) + 1), at -> xxhash64(substr({padded}, at, 2)))"
-    signature = ", ".join(
-        f"array_min(transform(bigrams, bigram -> xxhash64(band, {row}, bigram)))" for row in range(band_width)
+    texts = _texts(names, None, cutoff)
+    count = texts.count()
+    slots = count // NAMES_PER_HASH_BUCKET + 1
+
+    def bucket(band: int) -> Column:
+        minima = ", ".join(f"min(xxhash64({band * band_width + row}, bigram))" for row in range(band_width))
+        return F.expr(f"{band * slots}L + pmod(xxhash64({minima}), {slots})")
+
+    buckets = (
+        texts.selectExpr("text", "explode(sequence(1, length(text) + 1)) AS at")
+        .selectExpr("text", "xxhash64(substr(concat(' ', text, ' '), at, 2)) AS bigram")
+        .groupBy("text")
+        .agg(F.array(*map(bucket, range(bands))).alias("buckets"))
     )
-    entries = materialize(
-        texts.withColumn("bigrams", F.expr(bigrams))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands if buckets_per_band > 1 else 1))))
-        .selectExpr(f"pmod(xxhash64({signature}), {buckets_per_band}) * {bands} + band AS bucket", "text", "tokens")
-    )
-    comparisons = count * bands * NAMES_PER_HASH_BUCKET
-    return compare_in_tiles(entries, entries, cutoff, every_match, comparisons=comparisons, later_only=True).distinct()
+    entries = materialize(texts.join(buckets, "text")).withColumn("bucket", F.explode("buckets")).drop("buckets")
+    # Chance collisions, a small share of all pairs, outweigh the packed buckets once the input is large.
+    comparisons = count * (bands * NAMES_PER_HASH_BUCKET + count // 100)
+    found = compare_in_tiles(entries, cutoff, every_match, comparisons=comparisons, later_only=True, token_buckets=False)
+    return found.distinct()
 
 
 def _exact_join(
     names: DataFrame, candidates: DataFrame | None, cutoff: float, selection: Selection, later_only: bool
 ) -> DataFrame:
-    _check_cutoff(cutoff)
-    sides, counts = zip(*(_tokenized(side) for side in (names, candidates) if side is not None))
-    rare_first = _rare_first(union_all(sides))
-    # The shortest text that can still reach the cutoff shares this fraction of the other text's tokens.
-    shared = F.greatest(F.ceil(F.size("tokens") * (cutoff / (2 - cutoff) - SLACK)).cast("int"), F.lit(1))
-    bucket = F.explode(F.slice("tokens", 1, F.size("tokens") - shared + 1))
-    entries = [side.withColumn("tokens", rare_first).withColumn("bucket", bucket) for side in sides]
-    return compare_in_tiles(
-        entries[0],
-        entries[-1],
-        cutoff,
-        selection,
-        comparisons=counts[0] * counts[-1],
-        later_only=later_only,
-        token_buckets=True,
+    texts = _texts(names, candidates, cutoff)
+    rare_first, (comparisons,) = run_together(
+        texts.sparkSession,
+        partial(_rare_first, texts),
+        partial(measure, texts, pairs=F.count_if("is_name") * F.count_if("is_candidate")),
     )
+    # Even the shortest text that can still reach the cutoff shares this many of a text's tokens.
+    shared = F.greatest(F.ceil(F.length("text") * (cutoff / (2 - cutoff)) - SLACK).cast("int"), F.lit(1))
+    prefix = F.slice("tokens", 1, F.length("text") - shared + 1)
+    entries = texts.withColumn("tokens", rare_first).withColumn("bucket", F.explode(prefix))
+    return compare_in_tiles(entries, cutoff, selection, comparisons=comparisons, later_only=later_only, token_buckets=True)
+
 
+def _texts(names: DataFrame, candidates: DataFrame | None, cutoff: float) -> DataFrame:
+    """Both sides as one stored table with roles and tokens. The empty text is similar to no other.
 
-def _check_cutoff(cutoff: float) -> None:
+    A token is a character and which of its occurrences this is, so two texts share as many tokens as their bags
+    of characters have in common.
+    """
     if not 0 < cutoff <= 1:
         raise ValueError(f"the cutoff must be above 0 and at most 1, not {cutoff}")
-
-
-def _tokenized(texts: DataFrame) -> tuple[DataFrame, int]:
-    """The texts with their tokens, and their number. The empty text is similar to no other."""
-    tokenized = materialize(texts.toDF("text").where("text != ''").withColumn("tokens", character_tokens("text")))
-    return tokenized, tokenized.count()
+    texts = names.toDF("text").selectExpr("text", "true AS is_name", f"{candidates is None} AS is_candidate")
+    if candidates is not None:
+        texts = texts.union(candidates.selectExpr("*", "false", "true"))
+    token = "shiftleft(at + 1 - array_position(codes, code), 21) + code"
+    return materialize(
+        texts.where("text != ''")
+        .withColumn("codes", F.expr("sort_array(transform(split(text, ''), letter -> ascii(letter)))"))
+        .withColumn("tokens", F.expr(f"transform(codes, (code, at) -> {token})"))
+        .drop("codes")
+    )
 
 
 def _rare_first(texts: DataFrame) -> Column:
-    """An expression that renumbers `tokens` so that common ones are greatest, and sorts them."""
+    """An expression that renumbers `tokens` so that the commonest are greatest, and sorts them."""
     frequencies = texts.select(F.explode("tokens").alias("token")).groupBy("token").count()
     commonest = frequencies.orderBy(F.desc("count"), "token").limit(RANKED_TOKENS).collect()
-    ranked = ", ".join(f"{token}L" for token in [-1, *(row.token for row in reversed(commonest))])
-    renumbered = f"coalesce(nullifzero(array_position(array({ranked}), token)) + {FIRST_RANKED_TOKEN}, token)"
+    ranked = f"CAST(array({', '.join(str(row.token) for row in commonest)}) AS array<bigint>)"
+    renumbered = f"coalesce({ABOVE_ALL_TOKENS} - nullifzero(array_position({ranked}, token)), token)"
     return F.expr(f"sort_array(transform(tokens, token -> {renumbered}))")

@@ -5,76 +5,67 @@ each bucket, however hot, into tiles, spreads the tiles over the cluster, and co
 Pairs never become Spark rows until they are known to be similar, and a `Selection` can thin them out further.
 """
 
-import heapq
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandweave.functions.similarity import code_points, common_subsequence, similarity
-from brandweave.operators.components import least_connected
+from brandweave.functions.similarity import common_subsequences
 from brandweave.operators.relational import balanced_join
+from brandweave.operators.selections import Match, Pairs, Selection
 
 TILE_SIDE_SETTING = "spark.brandweave.namesPerTile"
 DEFAULT_TILE_SIDE = 4096
-NAMES_PER_STRIP = 256
-COMPARISONS_PER_TASK = 5_000_000_000
+CHARACTERS_PER_STRIP = 8192
+COMPARISONS_PER_TASK = 2_000_000_000
 
 # Bounds are loosened by this much, so that floating-point error cannot lose a pair right at the cutoff.
-SLACK = 1e-6
+SLACK = 1e-4
 
 MATCHES = pa.schema({"name": pa.string(), "candidate": pa.string(), "similarity": pa.float64()})
 
-# Takes names, candidates, the (name row, candidate row, upper bound) arrays of the pairs that may be similar,
-# and the cutoff; yields the (name, candidate, similarity) rows to keep.
-Selection = Callable[[np.ndarray, np.ndarray, tuple[np.ndarray, ...], float], Iterator[tuple[str, str, float]]]
-
-
-def character_tokens(text: str) -> Column:
-    """One number per character, telling its first, second, ... occurrence apart.
-
-    Two texts then share as many tokens as their bags of characters have in common.
-    """
-    characters = f"sort_array(split(`{text}`, ''))"
-    token = "shiftleft(at + 1 - array_position(characters, character), 21) + ascii(character)"
-    return F.expr(f"transform(array({characters}), characters -> transform(characters, (character, at) -> {token}))[0]")
-
 
 def compare_in_tiles(
-    names: DataFrame,
-    candidates: DataFrame,
+    entries: DataFrame,
     cutoff: float,
     selection: Selection,
     *,
     comparisons: int,
-    later_only: bool = False,
-    token_buckets: bool = False,
+    later_only: bool,
+    token_buckets: bool,
 ) -> DataFrame:
     """Score names against the different candidates in their bucket: `name`, `candidate`, `similarity`.
 
-    Both frames have columns `bucket`, `text` and `tokens`. `comparisons` estimates the work and sets the number
-    of tasks. With `later_only`, a candidate must sort after the name. With `token_buckets`, each bucket is a
-    token, and a pair counts only in the bucket of the least token that it shares, so it is scored once.
+    `entries` has a `bucket`, a `text`, its character `tokens` and the flags `is_name` and `is_candidate`.
+    `comparisons` estimates the work and sets the number of tasks. With `later_only`, a candidate must sort after
+    the name. With `token_buckets`, each bucket is a token, and a pair counts only in the bucket of the least token
+    that it shares, so that it is scored once.
     """
-    spark = names.sparkSession
+    spark = entries.sparkSession
     side = int(spark.conf.get(TILE_SIDE_SETTING, str(DEFAULT_TILE_SIDE)))
-    entries = names.withColumn("is_name", F.lit(True)).unionByName(candidates.withColumn("is_name", F.lit(False)))
-    grids = entries.groupBy("bucket").agg(
-        F.expr(f"ceil(count_if(is_name) / {side}) AS grid_rows"),
-        F.expr(f"ceil(count_if(NOT is_name) / {side}) AS grid_columns"),
+    grids = (
+        entries.groupBy("bucket")
+        .agg(
+            F.expr(f"ceil(count_if(is_name) / {side}) AS height"),
+            F.expr(f"ceil(count_if(is_candidate) / {side}) AS width"),
+            F.count("*").alias("texts"),
+        )
+        .where("height > 0 AND width > 0 AND texts > 1")
     )
-    # A name lies in one row of its bucket's grid and a candidate in one column, so they meet in exactly one tile.
+    # A name fills one row of its bucket's grid and a candidate one column, so the two meet in exactly one tile.
+    row_tiles = "if(is_name, sequence(row * width, (row + 1) * width - 1), array())"
+    column_tiles = "if(is_candidate, sequence(col, height * width - 1, width), array())"
     tiled = (
-        balanced_join(entries, grids.where("grid_rows > 0 AND grid_columns > 0"), "bucket")
-        .withColumn("across", F.expr("explode(sequence(0, if(is_name, grid_columns, grid_rows) - 1))"))
+        balanced_join(entries, grids, "bucket")
+        .selectExpr("*", "pmod(xxhash64(text), height) AS row", "pmod(xxhash64(text), width) AS col")
+        .selectExpr("*", f"explode(array_union({row_tiles}, {column_tiles})) AS tile")
         .selectExpr(
-            *entries.columns,
-            "if(is_name, pmod(xxhash64(text), grid_rows), across) AS tile_row",
-            "if(is_name, across, pmod(xxhash64(text), grid_columns)) AS tile_column",
+            *("bucket", "tile", "text", "tokens"),
+            "is_name AND tile DIV width = row AS is_name",
+            "is_candidate AND tile % width = col AS is_candidate",
         )
     )
 
@@ -82,109 +73,58 @@ def compare_in_tiles(
         found = list(_compare_tile(tile, cutoff, selection, later_only, token_buckets))
         return pa.table(list(zip(*found)), schema=MATCHES) if found else MATCHES.empty_table()
 
-    tile = ("bucket", "tile_row", "tile_column")
+    # The work is far greater than the bytes suggest, so adaptive execution must not choose the partitions.
     tasks = max(comparisons // COMPARISONS_PER_TASK, spark.sparkContext.defaultParallelism)
-    return tiled.repartition(tasks, *tile).groupBy(*tile).applyInArrow(
-        compare, "name string, candidate string, similarity double"
-    )
-
-
-def every_match(names, candidates, pairs, cutoff):
-    """A selection of all pairs that reach the cutoff."""
-    for name, candidate in zip(names[pairs[0]], candidates[pairs[1]]):
-        if (score := similarity(name, candidate)) >= cutoff:
-            yield name, candidate, score
-
-
-def best_per_name(limit: int) -> Selection:
-    """A selection of each name's best `limit` pairs: higher similarity first, then the greater candidate."""
-    return partial(_best_per_name, limit=limit)
-
-
-def spanning_matches(names, candidates, pairs, cutoff):
-    """A selection of just enough pairs, similar in either direction, to connect all that they connect."""
-    rows, columns, bounds = pairs
-    waiting, kept = np.argsort(-bounds), []
-    group = np.arange(len(names) + len(candidates))
-    while len(waiting):
-        ends = group[rows[waiting]], group[columns[waiting] + len(names)]
-        tried = np.union1d(*(np.unique(end, return_index=True)[1] for end in ends))
-        for pair in waiting[tried]:
-            name, candidate = names[rows[pair]], candidates[columns[pair]]
-            if (score := similarity(name, candidate)) >= cutoff or (score := similarity(candidate, name)) >= cutoff:
-                kept.append(pair)
-                yield name, candidate, score
-        group = least_connected(len(group), rows[kept], columns[kept] + len(names))
-        waiting = np.delete(waiting, tried)
-        waiting = waiting[group[rows[waiting]] != group[columns[waiting] + len(names)]]
-
-
-def _best_per_name(names, candidates, pairs, cutoff, limit):
-    """Score a name's candidates by falling bound and stop once no other one can enter its best."""
-    rows, columns, bounds = pairs
-    order = np.lexsort((-columns, -bounds, rows))
-    for own in np.split(order, np.flatnonzero(np.diff(rows[order])) + 1):
-        name, best = names[rows[own[0]]], []
-        for bound, candidate in zip(bounds[own].tolist(), candidates[columns[own]]):
-            if len(best) == limit and (bound, candidate) < best[0]:
-                break
-            if (score := similarity(name, candidate)) >= cutoff:
-                (heapq.heappushpop if len(best) == limit else heapq.heappush)(best, (score, candidate))
-        yield from ((name, candidate, score) for score, candidate in best)
-
-
-def _compare_tile(tile: pa.Table, cutoff: float, selection: Selection, later_only: bool, token_buckets: bool):
-    """Compare strips of names of like length with the candidates whose length leaves them a chance."""
-    tile = tile.sort_by("text")
-    texts = tile["text"].to_numpy()
-    ranks = pc.rank(tile["text"], tiebreaker="dense").to_numpy()
-    lengths = pc.utf8_length(tile["text"]).to_numpy()
-    is_name = tile["is_name"].to_numpy()
+    tiles = tiled.repartition(tasks, "bucket", "tile").groupBy("bucket", "tile")
+    return tiles.applyInArrow(compare, "name string, candidate string, similarity double")
+
+
+def _compare_tile(
+    tile: pa.Table, cutoff: float, selection: Selection, later_only: bool, token_buckets: bool
+) -> Iterator[Match]:
+    """Compare strips of like names with the candidates that their lengths leave a chance, cheapest bound first."""
+    tile = tile.take(pc.sort_indices(pc.utf8_length(tile["text"]))).combine_chunks()
+    texts, is_name, is_candidate = (tile[column].to_numpy() for column in ("text", "is_name", "is_candidate"))
+    tokens, ranks = tile["tokens"].chunk(0), pc.rank(tile["text"], tiebreaker="dense").to_numpy()
+    lengths = tokens.value_lengths().to_numpy()
     least_token = tile["bucket"][0].as_py() if token_buckets else 0
-    stretch = (2 - cutoff) / cutoff + SLACK
-    for names in _strips(np.flatnonzero(is_name), lengths):
-        in_reach = (lengths * stretch >= lengths[names[0]]) & (lengths <= lengths[names[-1]] * stretch)
-        candidates = np.flatnonzero(~is_name & in_reach)
-        rows, columns = _sharing_enough(tile["tokens"], names, candidates, cutoff, least_token)
-        wanted = (np.less if later_only else np.not_equal)(ranks[names[rows]], ranks[candidates[columns]])
-        if not wanted.any():
-            continue
-        rows, columns = rows[wanted], columns[wanted]
-        common = common_subsequence(*_symbols(texts[names], texts[candidates]), (rows, columns))
-        bounds = 2.0 * common / (lengths[names[rows]] + lengths[candidates[columns]])
-        if (likely := bounds >= cutoff).any():
-            pairs = rows[likely], columns[likely], bounds[likely]
-            yield from selection(texts[names], texts[candidates], pairs, cutoff)
-
-
-def _strips(names: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """Cut `names` into runs of bounded size within which lengths differ by at most a factor of four."""
-    names = names[np.argsort(lengths[names])]
-    while len(names):
-        size = np.searchsorted(lengths[names[:NAMES_PER_STRIP]], 4 * lengths[names[0]], side="right")
-        yield names[:size]
-        names = names[size:]
-
-
-def _sharing_enough(tokens: pa.ChunkedArray, names, candidates, cutoff: float, least_token: int):
-    """The pairs with enough common tokens to reach the cutoff, and no common token below `least_token`."""
-    sides = tokens.take(names), tokens.take(candidates)
-    vocabulary = pc.unique(pc.list_flatten(sides[0]))
-    bags, needs = [], []
-    for side in sides:
-        bag = np.zeros((len(side), len(vocabulary) + 1), np.float32)
-        slots = pc.index_in(pc.list_flatten(side), vocabulary).fill_null(len(vocabulary))
-        bag[pc.list_parent_indices(side).to_numpy(), slots.to_numpy()] = 1
-        bags.append(bag[:, :-1])
-        needs.append(pc.list_value_length(side).to_numpy().astype(np.float32) * (cutoff / 2 - SLACK))
-    bags[0][:, vocabulary.to_numpy() < least_token] *= -len(vocabulary)
-    return np.nonzero(bags[0] @ bags[1].T >= np.add.outer(*needs))
-
-
-def _symbols(names: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both sides as small symbols; padding and characters that no name has become zero."""
-    sides = code_points(names), code_points(candidates)
-    alphabet = np.union1d(sides[0], 0)
-    symbol = np.zeros(max(side.max() for side in sides) + 1, np.int32)
-    symbol[alphabet] = np.arange(len(alphabet))
-    return symbol[sides[0]], symbol[sides[1]]
+    # A text can share only its tokens from `least_token` on, which limits the length of its partners.
+    usable = np.bincount(tokens.value_parent_indices(), tokens.flatten().to_numpy() >= least_token)
+    reach = (2 * usable / cutoff + SLACK).astype(int) - lengths
+    for names in _strips(np.flatnonzero(is_name), lengths, reach):
+        candidates = np.flatnonzero(is_candidate & (lengths <= reach[names].max()) & (reach >= lengths[names].min()))
+        rows, columns = _sharing_enough(tokens.take(names), tokens.take(candidates), cutoff, least_token)
+        wanted = (np.less if later_only else np.not_equal)(ranks[names][rows], ranks[candidates][columns])
+        if wanted.any():
+            rows, columns = rows[wanted], columns[wanted]
+            common = common_subsequences(texts[names], texts[candidates], rows, columns)
+            bounds = 2.0 * common / (lengths[names][rows] + lengths[candidates][columns])
+            if (likely := bounds >= cutoff).any():
+                pairs = Pairs(texts[names], texts[candidates], rows[likely], columns[likely], bounds[likely])
+                yield from selection(pairs, cutoff)
+
+
+def _strips(names: np.ndarray, lengths: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut `names` into runs of bounded size with like reach, keeping long texts apart from ordinary ones."""
+    magnitudes = np.log2(np.maximum(lengths[names], 16)).astype(int)
+    for magnitude in np.unique(magnitudes):
+        alike = names[magnitudes == magnitude]
+        size = max(CHARACTERS_PER_STRIP >> magnitude, 1)
+        yield from np.split(alike[np.argsort(reach[alike], kind="stable")], range(size, len(alike), size))
+
+
+def _sharing_enough(
+    names: pa.ListArray, candidates: pa.ListArray, cutoff: float, least_token: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs, by candidate, with enough common tokens to reach the cutoff and none below `least_token`."""
+    vocabulary = pc.unique(names.flatten())
+    bags = []
+    for side, own, other in ((names, -1, -2), (candidates, -2, -1)):
+        bag = np.zeros((len(side), len(vocabulary) + 2), np.float32)
+        bag[side.value_parent_indices(), pc.index_in(side.flatten(), vocabulary).fill_null(own)] = 1
+        # The two extra columns make the product subtract the overlap that each pair needs.
+        bag[:, own], bag[:, other] = side.value_lengths().to_numpy() * (SLACK - cutoff / 2), 1
+        bags.append(bag)
+    bags[0][:, np.flatnonzero(vocabulary.to_numpy() < least_token)] *= -len(vocabulary)
+    columns, rows = np.divmod(np.flatnonzero(bags[1] @ bags[0].T >= 0), len(names))
+    return rows, columns

@@ -1,4 +1,4 @@
-"""Triangle counts that never enumerate the pairs of a hub's neighbours."""
+"""Triangles of a graph, found without enumerating the pairs of a hub's neighbours."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,15 +7,19 @@ from brandweave.operators.relational import balanced_join
 from brandweave.workspace import materialize
 
 
-def triangle_counts(links: DataFrame) -> DataFrame:
-    """Each `vertex` with its `degree` and `triangles`, from distinct links `src` < `dst`.
+def vertex_degrees(links: DataFrame) -> DataFrame:
+    """Each `vertex` with its `degree`, from two columns of distinct links."""
+    return links.select(F.explode(F.array(*links.columns)).alias("vertex")).groupBy("vertex").count().toDF("vertex", "degree")
+
+
+def triangles(links: DataFrame) -> DataFrame:
+    """Each triangle once, as the sorted array `corners`, from two columns of distinct links, lesser end first.
 
     Every link is pointed at its end of higher degree. A hub then points at almost nothing, and no vertex points
-    at more than sqrt(2 * links) others, which bounds the lists below. Each triangle shows up exactly once, as a
-    vertex that both ends of a link point at.
+    at more than sqrt(2 * links) others, which bounds the lists below. A triangle shows up as a vertex that both
+    ends of a link point at.
     """
-    ends = links.select(F.explode(F.array("src", "dst")).alias("vertex"))
-    degrees = materialize(ends.groupBy("vertex").agg(F.count("*").alias("degree")))
+    degrees, links = vertex_degrees(links), links.toDF("src", "dst")
     for end in ("src", "dst"):
         links = balanced_join(links, degrees.toDF(end, f"{end}_degree"), end)
     uphill = links.selectExpr(
@@ -23,9 +27,19 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     )
     targets = materialize(uphill.groupBy("src").agg(F.collect_list("dst").alias("src_targets")))
     arcs = targets.where(F.size("src_targets") > 1).withColumn("dst", F.explode("src_targets"))
-    closed = balanced_join(arcs, targets.toDF("dst", "dst_targets"), "dst").select(
-        "src", "dst", F.explode(F.array_intersect("src_targets", "dst_targets")).alias("third")
-    )
-    corners = closed.select(F.explode(F.array("src", "dst", "third")).alias("vertex"))
+    closed = balanced_join(arcs, targets.toDF("dst", "dst_targets"), "dst")
+    thirds = closed.select("src", "dst", F.explode(F.array_intersect("src_targets", "dst_targets")).alias("third"))
+    return thirds.select(F.sort_array(F.array("src", "dst", "third")).alias("corners"))
+
+
+def triangles_per_vertex(links: DataFrame) -> DataFrame:
+    """Each `vertex` with its `degree` and its number of `triangles`."""
+    corners = triangles(links).select(F.explode("corners").alias("vertex"))
     counts = corners.groupBy("vertex").agg(F.count("*").alias("triangles"))
-    return degrees.join(counts, "vertex", "left").fillna(0, "triangles")
+    return vertex_degrees(links).join(counts, "vertex", "left").fillna(0, "triangles")
+
+
+def triangles_per_link(links: DataFrame) -> DataFrame:
+    """Each link that is in any triangle, with its number of `triangles`: the neighbours that its ends share."""
+    sides = "stack(3, corners[0], corners[1], corners[0], corners[2], corners[1], corners[2]) AS (low, high)"
+    return triangles(links).selectExpr(sides).groupBy("low", "high").count().toDF(*links.columns, "triangles")

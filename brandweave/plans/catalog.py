@@ -20,18 +20,13 @@ CATALOG_CSV = record(**texts(*CATALOG_COLUMNS))
 
 
 def load_catalog_csv(
-    spark: SparkSession,
-    *,
-    csv_dir: str,
-    output_dir: str | None = None,
-    catalog_table: str | None = None,
-    windows_line_ends: bool = False,
+    spark: SparkSession, *, csv_dir: str, output_dir: str | None = None, catalog_table: str | None = None
 ) -> DataFrame:
     """Load a crawl from headered CSV into a Parquet table, altering no text, and add the product key.
 
     With `catalog_table`, the result is also registered in the session's catalog under that name.
     """
-    crawls = read_csv(spark, csv_dir, CATALOG_CSV, "\r\n" if windows_line_ends else "\n")
+    crawls = read_csv(spark, csv_dir, CATALOG_CSV)
     folder = output_folder(spark, output_dir, "load_catalog_csv")
     return replace_parquet(crawls.withColumn("sku_uuid", sku_uuid("uuid")), f"{folder}/catalog", catalog_table)
 

@@ -11,7 +11,7 @@ from brandweave.operators.communities import affinity_communities
 from brandweave.operators.components import connected_components
 from brandweave.operators.paths import bridges, shortest_path_tree
 from brandweave.operators.relational import balanced_join, with_group_size
-from brandweave.operators.triangles import triangle_counts
+from brandweave.operators.triangles import triangles_per_vertex
 from brandweave.sources.tables import Data, read_table
 from brandweave.workspace import materialize
 
@@ -48,9 +48,9 @@ def cluster_bridge_links(spark: SparkSession, data: Data, *, max_size: int = MAX
 
 def brand_hub_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Spot placeholder brands: they have many neighbours and a low `cohesion`, the share of those that are linked."""
-    links = materialize(brand_links(read_table(spark, data, "staged_matches")).toDF("src", "dst"))
+    links = materialize(brand_links(read_table(spark, data, "staged_matches")))
     cohesion = "2 * triangles / (double(degree) * (degree - 1)) AS cohesion"
-    return triangle_counts(links).where("degree > 1").selectExpr("vertex AS brand", "degree", "triangles", cohesion)
+    return triangles_per_vertex(links).where("degree > 1").selectExpr("vertex AS brand", "degree", "triangles", cohesion)
 
 
 def abnormal_cluster_split(spark: SparkSession, data: Data, *, max_size: int = MAX_PLAUSIBLE_SIZE) -> DataFrame:

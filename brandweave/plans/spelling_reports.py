@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandweave.entities.dictionary import dictionary_names, unmatched_names
@@ -33,10 +33,17 @@ def leftover_cluster_suggestions(spark: SparkSession, data: Data, *, cutoff: flo
     return balanced_join(closest.drop("place"), homes, "candidate").withColumnRenamed("name", "crawled_name")
 
 
-def approx_similar_names(spark: SparkSession, data: Data, *, cutoff: float = STRICT_CUTOFF) -> DataFrame:
-    """Find nearly all pairs of similar names in the whole dictionary. Scores are exact; a few pairs may be missed."""
+def approx_similar_names(
+    spark: SparkSession, data: Data, *, cutoff: float = STRICT_CUTOFF, exact_up_to: int = 50_000
+) -> DataFrame:
+    """Find nearly all pairs of similar names in the whole dictionary, with their exact similarity.
+
+    Names are paired by MinHash, which may miss a few pairs. Up to `exact_up_to` names the exact join is the
+    cheaper one, and is used instead.
+    """
     names = dictionary_names(read_table(spark, data, "crawled_brands"))
-    return likely_similar_pairs(names, cutoff).toDF("name_low", "name_high", "similarity")
+    join = similar_pairs if names.count() <= exact_up_to else likely_similar_pairs
+    return join(names, cutoff).toDF("name_low", "name_high", "similarity")
 
 
 def similarity_cutoff_tuning(
@@ -51,7 +58,7 @@ def similarity_cutoff_tuning(
     found = pairs.selectExpr("similarity", "name_standard = candidate_standard AS agrees")
     expected = standards.groupBy("standard_name").agg(pairs_among(F.count("*")).alias("expected")).select("expected")
 
-    def totals(cutoff_pct: int):
+    def totals(cutoff_pct: int) -> Column:
         similar = F.col("similarity") >= cutoff_pct / 100
         return F.struct(
             F.lit(cutoff_pct).alias("cutoff_pct"),

@@ -9,7 +9,13 @@ from brandweave.schemas import conform
 from brandweave.sources.files import is_empty_folder, no_rows
 
 # RFC 4180: a quote inside a field is doubled, and a backslash means nothing.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A file whose fields may span lines cannot be split, so readers get their parallelism from many small files.
 ROWS_PER_CSV_FILE = 500_000
@@ -20,14 +26,16 @@ def replace_csv(frame: DataFrame, folder: str) -> None:
     frame.write.mode("overwrite").options(**CSV_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of headered CSV files, read as text and then converted.
 
-    Files whose headers disagree and rows with the wrong number of fields are errors. `line_end` must be named
-    rather than guessed, since guessing would also rewrite the line breaks inside fields.
+    Files whose headers disagree and rows with the wrong number of fields are errors.
     """
     if is_empty_folder(spark, path):
         return no_rows(spark, schema)
+    # Left to detect Windows line ends by itself, the parser would also rewrite those inside fields.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     # Spark reads both an empty field and the text `nullValue` as null. A text that cannot occur keeps '' apart.
     options = {**CSV_DIALECT, "lineSep": line_end, "nullValue": uuid.uuid4().hex}
     text = spark.read.options(**options, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
