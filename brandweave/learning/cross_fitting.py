@@ -28,15 +28,14 @@ def cross_fit(
     `label` is 1, 0 or null. Examples that agree in the `group` columns share a fold, and each fold is scored by
     a model of the others. A model of all labels is saved in `folder` for later data, with a quality report.
     """
-    fold = F.pmod(F.xxhash64(*group), FOLDS).alias("fold")
-    examples = materialize(examples.select(*keys, "label", fold, _values(features)))
-    *held_out, final = run_together(
-        examples.sparkSession,
-        *(partial(_fit, examples.where(F.col("fold") != fold), len(features)) for fold in range(FOLDS + 1)),
-    )
-    scored = union_all(_score(model, examples.where(F.col("fold") == fold), keys) for fold, model in enumerate(held_out))
+    spark = examples.sparkSession
+    examples = examples.withColumn("fold", F.pmod(F.xxhash64(*group), FOLDS))
+    examples = materialize(examples.select(*keys, "label", "fold", _values(features)))
+    training_sets = [examples, *(examples.where(F.col("fold") != fold) for fold in range(FOLDS))]
+    final, *held_out = run_together(spark, *(partial(_fit, rows, len(features)) for rows in training_sets))
+    scored = union_all(_score(held_out[fold], examples.where(F.col("fold") == fold), keys) for fold in range(FOLDS))
     scored, _ = run_together(
-        examples.sparkSession,
+        spark,
         partial(_store_and_report, scored, dict(zip(features, final.coefficients.toArray().tolist())), folder),
         partial(final.write().overwrite().save, f"{folder}/{MODEL_FOLDER}"),
     )
@@ -57,7 +56,7 @@ def _values(features: Mapping[str, Column]) -> Column:
 
 def _fit(examples: DataFrame, width: int) -> LogisticRegressionModel:
     # One blank example of each label is the prior. It keeps the fit defined when labels are few or all alike.
-    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("int(id) AS label", f"array_repeat(0D, {width}) AS values")
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("int(id)", f"array_repeat(0D, {width})")
     training = examples.where("label IS NOT NULL").select("label", "values").union(prior)
     return LogisticRegression(regParam=0.005, maxIter=25, tol=1e-3).fit(
         training.select("label", array_to_vector(F.col("values")).alias("features"))

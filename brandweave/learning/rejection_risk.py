@@ -28,7 +28,8 @@ def learned_rejection_risk(
     if model_dir:
         scored = score_with_saved_model(examples, _features(), KEYS, model_dir)
     else:
-        scored = cross_fit(examples, _features(), KEYS, KEYS, output_folder(spark, output_dir, "learned_rejection_risk"))
+        folder = output_folder(spark, output_dir, "learned_rejection_risk")
+        scored = cross_fit(examples, _features(), KEYS, KEYS, folder)
     return scored.withColumnRenamed("probability", "risk")
 
 

@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, scope: Sequence[s
     labels, levels = _contract(_owned(edges, scope, 0).distinct().hint("rebalance", *scope, "src"), scope), []
     while len(labels.select("opens_chunk").where("opens_chunk").take(2)) > 1:
         # A vertex has one row per chunk that saw it, so even a hub makes a small window.
-        tied = materialize(labels.select(*vertex, "component", F.min("component").over(Window.partitionBy(vertex)).alias("parent")))
+        parent = F.min("component").over(Window.partitionBy(vertex))
+        tied = materialize(labels.select(*vertex, "component", parent.alias("parent")))
         levels.append(tied.where("component = parent").select(*vertex, "parent").distinct())
         ties = tied.where("component != parent").selectExpr(*scope, "component AS src", "parent AS dst")
         labels = _contract(_dealt(_owned(ties, scope, len(levels)), scope), scope)

@@ -14,11 +14,15 @@ KEPT, MOVED, ADDED, FRESH = "kept", "moved", "added", "fresh"
 
 
 class Merge(NamedTuple):
-    """`members` has every resulting (id, member) and its `change`; `survivors` maps each merged set's id to
-    the `survivor_id` that it now goes by."""
+    """The outcome of `merge_sets`.
+
+    `members` has every resulting id and member, with its `change`. `survivors` maps the id of each set that took
+    part in a merge to its `survivor_id`. `new` is the new sets as they went in.
+    """
 
     members: DataFrame
     survivors: DataFrame
+    new: DataFrame
 
 
 def linked_sets(links: DataFrame, src: str, dst: str, after_id: int, max_size: int | None = None) -> DataFrame:
@@ -62,4 +66,4 @@ def merge_sets(old: DataFrame, new: DataFrame, set_id: str, member: str) -> Merg
         .otherwise(FRESH)
     )
     members = placed.groupBy("final_id", member).agg(change.alias("change"))
-    return Merge(members.withColumnRenamed("final_id", set_id), survivors)
+    return Merge(members.withColumnRenamed("final_id", set_id), survivors, new)

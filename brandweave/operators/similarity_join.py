@@ -73,7 +73,7 @@ def likely_similar_pairs(names: DataFrame, cutoff: float, bands: int = 32, band_
     entries = materialize(texts.join(buckets, "text")).withColumn("bucket", F.explode("buckets")).drop("buckets")
     # Chance collisions, a small share of all pairs, outweigh the packed buckets once the input is large.
     comparisons = count * (bands * NAMES_PER_HASH_BUCKET + count // 100)
-    found = compare_in_tiles(entries, cutoff, every_match, comparisons=comparisons, later_only=True, token_buckets=False)
+    found = compare_in_tiles(entries, cutoff, every_match, comparisons, later_only=True, token_buckets=False)
     return found.distinct()
 
 
@@ -90,7 +90,7 @@ def _exact_join(
     shared = F.greatest(F.ceil(F.length("text") * (cutoff / (2 - cutoff)) - SLACK).cast("int"), F.lit(1))
     prefix = F.slice("tokens", 1, F.length("text") - shared + 1)
     entries = texts.withColumn("tokens", rare_first).withColumn("bucket", F.explode(prefix))
-    return compare_in_tiles(entries, cutoff, selection, comparisons=comparisons, later_only=later_only, token_buckets=True)
+    return compare_in_tiles(entries, cutoff, selection, comparisons, later_only=later_only, token_buckets=True)
 
 
 def _texts(names: DataFrame, candidates: DataFrame | None, cutoff: float) -> DataFrame:

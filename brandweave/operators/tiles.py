@@ -29,13 +29,7 @@ MATCHES = pa.schema({"name": pa.string(), "candidate": pa.string(), "similarity"
 
 
 def compare_in_tiles(
-    entries: DataFrame,
-    cutoff: float,
-    selection: Selection,
-    *,
-    comparisons: int,
-    later_only: bool,
-    token_buckets: bool,
+    entries: DataFrame, cutoff: float, selection: Selection, comparisons: int, *, later_only: bool, token_buckets: bool
 ) -> DataFrame:
     """Score names against the different candidates in their bucket: `name`, `candidate`, `similarity`.
 

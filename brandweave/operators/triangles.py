@@ -9,7 +9,8 @@ from brandweave.workspace import materialize
 
 def vertex_degrees(links: DataFrame) -> DataFrame:
     """Each `vertex` with its `degree`, from two columns of distinct links."""
-    return links.select(F.explode(F.array(*links.columns)).alias("vertex")).groupBy("vertex").count().toDF("vertex", "degree")
+    ends = links.select(F.explode(F.array(*links.columns)).alias("vertex"))
+    return ends.groupBy("vertex").agg(F.count("*").alias("degree"))
 
 
 def triangles(links: DataFrame) -> DataFrame:

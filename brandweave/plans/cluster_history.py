@@ -19,6 +19,7 @@ from brandweave.entities.matches import (
     product_pairs,
 )
 from brandweave.entities.products import product_brands, product_names
+from brandweave.functions.aggregates import values_present
 from brandweave.functions.dates import folder_date
 from brandweave.operators.components import connected_components
 from brandweave.operators.merging import merge_sets
@@ -54,11 +55,14 @@ def snapshot_replay(
     matches = feed(snapshots, segment, match_sources)
     states = replayed_states(spark, output_folder(spark, output_dir, "snapshot_replay"))
     dates, finished = distinct_dates(matches), states.latest() or 0
+    settings = {"segment": segment, "match_sources": list(match_sources)}
+    if finished and states.facts(finished) != settings:
+        raise ValueError(f"{states.folder} holds a replay with other settings: {states.facts(finished)}")
     state = states.current()
     if pending := [day for day in dates if _version(day) > finished]:
         new_sets = _new_sets_by_date(matches, product_brands(products), dates, pending[0])
         for day in pending:
-            states.commit(_version(day), _merge_date(state, new_sets.where(F.col("date") == day), day))
+            states.commit(_version(day), _merge_date(state, new_sets.where(F.col("date") == day), day), **settings)
             state = states.read(_version(day))
     return state
 
@@ -101,19 +105,18 @@ def _new_sets_by_date(matches: DataFrame, brands: DataFrame, dates: list[date],
     These do not depend on the cluster state, so all dates from `start` on are done in one pass.
     """
     dates = dates[max(dates.index(start) - 1, 0) :]
-    days = F.array(*map(F.lit, dates))
     histories = (
         matches.where(HAS_BOTH_KEYS)
         .where(folder_date() >= dates[0])
         .groupBy(*PAIR)
-        .agg(F.collect_set(F.array_position(days, folder_date()).cast("int")).alias("present"))
+        .agg(values_present(folder_date(), dates).alias("present"))
     )
+    date_before = F.get(F.lit(dates), F.array_position(F.lit(dates), F.col("date")).cast("int") - 2)
     arrivals = (
         attach_to_sides(histories, brands, "sku_uuid")
         .where("brand_a != brand_b")
-        .withColumn("arrival", F.expr("explode(array_except(present, transform(present, place -> place + 1)))"))
-        .withColumn("date", F.element_at(days, F.col("arrival")))
-        .where(F.col("date") >= start)
+        .withColumn("date", F.explode("present"))
+        .where((F.col("date") >= start) & (date_before.isNull() | ~F.array_contains("present", date_before)))
     )
     groups = connected_components(arrivals, *BRANDS, scope=["date"])
     group_key = ["date", "component"]
@@ -138,6 +141,7 @@ def _with_new_ids(pieces: DataFrame, last_id: int) -> DataFrame:
     piece_key = ["old_cluster_id", "group_name"]
     groups = pieces.where("crawled_name = group_name AND group_size > 1")
     heirs = first_row(groups, ["old_cluster_id"], [F.desc("group_size"), "group_name"]).select(piece_key)
-    others = number_rows(groups.select(piece_key).join(heirs, piece_key, "anti"), piece_key, "new_cluster_id", last_id + 1)
+    others = groups.select(piece_key).join(heirs, piece_key, "anti")
+    others = number_rows(others, piece_key, "new_cluster_id", last_id + 1)
     ids = others.unionByName(heirs.withColumn("new_cluster_id", F.col("old_cluster_id")))
     return balanced_join(pieces, ids, piece_key, "left").fillna(NO_CLUSTER, "new_cluster_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brandweave.entities.dictionary import dictionary_from_catalog, dictionary_names, normalized_dictionary
 from brandweave.entities.links import brands_in, with_names
 from brandweave.entities.products import branded_crawls, prepared_catalog, store_ranks
-from brandweave.functions.text import unquoted
+from brandweave.functions.text import clean_brand, unquoted
 from brandweave.operators.relational import balanced_join
 from brandweave.schemas import LINKS
 from brandweave.sources.files import replace_parquet
@@ -40,6 +40,22 @@ def dictionary_new_brands(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def dictionary_cleaning_gaps(spark: SparkSession, data: Data) -> DataFrame:
+    """Find the dictionary names whose matches are lost because staging cleans them to a name that it lacks.
+
+    `products` counts the products so spelled. Staging with `clean_dictionary` closes these gaps.
+    """
+    products, crawled_brands = read_tables(spark, data, "product_dim", "crawled_brands")
+    names = dictionary_names(crawled_brands)
+    altered = (
+        products.withColumns({"crawled_name": unquoted("brand"), "staged_as": unquoted(clean_brand("brand"))})
+        .where("crawled_name != staged_as AND uuid_n IS NOT NULL")
+        .groupBy("crawled_name", "staged_as")
+        .agg(F.count_distinct("uuid_n").alias("products"))
+    )
+    return balanced_join(altered.join(names, "crawled_name", "semi"), names.toDF("staged_as"), "staged_as", "anti")
+
+
 def matched_brand_attributes(spark: SparkSession, data: Data) -> DataFrame:
     """List the names in the staged matches, with the dictionary links that would be stored for them."""
     matches, crawled_brands = read_tables(spark, data, "staged_matches", "crawled_brands")

@@ -1,14 +1,15 @@
 """Full match runs from weekly deltas: last week's run plus the delivery, less the products no longer listed."""
 
-from collections import defaultdict
 from datetime import date
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandweave.entities.matches import DEFAULT_SEGMENT, distinct_dates, still_listed
-from brandweave.functions.dates import date_parts, folder_date, on_date
+from brandweave.functions.dates import folder_date, on_date
 from brandweave.functions.text import plain_decimal
 from brandweave.operators.relational import union_all
 from brandweave.schemas import DATE, DOUBLE, PAIR, record, texts
@@ -46,7 +47,8 @@ def full_run_rollforward(
     The previous run is the one stored for `previous_date`, or else the snapshot of that date. The dates default
     to the newest snapshot and the first delivery after it; if there is no such delivery, there is nothing to do.
     """
-    snapshots, deliveries, listed = (rows.where(F.col("segment") == segment) for rows in read_tables(spark, data, *INPUTS))
+    in_segment = F.col("segment") == segment
+    snapshots, deliveries, listed = (table.where(in_segment) for table in read_tables(spark, data, *INPUTS))
     snapshot_dates, delivery_dates = run_together(
         spark, partial(distinct_dates, snapshots), partial(distinct_dates, deliveries)
     )
@@ -58,7 +60,7 @@ def full_run_rollforward(
     runs = full_runs(spark, output_folder(spark, output_dir, "full_run_rollforward"))
     if previous_date is None or previous_date >= run_date:
         raise ValueError(f"the run of {run_date} needs an earlier run to start from")
-    if runs.is_finished(segment, previous_date):
+    if runs.facts(segment, previous_date) is not None:
         previous = runs.read(segment, previous_date)
     elif previous_date in snapshot_dates:
         previous = snapshots.where(on_date(previous_date))
@@ -78,44 +80,37 @@ def full_run_backfill(spark: SparkSession, data: Data, *, output_dir: str | None
     """
     snapshots, deliveries, listed = read_tables(spark, data, *INPUTS)
     runs = pair_runs(spark, output_folder(spark, output_dir, "full_run_backfill"))
-    snapshot_folders, delivery_folders = run_together(spark, partial(_folders, snapshots), partial(_folders, deliveries))
-    start = dict(snapshot_folders)
-    due = defaultdict(list)
-    for segment, day in delivery_folders:
-        if day > start.get(segment, date.max):
-            due[day].append(segment)
+    snapshot_dates, delivery_dates = run_together(
+        spark, partial(_dates_by_segment, snapshots), partial(_dates_by_segment, deliveries)
+    )
 
-    reached = {}
+    def catch_up(segment: str) -> DataFrame:
+        def folder(table: DataFrame, day: date) -> DataFrame:
+            return table.where((F.col("segment") == segment) & on_date(day))
 
-    def current_runs(segments: list[str]) -> DataFrame:
-        unstarted = snapshots.where(_in_folders({name: start[name] for name in segments if name not in reached}))
-        stored = runs.read_all().where(_in_folders({name: reached[name] for name in segments if name in reached}))
-        return _dated_pairs(unstarted).distinct().union(stored.select("segment", *PAIR_RUN.names))
+        start = snapshot_dates[segment][-1]
+        run, history = _dated_pairs(folder(snapshots, start)), [start.isoformat()]
+        for day in (day for day in delivery_dates.get(segment, ()) if day > start):
+            # A stored run counts only if it grew from the same snapshot and deliveries.
+            if runs.facts(segment, day) != {"history": history}:
+                combined = _earliest(run.union(_dated_pairs(folder(deliveries, day))))
+                runs.replace(segment, day, still_listed(combined, folder(listed, day)), history=history)
+            run, history = runs.read(segment, day), [*history, day.isoformat()]
+        return (run if len(history) > 1 else _earliest(run)).select(F.lit(segment).alias("segment"), "*")
 
-    for day, segments in sorted(due.items()):
-        if pending := [segment for segment in segments if not runs.is_finished(segment, day)]:
-            today = F.col("segment").isin(pending) & on_date(day)
-            combined = current_runs(pending).union(_dated_pairs(deliveries.where(today)))
-            pairs = combined.groupBy("segment", "uuid_a", "uuid_b").agg(F.min("since").alias("since"))
-            kept = still_listed(pairs, listed.where(today), ["segment"])
-            runs.write(kept.withColumns({part: F.lit(value) for part, value in date_parts(day).items()}))
-            for segment in pending:
-                runs.finish(segment, day)
-        reached.update(dict.fromkeys(segments, day))
-    return current_runs(list(start))
+    nothing = no_rows(spark, PAIR_RUN).select(F.lit("").alias("segment"), "*")
+    return union_all([nothing, *run_together(spark, *(partial(catch_up, segment) for segment in snapshot_dates))])
 
 
-def _folders(rows: DataFrame) -> list[tuple[str, date]]:
-    """The (segment, date) folders of a table, in ascending order."""
-    return sorted(map(tuple, rows.select(*FOLDER_COLUMNS).distinct().select("segment", folder_date()).collect()))
+def _dates_by_segment(table: DataFrame) -> dict[str, list[date]]:
+    """The folders of a dated table: each segment's dates, ascending."""
+    folders = table.select(*FOLDER_COLUMNS).distinct().select("segment", folder_date()).collect()
+    return {segment: [day for _, day in days] for segment, days in groupby(sorted(folders), itemgetter(0))}
 
 
-def _in_folders(dates: dict[str, date]) -> Column:
-    """A filter for one date per segment that needs only the folder columns, so it prunes partitions."""
-    wanted = ["/".join((segment, *date_parts(day).values())) for segment, day in dates.items()]
-    return F.concat_ws("/", *FOLDER_COLUMNS).isin(wanted)
+def _dated_pairs(matches: DataFrame) -> DataFrame:
+    return matches.select("uuid_a", "uuid_b", folder_date().alias("since")).dropna()
 
 
-def _dated_pairs(matches: DataFrame) -> DataFrame:
-    complete = matches.where("uuid_a IS NOT NULL AND uuid_b IS NOT NULL")
-    return complete.select("segment", "uuid_a", "uuid_b", folder_date().alias("since"))
+def _earliest(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("uuid_a", "uuid_b").agg(F.min("since").alias("since"))

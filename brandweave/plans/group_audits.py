@@ -50,7 +50,8 @@ def brand_hub_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Spot placeholder brands: they have many neighbours and a low `cohesion`, the share of those that are linked."""
     links = materialize(brand_links(read_table(spark, data, "staged_matches")))
     cohesion = "2 * triangles / (double(degree) * (degree - 1)) AS cohesion"
-    return triangles_per_vertex(links).where("degree > 1").selectExpr("vertex AS brand", "degree", "triangles", cohesion)
+    brands = triangles_per_vertex(links).where("degree > 1")
+    return brands.selectExpr("vertex AS brand", "degree", "triangles", cohesion)
 
 
 def abnormal_cluster_split(spark: SparkSession, data: Data, *, max_size: int = MAX_PLAUSIBLE_SIZE) -> DataFrame:
@@ -80,7 +81,8 @@ def brand_communities(spark: SparkSession, data: Data, *, max_size: int = MAX_PL
     community.
     """
     links = materialize(weighted_links(read_table(spark, data, "staged_matches")))
-    members = connected_components(links, *ENDS).where(F.col("size") > max_size).toDF("brand", "group_name", "group_size")
+    groups = connected_components(links, *ENDS).toDF("brand", "group_name", "group_size")
+    members = groups.where(F.col("group_size") > max_size)
     likeness_pct = F.greatest(F.floor(100 * F.pow(shared_bigrams(*ENDS), 2)), F.lit(UNLIKE_SPELLING_PCT))
     inside = balanced_join(links, members.selectExpr("brand AS brand_low"), "brand_low", "semi")
     weighted = inside.withColumn("affinity", F.col("product_pairs") * likeness_pct)

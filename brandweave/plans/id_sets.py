@@ -19,7 +19,8 @@ IS_STORED = "vintage = 'old' AND id IS NOT NULL"
 
 def parsed_sets(brand_id_sets: DataFrame) -> DataFrame:
     """The rows that have any member: `id`, `vintage` and the ascending `members`."""
-    return brand_id_sets.select("id", "vintage", parse_id_list("brand_id_set").alias("members")).where("size(members) > 0")
+    sets = brand_id_sets.select("id", "vintage", parse_id_list("brand_id_set").alias("members"))
+    return sets.where("size(members) > 0")
 
 
 def id_set_compare_job(spark: SparkSession, data: Data) -> DataFrame:
@@ -46,7 +47,8 @@ def id_set_merge_job(spark: SparkSession, data: Data) -> DataFrame:
     last_id = measure(sets.where(IS_STORED), id=F.max("id")).id or 0
     new = sets.where("vintage = 'new'").select("members").distinct()
     new = number_rows(new, ["members"], "id", last_id + 1)
-    old, new = (rows.selectExpr("id AS set_id", "explode(members) AS brand_id") for rows in (sets.where(IS_STORED), new))
+    as_rows = ("id AS set_id", "explode(members) AS brand_id")
+    old, new = sets.where(IS_STORED).selectExpr(*as_rows), new.selectExpr(*as_rows)
     return merge_sets(old, new, "set_id", "brand_id").members.replace(MOVED, ADDED, "change")
 
 

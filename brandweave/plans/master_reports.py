@@ -1,15 +1,15 @@
 """Reports on the master table: its health, its agreement with the curators, and what it means for products."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brandweave.entities.changes import effective_changes
-from brandweave.entities.master import IS_CURATED, stored_clusters
+from brandweave.entities.changes import effective_changes, with_defect
+from brandweave.entities.master import IS_CURATED, master_names, stored_clusters
 from brandweave.entities.products import products_by_name
 from brandweave.functions.keys import pairs_among
 from brandweave.functions.text import unquoted
 from brandweave.operators.relational import balanced_join, first_row, with_group_size
-from brandweave.schemas import BY_MATCH, BY_SPELLING, NO_CLUSTER, UNCLUSTERED, UPDATE
+from brandweave.schemas import BY_MATCH, BY_SPELLING, INSERT, NO_CLUSTER, UNCLUSTERED, UPDATE
 from brandweave.sources.tables import Data, read_table, read_tables
 from brandweave.sources.text_formats import replace_csv
 from brandweave.workspace import materialize, output_folder
@@ -33,6 +33,13 @@ def cluster_report_export(
     return report
 
 
+def cluster_size_distribution(spark: SparkSession, data: Data) -> DataFrame:
+    """Count the match clusters and spelling clusters of each size, to see where plausible sizes end."""
+    rows = read_table(spark, data, "brand_master").where(IS_CLUSTERED).where("crawled_name IS NOT NULL")
+    sizes = rows.groupBy("source", "cluster_id").agg(F.count_distinct("crawled_name").alias("cluster_size"))
+    return sizes.groupBy("source", "cluster_size").agg(F.count("*").alias("clusters"))
+
+
 def master_integrity_check(spark: SparkSession, data: Data) -> DataFrame:
     """List each name's faults that would corrupt the next merge: repeats, colliding ids, lone members, bad codes."""
     rows = read_table(spark, data, "brand_master").where("crawled_name IS NOT NULL")
@@ -63,6 +70,26 @@ def master_integrity_check(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def pending_change_effects(spark: SparkSession, data: Data) -> DataFrame:
+    """Say for each pending change what applying it would do, or why it would do nothing.
+
+    The `effect` is a defect of the change, `superseded` by an earlier one of its name and type, `name_exists`
+    for an insert or `name_unknown` for an update that has no row to write, or else `inserted` or `updated`.
+    """
+    master, changes = read_tables(spark, data, "brand_master", "pending_changes")
+    known = master_names(master).withColumn("is_known", F.lit(True))
+    is_insert, is_known = F.col("query_type") == INSERT, F.isnotnull("is_known")
+    # A name has at most one effective insert and one effective update.
+    effect = (
+        F.when(is_insert, F.when(is_known, "name_exists").otherwise("inserted"))
+        .when(is_known | F.bool_or(is_insert).over(Window.partitionBy("crawled_name")), "updated")
+        .otherwise("name_unknown")
+    )
+    effects = effective_changes(changes).join(known, "crawled_name", "left").select("change_no", effect.alias("effect"))
+    judged = with_defect(changes).join(effects, "change_no", "left")
+    return judged.selectExpr("change_no", "crawled_name", "coalesce(defect, effect, 'superseded') AS effect")
+
+
 def review_overwrites(spark: SparkSession, data: Data) -> DataFrame:
     """Preview which curated rows would lose their standard name to the pending updates.
 
@@ -86,7 +113,8 @@ def review_overwrites(spark: SparkSession, data: Data) -> DataFrame:
 def cluster_review_agreement(spark: SparkSession, data: Data) -> DataFrame:
     """Score match clusters and spelling clusters against the standard names, by pairwise precision and recall."""
     rows = read_table(spark, data, "brand_master").where(IS_CLUSTERED).where(IS_CURATED)
-    names = first_row(rows.where("crawled_name IS NOT NULL"), ["source", "crawled_name"], ["cluster_id", "standard_name"])
+    rows = rows.where("crawled_name IS NOT NULL")
+    names = first_row(rows, ["source", "crawled_name"], ["cluster_id", "standard_name"])
     groupings = [["source", "cluster_id"], ["source", "standard_name"], ["source", "cluster_id", "standard_name"]]
     groups = names.groupingSets(groupings, *groupings[-1]).agg(F.count("*").alias("size"))
     totals = (
@@ -110,21 +138,38 @@ def cluster_review_agreement(spark: SparkSession, data: Data) -> DataFrame:
 def cluster_standard_names(spark: SparkSession, data: Data) -> DataFrame:
     """Suggest a standard name for each match cluster: the spelling that most products carry."""
     master, products = read_tables(spark, data, "brand_master", "product_dim")
-    members, carried = stored_clusters(master), products_by_name(products)
-    per_name = carried.groupBy("crawled_name").agg(F.count("*").alias("products"))
-    suggestions = (
-        balanced_join(members, per_name, "crawled_name", "left")
-        .fillna(0, "products")
+    members = stored_clusters(master)
+    # A common name that has crept into many clusters must not have its products repeated for each. So a product
+    # is counted per name under its most widespread one, and followed singly only into clusters without that name.
+    carried = balanced_join(products_by_name(products), members.groupBy("crawled_name").count(), "crawled_name")
+    widest = carried.groupBy("uuid_n").agg(F.expr("max(struct(count, crawled_name)).crawled_name AS widest"))
+    carried = materialize(balanced_join(carried.drop("count"), widest, "uuid_n"))
+    per_name = carried.groupBy("crawled_name").agg(
+        F.count("*").alias("products"), F.expr("count_if(crawled_name = widest) AS counted")
+    )
+    followed = balanced_join(carried.where("crawled_name != widest"), members, "crawled_name")
+    singles = (
+        balanced_join(followed, members.toDF("cluster_id", "widest"), ["cluster_id", "widest"], "anti")
         .groupBy("cluster_id")
-        .agg(F.expr("min(struct(-products, crawled_name, products)) AS best"), F.count("*").alias("names"))
+        .agg(F.count_distinct("uuid_n").alias("followed"))
     )
-    reach = balanced_join(carried, members, "crawled_name").select("cluster_id", "uuid_n").distinct()
-    return suggestions.join(reach.groupBy("cluster_id").count(), "cluster_id", "left").selectExpr(
-        "cluster_id",
-        "best.crawled_name AS suggested_name",
-        "best.products AS name_products",
-        "coalesce(count, 0) AS cluster_products",
-        "names",
+    return (
+        balanced_join(members, per_name, "crawled_name", "left")
+        .fillna(0, ["products", "counted"])
+        .groupBy("cluster_id")
+        .agg(
+            F.expr("min(struct(-products, crawled_name, products)) AS best"),
+            F.sum("counted").alias("counted"),
+            F.count("*").alias("names"),
+        )
+        .join(singles, "cluster_id", "left")
+        .selectExpr(
+            "cluster_id",
+            "best.crawled_name AS suggested_name",
+            "best.products AS name_products",
+            "counted + coalesce(followed, 0) AS cluster_products",
+            "names",
+        )
     )
 
 

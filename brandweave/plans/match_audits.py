@@ -14,12 +14,18 @@ from brandweave.operators.components import connected_components
 from brandweave.operators.relational import balanced_join, top_rows
 from brandweave.schemas import PAIR
 from brandweave.sources.files import replace_parquet
-from brandweave.sources.tables import Data, read_tables
+from brandweave.sources.tables import Data, read_table, read_tables
 from brandweave.workspace import materialize, output_folder
 
 EVIDENCE = ("brand", "product_url", "image_url")
 
 
+def abnormal_cluster_members(spark: SparkSession, data: Data, *, max_size: int = MAX_PLAUSIBLE_SIZE) -> DataFrame:
+    """List the names of the match clusters that have more than `max_size` of them."""
+    master = read_table(spark, data, "brand_master")
+    return abnormal_clusters(master, max_size).withColumnRenamed("size", "cluster_size")
+
+
 def abnormal_cluster_audit(
     spark: SparkSession,
     data: Data,

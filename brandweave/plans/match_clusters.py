@@ -20,7 +20,7 @@ from brandweave.entities.changes import (
     with_query_type,
     write_result_folders,
 )
-from brandweave.entities.dictionary import dictionary_from_catalog, dictionary_names, normalized_dictionary
+from brandweave.entities.dictionary import dictionary_from_catalog, normalized_dictionary
 from brandweave.entities.links import BRANDS, dictionary_links, links_through_products, symmetric_pair_weights
 from brandweave.entities.master import stored_clusters
 from brandweave.entities.matches import DEFAULT_MATCH_SOURCES, DEFAULT_SEGMENT, distinct_dates, feed
@@ -36,12 +36,17 @@ from brandweave.sources.text_formats import replace_csv
 from brandweave.workspace import materialize, output_folder, run_together
 
 UNMATCHED_BRANDS = "unmatched_brands"
+MEMBER = ("cluster_id", "crawled_name")
+
+
+def new_clusters(links: DataFrame, master: DataFrame, max_size: int | None = None) -> DataFrame:
+    """The clusters of at most `max_size` that (`brand_a`, `brand_b`) links form, with ids after the master's."""
+    return linked_sets(links, *BRANDS, greatest_value(master, "cluster_id"), max_size).toDF(*MEMBER)
 
 
 def merge_into_master(links: DataFrame, master: DataFrame, max_size: int | None = None) -> Merge:
-    """Cluster (`brand_a`, `brand_b`) links and merge the clusters of at most `max_size` into the master's."""
-    new = linked_sets(links, *BRANDS, greatest_value(master, "cluster_id"), max_size)
-    return merge_sets(stored_clusters(master), new.toDF("cluster_id", "crawled_name"), "cluster_id", "crawled_name")
+    """Merge the `new_clusters` of the links into the master's match clusters."""
+    return merge_sets(stored_clusters(master), new_clusters(links, master, max_size), *MEMBER)
 
 
 def publish_match_clusters(
@@ -108,7 +113,7 @@ def brand_cluster_first_run(
     )
     listings = balanced_join(products_by_name(products), dictionary, "crawled_name", "semi").toDF("brand", "sku_uuid")
     links, _ = links_through_products(matches.where(on_date(max(dates, default=None))), listings, "sku_uuid")
-    members = linked_sets(links, *BRANDS, after_id=0).toDF("cluster_id", "crawled_name")
+    members = linked_sets(links, *BRANDS, after_id=0).toDF(*MEMBER)
 
     folder = output_folder(spark, output_dir, "brand_cluster_first_run")
     published, unmatched = publish_match_clusters(
@@ -152,19 +157,3 @@ def catalog_cluster_job(
     exports["brand_pairs"] = pairs
     run_together(spark, *(partial(replace_csv, rows, f"{folder}/{name}") for name, rows in exports.items()))
     return merged
-
-
-def merged_cluster_state(spark: SparkSession, data: Data) -> DataFrame:
-    """Show all clusters as they would be after merging the staged matches, and how each member got there."""
-    matches, crawled_brands, master = read_tables(spark, data, "staged_matches", "crawled_brands", "brand_master")
-    return merge_into_master(dictionary_links(matches, dictionary_names(crawled_brands)), master).members
-
-
-def cluster_id_redirects(spark: SparkSession, data: Data) -> DataFrame:
-    """List the stored cluster ids that merging the staged matches retires, and the id that replaces each."""
-    matches, crawled_brands, master = read_tables(spark, data, "staged_matches", "crawled_brands", "brand_master")
-    merge = merge_into_master(dictionary_links(matches, dictionary_names(crawled_brands)), master)
-    stored = stored_clusters(master).groupBy("cluster_id").agg(F.count("*").alias("retired_size"))
-    merged = merge.members.groupBy(F.col("cluster_id").alias("survivor_id")).agg(F.count("*").alias("merged_size"))
-    retired = merge.survivors.where("cluster_id != survivor_id").join(stored, "cluster_id")
-    return balanced_join(retired, merged, "survivor_id").withColumnRenamed("cluster_id", "retired_id")

@@ -18,8 +18,10 @@ from brandweave.entities.matches import (
     flag_known_sides,
     product_pairs,
 )
+from brandweave.functions.aggregates import values_present
 from brandweave.functions.dates import date_parts, folder_date
 from brandweave.functions.keys import unordered
+from brandweave.operators.relational import greatest_value
 from brandweave.schemas import DATE_PARTS, INPUT_TABLES, PAIR
 from brandweave.sources.dated_folders import DatedFolders
 from brandweave.sources.tables import FOLDER_COLUMNS, Data, read_table, read_tables
@@ -95,7 +97,8 @@ def snapshot_churn(spark: SparkSession, data: Data) -> DataFrame:
     snapshots = read_table(spark, data, "match_snapshots").where("match_source IS NOT NULL")
     feed_key = ["segment", "match_source"]
     # One shuffle gives each pair its dates. Rows without keys count as no pair but keep their date listed.
-    histories = snapshots.groupBy(*feed_key, *PAIR).agg(F.sort_array(F.collect_set(folder_date())).alias("dates"))
+    dates = values_present(folder_date(), distinct_dates(snapshots))
+    histories = snapshots.groupBy(*feed_key, *PAIR).agg(dates.alias("dates"))
     arrivals = (
         histories.select("*", F.posexplode("dates").alias("place", "snapshot_date"))
         .groupBy(*feed_key, "snapshot_date", F.expr("get(dates, place - 1) AS last_seen"))
@@ -119,12 +122,13 @@ def flapping_matches(
 ) -> DataFrame:
     """Find the matches that vanish and return, and so enter the weekly delta more than once."""
     snapshots = read_table(spark, data, "match_snapshots").where(F.col("match_source").isin(*match_sources))
+    days = calendar(snapshots)
     return (
         snapshots.where(HAS_BOTH_KEYS)
-        .join(calendar(snapshots), ["segment", *DATE_PARTS])
+        .join(days, ["segment", *DATE_PARTS])
         .groupBy("segment", *PAIR)
         .agg(
-            F.collect_set("recency").alias("present"),
+            values_present(F.col("recency"), range(1, greatest_value(days, "recency") + 1)).alias("present"),
             F.min("snapshot_date").alias("first_date"),
             F.max("snapshot_date").alias("last_date"),
         )

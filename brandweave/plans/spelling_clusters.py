@@ -43,16 +43,15 @@ def spelling_clusters(pool: DataFrame, cluster_size: int, cutoff: float) -> Data
     return numbered.select("cluster_id", F.explode("members").alias("crawled_name"))
 
 
-def unknown_clusters(clusters: DataFrame, stored: DataFrame) -> DataFrame:
-    """The disjoint `clusters` that no `stored` cluster has exactly the names of."""
-    sized = with_group_size(stored, "cluster_id", "stored_size").withColumnRenamed("cluster_id", "stored_id")
-    overlaps = (
-        balanced_join(sized, with_group_size(clusters, "cluster_id"), "crawled_name")
-        .where("size = stored_size")
-        .groupBy("cluster_id", "stored_id", "size")
-        .count()
-    )
-    return clusters.join(overlaps.where("count = size").select("cluster_id").distinct(), "cluster_id", "anti")
+def renumber_unknown(clusters: DataFrame, stored: DataFrame, after_id: int) -> DataFrame:
+    """The disjoint `clusters` that no `stored` one has exactly the names of, numbered by least name."""
+    clusters = clusters.selectExpr("cluster_id AS raw_id", "crawled_name")
+    summaries = clusters.groupBy("raw_id").agg(F.min("crawled_name").alias("least"), F.count("*").alias("size"))
+    overlaps = balanced_join(with_group_size(stored, "cluster_id"), clusters, "crawled_name")
+    contained = overlaps.groupBy("raw_id", "cluster_id", "size").count().where("count = size")
+    unknown = summaries.join(contained.select("raw_id", "size").distinct(), ["raw_id", "size"], "anti")
+    ids = number_rows(unknown, ["least"], "cluster_id", after_id + 1)
+    return balanced_join(clusters, ids, "raw_id").select("cluster_id", "crawled_name")
 
 
 def string_cluster_job(
@@ -107,15 +106,11 @@ def leftover_publish_job(
         string_cluster_job(spark, data, output_dir=raw_dir)
     clusters, leftovers = (read_csv(spark, f"{raw_dir}/{name}", RAW_ROWS) for name in (RAW_CLUSTERS, RAW_LEFTOVERS))
 
-    new = unknown_clusters(clusters.drop("source"), stored_clusters(master, BY_SPELLING))
-    new = new.groupBy("cluster_id").agg(F.min("crawled_name").alias("least"), F.collect_list("crawled_name").alias("names"))
-    first_id = max(greatest_value(master, "cluster_id"), after_id) + 1
-    numbered = number_rows(new.drop("cluster_id"), ["least"], "cluster_id", first_id)
-    assigned = _filed(numbered.withColumn("crawled_name", F.explode("names")), BY_SPELLING, NEW_SPELLING_CLUSTERS).union(
-        _filed(leftovers, UNCLUSTERED, UNCLUSTERED_BRANDS)
-    )
-    published = as_published(with_query_type(assigned, master), normalized_dictionary(crawled_brands), run_time)
-    published = materialize(published)
+    after_id = max(greatest_value(master, "cluster_id"), after_id)
+    new = renumber_unknown(clusters, stored_clusters(master, BY_SPELLING), after_id)
+    assigned = _filed(new, BY_SPELLING, NEW_SPELLING_CLUSTERS).union(_filed(leftovers, UNCLUSTERED, UNCLUSTERED_BRANDS))
+    tagged = with_query_type(assigned, master)
+    published = materialize(as_published(tagged, normalized_dictionary(crawled_brands), run_time))
     write_result_folders(published, folder, (NEW_SPELLING_CLUSTERS, UNCLUSTERED_BRANDS))
     return published.drop("folder")
 
@@ -149,7 +144,8 @@ def neighbour_set_job(
     pool = unmatched_names(crawled_brands, master)
     closest = materialize(best_matches(pool, cutoff, cluster_size - 1))
     sets = closest.groupBy("name").agg(F.expr("sort_array(array_append(collect_list(candidate), name)) AS names"))
-    numbered = number_rows(sets.select("names").distinct(), ["names"], "cluster_id", greatest_value(master, "cluster_id") + 1)
+    first_id = greatest_value(master, "cluster_id") + 1
+    numbered = number_rows(sets.select("names").distinct(), ["names"], "cluster_id", first_id)
     members = numbered.select("cluster_id", F.explode("names").alias("crawled_name"))
     alone = pool.join(members.select("crawled_name").distinct(), "crawled_name", "anti")
     return members.unionByName(alone.withColumn("cluster_id", F.lit(NO_CLUSTER)))

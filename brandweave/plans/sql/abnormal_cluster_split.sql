@@ -21,7 +21,7 @@ arcs AS (
 reach(min_weight, vertex, origin) AS (
     SELECT min_weight, src, src FROM arcs
     UNION
-    SELECT a.min_weight, dst, origin FROM reach r JOIN arcs a ON src = vertex AND a.min_weight = r.min_weight WHERE origin < dst
+    SELECT min_weight, dst, origin FROM reach JOIN arcs USING (min_weight) WHERE src = vertex AND origin < dst
 ),
 grouped AS (
     SELECT min_weight, vertex, min(origin) AS component, count(*) OVER (PARTITION BY min_weight, min(origin)) AS size

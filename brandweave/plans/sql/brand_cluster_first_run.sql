@@ -28,5 +28,6 @@ grouped AS (
 found AS (
     SELECT vertex, dense_rank() OVER (ORDER BY component) AS cluster_id FROM grouped WHERE size > 1
 )
-SELECT name AS crawled_name, cluster_id, if(cluster_id IS NULL, 'unmatched_brands', 'new_brand_cluster/insert') AS folder
+SELECT
+    name AS crawled_name, cluster_id, if(cluster_id IS NULL, 'unmatched_brands', 'new_brand_cluster/insert') AS folder
 FROM dictionary LEFT JOIN found ON vertex = name

@@ -1,7 +1,8 @@
 -- Each changed set, its union with the old sets that it touches, and its unknown members.
 WITH parsed AS (
     SELECT id, vintage, list_sort(list_distinct([
-        trim(piece, ' ')::BIGINT FOR piece IN string_split(brand_id_set, ',') IF regexp_full_match(piece, ' *[0-9]{1,18} *')
+        trim(piece, ' ')::BIGINT FOR piece IN string_split(brand_id_set, ',')
+        IF regexp_full_match(piece, ' *[0-9]{1,18} *')
     ])) AS members
     FROM brand_id_sets WHERE len(members) > 0
 ),
@@ -12,7 +13,10 @@ stored AS (
     SELECT unnest(members) AS member, members AS old_members FROM parsed WHERE vintage = 'old'
 ),
 touched AS (
-    SELECT members, flatten(list(coalesce(old_members, []))) AS nearby, list(member) FILTER (old_members IS NULL) AS unknown
+    SELECT
+        members,
+        flatten(list(coalesce(old_members, []))) AS nearby,
+        list(member) FILTER (old_members IS NULL) AS unknown
     FROM (SELECT members, unnest(members) AS member FROM changed) LEFT JOIN stored USING (member) GROUP BY members
 )
 SELECT

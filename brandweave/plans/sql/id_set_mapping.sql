@@ -1,7 +1,8 @@
 -- The overlaps between changed sets and stored sets.
 WITH parsed AS (
     SELECT id, vintage, list_sort(list_distinct([
-        trim(piece, ' ')::BIGINT FOR piece IN string_split(brand_id_set, ',') IF regexp_full_match(piece, ' *[0-9]{1,18} *')
+        trim(piece, ' ')::BIGINT FOR piece IN string_split(brand_id_set, ',')
+        IF regexp_full_match(piece, ' *[0-9]{1,18} *')
     ])) AS members
     FROM brand_id_sets WHERE len(members) > 0
 ),

@@ -1,6 +1,7 @@
 -- A verdict on the keys and the score of every delivered match.
 WITH parsed AS (
-    SELECT *, if(regexp_full_match(score, '[0-9]+(\.[0-9]+)?'), try_cast(score AS DOUBLE), NULL) AS number FROM match_deltas
+    SELECT *, if(regexp_full_match(score, '[0-9]+(\.[0-9]+)?'), try_cast(score AS DOUBLE), NULL) AS number
+    FROM match_deltas
 )
 SELECT uuid_a, uuid_b, sku_uuid_a, sku_uuid_b, if(number <= 1, number, NULL) AS score, CASE
     WHEN ('' IN (uuid_a, uuid_b, sku_uuid_a, sku_uuid_b)) IS NOT false THEN 'missing_key'

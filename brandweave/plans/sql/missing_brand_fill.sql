@@ -8,6 +8,7 @@ pairs AS (
 unbranded AS (
     SELECT uuid_n FROM product_dim GROUP BY uuid_n HAVING count(brand) = 0
 )
-SELECT sku_uuid_a AS sku_uuid, brand, count(*) AS votes, (sum(count(*)) OVER (PARTITION BY sku_uuid_a))::BIGINT AS voters
+SELECT
+    sku_uuid_a AS sku_uuid, brand, count(*) AS votes, (sum(count(*)) OVER (PARTITION BY sku_uuid_a))::BIGINT AS voters
 FROM pairs JOIN brands ON uuid_n = sku_uuid_b WHERE sku_uuid_a IN (FROM unbranded) GROUP BY sku_uuid_a, brand
 QUALIFY row_number() OVER (PARTITION BY sku_uuid_a ORDER BY votes DESC, brand) = 1

@@ -29,7 +29,7 @@ arcs AS (
 reach(cluster_id, vertex, origin) AS (
     SELECT cluster_id, src, src FROM arcs
     UNION
-    SELECT a.cluster_id, dst, origin FROM reach r JOIN arcs a ON src = vertex AND a.cluster_id = r.cluster_id WHERE origin < dst
+    SELECT cluster_id, dst, origin FROM reach JOIN arcs USING (cluster_id) WHERE src = vertex AND origin < dst
 ),
 grouped AS (
     SELECT cluster_id, vertex, min(origin) AS component, count(*) OVER (PARTITION BY cluster_id, min(origin)) AS size

@@ -16,10 +16,12 @@ arcs AS (
 reach(threshold_pct, vertex, origin) AS (
     SELECT threshold_pct, src, src FROM arcs
     UNION
-    SELECT a.threshold_pct, dst, origin FROM reach r JOIN arcs a ON src = vertex AND a.threshold_pct = r.threshold_pct WHERE origin < dst
+    SELECT threshold_pct, dst, origin FROM reach JOIN arcs USING (threshold_pct) WHERE src = vertex AND origin < dst
 ),
 grouped AS (
-    SELECT threshold_pct, vertex, min(origin) AS component, count(*) OVER (PARTITION BY threshold_pct, min(origin)) AS size
+    SELECT
+        threshold_pct, vertex, min(origin) AS component,
+        count(*) OVER (PARTITION BY threshold_pct, min(origin)) AS size
     FROM reach GROUP BY threshold_pct, vertex
 )
 SELECT

@@ -6,7 +6,8 @@ WITH dated AS (
 snapshots AS (
     SELECT
         segment, match_source, seen AS snapshot_date, lag(seen) OVER by_date AS previous_date,
-        count(sku_uuid_a || sku_uuid_b) AS pairs, lag(count(sku_uuid_a || sku_uuid_b), 1, 0) OVER by_date AS previous_pairs
+        count(sku_uuid_a || sku_uuid_b) AS pairs,
+        lag(count(sku_uuid_a || sku_uuid_b), 1, 0) OVER by_date AS previous_pairs
     FROM dated GROUP BY segment, match_source, seen
     WINDOW by_date AS (PARTITION BY segment, match_source ORDER BY seen)
 ),

@@ -24,6 +24,7 @@ def stage_match_delta(
     segment: str = DEFAULT_SEGMENT,
     match_sources: Sequence[str] = DEFAULT_MATCH_SOURCES,
     stores: Sequence[str] | None = None,
+    clean_dictionary: bool = False,
     matches_table: str = "staged_matches",
     dictionary_table: str = "staged_dictionary",
 ) -> DataFrame:
@@ -31,8 +32,11 @@ def stage_match_delta(
 
     Earlier matches are in the stored clusters already, so only the difference needs clustering. `stores`
     defaults to those with a priority. The two staged tables replace their predecessors in `output_dir`, where
-    the next job finds them through `staged_tables`.
+    the next job finds them through `staged_tables`. With `clean_dictionary` the dictionary's names are cleaned
+    too, so that a brand which cleaning changes still finds its entry.
     """
+    if not (matches_table.isidentifier() and dictionary_table.isidentifier()) or matches_table == dictionary_table:
+        raise ValueError("the staged tables need two different plain names")
     snapshots, products, priorities, dictionary = read_tables(
         spark, data, "match_snapshots", "product_dim", "store_priorities", "crawled_brands"
     )
@@ -43,6 +47,8 @@ def stage_match_delta(
         products = products.where(F.col("source").isin(*stores))
     brands = products.select(F.col("uuid_n").alias("sku_uuid"), clean_brand("brand").alias("brand")).distinct()
     delta = attach_to_sides(added_pairs(feed(snapshots, segment, match_sources)), brands, "sku_uuid")
+    if clean_dictionary:
+        dictionary = dictionary.withColumn("crawled_name", clean_brand("crawled_name"))
 
     folder = output_folder(spark, output_dir, "stage_match_delta")
     locations = {"staged_matches": f"{folder}/{matches_table}", "crawled_brands": f"{folder}/{dictionary_table}"}

@@ -33,6 +33,7 @@ def weekly_run(
     output_dir: str | None = None,
     segment: str = DEFAULT_SEGMENT,
     match_sources: Sequence[str] = DEFAULT_MATCH_SOURCES,
+    clean_dictionary: bool = False,
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Stage, cluster by matches and by spelling, publish, and apply; return the next master's assignments.
@@ -42,11 +43,12 @@ def weekly_run(
     """
     inputs = dict(zip(INPUTS, read_tables(spark, data, *INPUTS)))
     tables, folder = Tables(locations=inputs), output_folder(spark, output_dir, "weekly_run")
-    run_time = _pin_settings(spark, folder, run_time, segment=segment, match_sources=list(match_sources))
+    scope = {"segment": segment, "match_sources": list(match_sources), "clean_dictionary": clean_dictionary}
+    run_time = _pin_settings(spark, folder, run_time, **scope)
     staging_dir, masters = f"{folder}/staging", stored_master(spark, folder)
 
     def stage_inputs() -> None:
-        stage_match_delta(spark, tables, output_dir=staging_dir, segment=segment, match_sources=match_sources)
+        stage_match_delta(spark, tables, output_dir=staging_dir, **scope)
 
     def cluster_by_matches() -> None:
         brand_cluster_job(spark, tables, output_dir=folder, staging_dir=staging_dir, run_time=run_time)

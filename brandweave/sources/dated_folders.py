@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from brandweave.functions.dates import date_parts
 from brandweave.schemas import DATE_PARTS, record, texts
-from brandweave.sources.files import exists, is_finished, mark_finished, no_rows, replace_parquet
+from brandweave.sources.files import exists, finished_facts, mark_finished, no_rows, replace_parquet
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 UNSAFE_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -40,16 +41,14 @@ class DatedFolders:
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("domain", *DATE_PARTS).parquet(self.folder)
 
-    def replace(self, segment: str, day: date, rows: DataFrame) -> None:
+    def replace(self, segment: str, day: date, rows: DataFrame, **facts: Any) -> None:
         """Replace one folder, even by no rows, and mark it finished."""
         replace_parquet(rows.select(*self.schema.names), self.path(segment, day))
-        self.finish(segment, day)
+        mark_finished(self.spark, self.path(segment, day), **facts)
 
-    def finish(self, segment: str, day: date) -> None:
-        mark_finished(self.spark, self.path(segment, day))
-
-    def is_finished(self, segment: str, day: date) -> bool:
-        return is_finished(self.spark, self.path(segment, day))
+    def facts(self, segment: str, day: date) -> dict[str, Any] | None:
+        """What `replace` recorded with a folder, or `None` if it has not finished one."""
+        return finished_facts(self.spark, self.path(segment, day))
 
     def read(self, segment: str, day: date) -> DataFrame:
         """One folder's rows. No other folder is read or even listed."""

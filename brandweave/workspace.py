@@ -22,6 +22,7 @@ from brandweave.sources.files import hadoop_path
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK_SETTING = "spark.brandweave.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
+MAX_CONCURRENT_ACTIONS = 8
 
 _application_scratch: dict[str, str] = {}
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
@@ -84,7 +85,7 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         inherit = inheritable_thread_target(spark)
         running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in running]

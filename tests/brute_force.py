@@ -84,6 +84,16 @@ def stored_clusters(data, source="BC"):
     return dict(clusters)
 
 
+def standard_names(master_rows):
+    """Each curated name's least standard name."""
+    decided = [(row.crawled_name, row.standard_name) for row in master_rows if row.standard_name]
+    return dict(sorted((pair for pair in decided if pair[0] is not None), reverse=True))
+
+
+def least_cluster_ids(data):
+    return {name: number for number, names in sorted(stored_clusters(data).items(), reverse=True) for name in names}
+
+
 def last_master_id(data):
     return max([0, *(row.cluster_id or 0 for row in records(data, "brand_master"))])
 
@@ -99,7 +109,7 @@ def match_cluster_changes(data, brand_pairs):
     links = [(unquoted(a), unquoted(b)) for a, b in brand_pairs]
     new = groups((a, b) for a, b in links if a != b and {a, b} <= names)
     merged = merge(old, dict(enumerate(new, last_master_id(data) + 1)))
-    changes = [(number, name) for number, members in merged.items() for name in members & names - old.get(number, set())]
+    changes = [(number, name) for number in merged for name in merged[number] & names - old.get(number, set())]
     return changes, names.difference(*merged.values())
 
 

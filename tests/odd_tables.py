@@ -23,6 +23,7 @@ ODD_TIMES = [
     *("2024-01-02T10:00:00", "2024-01-02\n", ""),
 ]
 ODD_ID_PIECES = ["", " ", "x", "-3", " 7 ", "007", "1 2", "9" * 18, "9" * 19, "4\n", "\t5"]
+ODD_URLS = ["https://a.example/1", "https://a.example/2 ", 'https://b.example/"3"', ""]
 STORES = ["north", "south", "east", "west"]
 SEGMENTS = ["pets", "pets", "pets", "garden", "a/b=c %20 é"]
 SNAPSHOT_DAYS = ["2023-12-18", "2023-12-25", "2024-01-01"]
@@ -32,108 +33,164 @@ START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 def odd_tables(seed):
     """The rows of every input table, by table name."""
-    draw = random.Random(seed)
-    pick = draw.choice
-    stems = ["".join(draw.choices("abdeklmnor", k=draw.randint(4, 7))).title() for _ in range(40)]
-    brands = [form for stem in stems for form in (stem, f"{stem} Co", stem.upper(), f"{stem[:-1]}'s")] + ODD_TEXTS
-    products = [f"{number}<>{STORES[number % 4]}" for number in range(len(brands))]
+    make = RowMaker(seed)
+    folders = ("segment", "year", "month", "day")
+    reports = numbered(make.table(60, make.rejection, ["reported_at"]), "report_id")
+    priorities = zip([*STORES, "west"], [1, 1, 2, 9, 0])
+    return {
+        "match_snapshots": make.table(900, make.snapshot, folders),
+        "match_deltas": make.table(200, make.delivery, folders),
+        "listed_products": make.table(2000, make.listing, ("id", *folders)),
+        "match_rejections": reports + reports[:9],
+        "crawled_products": make.table(450, make.crawl),
+        "product_dim": make.table(600, make.product),
+        "store_priorities": [{"store": store, "priority": priority} for store, priority in priorities],
+        "crawled_brands": make.table(500, make.dictionary_entry),
+        "staged_matches": make.table(330, make.staged_match, ("sku_uuid_a", "sku_uuid_b")),
+        "brand_master": make.table(330, make.master_row),
+        "pending_changes": numbered(make.table(400, make.change), "change_no"),
+        "brand_id_sets": make.table(160, make.id_set, ["vintage"]),
+    }
+
+
+def numbered(rows, column):
+    return [{**row, column: number} for number, row in enumerate(rows)]
+
 
-    def table(count, make, required=()):
-        made = [{key: None if key not in required and draw.random() < 0.05 else value for key, value in make().items()} for _ in range(count)]
-        return made + draw.choices(made, k=count // 10)
+class RowMaker(random.Random):
+    """Draws rows. Product `n` usually has brand `n`, and matches join products that are near each other."""
 
-    def anywhere():
-        return 0 if draw.random() < 0.15 else draw.randrange(len(brands))
+    def __init__(self, seed):
+        super().__init__(seed)
+        stems = ["".join(self.choices("abdeklmnor", k=self.randint(4, 7))).title() for _ in range(40)]
+        self.brands = [form for stem in stems for form in (stem, f"{stem} Co", stem.upper(), f"{stem[:-1]}'s")]
+        self.brands += ODD_TEXTS
+        self.products = [f"{number}<>{STORES[number % 4]}" for number in range(len(self.brands))]
 
-    def near(at):
-        return anywhere() if at == 0 else (at + draw.randint(-1, 2)) % len(brands)
+    def table(self, count, make_row, required=()):
+        made = [
+            {key: None if key not in required and self.random() < 0.05 else value for key, value in make_row().items()}
+            for _ in range(count)
+        ]
+        return made + self.choices(made, k=count // 10)
 
-    def uuid(at):
-        return pick([f"sku<>{products[at]}"] * 12 + [f"Sku<>{products[at]}", "bare", ""])
+    def anywhere(self):
+        return 0 if self.random() < 0.15 else self.randrange(len(self.brands))
 
-    def time():
-        return START + timedelta(hours=12 * draw.randint(-16, 30))
+    def near(self, at):
+        return self.anywhere() if at == 0 else (at + self.randint(-1, 2)) % len(self.brands)
 
-    def url():
-        return pick(["https://a.example/1", "https://a.example/2 ", 'https://b.example/"3"', ""])
+    def uuid(self, at):
+        return self.choice([f"sku<>{self.products[at]}"] * 12 + [f"Sku<>{self.products[at]}", "bare", ""])
 
-    def match(days):
-        a = anywhere()
-        b = near(a)
+    def brand(self, at):
+        return self.brands[self.choice([at] * 9 + [self.near(at)])]
+
+    def time(self):
+        return START + timedelta(hours=12 * self.randint(-16, 30))
+
+    def links(self, *columns):
+        return {column: self.choice(ODD_URLS) for column in columns}
+
+    def match(self, days):
+        a = self.anywhere()
+        b = self.near(a)
         return {
-            **{"uuid_a": uuid(a), "uuid_b": uuid(b), "sku_uuid_a": products[a], "sku_uuid_b": pick([products[b]] * 20 + [""])},
-            **{"base_source_store": pick(STORES), "comp_source_store": pick(STORES), "segment": pick(SEGMENTS)},
-            **dated(pick(days)),
+            "uuid_a": self.uuid(a),
+            "uuid_b": self.uuid(b),
+            "sku_uuid_a": self.products[a],
+            "sku_uuid_b": self.choice([self.products[b]] * 20 + [""]),
+            "base_source_store": self.choice(STORES),
+            "comp_source_store": self.choice(STORES),
+            "segment": self.choice(SEGMENTS),
+            **dated(self.choice(days)),
         }
 
-    def snapshot():
-        score = pick([0.0, 0.5, 0.7, 0.8, 0.9, 0.95, 1.0, 85.0, -1.0, float("nan")])
-        return {**match(SNAPSHOT_DAYS), "score": score, "match_source": pick(["fastlane"] * 3 + ["manual"])}
+    def snapshot(self):
+        score = self.choice([0.0, 0.5, 0.7, 0.8, 0.9, 0.95, 1.0, 85.0, -1.0, float("nan")])
+        return {**self.match(SNAPSHOT_DAYS), "score": score, "match_source": self.choice(["fastlane"] * 3 + ["manual"])}
 
-    def delivery():
-        return {**match(DELIVERY_DAYS), "score": pick(ODD_SCORES), "matched_at": time()}
+    def delivery(self):
+        return {**self.match(DELIVERY_DAYS), "score": self.choice(ODD_SCORES), "matched_at": self.time()}
 
-    def listing():
-        return {"id": draw.randrange(99), "uuid": uuid(anywhere()), "segment": pick(SEGMENTS[:4]), **dated(pick(DELIVERY_DAYS))}
-
-    def rejection():
-        at = anywhere()
-        return {"sku_uuid_a": products[near(at)], "sku_uuid_b": products[at], "reported_at": time()}
+    def listing(self):
+        return {
+            "id": self.randrange(99),
+            "uuid": self.uuid(self.anywhere()),
+            "segment": self.choice(SEGMENTS[:4]),
+            **dated(self.choice(DELIVERY_DAYS)),
+        }
 
-    def crawl():
-        at = anywhere()
-        page = {"image_url": url(), "product_url": url(), "sku": pick(["01", "1"]), "crawled_at": time()}
-        return {"uuid": uuid(at), "store_name": pick([*STORES, "North"]), "brand": brands[pick([at] * 9 + [near(at)])], **page}
+    def rejection(self):
+        at = self.anywhere()
+        return {"sku_uuid_a": self.products[self.near(at)], "sku_uuid_b": self.products[at], "reported_at": self.time()}
 
-    def product():
-        at = anywhere()
-        brand = brands[pick([at] * 9 + [near(at)])] if at % 17 != 3 else None
-        return {"uuid_n": products[at], "brand": brand, "product_segment": pick(SEGMENTS), "source": pick([*STORES, "North"])}
+    def crawl(self):
+        at = self.anywhere()
+        return {
+            **self.links("image_url", "product_url"),
+            "sku": self.choice(["01", "1"]),
+            "crawled_at": self.time(),
+            "uuid": self.uuid(at),
+            "store_name": self.choice([*STORES, "North"]),
+            "brand": self.brand(at),
+        }
 
-    def entry():
-        links = {"product_url_1": url(), "image_url_1": url(), "product_url_2": url()}
-        return {"crawled_name": brands[anywhere()], "store_list": pick([[], ["north", None, "north"]]), **links}
+    def product(self):
+        at = self.anywhere()
+        return {
+            "uuid_n": self.products[at],
+            "brand": self.brand(at) if at % 17 != 3 else None,
+            "product_segment": self.choice(SEGMENTS),
+            "source": self.choice([*STORES, "North"]),
+        }
 
-    def staged():
-        a = anywhere()
-        return {"sku_uuid_a": pick(products[:3]), "sku_uuid_b": pick(products[:3]), "brand_a": brands[a], "brand_b": brands[near(a)]}
+    def dictionary_entry(self):
+        return {
+            **self.links("product_url_1", "image_url_1", "product_url_2"),
+            "crawled_name": self.brands[self.anywhere()],
+            "store_list": self.choice([[], ["north", None, "north"]]),
+        }
 
-    def master_row():
-        at = anywhere()
-        source = "BC" if at < 100 and at % 8 else pick(["SC", "SC", "UC", "UC", "bc"])
+    def staged_match(self):
+        at = self.anywhere()
         return {
-            "cluster_id": pick([3 if at < 70 else at // 2] * 12 + [-1, 0, at // 3 + 1]),
-            "crawled_name": pick([brands[at].replace("'", "")] * 4 + [brands[at]]),
-            "standard_name": pick([brands[at - at % 4]] * 3 + ["", "Other"]),
-            **{"source": source, "status": pick(["IN_PROGRESS", "REVIEWED"]), "updated_date": time()},
-            **{"product_url_1": url(), "image_url": url(), "product_url_2": url(), "user_id": "u1", "current_step": "done"},
+            "sku_uuid_a": self.choice(self.products[:3]),
+            "sku_uuid_b": self.choice(self.products[:3]),
+            "brand_a": self.brands[at],
+            "brand_b": self.brands[self.near(at)],
         }
 
-    def change():
+    def master_row(self):
+        at = self.anywhere()
         return {
-            **{"cluster_id": draw.randint(-1, 9), "crawled_name": brands[anywhere()], "status": "IN_'PROGRESS"},
-            **{"source": pick(["BC", "SC", "UC", "EM"]), "updated_date": pick(ODD_TIMES), "query_type": pick([*"IIUUUu", "'I"])},
-            **{"product_url_1": url(), "image_url_1": url(), "product_url_2": url()},
+            "source": "BC" if at < 100 and at % 8 else self.choice(["SC", "SC", "UC", "UC", "bc"]),
+            "cluster_id": self.choice([3 if at < 70 else at // 2] * 12 + [-1, 0, at // 3 + 1]),
+            "crawled_name": self.choice([self.brands[at].replace("'", "")] * 4 + [self.brands[at]]),
+            "standard_name": self.choice([self.brands[at - at % 4]] * 3 + ["", "Other"]),
+            "status": self.choice(["IN_PROGRESS", "REVIEWED"]),
+            "updated_date": self.time(),
+            **self.links("product_url_1", "image_url", "product_url_2"),
+            "user_id": "u1",
+            "current_step": "done",
         }
 
-    def id_set():
-        first = draw.randrange(70)
-        pieces = [pick([str(first + draw.randrange(3))] * 4 + [pick(ODD_ID_PIECES)]) for _ in range(draw.randint(0, 3))]
-        return {"id": first // 2 - 5, "brand_id_set": ",".join(pieces), "vintage": pick(["old", "old", "new", "new", "NEW"])}
+    def change(self):
+        return {
+            "cluster_id": self.randint(-1, 9),
+            "crawled_name": self.brands[self.anywhere()],
+            "status": "IN_'PROGRESS",
+            "source": self.choice(["BC", "SC", "UC", "EM"]),
+            "updated_date": self.choice(ODD_TIMES),
+            "query_type": self.choice([*"IIUUUu", "'I"]),
+            **self.links("product_url_1", "image_url_1", "product_url_2"),
+        }
 
-    folders = ("segment", "year", "month", "day")
-    reports = [{**row, "report_id": number} for number, row in enumerate(table(60, rejection, ["reported_at"]))]
-    return {
-        "match_snapshots": table(900, snapshot, folders),
-        "match_deltas": table(200, delivery, folders),
-        "listed_products": table(2000, listing, ("id", *folders)),
-        "match_rejections": reports + reports[:9],
-        "crawled_products": table(450, crawl),
-        "product_dim": table(600, product),
-        "store_priorities": [{"store": store, "priority": priority} for store, priority in zip([*STORES, "west"], [1, 1, 2, 9, 0])],
-        "crawled_brands": table(500, entry),
-        "staged_matches": table(330, staged, ("sku_uuid_a", "sku_uuid_b")),
-        "brand_master": table(330, master_row),
-        "pending_changes": [{**row, "change_no": number} for number, row in enumerate(table(400, change))],
-        "brand_id_sets": table(160, id_set, ["vintage"]),
-    }
+    def id_set(self):
+        first = self.randrange(70)
+        pieces = [
+            self.choice([str(first + self.randrange(3))] * 4 + [self.choice(ODD_ID_PIECES)])
+            for _ in range(self.randint(0, 3))
+        ]
+        vintage = self.choice(["old", "old", "new", "new", "NEW"])
+        return {"id": first // 2 - 5, "brand_id_set": ",".join(pieces), "vintage": vintage}

@@ -38,12 +38,14 @@ def test_communities_are_connected_and_cover_the_oversized_groups(spark, on_all_
         inner = [(a, b) for a, b in links if a in group_of and community[a] == community[b]]
         pieces = brute_force.groups([*inner, *zip(group_of, group_of)])
         assert found == bag(
-            (brand, min(group_of[brand]), len(group_of[brand]), min(piece), len(piece)) for piece in pieces for brand in piece
+            (brand, min(group_of[brand]), len(group_of[brand]), min(piece), len(piece))
+            for piece in pieces
+            for brand in piece
         )
 
 
 def test_communities_agree_with_standard_names_that_they_never_saw(spark, large_sample):
-    standard = {row.crawled_name: row.standard_name for row in records(large_sample, "brand_master") if row.standard_name}
+    standard = brute_force.standard_names(records(large_sample, "brand_master"))
     found = [row for row in brand_communities(spark, large_sample).collect() if row.brand in standard]
 
     def pairs(key):

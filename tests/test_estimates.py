@@ -20,7 +20,7 @@ def test_running_totals_need_only_the_new_snapshots(spark, request, tables, tmp_
         if None not in (row.sku_uuid_a, row.sku_uuid_b):
             pairs[row.segment, date(int(row.year), int(row.month), int(row.day))].add((row.sku_uuid_a, row.sku_uuid_b))
     for year in ("2023", "2024", "2024"):
-        part = Tables(locations={"match_snapshots": read_table(spark, data, "match_snapshots").where(f"year = '{year}'")})
+        part = Tables(data, {"match_snapshots": read_table(spark, data, "match_snapshots").where(f"year = '{year}'")})
         estimates = rows(approx_snapshot_cardinality(spark, part, output_dir=str(tmp_path)))
 
     assert sorted(row[:2] for row in estimates.elements()) == sorted(pairs)

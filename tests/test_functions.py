@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from brandweave.functions.aggregates import values_present
 from brandweave.functions.dates import change_time, change_time_text, utc_day
 from brandweave.functions.id_lists import format_id_list, parse_id_list
 from brandweave.functions.keys import sku_uuid
@@ -63,6 +64,13 @@ def test_change_times_are_utc_in_any_session_zone(spark, configure):
     check(spark, lambda text: utc_day(change_time(text)), days)
 
 
+def test_values_present_span_several_words(spark):
+    numbers = spark.range(400).selectExpr("id % 3 AS key", "nullif(id DIV 2, 5) AS value")
+    found = numbers.groupBy("key").agg(values_present(numbers.value, range(130, -1, -1)))
+    expected = {key: sorted({at // 2 for at in range(key, 262, 3)} - {5}, reverse=True) for key in range(3)}
+    assert dict(found.collect()) == expected
+
+
 def test_similarity_depends_on_which_text_is_the_candidate():
     assert (similarity("diet", "tide"), similarity("tide", "diet")) == (0.25, 0.5)
     assert (similarity("", ""), similarity("", "a")) == (1.0, 0.0)

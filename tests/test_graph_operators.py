@@ -47,7 +47,8 @@ def test_components_ignore_direction_repeats_and_nulls(spark, configure, setting
 @pytest.mark.parametrize("adaptive", [True, False])
 def test_components_of_long_chains_stay_within_their_scope(spark, configure, adaptive):
     configure({ROWS_PER_TASK_SETTING: 500, "spark.sql.adaptive.enabled": adaptive})
-    edges = spark.range(3000).selectExpr("explode(array(1000, 3001)) AS gap", "id AS a", "id + 1 AS b").where("b % gap > 0")
+    chain = spark.range(3000).selectExpr("id AS a", "id + 1 AS b")
+    edges = chain.selectExpr("explode(array(1000, 3001)) AS gap", "*").where("b % gap > 0")
     found = connected_components(edges, "a", "b", ["gap"]).groupBy("gap", "component", "size").agg(F.max("vertex"))
     assert rows(found) == bag([(3001, 0, 3001, 3000), *((1000, at, 1000, at + 999) for at in (0, 1000, 2000))])
 
@@ -104,9 +105,10 @@ def test_linked_sets_leave_out_lone_and_oversized_groups_without_gaps_in_ids(spa
 
 def test_sets_of_one_kind_merge_only_through_the_other_kind(spark):
     def members(sets):
-        return frame(spark, [(number, member) for number, text in sets.items() for member in text], "id long, member string")
+        return frame(spark, [(number, member) for number in sets for member in sets[number]], "id long, member string")
 
-    merge = merge_sets(members({1: "ab", 2: "bc", 3: "de", 4: "ef"}), members({5: "eg", 6: "xy", 7: "yz"}), "id", "member")
+    old, new = members({1: "ab", 2: "bc", 3: "de", 4: "ef"}), members({5: "eg", 6: "xy", 7: "yz"})
+    merge = merge_sets(old, new, "id", "member")
     changes = [(1, "ab", "kept"), (2, "bc", "kept"), (3, "de", "kept"), (3, "f", "moved"), (3, "g", "added")]
     changes += [(6, "xy", "fresh"), (7, "yz", "fresh")]
     assert rows(merge.members) == bag((number, member, change) for number, text, change in changes for member in text)

@@ -12,13 +12,11 @@ from brandweave.learning.rejection_risk import learned_rejection_risk
 from brandweave.learning.same_brand import learned_same_brand
 from brandweave.learning.standard_name import learned_standard_name
 from tests import brute_force
-from tests.support import bag, records, rows
+from tests.support import bag, records
 
 
 def standards(data):
-    master = records(data, "brand_master")
-    decided = [(row.crawled_name, row.standard_name) for row in master if row.standard_name and row.crawled_name is not None]
-    return dict(sorted(decided, reverse=True))
+    return brute_force.standard_names(records(data, "brand_master"))
 
 
 def unordered_pairs(pairs):
@@ -40,8 +38,7 @@ def rejection_labels(data):
 
 
 def standard_name_labels(data):
-    standard, clusters = standards(data), sorted(brute_force.stored_clusters(data).items(), reverse=True)
-    homes = {name: number for number, names in clusters for name in names}
+    standard, homes = standards(data), brute_force.least_cluster_ids(data)
     return [(name, number, int(standard[name] == name) if name in standard else None) for name, number in homes.items()]
 
 

@@ -100,7 +100,8 @@ def test_unusable_rows_of_a_dump_are_set_aside(spark, tmp_path):
 
 
 def test_json_fields_that_no_line_has_become_blank(spark, tmp_path):
-    (tmp_path / "rows.json").write_text(json.dumps({"change_no": 1, "crawled_name": '"Yellow\'s" ', "image_url_1": "i"}))
+    line = {"change_no": 1, "crawled_name": '"Yellow\'s" ', "image_url_1": "i"}
+    (tmp_path / "rows.json").write_text(json.dumps(line))
     expected = (1, None, "Yellows ", "", "", "", "", "", "i", "", "")
     assert rows(load_published_json(spark, json_dir=str(tmp_path))) == bag([expected])
 
@@ -112,7 +113,8 @@ def test_changes_survive_json_lines(spark, odd, tmp_path):
 
 
 def test_result_folders_may_differ_be_empty_or_be_missing(spark, tmp_path):
-    table = arrow_table("pending_changes", [{"cluster_id": 4, "crawled_name": "a", "source": "b"}]).select(PUBLISHED.names)
+    change = {"cluster_id": 4, "crawled_name": "a", "source": "b"}
+    table = arrow_table("pending_changes", [change]).select(PUBLISHED.names)
     files = {
         "new_brand_cluster/update": table.select(PUBLISHED.names[::-1]),
         "new_string_cluster/insert": table.append_column("__index_level_0__", pa.array([0])),

@@ -10,7 +10,7 @@ from brandweave.operators.similarity_join import best_matches, similar_pairs, sp
 from brandweave.operators.tiles import TILE_SIDE_SETTING
 from brandweave.workspace import ROWS_PER_TASK_SETTING
 from tests import brute_force
-from tests.brute_force import similarity
+from tests.brute_force import closest, similarity
 from tests.odd_tables import ODD_TEXTS
 from tests.support import bag, frame, rows
 
@@ -46,7 +46,7 @@ def test_best_matches_break_ties_by_the_greater_candidate(spark, configure, sett
     expected = [
         (name, candidate, score, place)
         for name in names
-        for place, (score, candidate) in enumerate(brute_force.closest(name, set(candidates or names) - {name}, 2, 0.6), 1)
+        for place, (score, candidate) in enumerate(closest(name, set(candidates or names) - {name}, 2, 0.6), 1)
     ]
     found = best_matches(names_frame(spark, names), 0.6, 2, candidates and names_frame(spark, candidates))
     assert rows(found) == bag(expected)

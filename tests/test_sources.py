@@ -2,8 +2,8 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from brandweave.schemas import LONG, TEXT, SchemaError, record, texts
@@ -45,7 +45,7 @@ def test_a_csv_row_with_too_few_fields_is_an_error(spark, tmp_path):
 
 
 def test_a_table_may_come_from_any_kind_of_location(spark, tmp_path):
-    stores = frame(spark, [("2", "north", "unused"), ("None", "south", "")], "priority string, store string, note string")
+    stores = frame(spark, [("2", "north", "x"), ("None", "south", "")], "priority string, store string, note string")
     stores.createOrReplaceTempView("listed_stores")
     replace_csv(stores, str(tmp_path / "csv"))
     (tmp_path / "stores.json").write_text('{"store": "north", "priority": 2}\n{"store": "south"}\n')

@@ -37,7 +37,8 @@ def test_neighbour_sets(spark, on_all_tables):
         pool = unmatched_names(data)
         sets = {tuple(sorted(candidate for _, candidate in closest(name, pool, 3, 0.6))) for name in pool}
         sets = sorted(names for names in sets if len(names) > 1)
-        expected = [(number, name) for number, names in enumerate(sets, brute_force.last_master_id(data) + 1) for name in names]
+        numbered = enumerate(sets, brute_force.last_master_id(data) + 1)
+        expected = [(number, name) for number, names in numbered for name in names]
         assert rows(neighbour_set_job(spark, data)) == bag(expected + [(-1, name) for name in pool.difference(*sets)])
 
 
@@ -53,8 +54,7 @@ def test_similarity_components(spark, on_all_tables):
 def test_cluster_suggestions(spark, on_all_tables):
     @on_all_tables
     def check(data, _):
-        clusters = sorted(brute_force.stored_clusters(data).items(), reverse=True)
-        homes = {name: number for number, names in clusters for name in names}
+        homes = brute_force.least_cluster_ids(data)
         expected = [
             (name, candidate, score, homes[candidate])
             for name in unmatched_names(data)
@@ -66,12 +66,8 @@ def test_cluster_suggestions(spark, on_all_tables):
 def test_cutoff_tuning(spark, on_all_tables):
     @on_all_tables
     def check(data, _):
-        decided = [
-            (row.crawled_name, row.standard_name)
-            for row in records(data, "brand_master")
-            if row.source in ("SC", "UC") and row.crawled_name is not None and row.standard_name
-        ]
-        standard = dict(sorted(decided, reverse=True))
+        master = records(data, "brand_master")
+        standard = brute_force.standard_names(row for row in master if row.source in ("SC", "UC"))
         pairs = [(similarity(a, b), standard[a] == standard[b]) for a, b in combinations(sorted(standard), 2)]
         same, expected = sum(agrees for _, agrees in pairs), []
         for cutoff in (60, 70, 80, 90):

@@ -55,7 +55,8 @@ def test_a_backfill_continues_after_its_last_finished_date(spark, on_all_tables)
     def check(data, output_dir):
         full_run_backfill(spark, until(spark, data, "match_deltas", date(2024, 1, 8)), output_dir=output_dir)
         finished = file_times(output_dir)
-        assert rows(full_run_backfill(spark, data, output_dir=output_dir)) == rows(stated_result(full_run_backfill, data))
+        resumed = full_run_backfill(spark, data, output_dir=output_dir)
+        assert rows(resumed) == rows(stated_result(full_run_backfill, data))
         assert {item for item in finished.items() if "day=" in str(item[0])} <= file_times(output_dir).items()
 
 

@@ -87,7 +87,8 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, odd, tmp_p
 
 def test_a_watermark_drops_only_what_is_later_than_allowed(spark, odd, tmp_path):
     data = deliver(odd, tmp_path, ["match_deltas", "match_rejections"], range(3))
-    strict, lenient = (rows(stream_rejected_matches(spark, data, max_lateness_days=days, batch_bytes=1)) for days in (0, 60))
+    strict = rows(stream_rejected_matches(spark, data, max_lateness_days=0, batch_bytes=1))
+    lenient = rows(stream_rejected_matches(spark, data, max_lateness_days=60, batch_bytes=1))
     assert strict < lenient == rows(stated_result(stream_rejected_matches, odd))
 
 

@@ -1,6 +1,7 @@
 """The stages of a week against brute force, and what they leave in their folders."""
 
 from datetime import datetime, timezone
+from operator import attrgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -31,12 +32,14 @@ def published(data, changes):
 
 
 def expected_week(data):
-    changes, pool = brute_force.match_cluster_changes(data, rows(stated_result(stage_match_delta, data), "brand_a", "brand_b"))
+    staged = rows(stated_result(stage_match_delta, data), "brand_a", "brand_b")
+    changes, pool = brute_force.match_cluster_changes(data, staged)
     last_id = max([brute_force.last_master_id(data), *(number for number, _ in changes)])
     changes = [(*change, "BC") for change in changes] + brute_force.spelling_changes(data, pool, last_id)
-    written = {name: (number, name, "", source, "IN_PROGRESS") for number, name, source in sorted(changes, reverse=True)}
+    changes.sort(reverse=True)
+    written = {name: (number, name, "", source, "IN_PROGRESS") for number, name, source in changes}
     master = records(data, "brand_master")
-    kept = [tuple(vars(row)[column] for column in ASSIGNMENT_COLUMNS) for row in master if row.crawled_name not in written]
+    kept = [attrgetter(*ASSIGNMENT_COLUMNS)(row) for row in master if row.crawled_name not in written]
     updated = [(*written[row.crawled_name], "", "") for row in master if row.crawled_name in written]
     inserted = [(*written[name], None, None) for name in written.keys() - {row.crawled_name for row in master}]
     return bag(kept + updated + inserted)

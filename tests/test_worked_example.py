@@ -4,8 +4,10 @@ from collections import defaultdict
 
 from brandweave.plans.id_sets import id_set_compare_job, id_set_merge_job
 from brandweave.plans.master_updates import stored_master
-from brandweave.plans.match_clusters import brand_cluster_job, cluster_id_redirects
+from brandweave.plans.match_clusters import brand_cluster_job
+from brandweave.plans.merge_reports import cluster_id_redirects
 from brandweave.plans.weekly import weekly_run
+from brandweave.schemas import PAIR
 from brandweave.sources.tables import Tables
 from tests.support import bag, dated, rows, write_tables
 
@@ -50,8 +52,8 @@ def example_tables(folder, weeks, **more):
     feed = {"segment": "pets", "match_source": "fastlane"}
     return write_tables(
         folder,
-        match_snapshots=[{"sku_uuid_a": a, "sku_uuid_b": b, **feed, **dated(day)} for day in weeks for a, b in weeks[day]],
-        product_dim=[{"uuid_n": brand, "brand": brand, "product_segment": "pets", "source": "north"} for brand in brands],
+        match_snapshots=[{**feed, **dated(day), **dict(zip(PAIR, pair))} for day in weeks for pair in weeks[day]],
+        product_dim=[{"uuid_n": name, "brand": name, "product_segment": "pets", "source": "north"} for name in brands],
         store_priorities=[{"store": "north", "priority": 1}],
         crawled_brands=[{"crawled_name": name} for name in (*brands, *UNMATCHED)],
         **more,
