@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
                 type=_table_location,
                 action="append",
                 default=[],
-                help="read one input from elsewhere: a Parquet path, table:NAME, csv:PATH or json:PATH",
+                help="read one input from elsewhere: a Parquet path, table:NAME, csv:PATH, json:PATH or latest:PATH",
             )
         for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

@@ -37,8 +37,9 @@ def every_match(pairs: Pairs, cutoff: float) -> Iterator[Match]:
 
 def best_per_name(pairs: Pairs, cutoff: float, limit: int) -> Iterator[Match]:
     """Each name's best `limit` pairs. Candidates are scored by falling bound, until no other can be among them."""
-    ranks = np.argsort(np.argsort(pairs.candidates))
-    order = np.lexsort((-ranks[pairs.columns], -pairs.bounds, pairs.rows))
+    columns, column_of_pair = np.unique(pairs.columns, return_inverse=True)
+    ranks = np.argsort(np.argsort(pairs.candidates[columns]))
+    order = np.lexsort((-ranks[column_of_pair], -pairs.bounds, pairs.rows))
     for own in np.split(order, np.flatnonzero(np.diff(pairs.rows[order])) + 1):
         name, best = pairs.names[pairs.rows[own[0]]], []
         for bound, candidate in zip(pairs.bounds[own], pairs.candidates[pairs.columns[own]]):

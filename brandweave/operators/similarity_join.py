@@ -23,7 +23,7 @@ RANKED_TOKENS = 256
 ABOVE_ALL_TOKENS = 1 << 60
 
 # MinHash buckets are packed to about this size, below which a tile's fixed cost would dominate.
-NAMES_PER_HASH_BUCKET = 256
+NAMES_PER_HASH_BUCKET = 512
 
 
 def similar_pairs(names: DataFrame, cutoff: float) -> DataFrame:
@@ -50,7 +50,7 @@ def spanning_links(names: DataFrame, cutoff: float) -> DataFrame:
     return _exact_join(names, None, cutoff, spanning_matches, later_only=True)
 
 
-def likely_similar_pairs(names: DataFrame, cutoff: float, bands: int = 32, band_width: int = 3) -> DataFrame:
+def likely_similar_pairs(names: DataFrame, cutoff: float, bands: int = 24, band_width: int = 3) -> DataFrame:
     """Nearly all of `similar_pairs` for cutoffs from about 0.8, with exact scores and far fewer comparisons.
 
     Texts meet if they agree on all `band_width` MinHash values of their character pairs in any of `bands` bands.
@@ -80,16 +80,18 @@ def likely_similar_pairs(names: DataFrame, cutoff: float, bands: int = 32, band_
 def _exact_join(
     names: DataFrame, candidates: DataFrame | None, cutoff: float, selection: Selection, later_only: bool
 ) -> DataFrame:
-    texts = _texts(names, candidates, cutoff)
+    spark, texts = names.sparkSession, _texts(names, candidates, cutoff)
     rare_first, (comparisons,) = run_together(
-        texts.sparkSession,
+        spark,
         partial(_rare_first, texts),
         partial(measure, texts, pairs=F.count_if("is_name") * F.count_if("is_candidate")),
     )
     # Even the shortest text that can still reach the cutoff shares this many of a text's tokens.
     shared = F.greatest(F.ceil(F.length("text") * (cutoff / (2 - cutoff)) - SLACK).cast("int"), F.lit(1))
     prefix = F.slice("tokens", 1, F.length("text") - shared + 1)
-    entries = texts.withColumn("tokens", rare_first).withColumn("bucket", F.explode(prefix))
+    # A text is copied many times on its way to the tiles, so even a small file is spread over all cores first.
+    spread = texts.repartition(spark.sparkContext.defaultParallelism, "text")
+    entries = spread.withColumn("tokens", rare_first).withColumn("bucket", F.explode(prefix))
     return compare_in_tiles(entries, cutoff, selection, comparisons, later_only=later_only, token_buckets=True)
 
 

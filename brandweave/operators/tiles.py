@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from brandweave.functions.similarity import common_subsequences
 from brandweave.operators.relational import balanced_join
 from brandweave.operators.selections import Match, Pairs, Selection
+from brandweave.workspace import materialize
 
 TILE_SIDE_SETTING = "spark.brandweave.namesPerTile"
-DEFAULT_TILE_SIDE = 4096
+DEFAULT_TILE_SIDE = 16_384
 CHARACTERS_PER_STRIP = 8192
-COMPARISONS_PER_TASK = 2_000_000_000
+CANDIDATES_PER_STRIP = 4096
+COMPARISONS_PER_TASK = 1_000_000_000
+MAX_TASKS = 100_000
 
 # Bounds are loosened by this much, so that floating-point error cannot lose a pair right at the cutoff.
 SLACK = 1e-4
@@ -40,7 +43,8 @@ def compare_in_tiles(
     """
     spark = entries.sparkSession
     side = int(spark.conf.get(TILE_SIDE_SETTING, str(DEFAULT_TILE_SIDE)))
-    grids = (
+    # Stored so that its true size is known: the planner underestimates exploded entries and would broadcast those.
+    grids = materialize(
         entries.groupBy("bucket")
         .agg(
             F.expr(f"ceil(count_if(is_name) / {side}) AS height"),
@@ -68,7 +72,7 @@ def compare_in_tiles(
         return pa.table(list(zip(*found)), schema=MATCHES) if found else MATCHES.empty_table()
 
     # The work is far greater than the bytes suggest, so adaptive execution must not choose the partitions.
-    tasks = max(comparisons // COMPARISONS_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = max(min(comparisons // COMPARISONS_PER_TASK, MAX_TASKS), spark.sparkContext.defaultParallelism)
     tiles = tiled.repartition(tasks, "bucket", "tile").groupBy("bucket", "tile")
     return tiles.applyInArrow(compare, "name string, candidate string, similarity double")
 
@@ -85,8 +89,7 @@ def _compare_tile(
     # A text can share only its tokens from `least_token` on, which limits the length of its partners.
     usable = np.bincount(tokens.value_parent_indices(), tokens.flatten().to_numpy() >= least_token)
     reach = (2 * usable / cutoff + SLACK).astype(int) - lengths
-    for names in _strips(np.flatnonzero(is_name), lengths, reach):
-        candidates = np.flatnonzero(is_candidate & (lengths <= reach[names].max()) & (reach >= lengths[names].min()))
+    for names, candidates in _strips(is_name, is_candidate, lengths, reach):
         rows, columns = _sharing_enough(tokens.take(names), tokens.take(candidates), cutoff, least_token)
         wanted = (np.less if later_only else np.not_equal)(ranks[names][rows], ranks[candidates][columns])
         if wanted.any():
@@ -98,13 +101,21 @@ def _compare_tile(
                 yield from selection(pairs, cutoff)
 
 
-def _strips(names: np.ndarray, lengths: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:
-    """Cut `names` into runs of bounded size with like reach, keeping long texts apart from ordinary ones."""
-    magnitudes = np.log2(np.maximum(lengths[names], 16)).astype(int)
-    for magnitude in np.unique(magnitudes):
-        alike = names[magnitudes == magnitude]
-        size = max(CHARACTERS_PER_STRIP >> magnitude, 1)
-        yield from np.split(alike[np.argsort(reach[alike], kind="stable")], range(size, len(alike), size))
+def _strips(
+    is_name: np.ndarray, is_candidate: np.ndarray, lengths: np.ndarray, reach: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of like names, each with runs of the candidates in reach: pieces of a tile that take little memory."""
+    magnitudes = np.log2(np.maximum(lengths, 16)).astype(int)
+    for magnitude in np.unique(magnitudes[is_name]):
+        alike = np.flatnonzero(is_name & (magnitudes == magnitude))
+        for names in _runs(alike[np.argsort(reach[alike], kind="stable")], max(CHARACTERS_PER_STRIP >> magnitude, 1)):
+            in_reach = is_candidate & (lengths <= reach[names].max()) & (reach >= lengths[names].min())
+            for candidates in _runs(np.flatnonzero(in_reach), CANDIDATES_PER_STRIP):
+                yield names, candidates
+
+
+def _runs(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
 
 
 def _sharing_enough(

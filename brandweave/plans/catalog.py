@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandweave.entities.matches import HAS_BOTH_KEYS, flag_known_sides
+from brandweave.entities.matches import flag_known_sides, product_pairs
 from brandweave.entities.products import CATALOG_COLUMNS, prepared_catalog
 from brandweave.functions.keys import both_directions, sku_uuid
 from brandweave.functions.text import clean_brand
 from brandweave.operators.relational import balanced_join, first_row, with_group_size
-from brandweave.schemas import PAIR, record, texts
+from brandweave.schemas import record, texts
 from brandweave.sources.files import replace_parquet
 from brandweave.sources.tables import Data, read_table, read_tables
 from brandweave.sources.text_formats import read_csv, replace_csv
@@ -73,9 +73,9 @@ def missing_brand_fill(spark: SparkSession, data: Data) -> DataFrame:
     """Propose a brand for each product without one, by a vote among the branded products matched with it."""
     product_dim, snapshots = read_tables(spark, data, "product_dim", "match_snapshots")
     products = product_dim.where("uuid_n IS NOT NULL").groupBy("uuid_n").agg(F.min("brand").alias("brand"))
-    pairs = snapshots.where(HAS_BOTH_KEYS).select(both_directions(*PAIR, ("sku_uuid", "voter")))
+    pairs = product_pairs(snapshots).select(both_directions("sku_low", "sku_high", ("sku_uuid", "voter")))
     asking = balanced_join(pairs, products.where("brand IS NULL").toDF("sku_uuid", "brand"), "sku_uuid", "semi")
-    ballots = balanced_join(asking.distinct(), products.where("brand IS NOT NULL").toDF("voter", "brand"), "voter")
+    ballots = balanced_join(asking, products.where("brand IS NOT NULL").toDF("voter", "brand"), "voter")
     return (
         ballots.groupBy("sku_uuid", "brand")
         .agg(F.count("*").alias("votes"))

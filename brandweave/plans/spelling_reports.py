@@ -34,7 +34,7 @@ def leftover_cluster_suggestions(spark: SparkSession, data: Data, *, cutoff: flo
 
 
 def approx_similar_names(
-    spark: SparkSession, data: Data, *, cutoff: float = STRICT_CUTOFF, exact_up_to: int = 50_000
+    spark: SparkSession, data: Data, *, cutoff: float = STRICT_CUTOFF, exact_up_to: int = 400_000
 ) -> DataFrame:
     """Find nearly all pairs of similar names in the whole dictionary, with their exact similarity.
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 FINISHED_NOTE = "_FINISHED"
 HIDDEN = ("_", ".")
+UNCOMMITTED = "_temporary"
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -36,11 +37,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 
 def is_empty_folder(spark: SparkSession, location: str) -> bool:
-    """Whether `location` is a folder with nothing in it but hidden files."""
+    """Whether `location` is a folder with only hidden files. One that a write has not finished is not empty."""
     filesystem, path = hadoop_path(spark, location)
-    return filesystem.isDirectory(path) and all(
-        status.getPath().getName().startswith(HIDDEN) for status in filesystem.listStatus(path)
-    )
+    if not filesystem.isDirectory(path):
+        return False
+    names = (status.getPath().getName() for status in filesystem.listStatus(path))
+    return all(name.startswith(HIDDEN) and name != UNCOMMITTED for name in names)
 
 
 def write_note(spark: SparkSession, location: str, note: dict[str, Any]) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from brandweave.schemas import DATE_PARTS, INPUT_TABLES, TEXT, conform
 from brandweave.sources.files import is_empty_folder, is_file, no_rows
 from brandweave.sources.text_formats import read_csv, read_json_lines
+from brandweave.sources.versions import VersionedTable
 from brandweave.workspace import run_together
 
 FOLDER_COLUMNS = ("segment", *DATE_PARTS)
@@ -20,7 +21,8 @@ class Tables:
     """Where a job finds its inputs: at `<folder>/<name>.parquet`, unless `locations` says otherwise.
 
     A location is a DataFrame, the path of a Parquet file or folder, `table:<name>` for a table in the session's
-    catalog, `csv:<path>` for headered CSV, or `json:<path>` for JSON lines.
+    catalog, `csv:<path>` for headered CSV, `json:<path>` for JSON lines, or `latest:<path>` for the newest finished
+    version in a folder of versions, such as the master that an earlier run left.
     """
 
     folder: str | None = None
@@ -57,6 +59,11 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
         return read_csv(spark, rest, schema)
     if kind == "json":
         return read_json_lines(spark, rest, schema)
+    if kind == "latest":
+        versions = VersionedTable(spark, rest, schema)
+        if (latest := versions.latest()) is None:
+            raise FileNotFoundError(f"{rest} holds no finished version of {name}")
+        location = versions.path(latest)
     return read_parquet(spark, location, schema)
 
 
@@ -76,7 +83,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def stream_table(spark: SparkSession, data: Data, name: str, batch_bytes: int) -> DataFrame:
-    """The Parquet files of input table `name` as a stream, about `batch_bytes` at a time."""
+    """Input table `name` as a stream: its Parquet files, about `batch_bytes` at a time, or a streaming DataFrame."""
     path, schema = Tables.of(data).locate(name), INPUT_TABLES[name]
     if isinstance(path, DataFrame):
         return conform(path, schema, name)

@@ -55,10 +55,14 @@ def bag(tuples):
 
 def stated_result(job, data):
     """What the job's SQL statement gives on the tables in `data`."""
+    return sql_result(STATEMENTS[job.__name__].read_text(encoding="utf-8"), data)
+
+
+def sql_result(statement, data):
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             database.read_parquet(f"{data}/{name}.parquet").create_view(name)
-        return database.sql(STATEMENTS[job.__name__].read_text(encoding="utf-8")).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def dated(day):

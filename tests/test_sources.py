@@ -89,6 +89,20 @@ def test_a_failed_version_is_invisible_and_a_finished_one_is_final(spark, tmp_pa
     assert table.current().count() == 3
 
 
+def test_an_unfinished_table_is_never_taken_for_an_empty_one(spark, tmp_path):
+    def stores(location):
+        return read_table(spark, Tables(locations={"store_priorities": location}), "store_priorities")
+
+    (tmp_path / "v00000001/_temporary").mkdir(parents=True)
+    with pytest.raises(SPARK_FAILURE):
+        stores(f"{tmp_path}/v00000001")
+    with pytest.raises(FileNotFoundError):
+        stores(f"latest:{tmp_path}")
+    finished = frame(spark, [("north", 1)], "store string, priority long")
+    VersionedTable(spark, str(tmp_path), finished.schema).commit(0, finished)
+    assert rows(stores(f"latest:{tmp_path}")) == rows(finished)
+
+
 def test_a_note_that_was_cut_short_does_not_count(spark, tmp_path):
     (tmp_path / "note").write_text('{"last_id": 1')
     assert read_note(spark, str(tmp_path / "note")) is None

@@ -12,6 +12,7 @@ from brandweave.plans import weekly
 from brandweave.plans.dictionary import dictionary_normalize
 from brandweave.plans.master_updates import stored_master
 from brandweave.plans.match_clusters import brand_cluster_first_run, brand_cluster_job, catalog_cluster_job
+from brandweave.plans.merge_reports import unclustered_brands
 from brandweave.plans.spelling_clusters import RAW_ROWS, leftover_publish_job, string_cluster_job
 from brandweave.plans.staging import stage_match_delta, staged_tables
 from brandweave.plans.weekly import ASSIGNMENT_COLUMNS, weekly_run
@@ -65,6 +66,19 @@ def test_staging_takes_its_scope_from_the_caller_and_hands_over_its_tables(spark
     assert rows(read_table(spark, staged, "crawled_brands")) == bag([("A'", None, None, None, None)])
 
 
+def test_a_cleaned_dictionary_keeps_the_brands_that_cleaning_changes(spark, tmp_path):
+    brands, feed = ["Acme®", "ACME"], {"segment": "pets", "match_source": "fastlane", **dated("2024-01-01")}
+    data = write_tables(
+        tmp_path,
+        match_snapshots=[{"sku_uuid_a": brands[0], "sku_uuid_b": brands[1], **feed}],
+        product_dim=[{"uuid_n": name, "brand": name, "product_segment": "pets", "source": "north"} for name in brands],
+        crawled_brands=[{"crawled_name": name} for name in brands],
+    )
+    for clean, left_over in ((False, brands), (True, [])):
+        stage_match_delta(spark, data, output_dir=f"{tmp_path}/out", stores=["north"], clean_dictionary=clean)
+        assert rows(unclustered_brands(spark, staged_tables(spark, f"{tmp_path}/out", data))) == bag(zip(left_over))
+
+
 def test_match_clusters_are_published_to_their_folders(spark, on_all_tables):
     @on_all_tables
     def check(data, output_dir):
