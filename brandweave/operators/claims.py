@@ -11,6 +11,7 @@ Names carry a shortlist of candidates rather than all of them. Should a shortlis
 to that name, and the names still unclaimed get new, longer shortlists.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -24,6 +25,8 @@ from brandweave.operators.relational import balanced_join, union_all
 from brandweave.operators.similarity_join import best_matches
 from brandweave.workspace import materialize, measure, tasks_for
 
+log = logging.getLogger(__name__)
+
 CLAIMS = "owner string, member string, ran_out boolean"
 SHORTLIST_GROWTH = 4
 
@@ -45,6 +48,7 @@ def claim_clusters(names: DataFrame, size: int, cutoff: float, spare_candidates:
         settled.append(claims.where(F.col("owner") < stalled_at))
         names = materialize(names.where(F.col("member") >= stalled_at).join(settled[-1], "member", "anti"))
         shortlist *= SHORTLIST_GROWTH
+        log.info("greedy walk: a shortlist ran out; continuing with %d candidates per name", shortlist)
 
 
 def _walk(choices: DataFrame, wanted: int, shortlist: int) -> DataFrame:
@@ -66,7 +70,9 @@ def _walk(choices: DataFrame, wanted: int, shortlist: int) -> DataFrame:
         for column in ("name", "candidate"):
             informed = balanced_join(informed, owners.toDF(column, f"{column}_owner"), column, "left")
         claims = walk_ranges(informed)
-        is_final = claims.union(assumed).groupBy(*claims.columns).count().where("count = 1").isEmpty()
+        revised = claims.union(assumed).groupBy(*claims.columns).count().where("count = 1").count()
+        log.info("greedy walk: a pass over %d ranges revised %d claims", ranges, revised)
+        is_final = revised == 0
     return claims
 
 

@@ -9,6 +9,7 @@ then passed back down through the levels.
 No task holds more than `rows_per_task` edges. The edges of a hub are split over tasks like any others.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from brandweave.operators.relational import balanced_join, with_group_size
 from brandweave.workspace import materialize, rows_per_task, tasks_for
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame, src: str, dst: str, scope: Sequence[str] = ()) -> DataFrame:
     """Label every end of an edge: columns `scope`, `vertex`, `component` (its least vertex) and `size`.
@@ -72,6 +75,7 @@ def _dealt(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Bring each owner's edges together, which is what makes the graph shrink. Only hubs are salted apart."""
     spark, owner = edges.sparkSession, [*scope, "src"]
     tasks, share = tasks_for(spark, edges.count()), max(rows_per_task(spark) // 10, 2)
+    log.info("connected components: contracting another level in %d tasks", tasks)
     salted, salt = edges.distinct(), F.lit(0)
     if tasks > 1:
         hubs = edges.groupBy(owner).agg(F.ceil(F.count("*") / share).alias("salts")).where("salts > 1")

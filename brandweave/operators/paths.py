@@ -1,5 +1,6 @@
 """Shortest paths from given roots, and the links that hold a connected group together."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -12,6 +13,8 @@ from brandweave.operators.components import connected_components
 from brandweave.operators.relational import balanced_join, greatest_value, union_all, with_group_size
 from brandweave.workspace import materialize, measure, rows_per_task, tasks_for
 
+log = logging.getLogger(__name__)
+
 HOPS_BETWEEN_SPLITS = 3
 
 
@@ -26,24 +29,25 @@ def shortest_path_tree(arcs: DataFrame) -> DataFrame:
     """
     spark = arcs.sparkSession
     limit = rows_per_task(spark)
+    arcs = materialize(with_group_size(arcs.where("dst != root").withColumn("piece", F.col("root")), "piece"))
     roots = arcs.where("src = root").select("root").distinct()
     frontier = roots.selectExpr("root AS vertex", "root", "0L AS hops", "nullif(root, root) AS via")
     found, hops = [frontier], 0
-    arcs = arcs.where("dst != root").select("src", "dst", "root", F.col("root").alias("piece"))
     while True:
-        arcs = materialize(with_group_size(arcs, "piece"))
-        total, largest = measure(arcs, total=F.count("*"), largest=F.max("size"))
+        total, largest = measure(arcs, total=F.count("*"), largest=F.zeroifnull(F.max("size")))
+        log.info("shortest paths: %d arcs left after %d hops, %d in the largest piece", total, hops, largest)
         tasks = max(tasks_for(spark, total), spark.sparkContext.defaultParallelism)
         small = arcs.where(F.col("size") <= limit).repartition(tasks, "piece").select("src", "dst", "root")
         found.append(small.mapInPandas(partial(_search_pieces, hops=hops), frontier.schema))
-        if (largest or 0) <= limit:
+        if largest <= limit:
             return union_all(found)
         arcs = arcs.where(F.col("size") > limit).select("src", "dst", "root")
-        for hops in range(hops + 1, hops + 1 + max(HOPS_BETWEEN_SPLITS, hops // 2)):
+        for _ in range(max(HOPS_BETWEEN_SPLITS, hops // 2)):
+            hops += 1
             frontier = materialize(_next_frontier(arcs, frontier, hops))
             arcs = materialize(balanced_join(arcs, frontier.selectExpr("vertex AS dst"), "dst", "anti"))
             found.append(frontier)
-        arcs = _split_into_pieces(arcs, frontier)
+        arcs = materialize(with_group_size(_split_into_pieces(arcs, frontier), "piece"))
 
 
 def bridges(arcs: DataFrame) -> DataFrame:

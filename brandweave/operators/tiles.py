@@ -5,7 +5,9 @@ each bucket, however hot, into tiles, spreads the tiles over the cluster, and co
 Pairs never become Spark rows until they are known to be similar, and a `Selection` can thin them out further.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +20,16 @@ from brandweave.operators.relational import balanced_join
 from brandweave.operators.selections import Match, Pairs, Selection
 from brandweave.workspace import materialize
 
+# Large tiles copy fewer texts and small ones spread a hot bucket better, so their side grows with the input.
 TILE_SIDE_SETTING = "spark.brandweave.namesPerTile"
-DEFAULT_TILE_SIDE = 16_384
-CHARACTERS_PER_STRIP = 8192
-CANDIDATES_PER_STRIP = 4096
-COMPARISONS_PER_TASK = 1_000_000_000
-MAX_TASKS = 100_000
+MIN_TILE_SIDE, MAX_TILE_SIDE = 1024, 16_384
+TILES_ACROSS_INPUT = 16
+
+# The part of a tile that is in memory as a matrix at one time.
+CHARACTERS_PER_STRIP, CANDIDATES_PER_STRIP = 8192, 4096
+
+COMPARISONS_PER_TASK, MAX_TASKS = 250_000_000, 100_000
+MATCHES_PER_BATCH = 10_000
 
 # Bounds are loosened by this much, so that floating-point error cannot lose a pair right at the cutoff.
 SLACK = 1e-4
@@ -42,7 +48,8 @@ def compare_in_tiles(
     that it shares, so that it is scored once.
     """
     spark = entries.sparkSession
-    side = int(spark.conf.get(TILE_SIDE_SETTING, str(DEFAULT_TILE_SIDE)))
+    side = max(math.isqrt(comparisons) // TILES_ACROSS_INPUT, MIN_TILE_SIDE)
+    side = min(side, int(spark.conf.get(TILE_SIDE_SETTING, str(MAX_TILE_SIDE))))
     # Stored so that its true size is known: the planner underestimates exploded entries and would broadcast those.
     grids = materialize(
         entries.groupBy("bucket")
@@ -61,15 +68,19 @@ def compare_in_tiles(
         .selectExpr("*", "pmod(xxhash64(text), height) AS row", "pmod(xxhash64(text), width) AS col")
         .selectExpr("*", f"explode(array_union({row_tiles}, {column_tiles})) AS tile")
         .selectExpr(
-            *("bucket", "tile", "text", "tokens"),
+            "bucket",
+            "tile",
+            "text",
+            "tokens",
             "is_name AND tile DIV width = row AS is_name",
             "is_candidate AND tile % width = col AS is_candidate",
         )
     )
 
-    def compare(tile: pa.Table) -> pa.Table:
-        found = list(_compare_tile(tile, cutoff, selection, later_only, token_buckets))
-        return pa.table(list(zip(*found)), schema=MATCHES) if found else MATCHES.empty_table()
+    def compare(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _compare_tile(pa.Table.from_batches(tile), cutoff, selection, later_only, token_buckets)
+        while matches := list(islice(found, MATCHES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*matches)), schema=MATCHES)
 
     # The work is far greater than the bytes suggest, so adaptive execution must not choose the partitions.
     tasks = max(min(comparisons // COMPARISONS_PER_TASK, MAX_TASKS), spark.sparkContext.defaultParallelism)
@@ -123,13 +134,18 @@ def _sharing_enough(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs, by candidate, with enough common tokens to reach the cutoff and none below `least_token`."""
     vocabulary = pc.unique(names.flatten())
-    bags = []
-    for side, own, other in ((names, -1, -2), (candidates, -2, -1)):
-        bag = np.zeros((len(side), len(vocabulary) + 2), np.float32)
-        bag[side.value_parent_indices(), pc.index_in(side.flatten(), vocabulary).fill_null(own)] = 1
-        # The two extra columns make the product subtract the overlap that each pair needs.
-        bag[:, own], bag[:, other] = side.value_lengths().to_numpy() * (SLACK - cutoff / 2), 1
-        bags.append(bag)
-    bags[0][:, np.flatnonzero(vocabulary.to_numpy() < least_token)] *= -len(vocabulary)
-    columns, rows = np.divmod(np.flatnonzero(bags[1] @ bags[0].T >= 0), len(names))
+    # One common token below the least outweighs all others, since such a pair belongs to an earlier bucket.
+    weights = np.where(vocabulary.to_numpy() < least_token, -len(vocabulary), 1).astype(np.float32)
+    shared = _bags(candidates, vocabulary) @ (_bags(names, vocabulary) * weights).T
+    needed_per_token = cutoff / 2 - SLACK
+    shared -= names.value_lengths().to_numpy().astype(np.float32) * needed_per_token
+    enough = shared >= candidates.value_lengths().to_numpy().astype(np.float32)[:, None] * needed_per_token
+    columns, rows = np.divmod(np.flatnonzero(enough), len(names))
     return rows, columns
+
+
+def _bags(tokens: pa.ListArray, vocabulary: pa.Array) -> np.ndarray:
+    """A row per text, with a one for each token of the vocabulary that it has."""
+    bags = np.zeros((len(tokens), len(vocabulary) + 1), np.float32)
+    bags[tokens.value_parent_indices(), pc.index_in(tokens.flatten(), vocabulary).fill_null(-1)] = 1
+    return bags[:, :-1]

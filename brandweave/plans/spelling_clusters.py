@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandweave.entities.changes import (
+    NEW_MATCH_CLUSTERS,
     NEW_SPELLING_CLUSTERS,
     SUBFOLDERS,
     UNCLUSTERED_BRANDS,
     as_published,
+    read_result_folders,
     with_query_type,
     write_result_folders,
 )
@@ -21,6 +23,7 @@ from brandweave.operators.components import connected_components
 from brandweave.operators.numbering import number_rows
 from brandweave.operators.relational import balanced_join, greatest_value, with_group_size
 from brandweave.operators.similarity_join import best_matches, spanning_links
+from brandweave.plans.staging import staged_tables
 from brandweave.schemas import BY_SPELLING, LONG, NO_CLUSTER, TEXT, UNCLUSTERED, record
 from brandweave.sources.tables import Data, read_parquet, read_tables
 from brandweave.sources.text_formats import read_csv, replace_csv
@@ -91,14 +94,16 @@ def leftover_publish_job(
     *,
     output_dir: str | None = None,
     raw_dir: str | None = None,
-    after_id: int = 0,
+    staging_dir: str | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Publish the spelling clusters that the master does not know, and the leftovers as unclustered.
 
-    `raw_dir` is the output of `string_cluster_job`, which is run first if none is given. Final ids follow both
-    the master's and `after_id`, the greatest id that the same run has given out before.
+    `raw_dir` is the output of `string_cluster_job`, which is run first if none is given. With `staging_dir`, the
+    dictionary comes from that staging run. Final ids follow the master's and those of any new match clusters that
+    are already published in `output_dir`.
     """
+    data = staged_tables(spark, staging_dir, data) if staging_dir else data
     crawled_brands, master = read_tables(spark, data, "crawled_brands", "brand_master")
     folder = output_folder(spark, output_dir, "leftover_publish_job")
     if raw_dir is None:
@@ -106,8 +111,9 @@ def leftover_publish_job(
         string_cluster_job(spark, data, output_dir=raw_dir)
     clusters, leftovers = (read_csv(spark, f"{raw_dir}/{name}", RAW_ROWS) for name in (RAW_CLUSTERS, RAW_LEFTOVERS))
 
-    after_id = max(greatest_value(master, "cluster_id"), after_id)
-    new = renumber_unknown(clusters, stored_clusters(master, BY_SPELLING), after_id)
+    match_clusters = read_result_folders(spark, folder, [NEW_MATCH_CLUSTERS])
+    in_use = master.select("cluster_id").union(match_clusters.select("cluster_id"))
+    new = renumber_unknown(clusters, stored_clusters(master, BY_SPELLING), greatest_value(in_use, "cluster_id"))
     assigned = _filed(new, BY_SPELLING, NEW_SPELLING_CLUSTERS).union(_filed(leftovers, UNCLUSTERED, UNCLUSTERED_BRANDS))
     tagged = with_query_type(assigned, master)
     published = materialize(as_published(tagged, normalized_dictionary(crawled_brands), run_time))

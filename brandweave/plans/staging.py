@@ -52,6 +52,8 @@ def stage_match_delta(
 
     folder = output_folder(spark, output_dir, "stage_match_delta")
     locations = {"staged_matches": f"{folder}/{matches_table}", "crawled_brands": f"{folder}/{dictionary_table}"}
+    # Should this run fail, an earlier run's note must not vouch for half-replaced tables.
+    write_note(spark, f"{folder}/{HANDOVER_NOTE}", {})
     staged, _ = run_together(
         spark,
         partial(replace_parquet, delta, locations["staged_matches"]),
@@ -64,6 +66,6 @@ def stage_match_delta(
 def staged_tables(spark: SparkSession, staging_dir: str, data: Data) -> Tables:
     """The input tables, with the matches and the dictionary taken from a finished staging run."""
     locations = read_note(spark, f"{staging_dir}/{HANDOVER_NOTE}")
-    if locations is None:
+    if not locations:
         raise FileNotFoundError(f"{staging_dir} holds no finished staging run")
     return Tables.of(data).replacing(**locations)

@@ -5,19 +5,16 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from brandweave.entities.changes import NEW_MATCH_CLUSTERS, apply_changes, effective_changes, read_result_folders
 from brandweave.entities.matches import DEFAULT_MATCH_SOURCES, DEFAULT_SEGMENT
 from brandweave.functions.dates import change_time_text
-from brandweave.operators.relational import greatest_value
-from brandweave.plans.master_updates import stored_master
+from brandweave.plans.master_updates import master_apply_job, stored_master
 from brandweave.plans.match_clusters import UNMATCHED_BRANDS, brand_cluster_job
 from brandweave.plans.spelling_clusters import leftover_publish_job, string_cluster_job
-from brandweave.plans.staging import stage_match_delta, staged_tables
+from brandweave.plans.staging import stage_match_delta
 from brandweave.sources.files import is_finished, mark_finished, read_note, write_note
 from brandweave.sources.tables import Data, Tables, read_tables
-from brandweave.workspace import output_folder
+from brandweave.workspace import output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -41,40 +38,28 @@ def weekly_run(
     Each stage reads what the one before stored in `output_dir`, and the full master is left there too. Give each
     week its own folder: calling again with the same one skips the finished stages and keeps the first run time.
     """
-    inputs = dict(zip(INPUTS, read_tables(spark, data, *INPUTS)))
-    tables, folder = Tables(locations=inputs), output_folder(spark, output_dir, "weekly_run")
+    tables = Tables(locations=dict(zip(INPUTS, read_tables(spark, data, *INPUTS))))
+    folder = output_folder(spark, output_dir, "weekly_run")
     scope = {"segment": segment, "match_sources": list(match_sources), "clean_dictionary": clean_dictionary}
     run_time = _pin_settings(spark, folder, run_time, **scope)
-    staging_dir, masters = f"{folder}/staging", stored_master(spark, folder)
-
-    def stage_inputs() -> None:
-        stage_match_delta(spark, tables, output_dir=staging_dir, **scope)
-
-    def cluster_by_matches() -> None:
-        brand_cluster_job(spark, tables, output_dir=folder, staging_dir=staging_dir, run_time=run_time)
-
-    def cluster_by_spelling() -> None:
-        string_cluster_job(spark, tables, output_dir=folder, pool_dir=f"{folder}/{UNMATCHED_BRANDS}")
-
-    def publish_leftovers() -> None:
-        given_out = greatest_value(read_result_folders(spark, folder, [NEW_MATCH_CLUSTERS]), "cluster_id")
-        staged = staged_tables(spark, staging_dir, tables)
-        leftover_publish_job(spark, staged, output_dir=folder, raw_dir=folder, after_id=given_out, run_time=run_time)
-
-    def apply_to_master() -> None:
-        # The first change of a name wins, so a name that was published twice takes its least id.
-        changes = read_result_folders(spark, folder).withColumn("change_no", F.col("cluster_id"))
-        masters.commit(masters.next_version(), apply_changes(inputs["brand_master"], effective_changes(changes)))
-
-    for stage in (stage_inputs, cluster_by_matches, cluster_by_spelling, publish_leftovers, apply_to_master):
-        progress = f"{folder}/_stages/{stage.__name__}"
+    publishing = {"output_dir": folder, "staging_dir": f"{folder}/staging", "run_time": run_time}
+    stages = (
+        (stage_match_delta, {"output_dir": f"{folder}/staging", **scope}),
+        (brand_cluster_job, publishing),
+        (string_cluster_job, {"output_dir": folder, "pool_dir": f"{folder}/{UNMATCHED_BRANDS}"}),
+        (leftover_publish_job, {**publishing, "raw_dir": folder}),
+        (master_apply_job, {"output_dir": folder, "run_dir": folder}),
+    )
+    for job, options in stages:
+        progress = f"{folder}/_stages/{job.__name__}"
         if is_finished(spark, progress):
-            log.info("skipping finished stage %s", stage.__name__)
+            log.info("skipping finished stage %s", job.__name__)
             continue
-        log.info("running stage %s", stage.__name__)
-        stage()
+        log.info("running stage %s", job.__name__)
+        with scratch_scope(spark):
+            job(spark, tables, **options)
         mark_finished(spark, progress)
-    return masters.current().select(*ASSIGNMENT_COLUMNS)
+    return stored_master(spark, folder).current().select(*ASSIGNMENT_COLUMNS)
 
 
 def _pin_settings(spark: SparkSession, folder: str, run_time: datetime | None, **settings: object) -> datetime:

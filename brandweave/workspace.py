@@ -4,6 +4,7 @@ Intermediate results are written as Parquet tables. Unlike cached blocks they su
 executor, and their true size is known to the planner, which then broadcasts only what really is small.
 """
 
+import logging
 import math
 import re
 import tempfile
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from brandweave.sources.files import hadoop_path
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK_SETTING = "spark.brandweave.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
@@ -44,12 +47,14 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The caller's output folder, or else a new one for this run of `job` in the shared folder."""
     if chosen:
         return str(chosen).rstrip("/")
-    return f"{shared_folder(spark)}/brandweave-output/{job}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/brandweave-output/{job}-{uuid.uuid4().hex}"
+    log.info("writing output to %s", folder)
+    return folder
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the tables materialized inside the block at its end, so long-lived streams leave no trail."""
+    """Discard the tables materialized inside the block at its end, so that long runs and streams leave no trail."""
     folder = _make_scratch_folder(spark)
     token = _scoped_scratch.set(folder)
     try:

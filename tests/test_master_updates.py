@@ -21,6 +21,7 @@ from brandweave.plans.master_updates import (
     stored_master,
     sync_database_master,
 )
+from brandweave.plans.match_clusters import brand_cluster_job
 from brandweave.schemas import MASTER, PUBLISHED, TEXT
 from brandweave.sources.database import MasterDatabase
 from brandweave.sources.tables import Tables, read_table
@@ -60,6 +61,15 @@ def test_the_database_ends_up_like_the_files(spark, odd, database):
         assert rows(sync_database_master(spark, odd, url=url)) == rows(stated_result(master_apply_job, odd))
 
 
+def test_a_runs_result_folders_can_be_applied(spark, odd, database, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        master_apply_job(spark, odd, run_dir=f"{tmp_path}/run")
+    published = rows(brand_cluster_job(spark, odd, output_dir=f"{tmp_path}/run"), "crawled_name", "cluster_id")
+    synced = sync_database_master(spark, Tables(), url=database[0], run_dir=f"{tmp_path}/run")
+    assert rows(synced) == rows(master_apply_job(spark, odd, run_dir=f"{tmp_path}/run"))
+    assert dict(sorted(published, reverse=True)).items() <= rows(synced, "crawled_name", "cluster_id").keys()
+
+
 def test_rows_that_a_retried_task_delivers_twice_are_applied_once(spark, odd, database):
     master, changes = MasterDatabase(spark, database[0], "brand_master"), read_table(spark, odd, "pending_changes")
     master.apply(effective_changes(changes).union(effective_changes(changes)))
