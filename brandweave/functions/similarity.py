@@ -16,11 +16,12 @@ def similarity(name: str, candidate: str) -> float:
     long substrings the earliest in `candidate` wins, then the earliest in `name`, so the order of the
     arguments matters.
     """
-    matched, pending = 0, [(candidate, name)]
+    matched, pending = 0, [(candidate, name, len(name))]
     while pending:
-        left, right = pending.pop()
+        # No substring of a piece is longer than the one that split it off, so the search may stop at that length.
+        left, right, limit = pending.pop()
         start = size = at = 0
-        while at + size < len(left):
+        while size < limit and at + size < len(left):
             if left[at : at + size + 1] in right:
                 start, size = at, size + 1
             else:
@@ -29,9 +30,9 @@ def similarity(name: str, candidate: str) -> float:
             matched += size
             before, _, after = right.partition(left[start : start + size])
             if before and start:
-                pending.append((left[:start], before))
+                pending.append((left[:start], before, size))
             if after and start + size < len(left):
-                pending.append((left[start + size :], after))
+                pending.append((left[start + size :], after, size))
     return 2.0 * matched / (len(name) + len(candidate)) if name or candidate else 1.0
 
 

@@ -18,7 +18,10 @@ from brandweave.operators.selections import Selection, best_per_name, every_matc
 from brandweave.operators.tiles import SLACK, compare_in_tiles
 from brandweave.workspace import materialize, measure, run_together
 
-# Only this many of the commonest tokens are ranked by frequency; any other one is rare enough.
+# A token is a code point times this, plus the number of earlier occurrences of that character in the text.
+TOKENS_PER_CHARACTER = 1 << 32
+
+# Only this many of the commonest tokens are ranked by frequency, above all others, which are rare enough.
 RANKED_TOKENS = 256
 ABOVE_ALL_TOKENS = 1 << 60
 
@@ -89,12 +92,21 @@ def _exact_join(
     # Even the shortest text that can still reach the cutoff shares this many of a text's tokens.
     shared = F.greatest(F.ceil(F.length("text") * (cutoff / (2 - cutoff)) - SLACK).cast("int"), F.lit(1))
     prefix = F.slice("tokens", 1, F.length("text") - shared + 1)
+    buckets = F.array_distinct(F.transform(prefix, _bucket_of))
     # A text is copied many times on its way to the tiles, so even a small file is spread over all cores first.
     spread = texts.repartition(spark.sparkContext.defaultParallelism, "text")
-    entries = spread.withColumn("tokens", rare_first).withColumn("bucket", F.explode(prefix))
+    entries = spread.withColumn("tokens", rare_first).withColumn("bucket", F.explode(buckets))
     return compare_in_tiles(entries, cutoff, selection, comparisons, later_only=later_only, token_buckets=True)
 
 
+def _bucket_of(token: Column) -> Column:
+    """Texts with any unranked tokens of a character share the least of them, so these need only one bucket.
+
+    This keeps a long text from being filed hundreds of times.
+    """
+    return F.when(token >= ABOVE_ALL_TOKENS - RANKED_TOKENS, token).otherwise(token - token % TOKENS_PER_CHARACTER)
+
+
 def _texts(names: DataFrame, candidates: DataFrame | None, cutoff: float) -> DataFrame:
     """Both sides as one stored table with roles and tokens. The empty text is similar to no other.
 
@@ -106,11 +118,12 @@ def _texts(names: DataFrame, candidates: DataFrame | None, cutoff: float) -> Dat
     texts = names.toDF("text").selectExpr("text", "true AS is_name", f"{candidates is None} AS is_candidate")
     if candidates is not None:
         texts = texts.union(candidates.selectExpr("*", "false", "true"))
-    token = "shiftleft(at + 1 - array_position(codes, code), 21) + code"
+    first = f"code * {TOKENS_PER_CHARACTER}"
+    occurrences = f"sequence({first}, {first} + size(codes) - size(array_remove(codes, code)) - 1)"
     return materialize(
         texts.where("text != ''")
         .withColumn("codes", F.expr("sort_array(transform(split(text, ''), letter -> ascii(letter)))"))
-        .withColumn("tokens", F.expr(f"transform(codes, (code, at) -> {token})"))
+        .withColumn("tokens", F.expr(f"flatten(transform(array_distinct(codes), code -> {occurrences}))"))
         .drop("codes")
     )
 

@@ -23,7 +23,7 @@ from brandweave.operators.numbering import number_rows
 from brandweave.operators.relational import balanced_join
 from brandweave.schemas import LONG, TEXT, record
 from brandweave.sources.files import replace_parquet
-from brandweave.sources.tables import Data, read_table, read_tables
+from brandweave.sources.tables import FEED_COLUMNS, Data, read_table, read_tables
 from brandweave.sources.versions import IncrementalTable
 from brandweave.workspace import materialize, output_folder, run_together
 
@@ -41,7 +41,7 @@ def brand_graph_job(spark: SparkSession, data: Data, *, output_dir: str | None =
     Writes the `matches` with brands and stores, the labelled `vertices`, and the member lists of the `groups`. A
     group too large for one list is split into pages.
     """
-    snapshots, crawls = read_tables(spark, data, "match_snapshots", "crawled_products")
+    snapshots, crawls = read_tables(spark, data, "match_snapshots", "crawled_products", without=FEED_COLUMNS)
     listings, pairs = run_together(
         spark,
         partial(materialize, crawls.select("uuid", "brand", "store_name").dropna().distinct()),

@@ -12,7 +12,7 @@ from brandweave.functions.text import clean_brand
 from brandweave.operators.relational import balanced_join, first_row, with_group_size
 from brandweave.schemas import record, texts
 from brandweave.sources.files import replace_parquet
-from brandweave.sources.tables import Data, read_table, read_tables
+from brandweave.sources.tables import FEED_COLUMNS, Data, read_table, read_tables
 from brandweave.sources.text_formats import read_csv, replace_csv
 from brandweave.workspace import materialize, output_folder, run_together
 
@@ -33,12 +33,12 @@ def load_catalog_csv(
 
 def catalog_prepare(spark: SparkSession, data: Data) -> DataFrame:
     """Reduce the raw crawl to one branded row per product of the stores in scope."""
-    return prepared_catalog(*read_tables(spark, data, "crawled_products", "store_priorities"))
+    return prepared_catalog(*read_tables(spark, data, "crawled_products", "store_priorities", without=FEED_COLUMNS))
 
 
 def brand_text_clean(spark: SparkSession, data: Data) -> DataFrame:
     """Show what cleaning makes of each raw brand in the crawl, and how many spellings end up the same."""
-    crawls = read_table(spark, data, "crawled_products").where("brand IS NOT NULL")
+    crawls = read_table(spark, data, "crawled_products", without=FEED_COLUMNS).where("brand IS NOT NULL")
     brands = crawls.groupBy("brand").agg(clean_brand("brand").alias("clean_brand"), F.count("*").alias("row_count"))
     return with_group_size(materialize(brands), "clean_brand", "spellings")
 
@@ -49,7 +49,7 @@ def matched_extract_job(spark: SparkSession, data: Data, *, output_dir: str | No
     Returns the products, each with the number of its matches that were kept and that were dropped because the
     catalog lacks the other side.
     """
-    crawls, deliveries = read_tables(spark, data, "crawled_products", "match_deltas")
+    crawls, deliveries = read_tables(spark, data, "crawled_products", "match_deltas", without=["crawled_at"])
     flagged = flag_known_sides(deliveries, crawls.select("uuid"), "uuid")
     flagged = materialize(flagged.selectExpr(*deliveries.columns, "known_a AND known_b AS kept"))
     counts = (

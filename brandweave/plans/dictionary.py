@@ -10,13 +10,13 @@ from brandweave.functions.text import clean_brand, unquoted
 from brandweave.operators.relational import balanced_join
 from brandweave.schemas import LINKS
 from brandweave.sources.files import replace_parquet
-from brandweave.sources.tables import Data, read_table, read_tables
+from brandweave.sources.tables import FEED_COLUMNS, Data, read_table, read_tables
 from brandweave.workspace import output_folder
 
 
 def brand_dictionary_build(spark: SparkSession, data: Data, *, output_dir: str | None = None) -> DataFrame:
     """Rebuild the stored dictionary from the raw crawl: each brand's stores and its preferred example links."""
-    crawls, priorities = read_tables(spark, data, "crawled_products", "store_priorities")
+    crawls, priorities = read_tables(spark, data, "crawled_products", "store_priorities", without=FEED_COLUMNS)
     dictionary = dictionary_from_catalog(prepared_catalog(crawls, priorities), store_ranks(priorities))
     return replace_parquet(dictionary, f"{output_folder(spark, output_dir, 'brand_dictionary_build')}/dictionary")
 

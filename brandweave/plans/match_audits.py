@@ -14,7 +14,7 @@ from brandweave.operators.components import connected_components
 from brandweave.operators.relational import balanced_join, top_rows
 from brandweave.schemas import PAIR
 from brandweave.sources.files import replace_parquet
-from brandweave.sources.tables import Data, read_table, read_tables
+from brandweave.sources.tables import FEED_COLUMNS, Data, read_table, read_tables
 from brandweave.workspace import materialize, output_folder
 
 EVIDENCE = ("brand", "product_url", "image_url")
@@ -40,7 +40,9 @@ def abnormal_cluster_audit(
     A match belongs to a cluster by the brand of its first product, or with `either_side` by that of either. The
     result replaces a Parquet folder, which curators find in the session's catalog as `audit_table`.
     """
-    master, snapshots, crawls = read_tables(spark, data, "brand_master", "match_snapshots", "crawled_products")
+    master, snapshots, crawls = read_tables(
+        spark, data, "brand_master", "match_snapshots", "crawled_products", without=FEED_COLUMNS
+    )
     products = crawls.where("uuid IS NOT NULL").select(sku_uuid("uuid").alias("sku_uuid"), *EVIDENCE).distinct()
     abnormal = abnormal_clusters(master, max_size).selectExpr("crawled_name AS brand", "cluster_id")
     suspects = balanced_join(products, abnormal, "brand")

@@ -31,7 +31,7 @@ from brandweave.operators.relational import balanced_join, greatest_value
 from brandweave.plans.staging import staged_tables
 from brandweave.schemas import BY_MATCH, INSERT, MASTER
 from brandweave.sources.files import no_rows, replace_parquet
-from brandweave.sources.tables import Data, read_tables
+from brandweave.sources.tables import FEED_COLUMNS, Data, read_tables
 from brandweave.sources.text_formats import replace_csv
 from brandweave.workspace import materialize, output_folder, run_together
 
@@ -139,7 +139,7 @@ def catalog_cluster_job(
     `query_type` is null where the master already holds the row.
     """
     crawls, priorities, deliveries, master = read_tables(
-        spark, data, "crawled_products", "store_priorities", "match_deltas", "brand_master"
+        spark, data, "crawled_products", "store_priorities", "match_deltas", "brand_master", without=FEED_COLUMNS
     )
     folder = output_folder(spark, output_dir, "catalog_cluster_job")
     catalog = materialize(prepared_catalog(crawls, priorities).drop("uuid", "sku"))

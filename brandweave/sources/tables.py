@@ -1,6 +1,6 @@
 """Finding the input tables and reading them, as batches or as streams, under their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -15,6 +15,9 @@ from brandweave.workspace import run_together
 
 FOLDER_COLUMNS = ("segment", *DATE_PARTS)
 
+# What a plain export of the catalog or of matches does not say: when, and by which feed, its rows came.
+FEED_COLUMNS = ("crawled_at", "matched_at", "match_source", *FOLDER_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -47,9 +50,10 @@ class Tables:
 Data = str | Tables
 
 
-def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """Input table `name` with its declared columns. Filters and projections on it reach the scan."""
-    location, schema = Tables.of(data).locate(name), INPUT_TABLES[name]
+def read_table(spark: SparkSession, data: Data, name: str, without: Sequence[str] = ()) -> DataFrame:
+    """Input table `name` with its declared columns; those in `without` are neither required nor returned."""
+    location = Tables.of(data).locate(name)
+    schema = StructType([item for item in INPUT_TABLES[name] if item.name not in without])
     if isinstance(location, DataFrame):
         return conform(location, schema, name)
     kind, _, rest = location.partition(":")
@@ -67,9 +71,9 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     return read_parquet(spark, location, schema)
 
 
-def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data: Data, *names: str, without: Sequence[str] = ()) -> list[DataFrame]:
     """Several input tables. All are checked against their schemas before the caller can write anything."""
-    return run_together(spark, *(partial(read_table, spark, data, name) for name in names))
+    return run_together(spark, *(partial(read_table, spark, data, name, without) for name in names))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from brandweave.operators import similarity_join
 from brandweave.operators.claims import claim_clusters
 from brandweave.operators.similarity_join import best_matches, similar_pairs, spanning_links
 from brandweave.operators.tiles import TILE_SIDE_SETTING
@@ -38,6 +39,14 @@ def test_every_similar_pair_is_found_once(spark, configure, settings, cutoff):
     assert rows(similar_pairs(names_frame(spark, names), cutoff)) == bag(expected)
 
 
+@pytest.mark.parametrize("ranked_tokens", [0, 6])
+def test_unranked_tokens_lose_no_pair(spark, monkeypatch, ranked_tokens):
+    monkeypatch.setattr(similarity_join, "RANKED_TOKENS", ranked_tokens)
+    names = spellings(3)
+    expected = [(a, b, similarity(a, b)) for a, b in combinations(names, 2) if similarity(a, b) >= 0.6]
+    assert rows(similar_pairs(names_frame(spark, names), 0.6)) == bag(expected)
+
+
 @tile_sizes
 @pytest.mark.parametrize("candidates", [None, spellings(2)], ids=["among themselves", "among others"])
 def test_best_matches_break_ties_by_the_greater_candidate(spark, configure, settings, candidates):

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from brandweave.plans.id_sets import id_set_compare_job, id_set_merge_job
 from brandweave.plans.master_updates import stored_master
-from brandweave.plans.match_clusters import brand_cluster_job
+from brandweave.plans.match_clusters import brand_cluster_job, catalog_cluster_job
 from brandweave.plans.merge_reports import cluster_id_redirects
 from brandweave.plans.weekly import weekly_run
 from brandweave.schemas import PAIR
@@ -67,6 +67,19 @@ def clusters_of(master):
     return clusters
 
 
+def test_the_first_week_from_plain_csv_exports(spark, tmp_path):
+    brands = {*UNMATCHED, *(brand for pair in FIRST_WEEK for brand in pair)}
+    catalog = ["uuid,store_name,brand,sku,image_url,product_url", *(f"Sku<>{name},north,{name},,," for name in brands)]
+    matches = ["uuid_a,uuid_b,sku_uuid_a,sku_uuid_b,score,base_source_store,comp_source_store"]
+    matches += [f"sku<>{a},sku<>{b},{a},{b},0.9,north,north" for a, b in FIRST_WEEK]
+    (tmp_path / "catalog.csv").write_text("\n".join(catalog))
+    (tmp_path / "matches.csv").write_text("\n".join(matches))
+    exports = {"crawled_products": f"csv:{tmp_path}/catalog.csv", "match_deltas": f"csv:{tmp_path}/matches.csv"}
+    numbered = enumerate(sorted(FIRST_CLUSTERS.values(), key=min), 1)
+    expected = [(number, name, "I") for number, names in numbered for name in names]
+    assert rows(catalog_cluster_job(spark, Tables(example_tables(tmp_path, {}), exports))) == bag(expected)
+
+
 def test_the_second_week_grows_joins_and_adds_clusters(spark, tmp_path):
     data = example_tables(
         tmp_path,
