@@ -42,8 +42,9 @@ def stream_cluster_merge(
 ) -> DataFrame:
     """Merge each arriving batch of staged matches into the stored clusters, keeping their ids stable.
 
-    A batch stores only the names whose cluster changed, and no id is ever given out twice. Returns each name with
-    the least name of its cluster; `old_id` is the cluster's id if that stems from the master.
+    A batch merges only the clusters that it touches and stores only the names whose cluster changed. No id is ever
+    given out twice. Returns each name with the least name of its cluster; `old_id` is the cluster's id if that
+    stems from the master.
     """
     crawled_brands, master = read_tables(spark, data, "crawled_brands", "brand_master")
     matches = stream_table(spark, data, "staged_matches", batch_bytes).select(*BRANDS)
@@ -56,7 +57,10 @@ def stream_cluster_merge(
     def store(version: int, batch: DataFrame) -> None:
         last_id = state.changes.facts(version - 1)["last_id"]
         new = linked_sets(dictionary_links(batch, names), *BRANDS, last_id).toDF("cluster_id", "crawled_name")
-        merged = merge_sets(state.read(version - 1), new, "cluster_id", "crawled_name").members
+        stored = state.read(version - 1)
+        touched_ids = stored.join(new, "crawled_name", "semi").select("cluster_id").distinct()
+        touched = materialize(balanced_join(stored, touched_ids, "cluster_id", "semi"))
+        merged = merge_sets(touched, new, "cluster_id", "crawled_name").members
         changed = materialize(merged.where(F.col("change") != KEPT))
         state.append(version, changed, last_id=max(last_id, greatest_value(changed, "cluster_id")))
 
@@ -86,7 +90,7 @@ def stream_master_upsert(
         assignments.append(0, _latest_assignments(master.withColumn("change_no", F.lit(None).cast(LONG))))
 
     def store(version: int, batch: DataFrame) -> None:
-        replace_parquet(batch.where("defect IS NOT NULL"), f"{folder}/quarantine/version={version}")
+        replace_parquet(batch.where("defect IS NOT NULL"), f"{folder}/quarantine/batch={version}")
         usable = batch.where("defect IS NULL").withColumns(
             {"crawled_name": unquoted("crawled_name"), "updated_date": change_time("updated_date")}
         )

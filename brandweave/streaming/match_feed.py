@@ -46,8 +46,13 @@ def stream_new_pairs(
     key = ["segment", *PAIR]
     known = materialize(newest_per_segment(read_table(spark, data, "match_snapshots")).select(key).distinct())
     arriving = stream_table(spark, data, "match_deltas", batch_bytes).where(HAS_BOTH_KEYS).select(key)
+
+    def unknown(batch: DataFrame) -> DataFrame:
+        # A plain anti join would shuffle the whole snapshot for every batch; the semi join can broadcast a small one.
+        return batch.join(known.join(batch, key, "semi"), key, "anti")
+
     folder = output_folder(spark, output_dir, "stream_new_pairs")
-    return append_to_folder(first_arrivals(arriving).join(known, key, "anti"), folder, "new_pairs", poll_seconds)
+    return append_to_folder(first_arrivals(arriving), "new_pairs", folder, poll_seconds, unknown)
 
 
 def stream_brand_pair_counts(
@@ -128,10 +133,9 @@ def stream_rejected_matches(
     reports = reports.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
     in_time = F.col("reported_at").between(F.col("matched_at"), F.col("matched_at") + timedelta(hours=within_hours))
     hits = matches.join(reports, ["sku_low", "sku_high", "salt"]).where(in_time)
+    hits = hits.select("report_id", *PAIR, "matched_at", "reported_at")
     folder = output_folder(spark, output_dir, "stream_rejected_matches")
-    return append_to_folder(
-        hits.select("report_id", *PAIR, "matched_at", "reported_at"), folder, "rejected_matches", poll_seconds
-    )
+    return append_to_folder(hits, "rejected_matches", folder, poll_seconds)
 
 
 def _add_up(rows: DataFrame, stem: str) -> DataFrame:

@@ -5,20 +5,41 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from brandweave.operators.relational import first_row
+from brandweave.sources.files import exists, is_finished, mark_finished, no_rows, replace_parquet
 from brandweave.sources.versions import IncrementalTable
 from brandweave.workspace import materialize, scratch_scope
 
 # A backlog is worked off in batches of about this many bytes of input.
 BATCH_BYTES = 64 << 30
 
+# Takes the number of a batch, counted from 1, and its rows.
+BatchHandler = Callable[[int, DataFrame], None]
 
-def append_to_folder(stream: DataFrame, output_dir: str, name: str, poll_seconds: int | None) -> DataFrame:
-    """Append the stream to Parquet folder `name`, and return all that the folder then holds."""
-    _run(stream.writeStream.format("parquet").option("path", f"{output_dir}/{name}"), output_dir, poll_seconds)
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{output_dir}/{name}")
+
+def append_to_folder(
+    stream: DataFrame,
+    name: str,
+    output_dir: str,
+    poll_seconds: int | None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Add each batch, or the rows of it that `keep` returns, to Parquet folder `name`; return all that it holds.
+
+    Each batch has a subfolder of its own. A batch that is replayed after its subfolder was finished is skipped.
+    """
+    spark, folder = stream.sparkSession, f"{output_dir}/{name}"
+
+    def append(number: int, batch: DataFrame) -> None:
+        if not is_finished(spark, part := f"{folder}/batch={number}"):
+            replace_parquet(keep(batch) if keep else batch, part)
+            mark_finished(spark, part)
+
+    _run(stream, "append", output_dir, poll_seconds, append)
+    if not exists(spark, folder):
+        return no_rows(spark, stream.schema)
+    return spark.read.schema(stream.schema).parquet(folder).drop("batch")
 
 
 def update_table(
@@ -26,25 +47,19 @@ def update_table(
     table: IncrementalTable,
     output_dir: str,
     poll_seconds: int | None,
-    store: Callable[[int, DataFrame], None] | None = None,
+    store: BatchHandler | None = None,
 ) -> DataFrame:
     """Make each batch of the stream the next version of `table`, and return the table.
 
-    Batches become versions 1, 2, ...; version 0 is free for a starting state. `store` takes a version and its
-    batch and must append that version last of all; by default it appends the batch itself. A batch that is
-    replayed after its version was finished is skipped.
+    Version 0 is free for a starting state. `store` must append the batch's version last of all; by default it
+    appends the batch itself. A batch that is replayed after its version was finished is skipped.
     """
-    spark = stream.sparkSession
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
-            # Even a replayed batch must be computed, for Spark to commit its state. Storing it also moves it out
-            # of the stream's session, where adaptive execution is off and hot keys would not be split.
-            rows = materialize(batch, spark)
-            if not table.changes.has(batch_id + 1):
-                (store or table.append)(batch_id + 1, rows)
+    def update(version: int, batch: DataFrame) -> None:
+        if not table.changes.has(version):
+            (store or table.append)(version, batch)
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(on_batch), output_dir, poll_seconds)
+    _run(stream, "update", output_dir, poll_seconds, update)
     return table.read()
 
 
@@ -68,9 +83,18 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
-def _run(writer: DataStreamWriter, output_dir: str, poll_seconds: int | None) -> None:
+def _run(stream: DataFrame, mode: str, output_dir: str, poll_seconds: int | None, handle: BatchHandler) -> None:
+    spark = stream.sparkSession
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            # Even a replayed batch must be computed, for Spark to commit its state. Storing it also moves it out
+            # of the stream's session, where adaptive execution is off and hot keys would not be split.
+            handle(batch_id + 1, materialize(batch, spark))
+
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    query = writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{output_dir}/progress").start()
     try:
         query.awaitTermination()
     finally:

@@ -92,6 +92,11 @@ def test_a_watermark_drops_only_what_is_later_than_allowed(spark, odd, tmp_path)
     assert strict < lenient == rows(stated_result(stream_rejected_matches, odd))
 
 
+@pytest.mark.parametrize("job", [stream_new_pairs, stream_match_volume])
+def test_a_stream_to_which_nothing_has_arrived_has_no_rows(spark, odd, tmp_path, job):
+    assert job(spark, Tables(odd, {"match_deltas": str(tmp_path)})).isEmpty()
+
+
 def test_unusable_changes_are_quarantined(spark, odd, tmp_path):
     stream_master_upsert(spark, odd, output_dir=str(tmp_path))
     defects = set(pq.read_table(tmp_path / "quarantine")["defect"].to_pylist())
