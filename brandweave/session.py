@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from brandweave.workspace import is_local
+
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution sizes every shuffle and splits the partitions of hot keys.
@@ -14,7 +18,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -22,4 +26,7 @@ SETTINGS = {
 
 def build_session(app_name: str = "brandweave", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's size are left to `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark

@@ -1,22 +1,29 @@
 """Running a stream into an output folder or an incremental table, exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brandweave.operators.relational import first_row
+from brandweave.session import SHUFFLE_PARTITIONS_SETTING
 from brandweave.sources.files import exists, is_finished, mark_finished, no_rows, replace_parquet
 from brandweave.sources.versions import IncrementalTable
 from brandweave.workspace import materialize, scratch_scope
 
+STATE_PARTITIONS_SETTING = "spark.brandweave.statePartitions"
+
 # A backlog is worked off in batches of about this many bytes of input.
 BATCH_BYTES = 64 << 30
 
 # Takes the number of a batch, counted from 1, and its rows.
 BatchHandler = Callable[[int, DataFrame], None]
 
+_starting = threading.Lock()
+
 
 def append_to_folder(
     stream: DataFrame,
@@ -94,8 +101,24 @@ def _run(stream: DataFrame, mode: str, output_dir: str, poll_seconds: int | None
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{output_dir}/progress").start()
+    query = _start(spark, writer.option("checkpointLocation", f"{output_dir}/progress"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its own number of state partitions.
+
+    A new stream takes that number from the session's shuffle setting for good, and pays for each partition in
+    every batch. A setting meant for large batch jobs, which coalesce what they do not need, would be far too high.
+    """
+    with _starting:
+        shuffle = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+        default = min(int(shuffle), spark.sparkContext.defaultParallelism) if is_local(spark) else shuffle
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, spark.conf.get(STATE_PARTITIONS_SETTING, str(default)))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, shuffle)

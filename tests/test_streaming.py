@@ -17,13 +17,14 @@ from brandweave.streaming.match_feed import (
     stream_new_pairs,
     stream_rejected_matches,
 )
+from brandweave.streaming.runner import STATE_PARTITIONS_SETTING
 from tests import brute_force
 from tests.support import rows, stated_result
 
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(configure):
-    configure({"spark.sql.shuffle.partitions": 2})
+    configure({STATE_PARTITIONS_SETTING: 2})
 
 
 def deliver(data, folder, tables, parts):
@@ -97,6 +98,12 @@ def test_a_stream_to_which_nothing_has_arrived_has_no_rows(spark, odd, tmp_path,
     assert job(spark, Tables(odd, {"match_deltas": str(tmp_path)})).isEmpty()
 
 
+def test_state_partitions_are_chosen_apart_from_the_sessions_shuffles(spark, odd, tmp_path):
+    stream_match_volume(spark, odd, output_dir=str(tmp_path))
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_unusable_changes_are_quarantined(spark, odd, tmp_path):
     stream_master_upsert(spark, odd, output_dir=str(tmp_path))
     defects = set(pq.read_table(tmp_path / "quarantine")["defect"].to_pylist())
