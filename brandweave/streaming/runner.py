@@ -12,7 +12,7 @@ from brandweave.operators.relational import first_row
 from brandweave.session import SHUFFLE_PARTITIONS_SETTING
 from brandweave.sources.files import exists, is_finished, mark_finished, no_rows, replace_parquet
 from brandweave.sources.versions import IncrementalTable
-from brandweave.workspace import materialize, scratch_scope
+from brandweave.workspace import is_local, materialize, scratch_scope
 
 STATE_PARTITIONS_SETTING = "spark.brandweave.statePartitions"
 
