@@ -90,7 +90,7 @@ def _is_job(function: Callable) -> bool:
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, typing.Any]:
-    """How argparse reads a keyword argument, judged by its annotation."""
+    """How argparse reads a keyword argument, classified by its annotation."""
     kind = parameter.annotation
     kind = typing.get_args(kind)[0] if isinstance(kind, UnionType) else kind
     if kind is bool:

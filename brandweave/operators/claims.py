@@ -4,8 +4,8 @@ The walk visits names in text order. Each name that is still unclaimed claims it
 unclaimed names. Every earlier name is taken by then, so only later candidates matter.
 
 Ranges of names are walked side by side, each assuming the claims that earlier ranges made in the previous pass.
-A pass that repeats the previous one has every name agreeing with all earlier claims, which only the sequential
-outcome does; and each pass makes at least one more range final.
+Each pass makes at least one more range final. Usually a pass repeats the previous one much sooner; every name then
+agrees with all earlier claims, which is true only of the sequential outcome.
 
 Names carry a shortlist of candidates rather than all of them. Should a shortlist run out, the walk is final up
 to that name, and the names still unclaimed get new, longer shortlists.
@@ -13,7 +13,6 @@ to that name, and the names still unclaimed get new, longer shortlists.
 
 import logging
 from collections.abc import Iterator
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -54,44 +53,43 @@ def claim_clusters(names: DataFrame, size: int, cutoff: float, spare_candidates:
 def _walk(choices: DataFrame, wanted: int, shortlist: int) -> DataFrame:
     """The claims that the shortlists lead to, flagged where a shortlist `ran_out`."""
     choices = materialize(choices)
-    ranges = tasks_for(choices.sparkSession, choices.count())
+    ranges = max(tasks_for(choices.sparkSession, choices.count()), 2)
+    choices = materialize(choices.repartitionByRange(ranges, "name").withColumn("range", F.spark_partition_id()))
+
+    def walk_range(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_claims_in_range(rows, wanted, shortlist), columns=["owner", "member", "ran_out"])
 
     def walk_ranges(rows: DataFrame) -> DataFrame:
-        ordered = rows.repartitionByRange(ranges, "name").sortWithinPartitions("name", "place")
-        ordered = ordered.select("name", "candidate", "name_owner", "candidate_owner")
-        return materialize(ordered.mapInPandas(partial(_walk_range, wanted=wanted, shortlist=shortlist), CLAIMS))
+        return materialize(rows.groupBy("range").applyInPandas(walk_range, CLAIMS))
 
     nobody = F.lit(None).cast("string")
     claims = walk_ranges(choices.withColumns({"name_owner": nobody, "candidate_owner": nobody}))
-    is_final = ranges == 1
-    while not is_final:
+    for final_ranges in range(2, ranges + 1):
+        log.info("greedy walk: pass %d of at most %d", final_ranges, ranges)
         assumed, informed = claims, choices
         owners = assumed.groupBy("member").agg(F.min("owner"))
         for column in ("name", "candidate"):
             informed = balanced_join(informed, owners.toDF(column, f"{column}_owner"), column, "left")
         claims = walk_ranges(informed)
-        revised = claims.union(assumed).groupBy(*claims.columns).count().where("count = 1").count()
-        log.info("greedy walk: a pass over %d ranges revised %d claims", ranges, revised)
-        is_final = revised == 0
+        revised = claims.union(assumed).groupBy(*claims.columns).count().where("count = 1")
+        if final_ranges < ranges and revised.isEmpty():
+            break
     return claims
 
 
-def _walk_range(batches: Iterator[pd.DataFrame], wanted: int, shortlist: int) -> Iterator[pd.DataFrame]:
-    """Walk one sorted range. Of the assumed claims only those made before the range begins count."""
-    rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-    claims, taken, first_name = [], set(), None
+def _claims_in_range(rows: pd.DataFrame, wanted: int, shortlist: int) -> Iterator[tuple[str, str, bool]]:
+    """Walk one range. Of the assumed claims only those made before the range begins count."""
+    ordered = sorted(zip(*(rows[column] for column in ("name", "place", "candidate", "name_owner", "candidate_owner"))))
+    first_name, taken = ordered[0][0], set()
 
     def is_free(text: str, assumed_owner: str | None) -> bool:
-        return text not in taken and (assumed_owner is None or assumed_owner >= first_name)
+        return text not in taken and not (isinstance(assumed_owner, str) and assumed_owner < first_name)
 
-    for name, choices in groupby(rows, itemgetter(0)):
-        first_name = name if first_name is None else first_name
-        _, candidates, name_owners, candidate_owners = zip(*choices)
+    for name, choices in groupby(ordered, itemgetter(0)):
+        _, _, candidates, name_owners, candidate_owners = zip(*choices)
         if is_free(name, name_owners[0]):
             members = [text for text, owner in zip(candidates, candidate_owners) if is_free(text, owner)][:wanted]
             ran_out = len(members) < wanted and len(candidates) == shortlist
             if members or ran_out:
                 taken.update(members)
-                claims.extend((name, member, ran_out) for member in (name, *members))
-    if claims:
-        yield pd.DataFrame(claims, columns=["owner", "member", "ran_out"])
+                yield from ((name, member, ran_out) for member in (name, *members))

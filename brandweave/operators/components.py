@@ -74,13 +74,13 @@ def _owned(edges: DataFrame, scope: Sequence[str], level: int) -> DataFrame:
 def _dealt(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Bring each owner's edges together, which is what makes the graph shrink. Only hubs are salted apart."""
     spark, owner = edges.sparkSession, [*scope, "src"]
-    tasks, share = tasks_for(spark, edges.count()), max(rows_per_task(spark) // 10, 2)
-    log.info("connected components: contracting another level in %d tasks", tasks)
-    salted, salt = edges.distinct(), F.lit(0)
-    if tasks > 1:
-        hubs = edges.groupBy(owner).agg(F.ceil(F.count("*") / share).alias("salts")).where("salts > 1")
-        salted, salt = balanced_join(salted, materialize(hubs), owner, "left"), F.pmod(F.xxhash64("dst"), "salts")
-    return salted.repartition(tasks, *owner, salt).select(*edges.columns)
+    size, share = edges.count(), max(rows_per_task(spark) // 10, 2)
+    log.info("connected components: contracting a level of %d edges", size)
+    if size <= rows_per_task(spark):
+        return edges.distinct().repartition(*owner)
+    hubs = edges.groupBy(owner).agg(F.ceil(F.count("*") / share).alias("salts")).where("salts > 1")
+    salted = balanced_join(edges.distinct(), materialize(hubs), owner, "left")
+    return salted.repartition(tasks_for(spark, size), *owner, F.pmod(F.xxhash64("dst"), "salts")).drop("salts")
 
 
 def _contract(dealt: DataFrame, scope: Sequence[str]) -> DataFrame:

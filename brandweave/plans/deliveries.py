@@ -32,15 +32,15 @@ def match_delta_validate(spark: SparkSession, data: Data, *, output_dir: str | N
         .when(score.isNull(), "bad_score")
         .otherwise("ok")
     )
-    judged = read_table(spark, data, "match_deltas").withColumn("verdict", verdict)
-    typed = judged.withColumn("score", score)
+    classified = read_table(spark, data, "match_deltas").withColumn("verdict", verdict)
+    typed = classified.withColumn("score", score)
 
     folder = output_folder(spark, output_dir, "match_delta_validate")
     valid = typed.where("verdict = 'ok'").drop("verdict").write.mode("overwrite").partitionBy(*FOLDER_COLUMNS)
     run_together(
         spark,
         partial(valid.parquet, f"{folder}/valid_matches"),
-        partial(replace_parquet, judged.where("verdict != 'ok'"), f"{folder}/quarantine"),
+        partial(replace_parquet, classified.where("verdict != 'ok'"), f"{folder}/quarantine"),
     )
     return typed.select(*KEYS, "score", "verdict")
 

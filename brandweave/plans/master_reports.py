@@ -86,8 +86,8 @@ def pending_change_effects(spark: SparkSession, data: Data) -> DataFrame:
         .otherwise("name_unknown")
     )
     effects = effective_changes(changes).join(known, "crawled_name", "left").select("change_no", effect.alias("effect"))
-    judged = with_defect(changes).join(effects, "change_no", "left")
-    return judged.selectExpr("change_no", "crawled_name", "coalesce(defect, effect, 'superseded') AS effect")
+    classified = with_defect(changes).join(effects, "change_no", "left")
+    return classified.selectExpr("change_no", "crawled_name", "coalesce(defect, effect, 'superseded') AS effect")
 
 
 def review_overwrites(spark: SparkSession, data: Data) -> DataFrame:

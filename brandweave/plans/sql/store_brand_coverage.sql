@@ -3,7 +3,7 @@ WITH products AS (
     SELECT source AS store, translate(min(brand), '"''', '') AS name FROM product_dim
     WHERE uuid_n IS NOT NULL AND source IS NOT NULL GROUP BY source, uuid_n
 ),
-judged AS (
+classified AS (
     SELECT store, CASE
         WHEN name IS NULL THEN 1
         WHEN name IN (SELECT crawled_name FROM brand_master WHERE source = 'BC') THEN 2
@@ -20,4 +20,4 @@ SELECT
     count(*) FILTER (standing = 3) AS string_clustered,
     count(*) FILTER (standing = 4) AS unclustered,
     count(*) FILTER (standing = 5) AS not_in_master
-FROM judged GROUP BY store
+FROM classified GROUP BY store
