@@ -14,7 +14,11 @@ from pyspark.sql.types import StructType
 import brandweave
 from brandweave.schemas import INPUT_TABLES
 
-STATEMENTS = {path.stem: path for path in sorted(Path(brandweave.__file__).parent.glob("*/sql/*.sql"))}
+STATEMENTS = {
+    path.stem: path
+    for package in ("plans", "streaming")
+    for path in sorted(Path(brandweave.__file__).parent.glob(f"{package}/sql/*.sql"))
+}
 
 
 def arrow_table(name, records):
