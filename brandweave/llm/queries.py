@@ -2,19 +2,30 @@
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandweave.llm.corpus import read_corpus
 from brandweave.llm.decontamination import find_contamination
 from brandweave.llm.exact_dedup import exact_duplicates
+from brandweave.llm.html_text import extract_text
 from brandweave.llm.mixing import Mixture, mix_sources, source_names
+from brandweave.llm.quality import QualityModel, train_quality_model
 from brandweave.llm.simhash import near_duplicates
+from brandweave.llm.toxicity import train_toxicity_model
 from brandweave.llm.url_rules import ALLOW, BLOCK, host_rules, judge_urls
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 SOURCE_WEIGHTS, MAX_EPOCHS = (1, 2, 3), 3
 URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+# Documents whose labels are never learned from, as (number of folds, fold), and the score from which label 1 is chosen.
+TOXICITY_FOLD, QUALITY_FOLD = (5, 0), (3, 1)
+THRESHOLD = 0.5
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Render every page as plain text."""
+    return extract_text(read_corpus(spark, folder, "pages"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +54,36 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_contamination(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn toxicity from the labels outside the held-out fold and score every document."""
+    documents = read_corpus(spark, folder, "documents")
+    model = train_toxicity_model(documents, _training_labels(spark, folder, "toxic", TOXICITY_FOLD))
+    return _predictions(documents, model.score(F.col("text")), TOXICITY_FOLD)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn quality from the labels outside the held-out fold and score every document."""
+    documents = read_corpus(spark, folder, "documents")
+    return _predictions(documents, standard_quality_model(documents, folder).score(F.col("text")), QUALITY_FOLD)
+
+
+def standard_quality_model(documents: DataFrame, folder: str) -> QualityModel:
+    return train_quality_model(documents, _training_labels(documents.sparkSession, folder, "quality", QUALITY_FOLD))
+
+
 def standard_mixture(documents: DataFrame) -> Mixture:
     """A mix as large as the corpus, in which the sources, in order of their names, take the weights in turn."""
     return mix_sources(documents, dict(zip(source_names(documents), cycle(SOURCE_WEIGHTS))), max_epochs=MAX_EPOCHS)
+
+
+def _held_out(fold: tuple[int, int]) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % fold[0] == fold[1]
+
+
+def _training_labels(spark: SparkSession, folder: str, column: str, fold: tuple[int, int]) -> DataFrame:
+    return read_corpus(spark, folder, "labels").where(~_held_out(fold)).select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(documents: DataFrame, score: Column, fold: tuple[int, int]) -> DataFrame:
+    scored = documents.select("doc_id", _held_out(fold).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
