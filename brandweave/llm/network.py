@@ -13,8 +13,12 @@ TEMPERATURES = np.geomspace(0.05, 20, 241)
 
 @dataclass(frozen=True)
 class Network:
-    """Standardized inputs, one hidden layer of rectified units, and one logit."""
+    """Standardized inputs, one hidden layer of rectified units, and one logit.
 
+    Inputs are held to the `limits` seen in training, since far beyond them a network's output is arbitrary.
+    """
+
+    limits: tuple[np.ndarray, np.ndarray]
     centre: np.ndarray
     scale: np.ndarray
     hidden_weights: np.ndarray
@@ -29,6 +33,7 @@ class Network:
     ) -> "Network":
         """Minimize the weighted cross-entropy with Adam, after scaling each input to a deviation of its `emphasis`."""
         random, size = np.random.default_rng(seed), inputs.shape[1]
+        limits = inputs.min(axis=0), inputs.max(axis=0)
         centre, scale = inputs.mean(axis=0), (inputs.std(axis=0) + 1e-3) / emphasis
         inputs = (inputs - centre) / scale
         values = [
@@ -47,10 +52,11 @@ class Network:
                 mean += (1 - MOMENTUM) * (gradient - mean)
                 square += (1 - SQUARE_MOMENTUM) * (gradient**2 - square)
                 value -= rate * mean / (np.sqrt(square) + 1e-8)
-        return Network(centre, scale, *values)
+        return Network(limits, centre, scale, *values)
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
-        hidden = np.maximum((inputs - self.centre) / self.scale @ self.hidden_weights + self.hidden_bias, 0)
+        standardized = (np.clip(inputs, *self.limits) - self.centre) / self.scale
+        hidden = np.maximum(standardized @ self.hidden_weights + self.hidden_bias, 0)
         return hidden @ self.output_weights + self.output_bias
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
