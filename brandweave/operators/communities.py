@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brandweave.functions.keys import both_directions
 from brandweave.operators.components import connected_components
 from brandweave.operators.relational import balanced_join
-from brandweave.workspace import materialize
+from brandweave.workspace import materialize, release
 
 
 def affinity_communities(links: DataFrame, min_affinity: float) -> DataFrame:
@@ -28,9 +28,11 @@ def affinity_communities(links: DataFrame, min_affinity: float) -> DataFrame:
         joined = connected_components(choices, "src", "best.dst")
         if joined.isEmpty():
             return labels
-        labels = _renamed(labels, "community", joined)
+        superseded = (arcs, labels, joined)
+        labels = materialize(_renamed(labels, "community", joined))
         contracted = _renamed(_renamed(arcs, "src", joined), "dst", joined).groupBy("src", "dst")
         arcs = materialize(contracted.agg(F.sum("weight").alias("weight"), F.sum("affinity").alias("affinity")))
+        release(*superseded)
 
 
 def _renamed(rows: DataFrame, column: str, joined: DataFrame) -> DataFrame:

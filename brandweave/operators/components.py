@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandweave.operators.relational import balanced_join, with_group_size
-from brandweave.workspace import materialize, rows_per_task, tasks_for
+from brandweave.workspace import materialize, release, rows_per_task, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -39,17 +39,21 @@ def connected_components(edges: DataFrame, src: str, dst: str, scope: Sequence[s
     while len(labels.select("opens_chunk").where("opens_chunk").take(2)) > 1:
         # A vertex has one row per chunk that saw it, so even a hub makes a small window.
         parent = F.min("component").over(Window.partitionBy(vertex))
-        tied = materialize(labels.select(*vertex, "component", parent.alias("parent")))
-        levels.append(tied.where("component = parent").select(*vertex, "parent").distinct())
-        ties = tied.where("component != parent").selectExpr(*scope, "component AS src", "parent AS dst")
-        labels = _contract(_dealt(_owned(ties, scope, len(levels)), scope), scope)
+        levels.append(materialize(labels.select(*vertex, "component", parent.alias("parent"))))
+        release(labels)
+        ties = levels[-1].where("component != parent").selectExpr(*scope, "component AS src", "parent AS dst")
+        labels = _contract_evenly(_owned(ties, scope, len(levels)), scope)
     if not levels:
         return labels.drop("opens_chunk")
-    for parents in reversed(levels):
-        above = labels.select(*scope, F.col("vertex").alias("parent"), "component")
-        labels = balanced_join(parents, above, [*scope, "parent"], "left")
+    for tied in reversed(levels):
+        parents, above = tied.where("component = parent").select(*vertex, "parent").distinct(), labels
+        known = above.select(*scope, F.col("vertex").alias("parent"), "component")
+        labels = balanced_join(parents, known, [*scope, "parent"], "left")
         labels = materialize(labels.select(*vertex, F.coalesce("component", "parent").alias("component")))
-    return materialize(with_group_size(labels, [*scope, "component"]))
+        release(tied, above)
+    sized = materialize(with_group_size(labels, [*scope, "component"]))
+    release(labels)
+    return sized
 
 
 def least_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -71,16 +75,19 @@ def _owned(edges: DataFrame, scope: Sequence[str], level: int) -> DataFrame:
     return edges.selectExpr(*scope, f"if({swap}, dst, src) AS src", f"if({swap}, src, dst) AS dst")
 
 
-def _dealt(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Bring each owner's edges together, which is what makes the graph shrink. Only hubs are salted apart."""
+def _contract_evenly(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Contract with each owner's edges together, which is what makes the graph shrink. Only hubs are salted apart."""
     spark, owner = edges.sparkSession, [*scope, "src"]
     size, share = edges.count(), max(rows_per_task(spark) // 10, 2)
     log.info("connected components: contracting a level of %d edges", size)
     if size <= rows_per_task(spark):
-        return edges.distinct().repartition(*owner)
-    hubs = edges.groupBy(owner).agg(F.ceil(F.count("*") / share).alias("salts")).where("salts > 1")
-    salted = balanced_join(edges.distinct(), materialize(hubs), owner, "left")
-    return salted.repartition(tasks_for(spark, size), *owner, F.pmod(F.xxhash64("dst"), "salts")).drop("salts")
+        return _contract(edges.distinct().repartition(*owner), scope)
+    hubs = materialize(edges.groupBy(owner).agg(F.ceil(F.count("*") / share).alias("salts")).where("salts > 1"))
+    salted = balanced_join(edges.distinct(), hubs, owner, "left")
+    dealt = salted.repartition(tasks_for(spark, size), *owner, F.pmod(F.xxhash64("dst"), "salts"))
+    labels = _contract(dealt.drop("salts"), scope)
+    release(hubs)
+    return labels
 
 
 def _contract(dealt: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -6,14 +6,15 @@ executor, and their true size is known to the planner, which then broadcasts onl
 
 import logging
 import math
+import os
 import re
-import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -23,11 +24,13 @@ from brandweave.sources.files import hadoop_path
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "BRANDWEAVE_LOCAL_FOLDER"
 ROWS_PER_TASK_SETTING = "spark.brandweave.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 MAX_CONCURRENT_ACTIONS = 8
 
 _application_scratch: dict[str, str] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -37,15 +40,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_local(spark):
+    """The folder that all executors can reach, which a cluster must name.
+
+    A local session that names none works in the folder that the environment names, or else in its warehouse.
+    """
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="brandweave-"))
-    return context.getCheckpointDir()
+    return (folder or os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
@@ -70,12 +72,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(path, True)
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute `frame` once into a scratch table and return a scan of it, in session `spark` if given."""
     spark = spark or frame.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    frame.write.options(**options or {}).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _scratch_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` returned and that nothing will read again. Any other frame is left alone."""
+    for table in tables:
+        if location := _scratch_tables.pop(table, None):
+            filesystem, path = hadoop_path(table.sparkSession, location)
+            filesystem.delete(path, True)
 
 
 def measure(frame: DataFrame, **aggregates: Column) -> Row:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from brandweave.entities.matches import added_pairs, feed, newest_per_segment
 from brandweave.functions.dates import on_date
+from brandweave.operators.components import connected_components
 from brandweave.operators.numbering import number_rows
 from brandweave.operators.relational import balanced_join, top_rows
 from brandweave.sources.tables import FOLDER_COLUMNS, Tables, read_table
-from brandweave.workspace import materialize, run_together, scratch_scope, shared_folder
+from brandweave.workspace import ROWS_PER_TASK_SETTING, materialize, release, run_together, scratch_scope, shared_folder
 from tests.support import bag, rows
 
 NOTHING_IS_SMALL = {
@@ -96,6 +97,15 @@ def test_scoped_scratch_is_removed_and_other_scratch_stays(spark):
     assert lasting.exists() and lasting.is_relative_to(shared_folder(spark)) and not passing.exists()
 
 
+def test_superseded_tables_are_released_and_given_ones_never(spark, configure, tmp_path):
+    configure({ROWS_PER_TASK_SETTING: 200})
+    spark.range(1000).selectExpr("id AS a", "id + 1 AS b").write.parquet(str(tmp_path / "edges"))
+    release(edges := spark.read.parquet(str(tmp_path / "edges")))
+    with scratch_scope(spark):
+        table = Path(connected_components(edges, "a", "b").inputFiles()[0].removeprefix("file://")).parent
+        assert list(table.parent.iterdir()) == [table]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
