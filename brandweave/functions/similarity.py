@@ -44,7 +44,7 @@ def common_subsequences(
     The pairs must be ordered by the length of their candidate. This is the bit-vector recurrence of Crochemore et
     al. (2001), run for all pairs at once with one machine word each; longer names use Python integers.
     """
-    (name_codes, name_lengths), (codes, lengths) = _code_points(names), _code_points(candidates)
+    (name_codes, name_lengths), (codes, lengths) = code_points(names), code_points(candidates)
     alphabet, name_symbols = np.unique(name_codes, return_inverse=True)
     symbol_of = np.full(max(alphabet[-1], codes.max()) + 1, len(alphabet))
     symbol_of[alphabet] = np.arange(len(alphabet))
@@ -64,6 +64,6 @@ def common_subsequences(
     return np.bitwise_count(~unmatched & ones).astype(np.int64)
 
 
-def _code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts end to end, and each text's length."""
     return np.frombuffer("".join(texts).encode("utf-32-le"), "<i4"), np.fromiter(map(len, texts), np.int64)

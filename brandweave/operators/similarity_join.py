@@ -1,48 +1,40 @@
-"""Similarity joins on spellings: exact by prefix filtering, or approximate by MinHash.
+"""Exact similarity joins on spellings, by prefix filtering.
 
-All functions take frames with a single column of distinct texts. Results have columns `name`, `candidate` and
+The functions take frames with a single column of distinct texts. Results have columns `name`, `candidate` and
 `similarity`, and never pair a text with itself.
 
-The exact joins order each text's character tokens from rare to common. Two texts that reach the cutoff must
-share one of their first few tokens (Chaudhuri et al., 2006; Bayardo et al., 2007), so a text is filed only under
-those. The filter loses no pair, and whole texts are scored.
+Each text's character tokens are ordered from rare to common. Two texts that reach the cutoff must share one of their
+first few tokens (Chaudhuri et al., 2006; Bayardo et al., 2007), so a text is filed only under those. No filter loses
+a pair, and whole texts are scored.
 """
 
+from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from brandweave.functions.tokens import bucket_of, rare_first, unranked_tokens
+from brandweave.operators.comparison import Comparison
 from brandweave.operators.relational import top_rows
 from brandweave.operators.selections import Selection, best_per_name, every_match, spanning_matches
-from brandweave.operators.tiles import SLACK, compare_in_tiles
+from brandweave.operators.tiles import SLACK, TILE, deal_to_tiles, tile_side
 from brandweave.workspace import materialize, measure, run_together
 
-# A token is a code point times this, plus the number of earlier occurrences of that character in the text.
-TOKENS_PER_CHARACTER = 1 << 32
-
-# Only this many of the commonest tokens are ranked by frequency, above all others, which are rare enough.
 RANKED_TOKENS = 256
-ABOVE_ALL_TOKENS = 1 << 60
+COMPARISONS_PER_TASK, MAX_TASKS = 250_000_000, 100_000
 
-# MinHash buckets are packed to about this size, below which a tile's fixed cost would dominate.
-NAMES_PER_HASH_BUCKET = 512
+# A search for the best matches looks for those this similar first, which takes a small part of the work.
+NEAR = 0.8
+# Names whose bounds agree to this many steps are planned together.
+LEVELS = 20
 
 
 def similar_pairs(names: DataFrame, cutoff: float) -> DataFrame:
     """Every pair whose greater text, as the candidate, has at least similarity `cutoff` to the lesser."""
-    return _exact_join(names, None, cutoff, every_match, later_only=True)
-
-
-def best_matches(
-    names: DataFrame, cutoff: float, limit: int, candidates: DataFrame | None = None, later_only: bool = False
-) -> DataFrame:
-    """Each name's best `limit` candidates with their `place`: higher similarity first, then the greater text.
-
-    Candidates default to the other names; `later_only` admits only those that sort after the name.
-    """
-    found = _exact_join(names, candidates, cutoff, partial(best_per_name, limit=max(limit, 1)), later_only)
-    return top_rows(found, ["name"], [F.desc("similarity"), F.desc("candidate")], limit)
+    search = _Search(names.toDF("text"), None, cutoff)
+    return search.matches(search.texts, every_match, later_only=True)
 
 
 def spanning_links(names: DataFrame, cutoff: float) -> DataFrame:
@@ -50,88 +42,96 @@ def spanning_links(names: DataFrame, cutoff: float) -> DataFrame:
 
     A family of near copies yields a few links per member instead of one per pair.
     """
-    return _exact_join(names, None, cutoff, spanning_matches, later_only=True)
+    search = _Search(names.toDF("text"), None, cutoff)
+    return search.matches(search.texts, spanning_matches, later_only=True)
 
 
-def likely_similar_pairs(names: DataFrame, cutoff: float, bands: int = 24, band_width: int = 3) -> DataFrame:
-    """Nearly all of `similar_pairs` for cutoffs from about 0.8, with exact scores and far fewer comparisons.
+def count_similar_pairs(labelled_names: DataFrame, cutoffs: Sequence[float]) -> DataFrame:
+    """Count `similar_pairs` among (text, label) rows without forming them: `cutoff`, `same_label`, `pairs`."""
+    search = _Search(labelled_names.toDF("text", "label"), None, min(cutoffs))
+    comparison = Comparison(search.commonest, min(cutoffs), every_match, later_only=True)
 
-    Texts meet if they agree on all `band_width` MinHash values of their character pairs in any of `bands` bands.
-    More bands find more pairs; wider bands compare fewer.
-    """
-    texts = _texts(names, None, cutoff)
-    count = texts.count()
-    slots = count // NAMES_PER_HASH_BUCKET + 1
-
-    def bucket(band: int) -> Column:
-        minima = ", ".join(f"min(xxhash64({band * band_width + row}, bigram))" for row in range(band_width))
-        return F.expr(f"{band * slots}L + pmod(xxhash64({minima}), {slots})")
-
-    buckets = (
-        texts.selectExpr("text", "explode(sequence(1, length(text) + 1)) AS at")
-        .selectExpr("text", "xxhash64(substr(concat(' ', text, ' '), at, 2)) AS bigram")
-        .groupBy("text")
-        .agg(F.array(*map(bucket, range(bands))).alias("buckets"))
-    )
-    entries = materialize(texts.join(buckets, "text")).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    # Chance collisions, a small share of all pairs, outweigh the packed buckets once the input is large.
-    comparisons = count * (bands * NAMES_PER_HASH_BUCKET + count // 100)
-    found = compare_in_tiles(entries, cutoff, every_match, comparisons, later_only=True, token_buckets=False)
-    return found.distinct()
-
-
-def _exact_join(
-    names: DataFrame, candidates: DataFrame | None, cutoff: float, selection: Selection, later_only: bool
+    def tally(tile: pa.Table) -> pa.Table:
+        return comparison.tallies(tile, sorted(set(cutoffs)))
+
+    tallies = search.tiles(search.texts, "label").applyInArrow(tally, "cutoff double, same_label boolean, pairs long")
+    return tallies.groupBy("cutoff", "same_label").agg(F.sum("pairs").alias("pairs"))
+
+
+def best_matches(
+    names: DataFrame, cutoff: float, limit: int, candidates: DataFrame | None = None, later_only: bool = False
 ) -> DataFrame:
-    spark, texts = names.sparkSession, _texts(names, candidates, cutoff)
-    rare_first, (comparisons,) = run_together(
-        spark,
-        partial(_rare_first, texts),
-        partial(measure, texts, pairs=F.count_if("is_name") * F.count_if("is_candidate")),
-    )
-    # Even the shortest text that can still reach the cutoff shares this many of a text's tokens.
-    shared = F.greatest(F.ceil(F.length("text") * (cutoff / (2 - cutoff)) - SLACK).cast("int"), F.lit(1))
-    prefix = F.slice("tokens", 1, F.length("text") - shared + 1)
-    buckets = F.array_distinct(F.transform(prefix, _bucket_of))
-    # A text is copied many times on its way to the tiles, so even a small file is spread over all cores first.
-    spread = texts.repartition(spark.sparkContext.defaultParallelism, "text")
-    entries = spread.withColumn("tokens", rare_first).withColumn("bucket", F.explode(buckets))
-    return compare_in_tiles(entries, cutoff, selection, comparisons, later_only=later_only, token_buckets=True)
-
-
-def _bucket_of(token: Column) -> Column:
-    """Texts with any unranked tokens of a character share the least of them, so these need only one bucket.
-
-    This keeps a long text from being filed hundreds of times.
+    """Each name's best `limit` candidates with their `place`: higher similarity first, then the greater text.
+
+    Candidates default to the other names; `later_only` admits only those that sort after the name.
+
+    A first search finds all `NEAR` matches and whichever others it comes across. A name with enough near ones is then
+    done. For the rest, the last of a full list is a bound that the second search need not go below.
     """
-    return F.when(token >= ABOVE_ALL_TOKENS - RANKED_TOKENS, token).otherwise(token - token % TOKENS_PER_CHARACTER)
+    search = _Search(names.toDF("text"), candidates, cutoff)
+
+    def best(texts: DataFrame) -> DataFrame:
+        found = search.matches(texts, partial(best_per_name, limit=max(limit, 1)), later_only)
+        return top_rows(found, ["name"], [F.desc("similarity"), F.desc("candidate")], limit)
 
+    if cutoff >= NEAR:
+        return best(search.texts)
+    last = F.max(F.when(F.col("place") == limit, F.col("similarity"))).over(Window.partitionBy("name"))
+    first = materialize(best(search.texts.withColumn("level", F.lit(NEAR))).withColumn("last", last))
+    bounds = first.where(F.col("place") == limit).selectExpr("name AS text", "last")
+    bound = F.expr(f"coalesce(if(is_name, last, NULL), {cutoff}D)")
+    unsettled = search.texts.join(bounds, "text", "left").withColumn("bound", bound).where(F.col("bound") < NEAR)
+    second = best(unsettled.withColumn("level", F.expr(f"greatest(floor(bound * {LEVELS}) / {LEVELS}, level)")))
+    return first.where(F.col("last") >= NEAR).drop("last").union(second)
 
-def _texts(names: DataFrame, candidates: DataFrame | None, cutoff: float) -> DataFrame:
-    """Both sides as one stored table with roles and tokens. The empty text is similar to no other.
 
-    A token is a character and which of its occurrences this is, so two texts share as many tokens as their bags
-    of characters have in common.
+class _Search:
+    """Both sides of a join, stored once with their tokens. The empty text is similar to no other.
+
+    `texts` has a row per text and role. Its `bound` is the least similarity wanted, and its `level` the least for which
+    the search must be complete. Both start at the cutoff.
     """
-    if not 0 < cutoff <= 1:
-        raise ValueError(f"the cutoff must be above 0 and at most 1, not {cutoff}")
-    texts = names.toDF("text").selectExpr("text", "true AS is_name", f"{candidates is None} AS is_candidate")
-    if candidates is not None:
-        texts = texts.union(candidates.selectExpr("*", "false", "true"))
-    first = f"code * {TOKENS_PER_CHARACTER}"
-    occurrences = f"sequence({first}, {first} + size(codes) - size(array_remove(codes, code)) - 1)"
-    return materialize(
-        texts.where("text != ''")
-        .withColumn("codes", F.expr("sort_array(transform(split(text, ''), letter -> ascii(letter)))"))
-        .withColumn("tokens", F.expr(f"flatten(transform(array_distinct(codes), code -> {occurrences}))"))
-        .drop("codes")
-    )
-
-
-def _rare_first(texts: DataFrame) -> Column:
-    """An expression that renumbers `tokens` so that the commonest are greatest, and sorts them."""
-    frequencies = texts.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    commonest = frequencies.orderBy(F.desc("count"), "token").limit(RANKED_TOKENS).collect()
-    ranked = f"CAST(array({', '.join(str(row.token) for row in commonest)}) AS array<bigint>)"
-    renumbered = f"coalesce({ABOVE_ALL_TOKENS} - nullifzero(array_position({ranked}, token)), token)"
-    return F.expr(f"sort_array(transform(tokens, token -> {renumbered}))")
+
+    def __init__(self, names: DataFrame, candidates: DataFrame | None, cutoff: float):
+        if not 0 < cutoff <= 1:
+            raise ValueError(f"the cutoff must be above 0 and at most 1, not {cutoff}")
+        self.spark, self.cutoff = names.sparkSession, cutoff
+        texts = names.withColumn("roles", F.lit([True, False] if candidates is None else [True]))
+        if candidates is not None:
+            texts = texts.union(candidates.selectExpr("*", "array(false)"))
+        texts = materialize(texts.where("text != ''").withColumn("tokens", unranked_tokens("text")))
+        frequencies = texts.select(F.explode("tokens").alias("token")).groupBy("token").count()
+        pairs = F.expr("double(count_if(array_contains(roles, true))) * count_if(array_contains(roles, false))")
+        commonest, size = run_together(
+            self.spark,
+            frequencies.orderBy(F.desc("count"), "token").limit(RANKED_TOKENS).collect,
+            partial(measure, texts, pairs=pairs),
+        )
+        self.commonest, self.pairs = [row.token for row in commonest], int(size.pairs)
+        self.texts = texts.selectExpr("*", "explode(roles) AS is_name", f"{cutoff}D AS bound", f"{cutoff}D AS level")
+
+    def matches(self, texts: DataFrame, selection: Selection, later_only: bool) -> DataFrame:
+        comparison = Comparison(self.commonest, self.cutoff, selection, later_only)
+
+        def compare(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return comparison.matches(tile)
+
+        return self.tiles(texts).applyInArrow(compare, "name string, candidate string, similarity double")
+
+    def tiles(self, texts: DataFrame, *carried: str) -> GroupedData:
+        """Only the texts travel to the tiles; their tokens, which are larger, are made again there."""
+        dealt = deal_to_tiles(self.entries(texts), tile_side(self.spark, self.pairs))
+        # The work is far greater than the bytes suggest, so adaptive execution must not choose the partitions.
+        tasks = max(min(self.pairs // COMPARISONS_PER_TASK, MAX_TASKS), self.spark.sparkContext.defaultParallelism)
+        return dealt.select(*TILE, "text", "is_name", "bound", *carried).repartition(tasks, *TILE).groupBy(TILE)
+
+    def entries(self, texts: DataFrame) -> DataFrame:
+        """Each text once per bucket of its prefix, with the number of its tokens that are `usable` there."""
+        # Even the shortest text that can still reach the level shares this many of a text's tokens.
+        shared = F.expr(f"greatest(int(ceil(length(text) * level / (2 - level) - {SLACK})), 1)")
+        prefix = F.slice(rare_first("tokens", self.commonest), 1, F.length("text") - shared + 1)
+        buckets = F.transform(prefix, bucket_of)
+        filed = "named_struct('bucket', bucket, 'usable', length(text) + 1 - int(array_position(buckets, bucket)))"
+        # A text is copied many times on its way to the tiles, so even a small file is spread over all cores first.
+        spread = texts.repartition(self.spark.sparkContext.defaultParallelism, "text").withColumn("buckets", buckets)
+        return spread.selectExpr("*", f"inline_outer(transform(array_distinct(buckets), bucket -> {filed}))")

@@ -1,23 +1,18 @@
-"""Comparing spellings in tiles of bounded size.
+"""Cutting the buckets of a similarity join into tiles of bounded size that can hold a match.
 
-A similarity join first files names and candidates into buckets that similar spellings share. This module cuts
-each bucket, however hot, into tiles, spreads the tiles over the cluster, and compares each tile inside its task.
-Pairs never become Spark rows until they are known to be similar, and a `Selection` can thin them out further.
+In a bucket, a text can share only its `usable` tokens: those from the bucket's token on. Two texts can therefore be
+no more similar than twice the lesser of these over their total length. Texts that agree in role, length, usable
+tokens and the similarity that they seek form a class. The classes of a bucket are lined up and cut into blocks, and a
+tile is a block of names with a block of candidates. A text is sent only to the tiles whose other block it could match,
+so pairs that their lengths rule out are never shuffled together.
 """
 
 import math
-from collections.abc import Iterator
-from itertools import islice
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brandweave.functions.similarity import common_subsequences
 from brandweave.operators.relational import balanced_join
-from brandweave.operators.selections import Match, Pairs, Selection
 from brandweave.workspace import materialize
 
 # Large tiles copy fewer texts and small ones spread a hot bucket better, so their side grows with the input.
@@ -25,127 +20,58 @@ TILE_SIDE_SETTING = "spark.brandweave.namesPerTile"
 MIN_TILE_SIDE, MAX_TILE_SIDE = 1024, 16_384
 TILES_ACROSS_INPUT = 16
 
-# The part of a tile that is in memory as a matrix at one time.
-CHARACTERS_PER_STRIP, CANDIDATES_PER_STRIP = 8192, 4096
-
-COMPARISONS_PER_TASK, MAX_TASKS = 250_000_000, 100_000
-MATCHES_PER_BATCH = 10_000
-
 # Bounds are loosened by this much, so that floating-point error cannot lose a pair right at the cutoff.
 SLACK = 1e-4
 
-MATCHES = pa.schema({"name": pa.string(), "candidate": pa.string(), "similarity": pa.float64()})
+CLASS = ["bucket", "is_name", "length", "usable", "level"]
+TILE = ["bucket", "row", "col"]
+
 
+def tile_side(spark: SparkSession, pairs: int) -> int:
+    side = max(math.isqrt(pairs) // TILES_ACROSS_INPUT, MIN_TILE_SIDE)
+    return min(side, int(spark.conf.get(TILE_SIDE_SETTING, str(MAX_TILE_SIDE))))
 
-def compare_in_tiles(
-    entries: DataFrame, cutoff: float, selection: Selection, comparisons: int, *, later_only: bool, token_buckets: bool
-) -> DataFrame:
-    """Score names against the different candidates in their bucket: `name`, `candidate`, `similarity`.
 
-    `entries` has a `bucket`, a `text`, its character `tokens` and the flags `is_name` and `is_candidate`.
-    `comparisons` estimates the work and sets the number of tasks. With `later_only`, a candidate must sort after
-    the name. With `token_buckets`, each bucket is a token, and a pair counts only in the bucket of the least token
-    that it shares, so that it is scored once.
+def deal_to_tiles(entries: DataFrame, side: int) -> DataFrame:
+    """Copy each entry to its tiles, adding `row` and `col`. A name meets a candidate in at most one tile per bucket.
+
+    `entries` has a `bucket`, a `text`, its `usable` tokens, its role `is_name`, and the `level` of similarity below
+    which pairs with it may be lost.
     """
-    spark = entries.sparkSession
-    side = max(math.isqrt(comparisons) // TILES_ACROSS_INPUT, MIN_TILE_SIDE)
-    side = min(side, int(spark.conf.get(TILE_SIDE_SETTING, str(MAX_TILE_SIDE))))
-    # Stored so that its true size is known: the planner underestimates exploded entries and would broadcast those.
-    grids = materialize(
-        entries.groupBy("bucket")
-        .agg(
-            F.expr(f"ceil(count_if(is_name) / {side}) AS height"),
-            F.expr(f"ceil(count_if(is_candidate) / {side}) AS width"),
-            F.count("*").alias("texts"),
-        )
-        .where("height > 0 AND width > 0 AND texts > 1")
+    # Long texts are classed coarsely, erring towards more tiles, which keeps the classes of a bucket few.
+    step = "shiftleft(1, greatest(int(log2(length(text))) - 4, 0))"
+    entries = entries.withColumns(
+        {"length": F.expr(f"length(text) - length(text) % {step}"), "usable": F.expr(f"usable + pmod(-usable, {step})")}
     )
-    # A name fills one row of its bucket's grid and a candidate one column, so the two meet in exactly one tile.
-    row_tiles = "if(is_name, sequence(row * width, (row + 1) * width - 1), array())"
-    column_tiles = "if(is_candidate, sequence(col, height * width - 1, width), array())"
-    tiled = (
-        balanced_join(entries, grids, "bucket")
-        .selectExpr("*", "pmod(xxhash64(text), height) AS row", "pmod(xxhash64(text), width) AS col")
-        .selectExpr("*", f"explode(array_union({row_tiles}, {column_tiles})) AS tile")
-        .selectExpr(
-            "bucket",
-            "tile",
-            "text",
-            "tokens",
-            "is_name AND tile DIV width = row AS is_name",
-            "is_candidate AND tile % width = col AS is_candidate",
-        )
+    own = f"(start + pmod(xxhash64(text), count)) DIV {side}"
+    return (
+        balanced_join(entries, _planned_classes(entries, side), CLASS)
+        .withColumn("partner", F.explode("partners"))
+        .selectExpr(*entries.columns, f"if(is_name, {own}, partner) AS row", f"if(is_name, partner, {own}) AS col")
     )
 
-    def compare(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _compare_tile(pa.Table.from_batches(tile), cutoff, selection, later_only, token_buckets)
-        while matches := list(islice(found, MATCHES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*matches)), schema=MATCHES)
-
-    # The work is far greater than the bytes suggest, so adaptive execution must not choose the partitions.
-    tasks = max(min(comparisons // COMPARISONS_PER_TASK, MAX_TASKS), spark.sparkContext.defaultParallelism)
-    tiles = tiled.repartition(tasks, "bucket", "tile").groupBy("bucket", "tile")
-    return tiles.applyInArrow(compare, "name string, candidate string, similarity double")
-
-
-def _compare_tile(
-    tile: pa.Table, cutoff: float, selection: Selection, later_only: bool, token_buckets: bool
-) -> Iterator[Match]:
-    """Compare strips of like names with the candidates that their lengths leave a chance, cheapest bound first."""
-    tile = tile.take(pc.sort_indices(pc.utf8_length(tile["text"]))).combine_chunks()
-    texts, is_name, is_candidate = (tile[column].to_numpy() for column in ("text", "is_name", "is_candidate"))
-    tokens, ranks = tile["tokens"].chunk(0), pc.rank(tile["text"], tiebreaker="dense").to_numpy()
-    lengths = tokens.value_lengths().to_numpy()
-    least_token = tile["bucket"][0].as_py() if token_buckets else 0
-    # A text can share only its tokens from `least_token` on, which limits the length of its partners.
-    usable = np.bincount(tokens.value_parent_indices(), tokens.flatten().to_numpy() >= least_token)
-    reach = (2 * usable / cutoff + SLACK).astype(int) - lengths
-    for names, candidates in _strips(is_name, is_candidate, lengths, reach):
-        rows, columns = _sharing_enough(tokens.take(names), tokens.take(candidates), cutoff, least_token)
-        wanted = (np.less if later_only else np.not_equal)(ranks[names][rows], ranks[candidates][columns])
-        if wanted.any():
-            rows, columns = rows[wanted], columns[wanted]
-            common = common_subsequences(texts[names], texts[candidates], rows, columns)
-            bounds = 2.0 * common / (lengths[names][rows] + lengths[candidates][columns])
-            if (likely := bounds >= cutoff).any():
-                pairs = Pairs(texts[names], texts[candidates], rows[likely], columns[likely], bounds[likely])
-                yield from selection(pairs, cutoff)
 
+def _planned_classes(entries: DataFrame, side: int) -> DataFrame:
+    """Each class with its `count`, its `start` in the line, and the blocks of the other role that are its `partners`.
 
-def _strips(
-    is_name: np.ndarray, is_candidate: np.ndarray, lengths: np.ndarray, reach: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of like names, each with runs of the candidates in reach: pieces of a tile that take little memory."""
-    magnitudes = np.log2(np.maximum(lengths, 16)).astype(int)
-    for magnitude in np.unique(magnitudes[is_name]):
-        alike = np.flatnonzero(is_name & (magnitudes == magnitude))
-        for names in _runs(alike[np.argsort(reach[alike], kind="stable")], max(CHARACTERS_PER_STRIP >> magnitude, 1)):
-            in_reach = is_candidate & (lengths <= reach[names].max()) & (reach >= lengths[names].min())
-            for candidates in _runs(np.flatnonzero(in_reach), CANDIDATES_PER_STRIP):
-                yield names, candidates
-
-
-def _runs(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    return (values[start : start + size] for start in range(0, len(values), size))
-
-
-def _sharing_enough(
-    names: pa.ListArray, candidates: pa.ListArray, cutoff: float, least_token: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs, by candidate, with enough common tokens to reach the cutoff and none below `least_token`."""
-    vocabulary = pc.unique(names.flatten())
-    # One common token below the least outweighs all others, since such a pair belongs to an earlier bucket.
-    weights = np.where(vocabulary.to_numpy() < least_token, -len(vocabulary), 1).astype(np.float32)
-    shared = _bags(candidates, vocabulary) @ (_bags(names, vocabulary) * weights).T
-    needed_per_token = cutoff / 2 - SLACK
-    shared -= names.value_lengths().to_numpy().astype(np.float32) * needed_per_token
-    enough = shared >= candidates.value_lengths().to_numpy().astype(np.float32)[:, None] * needed_per_token
-    columns, rows = np.divmod(np.flatnonzero(enough), len(names))
-    return rows, columns
-
-
-def _bags(tokens: pa.ListArray, vocabulary: pa.Array) -> np.ndarray:
-    """A row per text, with a one for each token of the vocabulary that it has."""
-    bags = np.zeros((len(tokens), len(vocabulary) + 1), np.float32)
-    bags[tokens.value_parent_indices(), pc.index_in(tokens.flatten(), vocabulary).fill_null(-1)] = 1
-    return bags[:, :-1]
+    It is stored so that its true size is known: the planner underestimates exploded entries and would broadcast those.
+    """
+    classes = entries.groupBy(CLASS).count().repartition("bucket")
+    classes = classes.withColumn("reach", F.expr(f"floor(2 * usable / level + {SLACK}) - length"))
+    # A candidate must be no longer than the name reaches, so those two orders make the sharpest blocks.
+    line = Window.partitionBy("bucket", "is_name").orderBy(F.expr("if(is_name, reach, length)"), *CLASS)
+    classes = classes.withColumn("start", F.sum("count").over(line) - F.col("count"))
+    blocks = (
+        classes.withColumn("block", F.expr(f"explode(sequence(start DIV {side}, (start + count - 1) DIV {side}))"))
+        .groupBy("bucket", F.col("is_name").alias("of_names"), "block")
+        .agg(
+            F.min("length").alias("shortest"),
+            F.max("usable").alias("most_usable"),
+            F.max("reach").alias("farthest"),
+            F.min("level").alias("lowest"),
+        )
+    )
+    can_match = f"""is_name != of_names AND length <= farthest
+        AND 2 * least(usable, most_usable) + {SLACK} >= greatest(level, lowest) * (length + shortest)"""
+    partnered = classes.join(blocks.hint("shuffle_hash"), "bucket").where(can_match).groupBy(*CLASS, "start", "count")
+    return materialize(partnered.agg(F.collect_list("block").alias("partners")))

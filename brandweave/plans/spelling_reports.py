@@ -9,7 +9,7 @@ from brandweave.entities.dictionary import dictionary_names, unmatched_names
 from brandweave.entities.master import curated_standards, stored_clusters
 from brandweave.functions.keys import pairs_among
 from brandweave.operators.relational import balanced_join
-from brandweave.operators.similarity_join import best_matches, likely_similar_pairs, similar_pairs
+from brandweave.operators.similarity_join import best_matches, count_similar_pairs, similar_pairs
 from brandweave.plans.spelling_clusters import CLUSTER_SIZE, CUTOFF, STRICT_CUTOFF
 from brandweave.schemas import BY_SPELLING, UNCLUSTERED
 from brandweave.sources.tables import Data, read_table, read_tables
@@ -33,17 +33,13 @@ def leftover_cluster_suggestions(spark: SparkSession, data: Data, *, cutoff: flo
     return balanced_join(closest.drop("place"), homes, "candidate").withColumnRenamed("name", "crawled_name")
 
 
-def approx_similar_names(
-    spark: SparkSession, data: Data, *, cutoff: float = STRICT_CUTOFF, exact_up_to: int = 400_000
-) -> DataFrame:
-    """Find nearly all pairs of similar names in the whole dictionary, with their exact similarity.
+def approx_similar_names(spark: SparkSession, data: Data, *, cutoff: float = STRICT_CUTOFF) -> DataFrame:
+    """Find the pairs of similar names in the whole dictionary, with their exact similarity.
 
-    Names are paired by MinHash, which may miss a few pairs. Up to `exact_up_to` names the exact join is the
-    cheaper one, and is used instead.
+    Most pairs are never compared, but the filters that spare them are lossless, so none is missing at any size.
     """
     names = dictionary_names(read_table(spark, data, "crawled_brands"))
-    join = similar_pairs if names.count() <= exact_up_to else likely_similar_pairs
-    return join(names, cutoff).toDF("name_low", "name_high", "similarity")
+    return similar_pairs(names, cutoff).toDF("name_low", "name_high", "similarity")
 
 
 def similarity_cutoff_tuning(
@@ -52,19 +48,16 @@ def similarity_cutoff_tuning(
     """Measure each spelling cutoff against the curators' standard names, by pairwise precision and recall."""
     master = read_table(spark, data, "brand_master")
     standards = materialize(curated_standards(master.where(F.col("source").isin(BY_SPELLING, UNCLUSTERED))))
-    pairs = similar_pairs(standards.select("crawled_name"), min(cutoffs_pct) / 100)
-    for end in ("name", "candidate"):
-        pairs = balanced_join(pairs, standards.toDF(end, f"{end}_standard"), end)
-    found = pairs.selectExpr("similarity", "name_standard = candidate_standard AS agrees")
+    found = count_similar_pairs(standards, [cutoff_pct / 100 for cutoff_pct in cutoffs_pct])
     expected = standards.groupBy("standard_name").agg(pairs_among(F.count("*")).alias("expected")).select("expected")
 
     def totals(cutoff_pct: int) -> Column:
-        similar = F.col("similarity") >= cutoff_pct / 100
+        similar = F.when(F.col("cutoff") == cutoff_pct / 100, F.col("pairs"))
         return F.struct(
             F.lit(cutoff_pct).alias("cutoff_pct"),
-            F.count_if(similar).alias("similar_pairs"),
+            F.zeroifnull(F.sum(similar)).alias("similar_pairs"),
             F.zeroifnull(F.sum("expected")).alias("standard_pairs"),
-            F.count_if(similar & F.col("agrees")).alias("agreeing_pairs"),
+            F.zeroifnull(F.sum(F.when(F.col("same_label"), similar))).alias("agreeing_pairs"),
         )
 
     summary = found.unionByName(expected, allowMissingColumns=True).agg(F.array(*map(totals, cutoffs_pct)).alias("all"))

@@ -1,7 +1,9 @@
 """The other jobs on spellings against brute force."""
 
+import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 from brandweave.plans.spelling_clusters import neighbour_set_job, similarity_components, string_cluster_strict
 from brandweave.plans.spelling_reports import (
@@ -12,7 +14,7 @@ from brandweave.plans.spelling_reports import (
 )
 from tests import brute_force
 from tests.brute_force import closest, similarity, unmatched_names
-from tests.support import bag, records, rows
+from tests.support import bag, records, rows, write_tables
 
 
 def test_close_matches(spark, on_all_tables):
@@ -80,10 +82,14 @@ def test_cutoff_tuning(spark, on_all_tables):
 def test_similar_names_are_true_pairs_with_exact_scores(spark, odd):
     pairs = combinations(sorted(brute_force.dictionary_names(odd)), 2)
     expected = bag((a, b, similarity(a, b)) for a, b in pairs if similarity(a, b) >= 0.8)
-    assert rows(approx_similar_names(spark, odd)) == rows(approx_similar_names(spark, odd, exact_up_to=0)) == expected
+    assert rows(approx_similar_names(spark, odd)) == expected
 
 
-def test_minhash_misses_few_pairs(spark, large_sample):
-    exact = rows(approx_similar_names(spark, large_sample))
-    found = rows(approx_similar_names(spark, large_sample, exact_up_to=0))
-    assert found <= exact and found.total() >= 0.98 * exact.total()
+def test_no_swap_substitution_or_insertion_in_short_names_is_missed(spark, tmp_path):
+    draw = random.Random(5)
+    names = ["".join(draw.choices(ascii_lowercase, k=6)) for _ in range(9000)]
+    edits = [lambda a, b: a[:-1] + b[0] + a[-1] + b[1:], lambda a, b: f"{a}#{b[1:]}", lambda a, b: f"{a}e{b}"]
+    planted = [(name, edits[at % 3](name[: 1 + at % 5], name[1 + at % 5 :])) for at, name in enumerate(names)]
+    data = write_tables(tmp_path, crawled_brands=[{"crawled_name": name} for pair in planted for name in pair])
+    true_pairs = {(a, b, similarity(a, b)) for a, b in map(sorted, planted) if a != b and similarity(a, b) >= 0.8}
+    assert len(true_pairs) > 8000 and bag(true_pairs) <= rows(approx_similar_names(spark, data))
