@@ -3,31 +3,37 @@
 The walk visits names in text order. Each name that is still unclaimed claims itself and its most similar
 unclaimed names. Every earlier name is taken by then, so only later candidates matter.
 
-Ranges of names are walked side by side, each assuming the claims that earlier ranges made in the previous pass.
-Each pass makes at least one more range final. Usually a pass repeats the previous one much sooner; every name then
-agrees with all earlier claims, which is true only of the sequential outcome.
+Ranges of names are walked side by side. Each leaves a trail of the texts that it looked at, and whether it took them
+to be claimed by an earlier range. A range is walked again only if one of those assumptions has turned out wrong. When
+none has, every name agrees with all earlier claims, which is true only of the sequential outcome. The first range of
+a pass is always final after it, so that point is reached.
 
-Names carry a shortlist of candidates rather than all of them. Should a shortlist run out, the walk is final up
-to that name, and the names still unclaimed get new, longer shortlists.
+Names carry a shortlist of candidates rather than all of them. The names whose shortlist ran out, and only they, get a
+longer one, and their ranges are walked again.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from brandweave.operators.relational import balanced_join, union_all
 from brandweave.operators.similarity_join import best_matches
-from brandweave.workspace import materialize, measure, tasks_for
+from brandweave.sources.files import no_rows
+from brandweave.workspace import materialize, measure, release, tasks_for
 
 log = logging.getLogger(__name__)
 
-CLAIMS = "owner string, member string, ran_out boolean"
-SHORTLIST_GROWTH = 4
+TRAIL = pa.schema(
+    {"range": pa.int32(), "text": pa.string(), "taken_before": pa.bool_(), "owner": pa.string(), "ran_out": pa.bool_()}
+)
+CHOICE = ("range", "name", "shortlist", "place", "candidate", "name_taken", "candidate_taken")
+SHORTLIST_GROWTH, WHOLE_LIST = 4, (1 << 31) - 1
 
 
 def claim_clusters(names: DataFrame, size: int, cutoff: float, spare_candidates: int = 30) -> DataFrame:
@@ -37,59 +43,108 @@ def claim_clusters(names: DataFrame, size: int, cutoff: float, spare_candidates:
     """
     if size < 2:
         raise ValueError(f"a cluster needs room for at least two names, not {size}")
-    names, settled, shortlist = names.toDF("member"), [], size - 1 + spare_candidates
+    names, shortlist = names.toDF("member"), size - 1 + spare_candidates
+    found = best_matches(names, cutoff, shortlist, later_only=True)
+    found = materialize(found.withColumn("shortlist", F.lit(shortlist)))
+    pending = range(tasks_for(names.sparkSession, found.count()))
+    walk = _Walk(size - 1)
+    walk.offer(found.repartitionByRange(len(pending), "name").withColumn("range", F.spark_partition_id()))
+    release(found)
     while True:
-        choices = best_matches(names, cutoff, shortlist, later_only=True).select("name", "place", "candidate")
-        claims = _walk(choices, size - 1, shortlist)
-        stalled_at = measure(claims.where("ran_out"), owner=F.min("owner")).owner
-        if stalled_at is None:
-            return union_all([*settled, claims]).select("owner", "member")
-        settled.append(claims.where(F.col("owner") < stalled_at))
-        names = materialize(names.where(F.col("member") >= stalled_at).join(settled[-1], "member", "anti"))
-        shortlist *= SHORTLIST_GROWTH
-        log.info("greedy walk: a shortlist ran out; continuing with %d candidates per name", shortlist)
-
-
-def _walk(choices: DataFrame, wanted: int, shortlist: int) -> DataFrame:
-    """The claims that the shortlists lead to, flagged where a shortlist `ran_out`."""
-    choices = materialize(choices)
-    ranges = max(tasks_for(choices.sparkSession, choices.count()), 2)
-    choices = materialize(choices.repartitionByRange(ranges, "name").withColumn("range", F.spark_partition_id()))
-
-    def walk_range(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_claims_in_range(rows, wanted, shortlist), columns=["owner", "member", "ran_out"])
-
-    def walk_ranges(rows: DataFrame) -> DataFrame:
-        return materialize(rows.groupBy("range").applyInPandas(walk_range, CLAIMS))
-
-    nobody = F.lit(None).cast("string")
-    claims = walk_ranges(choices.withColumns({"name_owner": nobody, "candidate_owner": nobody}))
-    for final_ranges in range(2, ranges + 1):
-        log.info("greedy walk: pass %d of at most %d", final_ranges, ranges)
-        assumed, informed = claims, choices
-        owners = assumed.groupBy("member").agg(F.min("owner"))
-        for column in ("name", "candidate"):
-            informed = balanced_join(informed, owners.toDF(column, f"{column}_owner"), column, "left")
-        claims = walk_ranges(informed)
-        revised = claims.union(assumed).groupBy(*claims.columns).count().where("count = 1")
-        if final_ranges < ranges and revised.isEmpty():
-            break
-    return claims
-
-
-def _claims_in_range(rows: pd.DataFrame, wanted: int, shortlist: int) -> Iterator[tuple[str, str, bool]]:
-    """Walk one range. Of the assumed claims only those made before the range begins count."""
-    ordered = sorted(zip(*(rows[column] for column in ("name", "place", "candidate", "name_owner", "candidate_owner"))))
-    first_name, taken = ordered[0][0], set()
-
-    def is_free(text: str, assumed_owner: str | None) -> bool:
-        return text not in taken and not (isinstance(assumed_owner, str) and assumed_owner < first_name)
-
-    for name, choices in groupby(ordered, itemgetter(0)):
-        _, _, candidates, name_owners, candidate_owners = zip(*choices)
-        if is_free(name, name_owners[0]):
-            members = [text for text, owner in zip(candidates, candidate_owners) if is_free(text, owner)][:wanted]
-            ran_out = len(members) < wanted and len(candidates) == shortlist
-            if members or ran_out:
-                taken.update(members)
-                yield from ((name, member, ran_out) for member in (name, *members))
+        while pending:
+            log.info("greedy walk: walking %d ranges", len(pending))
+            pending = walk.revise(pending)
+        claims = walk.trail().where("owner IS NOT NULL").selectExpr("owner", "text AS member")
+        stalled = walk.trail().where("ran_out").selectExpr("range", "text AS name")
+        first, pending, count = measure(stalled, first=F.min("name"), ranges=F.collect_set("range"), names=F.count("*"))
+        if first is None:
+            release(*walk.choices)
+            return claims
+        shortlist = min(shortlist * SHORTLIST_GROWTH, WHOLE_LIST)
+        log.info("greedy walk: refilling %d shortlists to %d candidates", count, shortlist)
+        # The walk is final up to the first stalled name, so what was claimed before it is gone for good.
+        free = names.where(F.col("member") > first).join(claims.where(F.col("owner") < first), "member", "anti")
+        longer = best_matches(stalled.select("name"), cutoff, shortlist, free, later_only=True)
+        walk.offer(stalled.join(longer, "name", "left").withColumn("shortlist", F.lit(shortlist)))
+
+
+class _Walk:
+    """The shortlists, each stored once, and for every range the table that holds its latest trail."""
+
+    def __init__(self, wanted: int):
+        self.wanted = wanted
+        self.choices: list[DataFrame] = []
+        self.trails: dict[DataFrame, set[int]] = {}
+
+    def offer(self, choices: DataFrame) -> None:
+        """Add shortlists. Of several for one name, the longest counts."""
+        self.choices.append(materialize(choices.drop("similarity")))
+
+    def trail(self) -> DataFrame:
+        parts = [table.where(_in_ranges(ranges)) for table, ranges in self.trails.items() if ranges]
+        return union_all(parts or [no_rows(self.choices[0].sparkSession, from_arrow_schema(TRAIL))])
+
+    def revise(self, ranges: Collection[int]) -> list[int]:
+        """Walk the ranges under the present claims, and return those whose assumptions that has made wrong."""
+        wanted, before = self.wanted, self.trail().where("owner IS NOT NULL")
+        informed = union_all(self.choices).where(_in_ranges(ranges))
+        taken = before.where(F.col("range") < max(ranges)).groupBy("text").agg(F.min("range"))
+        for role in ("name", "candidate"):
+            informed = balanced_join(informed, taken.toDF(role, f"{role}_taken"), role, "left")
+            informed = informed.withColumn(f"{role}_taken", F.expr(f"coalesce({role}_taken < range, false)"))
+        ordered = informed.select(*CHOICE).repartition("range")
+        ordered = ordered.sortWithinPartitions("range", "name", F.desc("shortlist"), "place")
+        walked = materialize(ordered.mapInArrow(lambda rows: _walk_ranges(rows, wanted), from_arrow_schema(TRAIL)))
+
+        self.trails = {table: held.difference(ranges) for table, held in self.trails.items()} | {walked: set(ranges)}
+        has_later_range = any(max(held, default=-1) > min(ranges) for held in self.trails.values())
+        mistaken = self._mistaken(before.where(_in_ranges(ranges)), walked) if has_later_range else []
+        release(*(table for table, held in self.trails.items() if not held))
+        return mistaken
+
+    def _mistaken(self, old_claims: DataFrame, walked: DataFrame) -> list[int]:
+        claims = old_claims.union(walked.where("owner IS NOT NULL")).groupBy("range", "text").count()
+        changed = materialize(claims.where("count = 1").select("text"))
+        # A text is in each range's trail at most once, so these windows are small.
+        first_claim = F.min(F.when(F.isnotnull("owner"), F.col("range"))).over(Window.partitionBy("text"))
+        concerned = self.trail().join(changed, "text", "semi").withColumn("first_claim", first_claim)
+        wrong = concerned.where("taken_before != coalesce(first_claim < range, false)")
+        ranges = measure(wrong, ranges=F.collect_set("range")).ranges
+        release(changed)
+        return ranges
+
+
+def _in_ranges(ranges: Collection[int]) -> Column:
+    return F.expr(f"range IN ({', '.join(map(str, ranges))})")
+
+
+def _walk_ranges(batches: Iterator[pa.RecordBatch], wanted: int) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(batch[name].to_numpy(zero_copy_only=False) for name in CHOICE)))
+    for number, choices in groupby(rows, itemgetter(0)):
+        taken_before, owners, stalled = _walk_range(choices, wanted)
+        trail = [(number, text, taken, owners.get(text), text in stalled) for text, taken in taken_before.items()]
+        yield pa.record_batch(list(zip(*trail)), schema=TRAIL)
+
+
+def _walk_range(choices: Iterator[tuple], wanted: int) -> tuple[dict[str, bool], dict[str, str], set[str]]:
+    """The assumptions that one range relied on, the owner of each text that it claimed, and its stalled names."""
+    taken_before, owners, stalled = {}, {}, set()
+
+    def is_free(text: str, assumed_taken: bool) -> bool:
+        return not taken_before.setdefault(text, assumed_taken) and text not in owners
+
+    for name, offers in groupby(choices, itemgetter(1)):
+        shortlist, offers = next(groupby(offers, itemgetter(2)))
+        members = []
+        for *_, place, candidate, name_taken, candidate_taken in offers:
+            if not is_free(name, name_taken) or candidate is None:
+                break
+            if is_free(candidate, candidate_taken):
+                members.append(candidate)
+            if len(members) == wanted:
+                break
+            if place == shortlist:
+                stalled.add(name)
+        if members:
+            owners.update(dict.fromkeys([name, *members], name))
+    return taken_before, owners, stalled

@@ -1,14 +1,17 @@
 """Similarity joins and the greedy walk against brute force, with whole buckets and with tiny tiles."""
 
+import logging
 import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from brandweave.functions.tokens import rare_first, tokens_of, unranked_tokens
 from brandweave.operators import similarity_join
 from brandweave.operators.claims import claim_clusters
-from brandweave.operators.similarity_join import best_matches, similar_pairs, spanning_links
-from brandweave.operators.tiles import TILE_SIDE_SETTING
+from brandweave.operators.similarity_join import best_matches, count_similar_pairs, similar_pairs, spanning_links
+from brandweave.operators.tiles import TILE, TILE_SIDE_SETTING, deal_to_tiles
 from brandweave.workspace import ROWS_PER_TASK_SETTING
 from tests import brute_force
 from tests.brute_force import closest, similarity
@@ -89,6 +92,45 @@ def test_claims_equal_the_sequential_walk(spark, configure, size, cutoff, spare_
     assert rows(claim_clusters(names_frame(spark, names), size, cutoff, spare_candidates)) == bag(expected)
 
 
+def test_later_passes_and_refills_touch_ever_less(spark, configure, caplog):
+    configure({ROWS_PER_TASK_SETTING: 30})
+    draw = random.Random(4)
+    stems = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(120)]
+    relatives = {draw.choice("bcdfgklmpqrstvwz") + stem for stem in stems for _ in range(5)}
+    names = sorted({*relatives, *(f"Acme Supplies {number:02d}" for number in range(24))})
+    expected = [(min(cluster), name) for cluster in brute_force.walk(names, 3, 0.8) for name in cluster]
+    with caplog.at_level(logging.INFO, "brandweave.operators.claims"):
+        assert rows(claim_clusters(names_frame(spark, names), 3, 0.8, spare_candidates=3)) == bag(expected)
+    passes = [record.args[0] for record in caplog.records if "walking" in record.msg]
+    refills = [record.args[0] for record in caplog.records if "refilling" in record.msg]
+    assert passes[0] >= 20 and passes[-1] <= 2 and sum(passes) < passes[0] * len(passes) / 2
+    assert refills and max(refills) < 24
+
+
+def test_texts_that_their_lengths_keep_apart_share_no_tile(spark):
+    texts = spark.range(400).selectExpr("repeat(lpad(id, 4, '0'), if(id < 200, 1, 5)) AS text")
+    entries = texts.selectExpr("text", "0L AS bucket", "length(text) AS usable", "0.6D AS level")
+    dealt = deal_to_tiles(entries.selectExpr("*", "explode(array(true, false)) AS is_name"), side=50)
+    tiles = dealt.groupBy(TILE).agg(F.expr("count_if(is_name) * count_if(NOT is_name)"), F.count_distinct("length"))
+    assert rows(tiles.toDF(*TILE, "pairs", "lengths").agg(F.sum("pairs"), F.max("lengths"))) == bag([(2 * 200**2, 1)])
+
+
+def test_tokens_are_the_same_in_the_plan_and_in_a_task(spark):
+    names, commonest = [name for name in spellings(1) if name], [ord("a") << 32, (ord("b") << 32) + 1]
+    planned = names_frame(spark, names).withColumn("tokens", unranked_tokens("name"))
+    expected = zip(names, map(sorted, tokens_of(names, commonest).to_pylist()))
+    assert rows(planned.select("name", rare_first("tokens", commonest))) == bag(expected)
+
+
+def test_pairs_are_counted_once_across_tiles(spark, configure):
+    configure({TILE_SIDE_SETTING: 60})
+    names = spellings(1)
+    labelled = frame(spark, [(name, str(len(name) % 2)) for name in names], "name string, label string")
+    pairs = [(similarity(a, b), len(a) % 2 == len(b) % 2) for a, b in combinations(names, 2)]
+    expected = bag((cutoff, same) for score, same in pairs for cutoff in (0.6, 0.8) if score >= cutoff)
+    assert rows(count_similar_pairs(labelled, [0.6, 0.8])) == bag((*key, count) for key, count in expected.items())
+
+
 def test_senseless_parameters_are_refused(spark):
     with pytest.raises(ValueError, match="cutoff"):
         similar_pairs(names_frame(spark, ["a"]), 0)
