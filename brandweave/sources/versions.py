@@ -5,8 +5,8 @@ writes to a table at a time.
 """
 
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from brandweave.schemas import LONG
 from brandweave.sources.files import finished_facts, list_folder, mark_finished, no_rows
+from brandweave.sources.keyed import BUCKET, SMALL_ROW_GROUPS, arranged, look_up
 
 COMPACT_EVERY = 16
 
@@ -26,6 +27,7 @@ class VersionedTable:
     spark: SparkSession
     folder: str
     schema: StructType
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, version: int) -> str:
         return f"{self.folder}/v{version:08d}"
@@ -50,7 +52,7 @@ class VersionedTable:
         """Store `rows` as `version`, over the remains of a failed attempt if need be."""
         if self.has(version):
             raise FileExistsError(f"{self.path(version)} is already finished")
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self.path(version))
+        rows.select(*self.schema.names).write.mode("overwrite").options(**self.options).parquet(self.path(version))
         mark_finished(self.spark, self.path(version), **facts)
 
     def read(self, *versions: int) -> DataFrame:
@@ -68,33 +70,55 @@ class VersionedTable:
 class IncrementalTable:
     """A table of which each version holds only its changes, so that a write costs no more than they do.
 
-    `fold` reduces changes to current rows, and must give the same result whether or not some of its input has
-    been folded before. Its input has an extra column, `version`. Every `COMPACT_EVERY` versions the folded
-    rows are stored as well, which bounds the number of folders that a read combines.
+    `fold` reduces changes to current rows, and must give the same result whether or not some of its input has been
+    folded before. Its input has an extra column, `version`. Each run of `COMPACT_EVERY` versions is also stored folded,
+    as is each run of so many runs, and so on. A read thus combines few folders, and a row is rewritten only a few times
+    in the table's life. With a `key`, rows can be looked up without reading the others.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, fold: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        key: Sequence[str] = (),
     ):
-        stored = StructType([*schema.fields, StructField("version", LONG)])
-        self.changes = VersionedTable(spark, f"{folder}/changes", stored)
-        self._compacted = VersionedTable(spark, f"{folder}/compacted", stored)
-        self._columns = schema.names
+        added, options = (["version", BUCKET], SMALL_ROW_GROUPS) if key else (["version"], {})
+        stored = StructType([*schema.fields, *(StructField(name, LONG) for name in added)])
+        self.changes = VersionedTable(spark, f"{folder}/changes", stored, options)
+        self._compacted = VersionedTable(spark, f"{folder}/compacted", stored, options)
+        self._columns, self._key = schema.names, key
         self._fold = fold or (lambda rows: rows)
 
     def append(self, version: int, rows: DataFrame, **facts: Any) -> None:
         """Store the changes of `version`. Versions must be appended in ascending order."""
-        stamp = F.lit(version).cast(LONG)
-        self.changes.commit(version, rows.withColumn("version", stamp), **facts)
-        if version and version % COMPACT_EVERY == 0:
-            self._compacted.commit(version, self.read(version).withColumn("version", stamp))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of `version`, by default the latest."""
-        version = self.changes.next_version() - 1 if version is None else version
-        compactions = range(version - version % COMPACT_EVERY, 0, -COMPACT_EVERY)
-        base = next(filter(self._compacted.has, compactions), -1)
-        rows = self.changes.read(*filter(self.changes.has, range(base + 1, version + 1)))
-        if base > 0:
-            rows = rows.unionByName(self._compacted.read(base))
-        return self._fold(rows).select(*self._columns)
+        self.changes.commit(version, self._stamped(rows, version), **facts)
+        span = 1
+        while version and version % (span * COMPACT_EVERY) == 0:
+            span *= COMPACT_EVERY
+        if span > 1:
+            run, first = self._back_to(version - span + 1, version)
+            self._compacted.commit(version, self._stamped(self._fold(run), version), first=first)
+
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of `version`, by default the latest. With `keys`, only their rows are read and folded."""
+        rows, _ = self._back_to(0, self.changes.next_version() - 1 if version is None else version)
+        return self._fold(rows if keys is None else look_up(rows, keys)).select(*self._columns)
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        stamped = rows.select(*self._columns, F.lit(version).cast(LONG).alias("version"))
+        return arranged(stamped, self._key) if self._key else stamped
+
+    def _back_to(self, first: int, version: int) -> tuple[DataFrame, int]:
+        """The changes from `version` back to `first` or further, in as few folders as can be, and where they begin."""
+        plain, compacted = [], []
+        while version >= first:
+            if version % COMPACT_EVERY == 0 and (facts := self._compacted.facts(version)) is not None:
+                compacted.append(version)
+                version = facts.get("first", 0)
+            elif self.changes.has(version):
+                plain.append(version)
+            version -= 1
+        rows = self.changes.read(*plain)
+        return rows.unionByName(self._compacted.read(*compacted)) if compacted else rows, version + 1

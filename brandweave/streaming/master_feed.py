@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from brandweave.entities.changes import with_defect
 from brandweave.entities.dictionary import dictionary_names
-from brandweave.entities.links import BRANDS, dictionary_links
+from brandweave.entities.links import BRANDS, brands_in, dictionary_links, with_names
 from brandweave.entities.master import stored_clusters
 from brandweave.functions.dates import change_time
 from brandweave.functions.text import unquoted
@@ -14,16 +14,18 @@ from brandweave.operators.merging import KEPT, linked_sets, merge_sets
 from brandweave.operators.relational import balanced_join, first_row, greatest_value
 from brandweave.schemas import LONG, TEXT, TIME, record
 from brandweave.sources.files import replace_parquet
+from brandweave.sources.keyed import look_up, store_by_key
 from brandweave.sources.tables import Data, read_table, read_tables, stream_table
 from brandweave.sources.versions import IncrementalTable
 from brandweave.streaming.runner import BATCH_BYTES, newest_wins, update_table
 from brandweave.workspace import materialize, output_folder
 
+MEMBERSHIP = record(crawled_name=TEXT, cluster_id=LONG)
+
 
 def stored_memberships(spark: SparkSession, output_dir: str) -> IncrementalTable:
     """The cluster of each name, as `stream_cluster_merge` keeps it."""
-    schema = record(crawled_name=TEXT, cluster_id=LONG)
-    return IncrementalTable(spark, f"{output_dir}/clusters", schema, newest_wins("crawled_name"))
+    return IncrementalTable(spark, f"{output_dir}/clusters", MEMBERSHIP, newest_wins("crawled_name"), ["crawled_name"])
 
 
 def stored_assignments(spark: SparkSession, output_dir: str) -> IncrementalTable:
@@ -42,28 +44,38 @@ def stream_cluster_merge(
 ) -> DataFrame:
     """Merge each arriving batch of staged matches into the stored clusters, keeping their ids stable.
 
-    A batch merges only the clusters that it touches and stores only the names whose cluster changed. No id is ever
-    given out twice. Returns each name with the least name of its cluster; `old_id` is the cluster's id if that
-    stems from the master.
+    A batch reads only the names and clusters that it touches, and stores only the names whose cluster changed. No id
+    is ever given out twice. Returns each name with the least name of its cluster; `old_id` is the cluster's id if
+    that stems from the master.
     """
     crawled_brands, master = read_tables(spark, data, "crawled_brands", "brand_master")
     matches = stream_table(spark, data, "staged_matches", batch_bytes).select(*BRANDS)
-    names = materialize(dictionary_names(crawled_brands))
+    names = store_by_key(dictionary_names(crawled_brands), ["crawled_name"])
     folder = output_folder(spark, output_dir, "stream_cluster_merge")
     state = stored_memberships(spark, folder)
-    if not state.changes.has(0):
-        state.append(0, _disjoint(stored_clusters(master)), last_id=greatest_value(master, "cluster_id"))
+    # The same changes, found by id. A name leaves a cluster only when its id is retired, so these need no folding.
+    by_cluster = IncrementalTable(spark, f"{folder}/cluster_members", MEMBERSHIP, key=["cluster_id"])
+
+    def append(version: int, changed: DataFrame, last_id: int) -> None:
+        if not by_cluster.changes.has(version):
+            by_cluster.append(version, changed)
+        state.append(version, changed, last_id=last_id)
 
     def store(version: int, batch: DataFrame) -> None:
         last_id = state.changes.facts(version - 1)["last_id"]
-        new = linked_sets(dictionary_links(batch, names), *BRANDS, last_id).toDF("cluster_id", "crawled_name")
-        stored = state.read(version - 1)
-        touched_ids = stored.join(new, "crawled_name", "semi").select("cluster_id").distinct()
-        touched = materialize(balanced_join(stored, touched_ids, "cluster_id", "semi"))
+        known = materialize(look_up(names, brands_in(with_names(batch)).toDF("crawled_name")))
+        new = linked_sets(dictionary_links(batch, known), *BRANDS, last_id)
+        new = materialize(new.toDF("cluster_id", "crawled_name"))
+        touched_ids = materialize(state.read(version - 1, new.select("crawled_name")).select("cluster_id").distinct())
+        touched = materialize(by_cluster.read(version - 1, touched_ids))
         merged = merge_sets(touched, new, "cluster_id", "crawled_name").members
         changed = materialize(merged.where(F.col("change") != KEPT))
-        state.append(version, changed, last_id=max(last_id, greatest_value(changed, "cluster_id")))
+        append(version, changed, max(last_id, greatest_value(changed, "cluster_id")))
 
+    if not state.changes.has(0):
+        append(0, materialize(_disjoint(stored_clusters(master))), greatest_value(master, "cluster_id"))
+    elif not by_cluster.changes.has(0):
+        raise ValueError(f"{folder} holds clusters that cannot be looked up by id; start in a new folder")
     members = materialize(update_table(matches, state, folder, poll_seconds, store))
     groups = members.groupBy("cluster_id").agg(F.min("crawled_name").alias("group_name"))
     old_id = F.when(F.col("cluster_id") <= state.changes.facts(0)["last_id"], F.col("cluster_id")).alias("old_id")

@@ -11,6 +11,7 @@ from brandweave.entities.products import product_brands
 from brandweave.functions.dates import folder_date, utc_day
 from brandweave.functions.keys import unordered
 from brandweave.schemas import DATE, LONG, PAIR, TIME, record, texts
+from brandweave.sources.keyed import look_up, store_by_key
 from brandweave.sources.tables import Data, read_table, stream_table
 from brandweave.sources.versions import IncrementalTable
 from brandweave.streaming.runner import BATCH_BYTES, append_to_folder, first_arrivals, newest_wins, update_table
@@ -44,12 +45,11 @@ def stream_new_pairs(
 ) -> DataFrame:
     """Append each arriving pair to `new_pairs` once, unless its segment's newest snapshot has it already."""
     key = ["segment", *PAIR]
-    known = materialize(newest_per_segment(read_table(spark, data, "match_snapshots")).select(key).distinct())
+    known = store_by_key(newest_per_segment(read_table(spark, data, "match_snapshots")).select(key).distinct(), key)
     arriving = stream_table(spark, data, "match_deltas", batch_bytes).where(HAS_BOTH_KEYS).select(key)
 
     def unknown(batch: DataFrame) -> DataFrame:
-        # A plain anti join would shuffle the whole snapshot for every batch; the semi join can broadcast a small one.
-        return batch.join(known.join(batch, key, "semi"), key, "anti")
+        return batch.join(look_up(known, batch), key, "anti")
 
     folder = output_folder(spark, output_dir, "stream_new_pairs")
     return append_to_folder(first_arrivals(arriving), "new_pairs", folder, poll_seconds, unknown)
@@ -64,7 +64,7 @@ def stream_brand_pair_counts(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each brand edge's number of distinct product pairs, and the time of its latest match, current."""
-    brands = materialize(product_brands(read_table(spark, data, "product_dim")))
+    brands = store_by_key(product_brands(read_table(spark, data, "product_dim")), ["sku_uuid"])
     matches = stream_table(spark, data, "match_deltas", batch_bytes).where(HAS_BOTH_KEYS)
     matches = matches.select(*unordered(*PAIR, "sku"), F.col("matched_at").alias("last_matched_at"))
     # Only a pair's first arrival adds to the count, but any arrival can move the time.
@@ -76,7 +76,8 @@ def stream_brand_pair_counts(
 
     def store(version: int, batch: DataFrame) -> None:
         pairs = _add_up(batch, "sku").withColumnsRenamed(dict(zip(("sku_low", "sku_high"), PAIR)))
-        branded = attach_to_sides(pairs, brands, "sku_uuid").select("*", *unordered(*BRANDS, "brand"))
+        touched = materialize(look_up(brands, batch.selectExpr("explode(array(sku_low, sku_high)) AS sku_uuid")))
+        branded = attach_to_sides(pairs, touched, "sku_uuid").select("*", *unordered(*BRANDS, "brand"))
         edges.append(version, _add_up(branded, "brand"))
 
     return update_table(events, edges, folder, poll_seconds, store)
@@ -113,20 +114,17 @@ def stream_rejected_matches(
     *,
     output_dir: str | None = None,
     within_hours: int = 336,
-    max_lateness_days: int | None = None,
     batch_bytes: int = BATCH_BYTES,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append to `rejected_matches` each match that a customer rejects within `within_hours` of its making.
 
-    Either side may arrive first, and both are remembered for good. With `max_lateness_days`, rows later than
-    that are ignored, and in return the stream's state stops growing.
+    Either side may arrive first, and both are remembered for good, so late rows count.
     """
 
     def arrivals(table: str, time: str, *columns: str) -> DataFrame:
         rows = stream_table(spark, data, table, batch_bytes).select(*columns, *PAIR, time).dropna()
-        watermark = None if max_lateness_days is None else (time, f"{max_lateness_days} days")
-        return first_arrivals(rows, watermark).select("*", *unordered(*PAIR, "sku"))
+        return first_arrivals(rows).select("*", *unordered(*PAIR, "sku"))
 
     matches = arrivals("match_deltas", "matched_at").withColumn("salt", F.pmod(F.hash("matched_at"), SALTS))
     reports = arrivals("match_rejections", "reported_at", "report_id").drop(*PAIR)

@@ -1,12 +1,11 @@
 """Running a stream into an output folder or an incremental table, exactly once."""
 
-import threading
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brandweave.operators.relational import first_row
 from brandweave.session import SHUFFLE_PARTITIONS_SETTING
@@ -22,7 +21,13 @@ BATCH_BYTES = 64 << 30
 # Takes the number of a batch, counted from 1, and its rows.
 BatchHandler = Callable[[int, DataFrame], None]
 
-_starting = threading.Lock()
+# Streams that remember every match outgrow the heap; RocksDB keeps their state on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def append_to_folder(
@@ -75,14 +80,13 @@ def newest_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: first_row(rows, keys, [F.desc("version")])
 
 
-def first_arrivals(stream: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:
-    """Each distinct row of the stream once, however much later it is repeated, or within a `watermark`.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of the stream once, however much later it is repeated.
 
     Streaming deduplication has no map-side step, so every copy of a row would travel to one task. Dropping the
     copies within each Arrow batch first supplies that step.
     """
-    thinned = stream.mapInArrow(_distinct_per_batch, stream.schema.toNullable())
-    return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates()
+    return stream.mapInArrow(_distinct_per_batch, stream.schema.toNullable()).dropDuplicates()
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,25 +104,31 @@ def _run(stream: DataFrame, mode: str, output_dir: str, poll_seconds: int | None
             handle(batch_id + 1, materialize(batch, spark))
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    query = _start(spark, writer.option("checkpointLocation", f"{output_dir}/progress"))
+    writer = _in_own_session(stream).writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{output_dir}/progress").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with its own number of state partitions.
+def _in_own_session(stream: DataFrame) -> DataFrame:
+    """The stream in a copy of its session, so that its settings never touch the one that other jobs are using.
 
-    A new stream takes that number from the session's shuffle setting for good, and pays for each partition in
-    every batch. A setting meant for large batch jobs, which coalesce what they do not need, would be far too high.
+    State is kept in RocksDB unless the caller chose a store. A new stream takes its number of state partitions from the
+    shuffle setting for good, and pays for each in every batch; a setting meant for large batch jobs, which coalesce
+    what they do not need, would be far too high.
     """
-    with _starting:
-        shuffle = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
-        default = min(int(shuffle), spark.sparkContext.defaultParallelism) if is_local(spark) else shuffle
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, spark.conf.get(STATE_PARTITIONS_SETTING, str(default)))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, shuffle)
+    spark, own = stream.sparkSession, stream.sparkSession.newSession()
+    shuffle = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    default = min(shuffle, spark.sparkContext.defaultParallelism) if is_local(spark) else shuffle
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(default))
+    wanted = {**STATE_SETTINGS, **spark.conf.getAll, SHUFFLE_PARTITIONS_SETTING: partitions}
+    for key, value in wanted.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

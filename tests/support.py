@@ -53,6 +53,21 @@ def rows(result, *columns):
     return bag(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows_scanned(result, column):
+    """Compute `result`, and count the rows that came out of the files that have `column`."""
+
+    def scanned(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return scanned(node.plan() if "Stage" in kind else node.executedPlan())
+        if kind == "FileSourceScanExec" and column in node.schema().fieldNames():
+            return node.metrics().apply("numOutputRows").value()
+        return sum(scanned(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return scanned(result._jdf.queryExecution().executedPlan())
+
+
 def bag(tuples):
     return Counter(map(_comparable, tuples))
 

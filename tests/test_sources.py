@@ -108,14 +108,19 @@ def test_a_note_that_was_cut_short_does_not_count(spark, tmp_path):
     assert read_note(spark, str(tmp_path / "note")) is None
 
 
-def test_compaction_bounds_the_folders_read_and_changes_no_result(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("key", [[], ["id"]], ids=["plain", "keyed"])
+def test_compaction_bounds_the_folders_read_and_changes_no_result(spark, tmp_path, monkeypatch, key):
     def add_up(changes):
         return changes.groupBy("id").agg(F.sum("total").alias("total"))
 
     monkeypatch.setattr(versions, "COMPACT_EVERY", 3)
-    table = IncrementalTable(spark, str(tmp_path), record(id=LONG, total=LONG), add_up)
-    for version in range(8):
+    table = IncrementalTable(spark, str(tmp_path), record(id=LONG, total=LONG), add_up, key)
+    for version in range(11):
         table.append(version, frame(spark, [(version % 2, version)], "id long, total long"))
-    assert rows(table.read()) == bag([(0, 12), (1, 16)])
+    assert rows(table.read()) == bag([(0, 30), (1, 25)])
+    assert rows(table.read(7)) == bag([(0, 12), (1, 16)])
     assert rows(table.read(4)) == bag([(0, 6), (1, 4)])
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert folders == {"changes/v00000000", "compacted/v00000009", "changes/v00000010"}
+    if key:
+        assert rows(table.read(keys=spark.range(1, 2))) == bag([(1, 25)])

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from brandweave.sources import versions
+from brandweave.sources import keyed, versions
 from brandweave.sources.tables import Tables
+from brandweave.streaming import master_feed, match_feed
 from brandweave.streaming.crawl_feed import stream_brand_dictionary, stream_brand_relabels
 from brandweave.streaming.master_feed import stream_cluster_merge, stream_master_upsert
 from brandweave.streaming.match_feed import (
@@ -19,7 +20,7 @@ from brandweave.streaming.match_feed import (
 )
 from brandweave.streaming.runner import STATE_PARTITIONS_SETTING
 from tests import brute_force
-from tests.support import rows, stated_result
+from tests.support import rows, rows_scanned, stated_result
 
 
 @pytest.fixture(autouse=True)
@@ -86,11 +87,23 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, odd, tmp_p
     assert rows(result) == rows(stated_result(stream_brand_pair_counts, odd))
 
 
-def test_a_watermark_drops_only_what_is_later_than_allowed(spark, odd, tmp_path):
-    data = deliver(odd, tmp_path, ["match_deltas", "match_rejections"], range(3))
-    strict = rows(stream_rejected_matches(spark, data, max_lateness_days=0, batch_bytes=1))
-    lenient = rows(stream_rejected_matches(spark, data, max_lateness_days=60, batch_bytes=1))
-    assert strict < lenient == rows(stated_result(stream_rejected_matches, odd))
+@pytest.mark.parametrize("job", [stream_new_pairs, stream_brand_pair_counts, stream_cluster_merge])
+def test_a_small_batch_reads_a_small_part_of_what_is_stored(spark, large_sample, tmp_path, monkeypatch, job):
+    scans = []
+
+    def watched(table, keys):
+        found = keyed.look_up(table, keys)
+        scans.append((rows_scanned(found, keyed.BUCKET), table.count()))
+        return found
+
+    monkeypatch.setitem(keyed.SMALL_ROW_GROUPS, "parquet.block.size", "4096")
+    for module in (match_feed, master_feed, versions):
+        monkeypatch.setattr(module, "look_up", watched)
+    arrivals = {name: str(tmp_path / f"{name}.parquet") for name in ("match_deltas", "staged_matches")}
+    for name, path in arrivals.items():
+        pq.write_table(pq.read_table(f"{large_sample}/{name}.parquet").slice(100, 4), path)
+    job(spark, Tables(large_sample, arrivals))
+    assert any(read for read, _ in scans) and all(read < stored / 3 for read, stored in scans)
 
 
 @pytest.mark.parametrize("job", [stream_new_pairs, stream_match_volume])
@@ -98,10 +111,12 @@ def test_a_stream_to_which_nothing_has_arrived_has_no_rows(spark, odd, tmp_path,
     assert job(spark, Tables(odd, {"match_deltas": str(tmp_path)})).isEmpty()
 
 
-def test_state_partitions_are_chosen_apart_from_the_sessions_shuffles(spark, odd, tmp_path):
+def test_state_is_on_disk_in_its_own_partitions_and_the_session_is_untouched(spark, odd, tmp_path):
     stream_match_volume(spark, odd, output_dir=str(tmp_path))
     assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2
+    assert "RocksDB" in (tmp_path / "progress/offsets/0").read_text()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_unusable_changes_are_quarantined(spark, odd, tmp_path):
