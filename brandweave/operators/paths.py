@@ -1,53 +1,46 @@
 """Shortest paths from given roots, and the links that hold a connected group together."""
 
 import logging
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandweave.operators.components import connected_components
-from brandweave.operators.relational import balanced_join, greatest_value, union_all, with_group_size
-from brandweave.workspace import materialize, measure, rows_per_task, tasks_for
+from brandweave.functions.keys import both_directions
+from brandweave.operators.relational import balanced_join, greatest_value, union_all
+from brandweave.sources.keyed import look_up, store_by_key
+from brandweave.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
-HOPS_BETWEEN_SPLITS = 3
+FRONTIERS_BETWEEN_MERGES = 16
 
 
 def shortest_path_tree(arcs: DataFrame) -> DataFrame:
     """Breadth-first trees: columns `vertex`, `root`, `hops` and `via`, the least neighbour one hop nearer.
 
-    `arcs` holds each link of some connected groups in both directions, as `src`, `dst` and the group's `root`.
+    `arcs` holds each link of some connected groups in both directions, as `src`, `dst` and the group's `root`. It is
+    read several times and should be stored.
 
-    The unexplored part of the graph falls into pieces that can be searched independently. Pieces that fit in a
-    task are finished there, whatever their depth. Larger ones are explored by joins, a hop at a time, until
-    their dense core is used up and they too fall apart. Long chains thus cost no shuffle per hop.
+    No shortest path leads through a leaf, and a chain of vertices with two links each is only a longer link. The search
+    therefore runs on the remaining junctions, in one round per junction on the longest path; a chain costs only as
+    many rounds as the logarithm of its length. Everything is a join or an aggregation, so no task sees a whole group.
     """
-    spark = arcs.sparkSession
-    limit = rows_per_task(spark)
-    arcs = materialize(with_group_size(arcs.where("dst != root").withColumn("piece", F.col("root")), "piece"))
-    roots = arcs.where("src = root").select("root").distinct()
-    frontier = roots.selectExpr("root AS vertex", "root", "0L AS hops", "nullif(root, root) AS via")
-    found, hops = [frontier], 0
-    while True:
-        total, largest = measure(arcs, total=F.count("*"), largest=F.zeroifnull(F.max("size")))
-        log.info("shortest paths: %d arcs left after %d hops, %d in the largest piece", total, hops, largest)
-        tasks = max(tasks_for(spark, total), spark.sparkContext.defaultParallelism)
-        small = arcs.where(F.col("size") <= limit).repartition(tasks, "piece").select("src", "dst", "root")
-        found.append(small.mapInPandas(partial(_search_pieces, hops=hops), frontier.schema))
-        if largest <= limit:
-            return union_all(found)
-        arcs = arcs.where(F.col("size") > limit).select("src", "dst", "root")
-        for _ in range(max(HOPS_BETWEEN_SPLITS, hops // 2)):
-            hops += 1
-            frontier = materialize(_next_frontier(arcs, frontier, hops))
-            arcs = materialize(balanced_join(arcs, frontier.selectExpr("vertex AS dst"), "dst", "anti"))
-            found.append(frontier)
-        arcs = materialize(with_group_size(_split_into_pieces(arcs, frontier), "piece"))
+    leaves = arcs.where("src != root").groupBy("src").count().where("count = 1").select("src")
+    core = materialize(balanced_join(balanced_join(arcs, leaves, "src", "anti"), leaves.toDF("dst"), "dst", "anti"))
+    roots = materialize(arcs.where("src = root").selectExpr("root AS vertex", "0L AS hops").distinct())
+    rays, ray_tables = _chain_rays(core)
+    onward = rays.selectExpr("back AS src", "vertex AS dst", "end", "length")
+    from_junctions = balanced_join(core, rays.selectExpr("vertex AS src"), "src", "anti")
+    shortcuts = from_junctions.join(onward, ["src", "dst"], "left")
+    junctions = _distances(shortcuts.selectExpr("src", "nvl(end, dst) AS dst", "nvl(length, 0) + 1 AS length"), roots)
+
+    on_chains = balanced_join(rays, junctions.toDF("end", "hops"), "end").selectExpr("vertex", "hops + length AS hops")
+    nearer = balanced_join(arcs.where("dst != root"), junctions.union(_nearest(on_chains)).toDF("src", "hops"), "src")
+    reached = nearer.groupBy("dst", "root").agg(F.min(F.struct("hops", "src")).alias("step"))
+    reached = reached.selectExpr("dst AS vertex", "root", "step.hops + 1 AS hops", "step.src AS via")
+    tree = materialize(reached.union(roots.selectExpr("vertex", "vertex", "hops", "NULL")))
+    release(core, roots, junctions, *ray_tables)
+    return tree
 
 
 def bridges(arcs: DataFrame) -> DataFrame:
@@ -57,7 +50,7 @@ def bridges(arcs: DataFrame) -> DataFrame:
     link leaves the subtree below it. Each other link stamps both its ends with the same 128-bit hash, so the
     stamps of a subtree cancel out just when no link leaves it (Pritchard and Thurimella, 2011).
     """
-    tree = materialize(shortest_path_tree(arcs))
+    tree = shortest_path_tree(arcs)
     tree_links = tree.where("hops > 0").selectExpr("least(vertex, via) AS src", "greatest(vertex, via) AS dst")
     stamps = (
         arcs.where("src < dst")
@@ -66,50 +59,64 @@ def bridges(arcs: DataFrame) -> DataFrame:
         .groupBy("vertex")
         .agg(*(F.bit_xor(F.xxhash64(F.lit(half), "src", "dst")).alias(half) for half in ("upper", "lower")))
     )
-    totals = (
+    totals = materialize(
         tree.join(stamps, "vertex", "left")
         .fillna(0, ["upper", "lower"])
         .selectExpr("vertex", "via AS ancestor", "1L AS size", "upper", "lower")
     )
     for _ in range(greatest_value(tree, "hops").bit_length()):
-        totals = _double_reach(materialize(totals))
+        totals, superseded = materialize(_double_reach(totals)), totals
+        release(superseded)
     closed = totals.where("upper = 0 AND lower = 0").select("vertex", "size")
     return tree.where("hops > 0").join(closed, "vertex").select("vertex", "via", "root", "size")
 
 
-def _next_frontier(arcs: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
-    leaving = balanced_join(arcs, frontier.selectExpr("vertex AS src"), "src", "semi")
-    return leaving.groupBy(F.col("dst").alias("vertex"), "root").agg(
-        F.lit(hops).cast("long").alias("hops"), F.min("src").alias("via")
-    )
-
+def _chain_rays(core: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """From each chain `vertex`, away from either neighbour `back`: the junction at the `end` and the `length` to it.
 
-def _split_into_pieces(arcs: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Name the connected piece of unexplored vertices that each arc leads into."""
-    inner = balanced_join(arcs, frontier.selectExpr("vertex AS src"), "src", "anti")
-    pieces = connected_components(inner, "src", "dst").selectExpr("vertex AS dst", "component")
-    labelled = balanced_join(arcs, pieces, "dst", "left")
-    return labelled.select("src", "dst", "root", F.coalesce("component", "dst").alias("piece"))
-
-
-def _search_pieces(batches: Iterator[pd.DataFrame], hops: int) -> Iterator[pd.DataFrame]:
-    """Finish whole pieces. Every arc leads to an unexplored vertex, so the other vertices are the frontier."""
-    onward, unexplored, found = defaultdict(list), {}, []
-    for batch in batches:
-        for src, dst, root in batch.itertuples(index=False):
-            onward[src].append(dst)
-            unexplored[dst] = root
-    frontier = onward.keys() - unexplored.keys()
-    while frontier:
-        hops, reached = hops + 1, []
-        for src in sorted(frontier):
-            for dst in onward[src]:
-                if dst in unexplored:
-                    found.append((dst, unexplored.pop(dst), hops, src))
-                    reached.append(dst)
-        frontier = reached
-    if found:
-        yield pd.DataFrame(found, columns=["vertex", "root", "hops", "via"])
+    Each round doubles the rays that have not arrived, by appending the ray that continues from their end. The tables
+    that hold the result are returned with it.
+    """
+    links = core.where("src != root").groupBy("src").agg(F.min("dst"), F.max("dst"), F.count("*"))
+    inner = links.toDF("vertex", "one", "other", "degree").where("degree = 2")
+    rays = inner.select("vertex", both_directions("one", "other", ("back", "end")))
+    tables = [materialize(rays.selectExpr("*", "vertex AS last", "1L AS length", "false AS arrived"))]
+    while not (growing := tables[-1].where("NOT arrived")).isEmpty():
+        log.info("shortest paths: doubling chain rays, round %d", len(tables))
+        known = union_all([growing, *(table.where("arrived") for table in tables)])
+        known = known.selectExpr("vertex AS end", "back AS last", "struct(end, last, length, arrived) AS rest")
+        extended = growing.join(known, ["end", "last"], "left").selectExpr(
+            "vertex",
+            "back",
+            "nvl(rest.end, end) AS end",
+            "nvl(rest.last, last) AS last",
+            "length + nvl(rest.length, 0) AS length",
+            "nvl(rest.arrived, true) AS arrived",
+        )
+        tables.append(materialize(extended))
+    return union_all(table.where("arrived") for table in tables), tables
+
+
+def _distances(shortcuts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `hops` to each junction. A round reads only the links of the junctions that the last one brought nearer."""
+    shortcuts, frontiers = store_by_key(shortcuts, ["src"]), [roots.select("*")]
+    while not (frontier := frontiers[-1].toDF("src", "hops")).isEmpty():
+        log.info("shortest paths: advancing the frontier")
+        leaving = balanced_join(look_up(shortcuts, frontier.select("src")), frontier, "src")
+        offers = _nearest(leaving.selectExpr("dst AS vertex", "hops + length AS hops"))
+        known = union_all(frontiers).toDF("known_vertex", "known_hops")
+        gains = offers.join(known, F.expr("vertex = known_vertex AND hops >= known_hops"), "anti")
+        frontiers.append(materialize(gains))
+        if len(earlier := frontiers[:-1]) >= FRONTIERS_BETWEEN_MERGES:
+            frontiers = [materialize(_nearest(union_all(earlier))), frontiers[-1]]
+            release(*earlier)
+    distances = materialize(_nearest(union_all(frontiers)))
+    release(shortcuts, *frontiers)
+    return distances
+
+
+def _nearest(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("vertex").agg(F.min("hops").alias("hops"))
 
 
 def _double_reach(totals: DataFrame) -> DataFrame:

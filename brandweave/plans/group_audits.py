@@ -104,4 +104,4 @@ def _oversized_groups(links: DataFrame, max_size: int) -> tuple[DataFrame, DataF
         .agg(F.expr("min(struct(-degree, src)).src AS root"))
     )
     rooted = balanced_join(members.drop("group_size"), hubs, "component").select("src", "root")
-    return balanced_join(arcs, rooted, "src"), hubs.select("root", "group_size")
+    return materialize(balanced_join(arcs, rooted, "src")), hubs.select("root", "group_size")

@@ -1,11 +1,13 @@
 """Graph operators against brute force, both when a task can hold everything and when it can hold very little."""
 
+import logging
 import random
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from brandweave.operators import paths
 from brandweave.operators.communities import affinity_communities
 from brandweave.operators.components import connected_components
 from brandweave.operators.merging import linked_sets, merge_sets
@@ -54,8 +56,10 @@ def test_components_of_long_chains_stay_within_their_scope(spark, configure, ada
 
 
 @task_sizes
-def test_shortest_paths_come_by_the_least_neighbour(spark, configure, settings):
+def test_shortest_paths_come_by_the_least_neighbour(spark, configure, monkeypatch, settings):
     configure(settings)
+    if settings:
+        monkeypatch.setattr(paths, "FRONTIERS_BETWEEN_MERGES", 3)
     edges = tangle(2)
     arcs, root = rooted_arcs(spark, edges)
     adjacent = brute_force.neighbours(edges)
@@ -78,6 +82,17 @@ def test_bridges_are_the_links_whose_removal_splits_a_group(spark, configure, se
     assert rows(bridges(arcs)) == bag(expected)
 
 
+def test_a_long_chain_from_a_hub_takes_few_rounds(spark, caplog):
+    chain = spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")
+    links = chain.union(spark.range(1, 20_001).selectExpr("if(id % 2 = 0, 0, id)", "-id"))
+    arcs = links.union(links.select("dst", "src")).withColumn("root", F.lit(0).cast("long"))
+    with caplog.at_level(logging.INFO, paths.__name__):
+        tree = rows(shortest_path_tree(arcs), "vertex", "hops", "via")
+    leaves = [(-at, at + 1, at) if at % 2 else (-at, 1, 0) for at in range(1, 20_001)]
+    assert tree == bag([(0, 0, None), *((at, at, at - 1) for at in range(1, 20_001)), *leaves])
+    assert len(caplog.records) <= 20
+
+
 def test_triangles_around_hubs_and_in_cliques(spark):
     edges = sorted({*tangle(4), *combinations([f"leaf{number}" for number in range(7)], 2)})
     adjacent = brute_force.neighbours(edges)
