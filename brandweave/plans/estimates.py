@@ -10,7 +10,7 @@ from brandweave.entities.links import BRANDS
 from brandweave.entities.matches import HAS_BOTH_KEYS
 from brandweave.functions.dates import folder_date
 from brandweave.schemas import PAIR, record, texts
-from brandweave.sources.tables import FOLDER_COLUMNS, Data, read_table
+from brandweave.sources.tables import FOLDER_COLUMNS, Data, read_table, read_unseen_files
 from brandweave.sources.versions import IncrementalTable
 from brandweave.workspace import materialize, output_folder, run_together
 
@@ -23,27 +23,33 @@ QUANTILE_ACCURACY = 1000
 
 
 def stored_sketches(spark: SparkSession, output_dir: str) -> IncrementalTable:
-    """The per-snapshot sketches that `approx_snapshot_cardinality` keeps."""
-    return IncrementalTable(spark, f"{output_dir}/sketches", SKETCHES)
+    """The per-snapshot sketches that `approx_snapshot_cardinality` keeps. Its changes are sketches of further rows."""
+
+    def united(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*FOLDER_COLUMNS).agg(*(F.hll_union_agg(name).alias(name) for name in ("products", "pairs")))
+
+    return IncrementalTable(spark, f"{output_dir}/sketches", SKETCHES, united)
 
 
 def approx_snapshot_cardinality(spark: SparkSession, data: Data, *, output_dir: str | None = None) -> DataFrame:
     """Estimate each snapshot's distinct products and pairs, and the segment's distinct pairs up to that date.
 
-    Each snapshot is sketched once. Later runs with the same `output_dir` read only the snapshots that are new.
+    Later runs with the same `output_dir` read only the Parquet files that are new or changed, and add their rows to the
+    sketches of their dates, so a snapshot may arrive in parts. Input from any other kind of location is read in full;
+    sketching a row twice does no harm. Rows are never taken out again: to withdraw some, start a new `output_dir`.
     """
     table = stored_sketches(spark, output_folder(spark, output_dir, "approx_snapshot_cardinality"))
-    folder = F.concat_ws("/", *FOLDER_COLUMNS)
-    sketched = [row[0] for row in table.read().select(folder).collect()]
-    unseen = read_table(spark, data, "match_snapshots").where(~folder.isin(sketched)).where(HAS_BOTH_KEYS)
+    version = table.changes.next_version()
+    sketched = table.changes.facts(version - 1).get("files", []) if version else []
+    unseen, files = read_unseen_files(spark, data, "match_snapshots", sketched)
 
     def sketch(*columns: str) -> Column:
         return F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS)
 
-    sketches = unseen.groupBy(*FOLDER_COLUMNS).agg(
+    sketches = unseen.where(HAS_BOTH_KEYS).groupBy(*FOLDER_COLUMNS).agg(
         F.hll_union(*map(sketch, PAIR)).alias("products"), sketch(*PAIR).alias("pairs")
     )
-    table.append(table.changes.next_version(), sketches)
+    table.append(version, sketches, files=files)
     so_far = F.hll_union_agg("pairs").over(Window.partitionBy("segment").orderBy(folder_date()))
     return table.read().select(
         "segment",

@@ -18,6 +18,9 @@ FOLDER_COLUMNS = ("segment", *DATE_PARTS)
 # What a plain export of the catalog or of matches does not say: when, and by which feed, its rows came.
 FEED_COLUMNS = ("crawled_at", "matched_at", "match_source", *FOLDER_COLUMNS)
 
+LOCATION_KINDS = ("table", "csv", "json", "latest")
+FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -76,6 +79,20 @@ def read_tables(spark: SparkSession, data: Data, *names: str, without: Sequence[
     return run_together(spark, *(partial(read_table, spark, data, name, without) for name in names))
 
 
+def read_unseen_files(spark: SparkSession, data: Data, name: str, seen: Sequence[int]) -> tuple[DataFrame, list[int]]:
+    """The rows of input table `name` in Parquet files whose stamps were not `seen`, and the stamps of all its files.
+
+    The other files are not opened. A table from any other kind of location has no stamps and is returned whole.
+    """
+    rows, location = read_table(spark, data, name), Tables.of(data).locate(name)
+    if isinstance(location, DataFrame) or location.partition(":")[0] in LOCATION_KINDS or not rows.inputFiles():
+        return rows, []
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    stamps = sorted(row[0] for row in listing.selectExpr(FILE_STAMP).collect())
+    unseen = ", ".join(f"{stamp}L" for stamp in set(stamps).difference(seen))
+    return rows.where(f"{FILE_STAMP} IN ({unseen})" if unseen else "false"), stamps
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a Parquet file or folder, matched by name. An empty folder has no rows."""
     if is_empty_folder(spark, path):

@@ -7,8 +7,8 @@ from datetime import date
 import pytest
 
 from brandweave.plans.estimates import approx_score_quantiles, approx_snapshot_cardinality
-from brandweave.sources.tables import Tables, read_table
-from tests.support import records, rows
+from brandweave.sources.tables import Tables, read_table, read_unseen_files
+from tests.support import records, rows, rows_scanned
 
 any_tables = pytest.mark.parametrize("tables", ["large_sample", "odd", "empty"])
 
@@ -30,6 +30,27 @@ def test_running_totals_need_only_the_new_snapshots(spark, request, tables, tmp_
         assert estimated == pytest.approx(exact, rel=0.03, abs=1)
 
 
+@pytest.mark.parametrize("as_files", [True, False], ids=["files", "frames"])
+def test_a_snapshot_that_arrives_in_parts_is_counted_whole(spark, large_sample, tmp_path, as_files):
+    snapshots, arrivals = read_table(spark, large_sample, "match_snapshots"), str(tmp_path / "arrivals")
+    for part in (snapshots.where("match_source <=> 'model'"), snapshots.where("NOT match_source <=> 'model'")):
+        part.write.mode("append").partitionBy("segment").parquet(arrivals)
+        tables = Tables(locations={"match_snapshots": arrivals if as_files else part})
+        in_parts = sorted(approx_snapshot_cardinality(spark, tables, output_dir=str(tmp_path / "out")).collect())
+    for found, whole in zip(in_parts, sorted(approx_snapshot_cardinality(spark, large_sample).collect()), strict=True):
+        assert found[:2] == whole[:2] and found[2:] == pytest.approx(whole[2:], rel=0.02)
+
+
+def test_files_that_were_seen_are_not_read_again(spark, sample, tmp_path):
+    snapshots, tables = read_table(spark, sample, "match_snapshots"), Tables(str(tmp_path))
+    snapshots.write.parquet(tables.locate("match_snapshots"))
+    _, seen = read_unseen_files(spark, tables, "match_snapshots", [])
+    snapshots.limit(7).write.mode("append").parquet(tables.locate("match_snapshots"))
+    unseen, seen = read_unseen_files(spark, tables, "match_snapshots", seen)
+    assert rows_scanned(unseen, "score") == 7
+    assert read_unseen_files(spark, tables, "match_snapshots", seen)[0].isEmpty()
+
+
 @any_tables
 def test_quantiles_are_scores_of_nearly_the_right_rank(spark, request, tables):
     data, scores = request.getfixturevalue(tables), defaultdict(list)
