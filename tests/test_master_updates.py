@@ -85,6 +85,18 @@ def test_a_refused_update_takes_the_inserts_back(spark, odd, database):
     assert spark.read.jdbc(url, "sys.systables").where("tabletype = 'T'").count() == 2
 
 
+def test_edits_during_a_read_neither_lose_nor_double_a_row(spark, odd, database):
+    url, cursor = database
+    names = MasterDatabase(spark, url, "brand_master").read().select("crawled_name").rdd
+    slices = []
+    for part in range(names.getNumPartitions()):
+        slices.append(spark.sparkContext.runJob(names, list, [part]))
+        cursor.execute("UPDATE brand_master SET cluster_id = cluster_id + 1")
+    expected = bag((row.crawled_name,) for row in records(odd, "brand_master"))
+    assert bag(row for rows_read in slices for row in rows_read) == expected
+    assert sum(map(bool, slices)) > 4
+
+
 def test_a_table_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="table name"):
         MasterDatabase(spark, "jdbc:none", "brand_master; DROP TABLE x")
