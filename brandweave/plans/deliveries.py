@@ -36,10 +36,10 @@ def match_delta_validate(spark: SparkSession, data: Data, *, output_dir: str | N
     typed = classified.withColumn("score", score)
 
     folder = output_folder(spark, output_dir, "match_delta_validate")
-    valid = typed.where("verdict = 'ok'").drop("verdict").write.mode("overwrite").partitionBy(*FOLDER_COLUMNS)
+    valid = typed.where("verdict = 'ok'").drop("verdict").hint("rebalance", *FOLDER_COLUMNS)
     run_together(
         spark,
-        partial(valid.parquet, f"{folder}/valid_matches"),
+        partial(valid.write.mode("overwrite").partitionBy(*FOLDER_COLUMNS).parquet, f"{folder}/valid_matches"),
         partial(replace_parquet, classified.where("verdict != 'ok'"), f"{folder}/quarantine"),
     )
     return typed.select(*KEYS, "score", "verdict")

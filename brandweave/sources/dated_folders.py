@@ -38,6 +38,8 @@ class DatedFolders:
     def write(self, rows: DataFrame) -> None:
         """Replace the folders that the rows' `segment`, `year`, `month` and `day` name, and no others."""
         placed = rows.select(*self.schema.names, F.col("segment").alias("domain"), *DATE_PARTS)
+        # Otherwise every task would write a small file into every folder.
+        placed = placed.hint("rebalance", "domain", *DATE_PARTS)
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("domain", *DATE_PARTS).parquet(self.folder)
 
