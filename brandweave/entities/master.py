@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from brandweave.entities.matches import attach_to_sides
 from brandweave.operators.relational import balanced_join, with_group_size
-from brandweave.schemas import BY_MATCH
+from brandweave.schemas import BY_MATCH, BY_SPELLING
 
 # No real brand has more spellings than this; a larger cluster was joined by a wrong match.
 MAX_PLAUSIBLE_SIZE = 30
 
+IS_CLUSTERED = f"source IN ('{BY_MATCH}', '{BY_SPELLING}') AND cluster_id > 0"
 IS_CURATED = "standard_name != ''"
 
 

@@ -1,5 +1,7 @@
 """Products and their brands, from the raw crawl or from the warehouse's product list."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from brandweave.functions.text import unquoted
 from brandweave.operators.relational import balanced_join, first_row
 
 CATALOG_COLUMNS = ("uuid", "store_name", "brand", "sku", "image_url", "product_url")
+LAST_PRIORITY = 1 << 62
 
 
 def store_ranks(store_priorities: DataFrame) -> DataFrame:
@@ -15,6 +18,12 @@ def store_ranks(store_priorities: DataFrame) -> DataFrame:
     return store_priorities.groupBy(F.col("store").alias("store_name")).agg(F.min("priority").alias("priority"))
 
 
+def chosen_stores(store_priorities: DataFrame, stores: Sequence[str]) -> DataFrame:
+    """Priorities for exactly the given stores. One that has none comes after all others."""
+    chosen = store_priorities.sparkSession.range(1).select(F.explode(F.lit(list(stores))).alias("store"))
+    return chosen.selectExpr("string(store)").join(store_priorities, "store", "left").fillna(LAST_PRIORITY, "priority")
+
+
 def of_stores(rows: DataFrame, store_column: str, store_priorities: DataFrame) -> DataFrame:
     """The rows of the stores in scope."""
     return balanced_join(rows, store_priorities.select(F.col("store").alias(store_column)), store_column, "semi")

@@ -95,13 +95,29 @@ def brand_neighbours(spark: SparkSession, data: Data) -> DataFrame:
 
     Matches are reduced to distinct pairs first, so a hub's list costs no more than its own length.
     """
-    matches = read_table(spark, data, "staged_matches").where(HAS_BOTH_BRANDS)
-    pairs = matches.select(both_directions(*BRANDS, ("brand", "neighbour"))).distinct()
+    pairs = _neighbour_pairs(read_table(spark, data, "staged_matches"))
     return pairs.groupBy("brand").agg(
         F.sort_array(F.collect_list("neighbour")).alias("neighbours"), F.count("*").alias("degree")
     )
 
 
+def brand_neighbour_pages(spark: SparkSession, data: Data, *, page_size: int = 20) -> DataFrame:
+    """List each brand's directly matched brands in order, in pages from 1, so that a hub of any size fits.
+
+    Pages come from one distributed numbering of all pairs, so no task or row ever holds a whole hub.
+    """
+    if page_size < 1:
+        raise ValueError(f"a page needs room for at least one name, not {page_size}")
+    pairs = _neighbour_pairs(read_table(spark, data, "staged_matches"))
+    pairs = number_rows(pairs, ["brand", "neighbour"], "number", 0)
+    brands = pairs.groupBy("brand").agg(F.min("number").alias("first"), F.count("*").alias("degree"))
+    return (
+        balanced_join(pairs, brands, "brand")
+        .groupBy("brand", F.expr(f"(number - first) DIV {page_size} + 1 AS page"))
+        .agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"), F.max("degree").alias("degree"))
+    )
+
+
 def vertex_id_extend(spark: SparkSession, data: Data, *, output_dir: str | None = None) -> DataFrame:
     """Give the staged matches' new brands the next free vertex ids; stored brands keep theirs.
 
@@ -117,3 +133,7 @@ def vertex_id_extend(spark: SparkSession, data: Data, *, output_dir: str | None
     table.append(version, added)
     added = table.changes.read(version).select("id", "brand", F.lit(True))
     return stored.withColumn("is_new", F.lit(False)).union(added)
+
+
+def _neighbour_pairs(matches: DataFrame) -> DataFrame:
+    return matches.where(HAS_BOTH_BRANDS).select(both_directions(*BRANDS, ("brand", "neighbour"))).distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandweave.entities.changes import effective_changes, with_defect
-from brandweave.entities.master import IS_CURATED, master_names, stored_clusters
+from brandweave.entities.master import IS_CLUSTERED, IS_CURATED, master_names, stored_clusters
 from brandweave.entities.products import products_by_name
 from brandweave.functions.keys import pairs_among
 from brandweave.functions.text import unquoted
@@ -14,7 +14,6 @@ from brandweave.sources.tables import Data, read_table, read_tables
 from brandweave.sources.text_formats import replace_csv
 from brandweave.workspace import materialize, output_folder
 
-IS_CLUSTERED = f"source IN ('{BY_MATCH}', '{BY_SPELLING}') AND cluster_id > 0"
 IS_UNCLUSTERED = f"source = '{UNCLUSTERED}' AND cluster_id = {NO_CLUSTER}"
 COVERAGE = ("no_brand", "match_clustered", "string_clustered", "unclustered", "not_in_master")
 

@@ -20,19 +20,18 @@ from brandweave.entities.changes import (
     with_query_type,
     write_result_folders,
 )
-from brandweave.entities.dictionary import dictionary_from_catalog, normalized_dictionary
-from brandweave.entities.links import BRANDS, dictionary_links, links_through_products, symmetric_pair_weights
+from brandweave.entities.dictionary import normalized_dictionary
+from brandweave.entities.links import BRANDS, dictionary_links, links_through_products
 from brandweave.entities.master import stored_clusters
 from brandweave.entities.matches import DEFAULT_MATCH_SOURCES, DEFAULT_SEGMENT, distinct_dates, feed
-from brandweave.entities.products import prepared_catalog, products_by_name, store_ranks
+from brandweave.entities.products import products_by_name
 from brandweave.functions.dates import on_date
 from brandweave.operators.merging import FRESH, KEPT, Merge, linked_sets, merge_sets
 from brandweave.operators.relational import balanced_join, greatest_value
 from brandweave.plans.staging import staged_tables
 from brandweave.schemas import BY_MATCH, INSERT, MASTER
 from brandweave.sources.files import no_rows, replace_parquet
-from brandweave.sources.tables import FEED_COLUMNS, Data, read_tables
-from brandweave.sources.text_formats import replace_csv
+from brandweave.sources.tables import Data, read_tables
 from brandweave.workspace import materialize, output_folder, run_together
 
 UNMATCHED_BRANDS = "unmatched_brands"
@@ -123,37 +122,3 @@ def brand_cluster_first_run(
     return inserted.withColumn("folder", F.lit(f"{NEW_MATCH_CLUSTERS}/{SUBFOLDERS[INSERT]}")).unionByName(
         unmatched.withColumn("folder", F.lit(UNMATCHED_BRANDS)), allowMissingColumns=True
     )
-
-
-def catalog_cluster_job(
-    spark: SparkSession,
-    data: Data,
-    *,
-    output_dir: str | None = None,
-    max_size: int = 49,
-    run_time: datetime | None = None,
-) -> DataFrame:
-    """Cluster straight from the raw crawl and the delivered matches, with no staging and no supplied dictionary.
-
-    New groups of more than `max_size` brands are taken for errors and discarded. Returns all merged clusters;
-    `query_type` is null where the master already holds the row.
-    """
-    crawls, priorities, deliveries, master = read_tables(
-        spark, data, "crawled_products", "store_priorities", "match_deltas", "brand_master", without=FEED_COLUMNS
-    )
-    folder = output_folder(spark, output_dir, "catalog_cluster_job")
-    catalog = materialize(prepared_catalog(crawls, priorities).drop("uuid", "sku"))
-    dictionary, pairs = run_together(
-        spark,
-        partial(replace_parquet, dictionary_from_catalog(catalog, store_ranks(priorities)), f"{folder}/dictionary"),
-        partial(materialize, symmetric_pair_weights(deliveries, catalog.select("sku_uuid", "brand"))),
-    )
-    merged = with_query_type(merge_into_master(pairs, master, max_size).members, master).select(
-        "cluster_id", "crawled_name", F.when(F.col("change") != KEPT, F.col("query_type")).alias("query_type")
-    )
-    merged = replace_parquet(merged, f"{folder}/merged_clusters")
-    published = as_published(merged.withColumn("source", F.lit(BY_MATCH)), dictionary, run_time, "left")
-    exports = {f"changes/{name}": published.where(F.col("query_type") == kind) for kind, name in SUBFOLDERS.items()}
-    exports["brand_pairs"] = pairs
-    run_together(spark, *(partial(replace_csv, rows, f"{folder}/{name}") for name, rows in exports.items()))
-    return merged

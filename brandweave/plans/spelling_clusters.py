@@ -46,6 +46,16 @@ def spelling_clusters(pool: DataFrame, cluster_size: int, cutoff: float) -> Data
     return numbered.select("cluster_id", F.explode("members").alias("crawled_name"))
 
 
+def neighbour_sets(pool: DataFrame, after_id: int, cluster_size: int, cutoff: float) -> DataFrame:
+    """Each distinct set of a name and its closest names as (`cluster_id`, `crawled_name`); id -1 for a name in none."""
+    closest = materialize(best_matches(pool, cutoff, cluster_size - 1))
+    sets = closest.groupBy("name").agg(F.expr("sort_array(array_append(collect_list(candidate), name)) AS names"))
+    numbered = number_rows(sets.select("names").distinct(), ["names"], "cluster_id", after_id + 1)
+    members = numbered.select("cluster_id", F.explode("names").alias("crawled_name"))
+    alone = pool.join(members.select("crawled_name").distinct(), "crawled_name", "anti")
+    return members.unionByName(alone.withColumn("cluster_id", F.lit(NO_CLUSTER)))
+
+
 def renumber_unknown(clusters: DataFrame, stored: DataFrame, after_id: int) -> DataFrame:
     """The disjoint `clusters` that no `stored` one has exactly the names of, numbered by least name."""
     clusters = clusters.selectExpr("cluster_id AS raw_id", "crawled_name")
@@ -147,14 +157,8 @@ def neighbour_set_job(
     Equal sets count once and are numbered after the master's ids. A name in no set is unclustered.
     """
     crawled_brands, master = read_tables(spark, data, "crawled_brands", "brand_master")
-    pool = unmatched_names(crawled_brands, master)
-    closest = materialize(best_matches(pool, cutoff, cluster_size - 1))
-    sets = closest.groupBy("name").agg(F.expr("sort_array(array_append(collect_list(candidate), name)) AS names"))
-    first_id = greatest_value(master, "cluster_id") + 1
-    numbered = number_rows(sets.select("names").distinct(), ["names"], "cluster_id", first_id)
-    members = numbered.select("cluster_id", F.explode("names").alias("crawled_name"))
-    alone = pool.join(members.select("crawled_name").distinct(), "crawled_name", "anti")
-    return members.unionByName(alone.withColumn("cluster_id", F.lit(NO_CLUSTER)))
+    last_id = greatest_value(master, "cluster_id")
+    return neighbour_sets(unmatched_names(crawled_brands, master), last_id, cluster_size, cutoff)
 
 
 def similarity_components(spark: SparkSession, data: Data, *, cutoff: float = STRICT_CUTOFF) -> DataFrame:

@@ -10,7 +10,7 @@ from brandweave.entities.matches import DEFAULT_MATCH_SOURCES, DEFAULT_SEGMENT
 from brandweave.functions.dates import change_time_text
 from brandweave.plans.master_updates import master_apply_job, stored_master
 from brandweave.plans.match_clusters import UNMATCHED_BRANDS, brand_cluster_job
-from brandweave.plans.spelling_clusters import leftover_publish_job, string_cluster_job
+from brandweave.plans.spelling_clusters import CLUSTER_SIZE, CUTOFF, leftover_publish_job, string_cluster_job
 from brandweave.plans.staging import stage_match_delta
 from brandweave.sources.files import is_finished, mark_finished, read_note, write_note
 from brandweave.sources.tables import Data, Tables, read_tables
@@ -30,23 +30,29 @@ def weekly_run(
     output_dir: str | None = None,
     segment: str = DEFAULT_SEGMENT,
     match_sources: Sequence[str] = DEFAULT_MATCH_SOURCES,
+    stores: Sequence[str] | None = None,
     clean_dictionary: bool = False,
+    cluster_size: int = CLUSTER_SIZE,
+    cutoff: float = CUTOFF,
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Stage, cluster by matches and by spelling, publish, and apply; return the next master's assignments.
 
     Each stage reads what the one before stored in `output_dir`, and the full master is left there too. Give each
     week its own folder: calling again with the same one skips the finished stages and keeps the first run time.
+    `stores` defaults to those with a priority; `cluster_size` and `cutoff` govern the clustering by spelling.
     """
     tables = Tables(locations=dict(zip(INPUTS, read_tables(spark, data, *INPUTS))))
     folder = output_folder(spark, output_dir, "weekly_run")
     scope = {"segment": segment, "match_sources": list(match_sources), "clean_dictionary": clean_dictionary}
-    run_time = _pin_settings(spark, folder, run_time, **scope)
+    scope["stores"] = None if stores is None else list(stores)
+    spelling = {"cluster_size": cluster_size, "cutoff": cutoff}
+    run_time = _pin_settings(spark, folder, run_time, **scope, **spelling)
     publishing = {"output_dir": folder, "staging_dir": f"{folder}/staging", "run_time": run_time}
     stages = (
         (stage_match_delta, {"output_dir": f"{folder}/staging", **scope}),
         (brand_cluster_job, publishing),
-        (string_cluster_job, {"output_dir": folder, "pool_dir": f"{folder}/{UNMATCHED_BRANDS}"}),
+        (string_cluster_job, {"output_dir": folder, "pool_dir": f"{folder}/{UNMATCHED_BRANDS}", **spelling}),
         (leftover_publish_job, {**publishing, "raw_dir": folder}),
         (master_apply_job, {"output_dir": folder, "run_dir": folder}),
     )

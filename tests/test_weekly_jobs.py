@@ -9,9 +9,10 @@ import pytest
 
 from brandweave.entities.changes import read_result_folders
 from brandweave.plans import weekly
+from brandweave.plans.catalog_runs import catalog_cluster_job
 from brandweave.plans.dictionary import dictionary_normalize
 from brandweave.plans.master_updates import stored_master
-from brandweave.plans.match_clusters import brand_cluster_first_run, brand_cluster_job, catalog_cluster_job
+from brandweave.plans.match_clusters import brand_cluster_first_run, brand_cluster_job
 from brandweave.plans.merge_reports import unclustered_brands
 from brandweave.plans.spelling_clusters import RAW_ROWS, leftover_publish_job, string_cluster_job
 from brandweave.plans.staging import stage_match_delta, staged_tables

@@ -2,10 +2,16 @@
 
 from collections import defaultdict
 
+from brandweave.plans.catalog_runs import catalog_cluster_job
 from brandweave.plans.id_sets import id_set_compare_job, id_set_merge_job
 from brandweave.plans.master_updates import stored_master
-from brandweave.plans.match_clusters import brand_cluster_job, catalog_cluster_job
-from brandweave.plans.merge_reports import cluster_id_redirects
+from brandweave.plans.match_clusters import brand_cluster_job
+from brandweave.plans.merge_reports import (
+    brand_clusters,
+    cluster_id_redirects,
+    cluster_merge_trace,
+    merged_cluster_state,
+)
 from brandweave.plans.weekly import weekly_run
 from brandweave.schemas import PAIR
 from brandweave.sources.tables import Tables
@@ -105,6 +111,24 @@ def test_the_second_week_grows_joins_and_adds_clusters(spark, tmp_path):
     )
     assert rows(cluster_id_redirects(spark, data)) == bag([(5, 4, 2, 4)])
 
+    new = {
+        8: {"Perfect-product", "perfect prep eq", "perfect product llc"},
+        9: {"aerodawg", "trudell"},
+        10: {"aerokat", "trudell medicin"},
+        11: {"apple corp ltd", "apple inc"},
+        12: {"averapack", "touch"},
+        13: {"handson", "handson equine"},
+        14: {"pro purina", "purr"},
+    }
+    members = [(number, name) for number in new for name in new[number]]
+    assert rows(brand_clusters(spark, data), "cluster_id", "crawled_name") == bag(members)
+    meetings = {(8, 2, 2), (9, 1, 1), (10, 1, 1), (11, 3, 3), (13, 6, 6), (14, 4, 4), (14, 5, 4)}
+    assert set(rows(cluster_merge_trace(spark, data), "new_id", "old_id", "survivor_id")) == meetings
+    state = [(number, name, "kept") for number in (1, 2, 3, 4, 6, 7) for name in FIRST_CLUSTERS[number]]
+    state += [(1, "trudell", "added"), (1, "trudell medicin", "added"), (2, "perfect product llc", "added")]
+    state += [(3, "apple corp ltd", "added"), (4, "purina", "moved"), (4, "purr", "moved")]
+    assert rows(merged_cluster_state(spark, data)) == bag([*state, (12, "averapack", "fresh"), (12, "touch", "fresh")])
+
 
 def test_two_weekly_runs_from_an_empty_master(spark, tmp_path):
     data = example_tables(tmp_path / "first", {"2024-01-01": FIRST_WEEK})
