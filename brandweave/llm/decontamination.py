@@ -111,7 +111,8 @@ def _covers(matches: DataFrame, slot_tolerance: float) -> DataFrame:
         F.posexplode(F.arrays_zip("kinds", "values", "found")).alias("offset", "token"),
     )
     place, original, filled = F.col("position") + F.col("offset"), F.col("token.values"), F.col("token.found")
-    is_slot, is_name, filling = F.col("token.kinds") != FIXED, F.col("token.kinds") == NAME, F.xxhash64(original, filled)
+    is_slot, is_name = F.col("token.kinds") != FIXED, F.col("token.kinds") == NAME
+    filling = F.xxhash64(original, filled)
 
     def different(value: Column, where: Column) -> Column:
         return F.size(F.collect_set(F.when(where, value)))

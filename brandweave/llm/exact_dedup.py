@@ -112,7 +112,8 @@ class DigestIndex:
     def _described(self, documents: DataFrame) -> DataFrame:
         text = F.coalesce("text", F.lit(""))
         return (
-            documents.select("doc_id", F.length(text).alias("length"), F.regexp_replace(text, BLANK, "").alias("content"))
+            documents.withColumns({"length": F.length(text), "content": F.regexp_replace(text, BLANK, "")})
+            .select("doc_id", "length", "content")
             .withColumn("text_sha256", F.sha2("content", 256))
             .withColumn("key", F.conv(F.substring("text_sha256", 1, KEY_BITS // 4), 16, 10).cast(LONG))
             .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int"))

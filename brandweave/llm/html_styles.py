@@ -53,7 +53,8 @@ class Styles:
 def _selectors_by_specificity(element: Element) -> list[list[str]]:
     classes = [f".{name}" for name in element.attributes.get("class", "").split()]
     ids = [f"#{element.attributes['id']}"] if "id" in element.attributes else []
-    return [[element.tag], *([prefix + name for name in names] for names in (classes, ids) for prefix in ("", element.tag))]
+    tag = element.tag
+    return [[tag], classes, [tag + name for name in classes], ids, [tag + name for name in ids]]
 
 
 def _declarations(body: str) -> dict[str, str]:

@@ -30,8 +30,8 @@ TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 TABLE_PARTS = CELLS | ROW_GROUPS | {"tr", "caption"}
 BLOCKS = HEADINGS.union(
     LISTS,
-    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form".split(),
-    "header hgroup hr legend li listing main nav p pre search section summary table xmp".split(),
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer".split(),
+    "form header hgroup hr legend li listing main nav p pre search section summary table xmp".split(),
 )
 STRUCTURE = BLOCKS | TABLE_PARTS
 

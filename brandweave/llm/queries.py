@@ -17,7 +17,12 @@ from brandweave.llm.url_rules import ALLOW, BLOCK, host_rules, judge_urls
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 SOURCE_WEIGHTS, MAX_EPOCHS = (1, 2, 3), 3
-URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 # Documents whose labels are never learned from, as (number of folds, fold), and the score from which label 1 is chosen.
 TOXICITY_FOLD, QUALITY_FOLD = (5, 0), (3, 1)
 THRESHOLD = 0.5

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandweave.llm.words import Words, chunks, hash_strings, matching
+from brandweave.schemas import LONG, record
 
 DIMENSIONS, NONZEROS = 64, 4
 NEIGHBOUR_DISTANCES = (1, 2)
@@ -44,7 +45,7 @@ def word_vectors(documents: DataFrame, seed: int = 0) -> np.ndarray:
         seen = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([seen, *sums[seen].T], ["row", *columns])
 
-    partials = documents.select("text").mapInArrow(partial_sums, ", ".join(f"{name} long" for name in ["row", *columns]))
+    partials = documents.select("text").mapInArrow(partial_sums, record(row=LONG, **dict.fromkeys(columns, LONG)))
     totals = partials.groupBy("row").agg(*(F.sum(name).alias(name) for name in columns)).toArrow()
     vectors = np.zeros((ROWS, DIMENSIONS))
     vectors[totals["row"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in columns])
@@ -101,7 +102,7 @@ def _pool_one(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     shares, own = (counts / len(rows)).astype(np.float32), vectors.take(distinct, axis=0)
     mean = shares @ own
     spread = np.sqrt(np.maximum(shares @ own**2 - mean**2, 0))
-    runs = (vectors.take(rows[start : start + WORDS_AT_ONCE + 1], axis=0) for start in range(0, len(rows), WORDS_AT_ONCE))
+    runs = (vectors.take(rows[at : at + WORDS_AT_ONCE + 1], axis=0) for at in range(0, len(rows), WORDS_AT_ONCE))
     adjacent = sum(np.vdot(run[:-1], run[1:]) for run in runs) / len(rows)
     summary = [np.sqrt(mean @ mean), adjacent, -shares @ np.log(shares), np.log(len(rows))]
     return np.concatenate([mean, spread, summary])

@@ -18,7 +18,9 @@ NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
     eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
 """.split()
-UNIT_SYMBOLS = "mm cm m km ft yd mi mg g kg oz lb lbs ml l sec min h hr hrs mph kph feet inches percent % $ € £ ¥".split()
+UNIT_SYMBOLS = """
+    mm cm m km ft yd mi mg g kg oz lb lbs ml l sec min h hr hrs mph kph feet inches percent % $ € £ ¥
+""".split()
 UNIT_NOUNS = """
     millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch foot yard mile acre hectare
     milligram gram kilogram ton tonne ounce pound milliliter liter millilitre litre cup pint quart gallon

@@ -91,9 +91,7 @@ def _scan(batches, read, separator: int, kind: np.dtype, block_tokens: int) -> I
             tokens = np.frombuffer(content, kind, min(block_tokens, total - first))
             open_end = bool(first + len(tokens) == total and tokens[-1] != separator)
             ends = np.flatnonzero(np.append(tokens == separator, open_end)).astype(np.int32)
-            yield pa.record_batch(
-                {"file": [file], "first": [first], "ends": pa.array([ends], pa.list_(pa.int32())), "open_end": [open_end]}
-            )
+            yield pa.record_batch({"file": [file], "first": [first], "ends": [ends], "open_end": [open_end]})
 
 
 def _read_ranges(ranges: pa.RecordBatch, width: int, block_tokens: int) -> Iterator[tuple]:
