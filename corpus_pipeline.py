@@ -44,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The shuffled mix, with a row for each piece of a document in a block. Repeated rows count as often as they occur."""
+    """The shuffled mix, with a row for each piece of a document in a block. Every repeated row counts."""
     return standard_mixture(docs).render()
 
 
