@@ -44,7 +44,8 @@ def find_contamination(
 
     Returns one row per input row: `doc_id`, `contaminated`, the number of `items` found, and for the best covered of
     them (then the least id) `item_id`, `matched_tokens`, `coverage` and whether it was `reparameterised`. Null and
-    empty texts are clean. Rows that share an id, or have none, share the verdict of the worst of them.
+    empty texts are clean. Rows that share an id, or have none, share the verdict of the worst of them. Items with the
+    same text count as one, under their least id.
     """
     if not 1 <= min_item_tokens <= window:
         raise ValueError("min_item_tokens must be from 1 to window")
@@ -60,7 +61,7 @@ def find_contamination(
     leaks = covers.where((F.col("matched_tokens") >= enough_tokens) | (F.col("coverage") >= enough_share))
     evidence = ["item_id", "reparameterised", "matched_tokens", "coverage"]
     worst = leaks.groupBy("document").agg(
-        F.count_distinct(F.struct("item_id")).alias("items"),
+        F.count_distinct("item").alias("items"),
         F.min(F.struct(-F.col("coverage"), -F.col("matched_tokens"), *evidence)).alias("best"),
     )
     return balanced_join(texts.select("document"), worst, "document", "left").selectExpr(
@@ -75,9 +76,10 @@ def find_contamination(
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """Each item is read as written and in lower case, since a copy without capitals shows no names."""
-    readings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text")).distinct()
-    readings = readings.select("item_id", F.xxhash64("text").alias("reading"), "text")
+    """Each distinct text is read as written and in lower case, since a copy without capitals shows no names."""
+    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    forms = F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("reading", "text")
+    readings = distinct.select("item_id", F.xxhash64("text").alias("item"), forms)
     find = partial(_find_item_windows, widths=range(min_item_tokens, window + 1))
     return materialize(readings.mapInArrow(find, _window_schema(readings)))
 
@@ -102,7 +104,7 @@ def _bloom_filter(items: DataFrame, windows: int) -> np.ndarray:
 
 def _covers(matches: DataFrame, slot_tolerance: float) -> DataFrame:
     """How many tokens of each item each document covers. No group is larger than one item times one document."""
-    pair = ["document", "version", "item_id", "reading", "tokens"]
+    pair = ["document", "version", "item_id", "item", "reading", "tokens"]
     tokens = matches.select(
         *pair,
         "position",

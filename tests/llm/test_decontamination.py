@@ -43,7 +43,7 @@ def test_long_texts_are_read_to_the_end_and_windows_stay_within_one(spark, monke
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 1024)
     two_versions = " ".join(WALK.format(name, 8, "km", "Dan", 8, "km", name, 2) for name in ("Carol", "Erin"))
     texts = [None, "", "why do", "cats purr", f"{prose(3, 400_000)} {ORIGINAL}", two_versions]
-    assert judged(spark, texts, "items", "coverage") == [(0, "0")] * 4 + [(2, "1")] * 2
+    assert judged(spark, texts, "items", "coverage") == [(0, "0")] * 4 + [(1, "1")] * 2
 
 
 def test_null_ids_and_repeated_rows(spark):
