@@ -30,7 +30,7 @@ def unranked_tokens(text: str) -> Column:
 
 def rare_first(tokens: str, commonest: Sequence[int]) -> Column:
     """A column of `unranked_tokens`, ranked and sorted."""
-    ranked = f"CAST(array({', '.join(map(str, commonest))}) AS array<bigint>)"
+    ranked = f"try_cast(split('{' '.join(map(str, commonest))}', ' ') AS array<bigint>)"
     renumbered = f"coalesce({ABOVE_ALL_TOKENS} - nullifzero(array_position({ranked}, token)), token)"
     return F.expr(f"sort_array(transform({tokens}, token -> {renumbered}))")
 

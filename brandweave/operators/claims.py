@@ -14,6 +14,7 @@ longer one, and their ranges are walked again.
 
 import logging
 from collections.abc import Collection, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -25,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from brandweave.operators.relational import balanced_join, union_all
 from brandweave.operators.similarity_join import best_matches
 from brandweave.sources.files import no_rows
-from brandweave.workspace import materialize, measure, release, tasks_for
+from brandweave.workspace import materialize, materialize_alone, measure, release, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +44,10 @@ def claim_clusters(names: DataFrame, size: int, cutoff: float, spare_candidates:
     """
     if size < 2:
         raise ValueError(f"a cluster needs room for at least two names, not {size}")
-    names, shortlist = names.toDF("member"), size - 1 + spare_candidates
-    found = best_matches(names, cutoff, shortlist, later_only=True)
-    found = materialize(found.withColumn("shortlist", F.lit(shortlist)))
-    pending = range(tasks_for(names.sparkSession, found.count()))
-    walk = _Walk(size - 1)
-    walk.offer(found.repartitionByRange(len(pending), "name").withColumn("range", F.spark_partition_id()))
+    spark, names, shortlist = names.sparkSession, names.toDF("member"), size - 1 + spare_candidates
+    found = materialize_alone(spark, partial(best_matches, names, cutoff, shortlist, later_only=True))
+    walk, pending = _Walk(size - 1), range(tasks_for(spark, found.count()))
+    walk.offer(found.repartitionByRange(len(pending), "name").withColumn("range", F.spark_partition_id()), shortlist)
     release(found)
     while True:
         while pending:
@@ -64,8 +63,10 @@ def claim_clusters(names: DataFrame, size: int, cutoff: float, spare_candidates:
         log.info("greedy walk: refilling %d shortlists to %d candidates", count, shortlist)
         # The walk is final up to the first stalled name, so what was claimed before it is gone for good.
         free = names.where(F.col("member") > first).join(claims.where(F.col("owner") < first), "member", "anti")
-        longer = best_matches(stalled.select("name"), cutoff, shortlist, free, later_only=True)
-        walk.offer(stalled.join(longer, "name", "left").withColumn("shortlist", F.lit(shortlist)))
+        search = partial(best_matches, stalled.select("name"), cutoff, shortlist, free, later_only=True)
+        found = materialize_alone(spark, search)
+        walk.offer(stalled.join(found, "name", "left"), shortlist)
+        release(found)
 
 
 class _Walk:
@@ -76,9 +77,9 @@ class _Walk:
         self.choices: list[DataFrame] = []
         self.trails: dict[DataFrame, set[int]] = {}
 
-    def offer(self, choices: DataFrame) -> None:
-        """Add shortlists. Of several for one name, the longest counts."""
-        self.choices.append(materialize(choices.drop("similarity")))
+    def offer(self, choices: DataFrame, shortlist: int) -> None:
+        """Add shortlists of up to `shortlist` candidates. Of several for one name, the longest counts."""
+        self.choices.append(materialize(choices.drop("similarity").withColumn("shortlist", F.lit(shortlist))))
 
     def trail(self) -> DataFrame:
         parts = [table.where(_in_ranges(ranges)) for table, ranges in self.trails.items() if ranges]

@@ -19,22 +19,20 @@ from brandweave.functions.tokens import bucket_of, rare_first, unranked_tokens
 from brandweave.operators.comparison import Comparison
 from brandweave.operators.relational import top_rows
 from brandweave.operators.selections import Selection, best_per_name, every_match, spanning_matches
-from brandweave.operators.tiles import SLACK, TILE, deal_to_tiles, tile_side
-from brandweave.workspace import materialize, measure, run_together
+from brandweave.operators.tiles import SLACK, TILE, Tiling, tile_side
+from brandweave.workspace import materialize, measure, release, run_together
 
 RANKED_TOKENS = 256
 COMPARISONS_PER_TASK, MAX_TASKS = 250_000_000, 100_000
 
 # A search for the best matches looks for those this similar first, which takes a small part of the work.
 NEAR = 0.8
-# Names whose bounds agree to this many steps are planned together.
-LEVELS = 20
 
 
 def similar_pairs(names: DataFrame, cutoff: float) -> DataFrame:
     """Every pair whose greater text, as the candidate, has at least similarity `cutoff` to the lesser."""
     search = _Search(names.toDF("text"), None, cutoff)
-    return search.matches(search.texts, every_match, later_only=True)
+    return search.matches(search.entries, every_match, later_only=True)
 
 
 def spanning_links(names: DataFrame, cutoff: float) -> DataFrame:
@@ -43,7 +41,7 @@ def spanning_links(names: DataFrame, cutoff: float) -> DataFrame:
     A family of near copies yields a few links per member instead of one per pair.
     """
     search = _Search(names.toDF("text"), None, cutoff)
-    return search.matches(search.texts, spanning_matches, later_only=True)
+    return search.matches(search.entries, spanning_matches, later_only=True)
 
 
 def count_similar_pairs(labelled_names: DataFrame, cutoffs: Sequence[float]) -> DataFrame:
@@ -54,7 +52,7 @@ def count_similar_pairs(labelled_names: DataFrame, cutoffs: Sequence[float]) ->
     def tally(tile: pa.Table) -> pa.Table:
         return comparison.tallies(tile, sorted(set(cutoffs)))
 
-    tallies = search.tiles(search.texts, "label").applyInArrow(tally, "cutoff double, same_label boolean, pairs long")
+    tallies = search.tiles(search.entries, "label").applyInArrow(tally, "cutoff double, same_label boolean, pairs long")
     return tallies.groupBy("cutoff", "same_label").agg(F.sum("pairs").alias("pairs"))
 
 
@@ -65,73 +63,77 @@ def best_matches(
 
     Candidates default to the other names; `later_only` admits only those that sort after the name.
 
-    A first search finds all `NEAR` matches and whichever others it comes across. A name with enough near ones is then
-    done. For the rest, the last of a full list is a bound that the second search need not go below.
+    A first search finds all `NEAR` matches and whichever fairly near ones it comes across. A name with enough near ones
+    is then done. For the rest, the last of a full list is a bound that the second search need not go below.
     """
     search = _Search(names.toDF("text"), candidates, cutoff)
 
-    def best(texts: DataFrame) -> DataFrame:
-        found = search.matches(texts, partial(best_per_name, limit=max(limit, 1)), later_only)
+    def best(entries: DataFrame) -> DataFrame:
+        found = search.matches(entries, partial(best_per_name, limit=max(limit, 1)), later_only)
         return top_rows(found, ["name"], [F.desc("similarity"), F.desc("candidate")], limit)
 
     if cutoff >= NEAR:
-        return best(search.texts)
+        return best(search.entries)
     last = F.max(F.when(F.col("place") == limit, F.col("similarity"))).over(Window.partitionBy("name"))
-    first = materialize(best(search.texts.withColumn("level", F.lit(NEAR))).withColumn("last", last))
+    near = search.entries.withColumns({"level": F.lit(NEAR), "bound": F.lit((cutoff + NEAR) / 2)})
+    first = materialize(best(near).withColumn("last", last))
     bounds = first.where(F.col("place") == limit).selectExpr("name AS text", "last")
     bound = F.expr(f"coalesce(if(is_name, last, NULL), {cutoff}D)")
-    unsettled = search.texts.join(bounds, "text", "left").withColumn("bound", bound).where(F.col("bound") < NEAR)
-    second = best(unsettled.withColumn("level", F.expr(f"greatest(floor(bound * {LEVELS}) / {LEVELS}, level)")))
-    return first.where(F.col("last") >= NEAR).drop("last").union(second)
+    bounded = search.entries.join(bounds, "text", "left").withColumns({"bound": bound, "level": bound})
+    return first.where(F.col("last") >= NEAR).drop("last").union(best(bounded.where(F.col("bound") < NEAR)))
 
 
 class _Search:
-    """Both sides of a join, stored once with their tokens. The empty text is similar to no other.
+    """Both sides of a join, filed and planned once. The empty text is similar to no other.
 
-    `texts` has a row per text and role. Its `bound` is the least similarity wanted, and its `level` the least for which
-    the search must be complete. Both start at the cutoff.
+    `entries` has a row per text, role and bucket. Its `bound` is the least similarity wanted, and its `level` the least
+    for which the search must be complete. Both start at the cutoff.
     """
 
     def __init__(self, names: DataFrame, candidates: DataFrame | None, cutoff: float):
         if not 0 < cutoff <= 1:
             raise ValueError(f"the cutoff must be above 0 and at most 1, not {cutoff}")
-        self.spark, self.cutoff = names.sparkSession, cutoff
+        spark, self.cutoff = names.sparkSession, cutoff
         texts = names.withColumn("roles", F.lit([True, False] if candidates is None else [True]))
         if candidates is not None:
             texts = texts.union(candidates.selectExpr("*", "array(false)"))
         texts = materialize(texts.where("text != ''").withColumn("tokens", unranked_tokens("text")))
         frequencies = texts.select(F.explode("tokens").alias("token")).groupBy("token").count()
         pairs = F.expr("double(count_if(array_contains(roles, true))) * count_if(array_contains(roles, false))")
-        commonest, size = run_together(
-            self.spark,
+        commonest, (pairs,) = run_together(
+            spark,
             frequencies.orderBy(F.desc("count"), "token").limit(RANKED_TOKENS).collect,
             partial(measure, texts, pairs=pairs),
         )
-        self.commonest, self.pairs = [row.token for row in commonest], int(size.pairs)
-        self.texts = texts.selectExpr("*", "explode(roles) AS is_name", f"{cutoff}D AS bound", f"{cutoff}D AS level")
+        self.commonest = [row.token for row in commonest]
+        # The work is far greater than the bytes suggest, so adaptive execution must not choose the partitions.
+        self.tasks = max(min(int(pairs) // COMPARISONS_PER_TASK, MAX_TASKS), spark.sparkContext.defaultParallelism)
+        filed = materialize(_filed(texts, self.commonest, cutoff))
+        release(texts)
+        self.entries = filed.selectExpr("*", "explode(roles) AS is_name", f"{cutoff}D AS bound", f"{cutoff}D AS level")
+        self.tiling = Tiling(self.entries, cutoff, tile_side(spark, int(pairs)))
 
-    def matches(self, texts: DataFrame, selection: Selection, later_only: bool) -> DataFrame:
+    def matches(self, entries: DataFrame, selection: Selection, later_only: bool) -> DataFrame:
         comparison = Comparison(self.commonest, self.cutoff, selection, later_only)
 
         def compare(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return comparison.matches(tile)
 
-        return self.tiles(texts).applyInArrow(compare, "name string, candidate string, similarity double")
+        return self.tiles(entries).applyInArrow(compare, "name string, candidate string, similarity double")
 
-    def tiles(self, texts: DataFrame, *carried: str) -> GroupedData:
+    def tiles(self, entries: DataFrame, *carried: str) -> GroupedData:
         """Only the texts travel to the tiles; their tokens, which are larger, are made again there."""
-        dealt = deal_to_tiles(self.entries(texts), tile_side(self.spark, self.pairs))
-        # The work is far greater than the bytes suggest, so adaptive execution must not choose the partitions.
-        tasks = max(min(self.pairs // COMPARISONS_PER_TASK, MAX_TASKS), self.spark.sparkContext.defaultParallelism)
-        return dealt.select(*TILE, "text", "is_name", "bound", *carried).repartition(tasks, *TILE).groupBy(TILE)
-
-    def entries(self, texts: DataFrame) -> DataFrame:
-        """Each text once per bucket of its prefix, with the number of its tokens that are `usable` there."""
-        # Even the shortest text that can still reach the level shares this many of a text's tokens.
-        shared = F.expr(f"greatest(int(ceil(length(text) * level / (2 - level) - {SLACK})), 1)")
-        prefix = F.slice(rare_first("tokens", self.commonest), 1, F.length("text") - shared + 1)
-        buckets = F.transform(prefix, bucket_of)
-        filed = "named_struct('bucket', bucket, 'usable', length(text) + 1 - int(array_position(buckets, bucket)))"
-        # A text is copied many times on its way to the tiles, so even a small file is spread over all cores first.
-        spread = texts.repartition(self.spark.sparkContext.defaultParallelism, "text").withColumn("buckets", buckets)
-        return spread.selectExpr("*", f"inline_outer(transform(array_distinct(buckets), bucket -> {filed}))")
+        dealt = self.tiling.deal(entries).select(*TILE, "text", "is_name", "bound", *carried)
+        return dealt.repartition(self.tasks, *TILE).groupBy(TILE)
+
+
+def _filed(texts: DataFrame, commonest: Sequence[int], cutoff: float) -> DataFrame:
+    """Each text once per `bucket` of its prefix, with the number of its tokens that are `usable` there."""
+    # Even the shortest text that can still reach the cutoff shares this many of a text's tokens.
+    shared = F.greatest(F.ceil(F.length("text") * (cutoff / (2 - cutoff)) - SLACK).cast("int"), F.lit(1))
+    buckets = F.transform(F.slice(rare_first("tokens", commonest), 1, F.length("text") - shared + 1), bucket_of)
+    place = "named_struct('bucket', bucket, 'usable', length(text) + 1 - int(array_position(buckets, bucket)))"
+    # A text is copied many times on its way to the tiles, so even a small file is spread over all cores first.
+    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
+    places = f"inline_outer(transform(array_distinct(buckets), bucket -> {place}))"
+    return spread.withColumn("buckets", buckets).selectExpr("*", places).drop("tokens", "buckets")

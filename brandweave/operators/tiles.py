@@ -1,15 +1,15 @@
 """Cutting the buckets of a similarity join into tiles of bounded size that can hold a match.
 
 In a bucket, a text can share only its `usable` tokens: those from the bucket's token on. Two texts can therefore be
-no more similar than twice the lesser of these over their total length. Texts that agree in role, length, usable
-tokens and the similarity that they seek form a class. The classes of a bucket are lined up and cut into blocks, and a
-tile is a block of names with a block of candidates. A text is sent only to the tiles whose other block it could match,
-so pairs that their lengths rule out are never shuffled together.
+no more similar than twice the lesser of these over their total length. Texts that agree in role, length and usable
+tokens form a class. The classes of a bucket are lined up and cut into blocks, and a tile is a block of names with a
+block of candidates. A text is sent only to the tiles whose other block could give it the similarity that it seeks, so
+pairs that their lengths rule out are never shuffled together.
 """
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandweave.operators.relational import balanced_join
@@ -23,7 +23,7 @@ TILES_ACROSS_INPUT = 16
 # Bounds are loosened by this much, so that floating-point error cannot lose a pair right at the cutoff.
 SLACK = 1e-4
 
-CLASS = ["bucket", "is_name", "length", "usable", "level"]
+CLASS = ["bucket", "is_name", "length", "usable"]
 TILE = ["bucket", "row", "col"]
 
 
@@ -32,46 +32,53 @@ def tile_side(spark: SparkSession, pairs: int) -> int:
     return min(side, int(spark.conf.get(TILE_SIDE_SETTING, str(MAX_TILE_SIDE))))
 
 
-def deal_to_tiles(entries: DataFrame, side: int) -> DataFrame:
-    """Copy each entry to its tiles, adding `row` and `col`. A name meets a candidate in at most one tile per bucket.
+class Tiling:
+    """The tiles for some entries, which have a `bucket`, a `text`, its `usable` tokens and its role `is_name`."""
 
-    `entries` has a `bucket`, a `text`, its `usable` tokens, its role `is_name`, and the `level` of similarity below
-    which pairs with it may be lost.
-    """
-    # Long texts are classed coarsely, erring towards more tiles, which keeps the classes of a bucket few.
+    def __init__(self, entries: DataFrame, cutoff: float, side: int):
+        self.side = side
+        self.classes = materialize(_planned_classes(_classified(entries), cutoff, side))
+
+    def deal(self, entries: DataFrame) -> DataFrame:
+        """Copy any of the entries to the tiles in which they could reach their `level`, adding `row` and `col`.
+
+        A name meets a candidate in at most one tile per bucket.
+        """
+        own = f"(start + pmod(xxhash64(text), count)) DIV {self.side}"
+        return (
+            balanced_join(_classified(entries), self.classes, CLASS)
+            .selectExpr("*", "inline(partners)")
+            .where(f"best + {SLACK} >= level")
+            .selectExpr(*entries.columns, f"if(is_name, {own}, block) AS row", f"if(is_name, block, {own}) AS col")
+        )
+
+
+def _classified(entries: DataFrame) -> DataFrame:
+    """Long texts are classed coarsely, erring towards more tiles, which keeps the classes of a bucket few."""
     step = "shiftleft(1, greatest(int(log2(length(text))) - 4, 0))"
-    entries = entries.withColumns(
+    return entries.withColumns(
         {"length": F.expr(f"length(text) - length(text) % {step}"), "usable": F.expr(f"usable + pmod(-usable, {step})")}
     )
-    own = f"(start + pmod(xxhash64(text), count)) DIV {side}"
-    return (
-        balanced_join(entries, _planned_classes(entries, side), CLASS)
-        .withColumn("partner", F.explode("partners"))
-        .selectExpr(*entries.columns, f"if(is_name, {own}, partner) AS row", f"if(is_name, partner, {own}) AS col")
-    )
 
 
-def _planned_classes(entries: DataFrame, side: int) -> DataFrame:
-    """Each class with its `count`, its `start` in the line, and the blocks of the other role that are its `partners`.
-
-    It is stored so that its true size is known: the planner underestimates exploded entries and would broadcast those.
-    """
-    classes = entries.groupBy(CLASS).count().repartition("bucket")
-    classes = classes.withColumn("reach", F.expr(f"floor(2 * usable / level + {SLACK}) - length"))
+def _planned_classes(entries: DataFrame, cutoff: float, side: int) -> DataFrame:
+    """Each class with its `count`, its `start` in the line, and its `partners`: blocks and their `best` similarity."""
+    reach = f"floor(2 * usable / {cutoff}D + {SLACK}) - length"
     # A candidate must be no longer than the name reaches, so those two orders make the sharpest blocks.
-    line = Window.partitionBy("bucket", "is_name").orderBy(F.expr("if(is_name, reach, length)"), *CLASS)
-    classes = classes.withColumn("start", F.sum("count").over(line) - F.col("count"))
+    line = f"PARTITION BY bucket, is_name ORDER BY if(is_name, {reach}, length), length, usable"
+    classes = entries.groupBy(CLASS).count().repartition("bucket")
+    classes = classes.selectExpr("*", f"sum(count) OVER ({line}) - count AS start")
     blocks = (
-        classes.withColumn("block", F.expr(f"explode(sequence(start DIV {side}, (start + count - 1) DIV {side}))"))
-        .groupBy("bucket", F.col("is_name").alias("of_names"), "block")
-        .agg(
-            F.min("length").alias("shortest"),
-            F.max("usable").alias("most_usable"),
-            F.max("reach").alias("farthest"),
-            F.min("level").alias("lowest"),
-        )
+        classes.selectExpr("*", f"explode(sequence(start DIV {side}, (start + count - 1) DIV {side})) AS block")
+        .groupBy("bucket", "is_name", "block")
+        .agg(F.min("length"), F.max("usable"), F.expr(f"max({reach})"))
+        .toDF("bucket", "of_names", "block", "shortest", "most_usable", "farthest")
+    )
+    shared = "least(usable, most_usable)"
+    return (
+        classes.join(blocks.hint("shuffle_hash"), "bucket")
+        .selectExpr("*", f"2 * {shared} / (length + greatest(shortest, {shared})) AS best")
+        .where(f"is_name != of_names AND length <= farthest AND best + {SLACK} >= {cutoff}D")
+        .groupBy(*CLASS, "start", "count")
+        .agg(F.expr("collect_list(struct(block, best)) AS partners"))
     )
-    can_match = f"""is_name != of_names AND length <= farthest
-        AND 2 * least(usable, most_usable) + {SLACK} >= greatest(level, lowest) * (length + shortest)"""
-    partnered = classes.join(blocks.hint("shuffle_hash"), "bucket").where(can_match).groupBy(*CLASS, "start", "count")
-    return materialize(partnered.agg(F.collect_list("block").alias("partners")))

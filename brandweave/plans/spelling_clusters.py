@@ -27,7 +27,7 @@ from brandweave.plans.staging import staged_tables
 from brandweave.schemas import BY_SPELLING, LONG, NO_CLUSTER, TEXT, UNCLUSTERED, record
 from brandweave.sources.tables import Data, read_parquet, read_tables
 from brandweave.sources.text_formats import read_csv, replace_csv
-from brandweave.workspace import materialize, output_folder, run_together
+from brandweave.workspace import materialize, materialize_alone, output_folder, run_together
 
 CLUSTER_SIZE, CUTOFF = 3, 0.6
 STRICT_CLUSTER_SIZE, STRICT_CUTOFF = 10, 0.8
@@ -48,7 +48,7 @@ def spelling_clusters(pool: DataFrame, cluster_size: int, cutoff: float) -> Data
 
 def neighbour_sets(pool: DataFrame, after_id: int, cluster_size: int, cutoff: float) -> DataFrame:
     """Each distinct set of a name and its closest names as (`cluster_id`, `crawled_name`); id -1 for a name in none."""
-    closest = materialize(best_matches(pool, cutoff, cluster_size - 1))
+    closest = materialize_alone(pool.sparkSession, partial(best_matches, pool, cutoff, cluster_size - 1))
     sets = closest.groupBy("name").agg(F.expr("sort_array(array_append(collect_list(candidate), name)) AS names"))
     numbered = number_rows(sets.select("names").distinct(), ["names"], "cluster_id", after_id + 1)
     members = numbered.select("cluster_id", F.explode("names").alias("crawled_name"))

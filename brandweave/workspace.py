@@ -84,6 +84,13 @@ def materialize(
     return table
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that `build` returns, and discard the tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build())
+
+
 def release(*tables: DataFrame) -> None:
     """Delete tables that `materialize` returned and that nothing will read again. Any other frame is left alone."""
     for table in tables:

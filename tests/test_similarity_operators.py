@@ -11,7 +11,7 @@ from brandweave.functions.tokens import rare_first, tokens_of, unranked_tokens
 from brandweave.operators import similarity_join
 from brandweave.operators.claims import claim_clusters
 from brandweave.operators.similarity_join import best_matches, count_similar_pairs, similar_pairs, spanning_links
-from brandweave.operators.tiles import TILE, TILE_SIDE_SETTING, deal_to_tiles
+from brandweave.operators.tiles import TILE, TILE_SIDE_SETTING, Tiling
 from brandweave.workspace import ROWS_PER_TASK_SETTING
 from tests import brute_force
 from tests.brute_force import closest, similarity
@@ -110,8 +110,10 @@ def test_later_passes_and_refills_touch_ever_less(spark, configure, caplog):
 def test_texts_that_their_lengths_keep_apart_share_no_tile(spark):
     texts = spark.range(400).selectExpr("repeat(lpad(id, 4, '0'), if(id < 200, 1, 5)) AS text")
     entries = texts.selectExpr("text", "0L AS bucket", "length(text) AS usable", "0.6D AS level")
-    dealt = deal_to_tiles(entries.selectExpr("*", "explode(array(true, false)) AS is_name"), side=50)
-    tiles = dealt.groupBy(TILE).agg(F.expr("count_if(is_name) * count_if(NOT is_name)"), F.count_distinct("length"))
+    entries = entries.selectExpr("*", "explode(array(true, false)) AS is_name")
+    dealt = Tiling(entries, 0.6, side=50).deal(entries)
+    pairs = F.expr("count_if(is_name) * count_if(NOT is_name)")
+    tiles = dealt.groupBy(TILE).agg(pairs, F.count_distinct(F.length("text")))
     assert rows(tiles.toDF(*TILE, "pairs", "lengths").agg(F.sum("pairs"), F.max("lengths"))) == bag([(2 * 200**2, 1)])
 
 
