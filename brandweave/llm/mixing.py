@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandweave.llm.corpus import BLANK, WORD, identity, once, packed
+from brandweave.llm.corpus import BLANK, WORD, identified, identity, survivors
 from brandweave.llm.splitting_tree import DRAWS, SplittingTree, block_quotas
+from brandweave.session import SHUFFLE_PARTITIONS_SETTING
 from brandweave.workspace import materialize, tasks_for
 
 MAX_SOURCES = 100_000
@@ -38,6 +39,7 @@ class Mixture:
     sources: DataFrame
     layout: DataFrame
     pieces: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
         """One row per input row: `doc_id`, `size`, `source_size`, `target`, `taken` (repeats counted), `source`."""
@@ -51,16 +53,18 @@ class Mixture:
     def render(self) -> DataFrame:
         """The mixed corpus: `doc_id`, `source`, the `text` of a piece and its place, with each shard in order."""
         cuts = self.pieces.groupBy("doc_id", "source_no", "start").agg(F.collect_list(F.struct(*PIECE)).alias("cuts"))
-        texts = once(packed(self.documents.select("doc_id", "text")))
-        spaced_words = F.regexp_extract_all("row.text", F.lit(f"{BLANK}*+{WORD}{BLANK}*+"), 0)
+        everything = self.layout.withColumn("kept", F.lit(True))
+        texts = identified(survivors(self.documents.select("doc_id", "text"), everything))
+        partitions = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
+        spaced_words = F.regexp_extract_all("text", F.lit(f"{BLANK}*+{WORD}{BLANK}*+"), 0)
         cut = "transform(cuts, cut -> struct(cut, array_join(slice(parts, cut.first_word + 1, cut.words), '') AS text))"
         return (
-            texts.join(cuts, "doc_id")
+            texts.join(cuts.hint("shuffle_hash"), "doc_id")
             .select("doc_id", "source_no", "cuts", F.explode(F.array(spaced_words)).alias("parts"))
             .select("doc_id", "source_no", F.inline(F.expr(cut)))
             .join(F.broadcast(self.sources), "source_no")
             .select(F.col("doc_id.id").alias("doc_id"), "source", "text", "cut.*")
-            .repartition("shard")
+            .repartitionById(min(self.shards, max(partitions, MIN_SHARDS)), F.col("shard").cast("int"))
             .sortWithinPartitions("shard", "position", "offset")
         )
 
@@ -105,7 +109,7 @@ def mix_sources(
     tree = SplittingTree(table["source_size"], quotas, block_words, shards, seed)
     tasks = min(shards, max(tasks_for(spark, blocks), spark.sparkContext.defaultParallelism))
     draws = materialize(spark.range(shards, numPartitions=tasks).mapInArrow(tree.draw_shards, DRAWS))
-    return Mixture(documents, sources, layout, _pieces(layout, draws, block_words))
+    return Mixture(documents, sources, layout, _pieces(layout, draws, block_words), shards)
 
 
 def source_names(documents: DataFrame) -> list[str | None]:
