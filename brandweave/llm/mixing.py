@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from brandweave.llm.corpus import BLANK, WORD, identified, identity, survivors
 from brandweave.llm.splitting_tree import DRAWS, SplittingTree, block_quotas
+from brandweave.operators.relational import balanced_join
 from brandweave.session import SHUFFLE_PARTITIONS_SETTING
 from brandweave.workspace import materialize, tasks_for
 
@@ -45,7 +46,7 @@ class Mixture:
         """One row per input row: `doc_id`, `size`, `source_size`, `target`, `taken` (repeats counted), `source`."""
         place = ["source_no", "start", "size"]
         taken = self.pieces.groupBy(place).agg(F.sum("words").alias("taken"))
-        rows = self.layout.join(taken, place, "left").join(F.broadcast(self.sources), "source_no")
+        rows = balanced_join(self.layout, taken, place, "left").join(F.broadcast(self.sources), "source_no")
         return rows.selectExpr(
             "doc_id.id AS doc_id", "size", "source_size", "target", "coalesce(taken, 0L) AS taken", "source"
         )
