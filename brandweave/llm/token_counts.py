@@ -6,7 +6,7 @@ many documents ended before it and where the document that it continues began.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -85,7 +85,10 @@ def _stitched(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _scan(batches, read, separator: int, kind: np.dtype, block_tokens: int) -> Iterator[pa.RecordBatch]:
+def _scan(
+    batches: Iterator[pa.RecordBatch], read: Callable, separator: int, kind: np.dtype, block_tokens: int
+) -> Iterator[pa.RecordBatch]:
+    """Where documents end in each block. A file that stops in mid-document gets one more end, just past it."""
     for batch in batches:
         for file, total, first, content in read(batch, kind.itemsize, block_tokens):
             tokens = np.frombuffer(content, kind, min(block_tokens, total - first))
