@@ -7,6 +7,8 @@ and no documents in give no documents out. A document is recognized by its id an
 null or shared id are still judged by their own text.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from brandweave.llm.decontamination import find_contamination
 from brandweave.llm.exact_dedup import exact_duplicates
 from brandweave.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, THRESHOLD, standard_mixture, standard_quality_model
 from brandweave.llm.simhash import near_duplicates
-from brandweave.workspace import materialize
+from brandweave.workspace import materialize_alone, release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, handing each result on as Parquet in the shared folder."""
+    """Apply all stages to the folder's `documents`, handing each result on as Parquet in the shared folder.
+
+    A stage's result is deleted once the next one is stored, so at most two copies of the corpus exist at a time.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, superseded = materialize_alone(spark, partial(stage, spark, docs, sf_dir)), docs
+        release(superseded)
     return STAGES[-1][1](spark, docs, sf_dir)
