@@ -109,7 +109,8 @@ def test_a_first_run_only_inserts_and_an_empty_run_replaces_it(spark, odd, empty
 
 def test_clustering_from_the_catalog_exports_its_changes(spark, odd, tmp_path):
     merged = rows(catalog_cluster_job(spark, odd, output_dir=str(tmp_path)))
-    assert {path.name for path in tmp_path.iterdir()} == {"dictionary", "brand_pairs", "changes", "merged_clusters"}
+    folders = {"dictionary", "brand_pairs", "changes", "merged_clusters", "unmatched_brands"}
+    assert {path.name for path in tmp_path.iterdir()} == folders
     for kind, subfolder in (("I", "insert"), ("U", "update")):
         exported = rows(read_csv(spark, f"{tmp_path}/changes/{subfolder}", PUBLISHED), "cluster_id", "crawled_name")
         assert exported == bag(row[:2] for row in merged if row[2] == kind) != {}
