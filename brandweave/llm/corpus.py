@@ -53,6 +53,15 @@ def as_lookup(stored: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if stored.count() <= rows_per_task(stored.sparkSession) else "shuffle_hash")
 
 
+def lowest_lots(rows: DataFrame, count: int, limit: int) -> DataFrame:
+    """A reproducible sample: of `count` rows, the `limit` with the least `lot`, which must be a 64-bit hash.
+
+    Lots too high to have a chance are dropped first, or every partition would send `limit` rows to one task.
+    """
+    share = min((1.25 * limit + 100) / max(count, 1), 1)
+    return rows.where(F.col("lot") <= (2 * share - 1) * 2.0**63).orderBy("lot", *rows.columns).limit(limit)
+
+
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of `documents` whose identity is not a `doc_id` of `dropped`."""
     dropped = as_lookup(materialize(dropped.select("doc_id").distinct()))

@@ -4,18 +4,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandweave.llm.corpus import lowest_lots
 from brandweave.operators.relational import union_all
-from brandweave.workspace import materialize
+from brandweave.workspace import materialize, release
 
 CLASSES = (0, 1)
 
 
 @dataclass(frozen=True)
 class Sample:
-    """Texts with labels 0 or 1, and the share of label 1 among all labelled documents, which the sample may not have."""
+    """Texts with labels 0 or 1, and the share of label 1 among all labelled documents."""
 
     texts: pa.Array
     labels: np.ndarray
@@ -36,15 +37,22 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     labels = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(*CLASSES))
     known = materialize(labels.join(documents.select("doc_id"), "doc_id", "left_semi").distinct())
     counts = dict(known.groupBy("label").count().collect())
-    known = known.withColumn("lot", F.xxhash64("doc_id"))
-    chosen = union_all(known.where(F.col("label") == label).orderBy("lot").limit(max_rows // 2) for label in CLASSES)
-
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = texts.groupBy("label", "text").agg(F.min("lot").alias("lot"))
-    size, budget = F.octet_length("text"), max_bytes // 2
-    used = F.sum(size).over(Window.partitionBy("label").orderBy("lot", "text"))
-    sample = texts.where(size <= budget).withColumn("used", used).where(F.col("used") <= budget).toArrow()
-    sample = sample.sort_by([("lot", "ascending"), ("label", "ascending"), ("used", "ascending")])
+    lots = known.withColumn("lot", F.xxhash64("doc_id"))
+    chosen = union_all(
+        lowest_lots(lots.where(F.col("label") == label), counts.get(label, 0), max_rows // 2) for label in CLASSES
+    )
+
+    texts = documents.selectExpr("doc_id", "nvl(text, '') AS text").join(F.broadcast(chosen), "doc_id")
+    texts = materialize(texts.selectExpr("*", "xxhash64(label, text) AS key", "octet_length(text) AS size"))
+    offered = texts.groupBy("key", "label", "size").agg(F.min("lot").alias("lot")).orderBy("lot", "key").take(max_rows)
+    keys, room = [], dict.fromkeys(CLASSES, max_bytes // 2)
+    for key, label, size, _ in offered:
+        if size <= room[label]:
+            keys.append(key)
+            room[label] -= size
+    fitting = documents.sparkSession.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))
+    sample = texts.join(F.broadcast(fitting), "key").select("key", "label", "text").distinct().toArrow().sort_by("key")
+    release(known, texts)
     prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy(), prior)
 
