@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brandweave.llm.corpus import lowest_lots
 from brandweave.workspace import materialize
 
 # A value assigned to a telling name, the password of a URL, or a long token with a digit or an inner capital.
@@ -121,7 +122,8 @@ def train_secret_model(
     as a secret.
     """
     labelled = findings.select(*FINDING, F.col("label").cast("int")).where("label IN (0, 1) AND candidate != ''")
-    sample = materialize(labelled.orderBy(F.xxhash64(*FINDING), "label").limit(max_findings))
+    labelled = materialize(labelled.withColumn("lot", F.xxhash64(*FINDING)))
+    sample = materialize(lowest_lots(labelled, labelled.count(), max_findings))
     if sample.where("label = 0").isEmpty():
         return SecretModel("1D", {}, list(dictionary))
     cues = _cue_weights(sample)
