@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from brandweave.llm.words import Words, spread
+from brandweave.llm.words import Words, chunks, spread
 
 # Two adjacent words of up to this many letters are also read as one.
 FRAGMENT_LETTERS = 3
@@ -37,6 +37,20 @@ class Spans:
         longest = np.where(owners[:-1] == owners[1:], np.maximum(lengths[:-1], lengths[1:]), MAX_LETTERS)
         return single._plus(single._pairs(longest <= FRAGMENT_LETTERS))._plus(single._runs(longest == 1))._in_windows()
 
+    @staticmethod
+    def distinct(texts: pa.Array) -> "Spans":
+        """Each text's different spans, gathered a chunk at a time so that little memory is needed."""
+        vocabularies, codes, owners = [pa.array([], pa.string())], [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+        for chunk in chunks(texts):
+            spans = Spans.of(texts[chunk])
+            pairs = pc.unique(spans.owners.astype(np.int64) << 32 | spans.codes).to_numpy()
+            codes.append(pairs.astype(np.int32) + sum(map(len, vocabularies)))
+            owners.append((pairs >> 32).astype(np.int32) + chunk.start)
+            vocabularies.append(spans.vocabulary)
+        merged = pa.concat_arrays(vocabularies).dictionary_encode()
+        codes = merged.indices.to_numpy()[np.concatenate(codes)]
+        return Spans(merged.dictionary, codes, np.concatenate(owners), len(texts))
+
     def highest(self, scores: np.ndarray, default: float) -> np.ndarray:
         """For each text, the highest of the scores of its spans, but at least `default`."""
         best = np.full(self.texts, default, scores.dtype)

@@ -76,11 +76,11 @@ def train_toxicity_model(
 
 def labelled_sentences(texts: pa.Array, labels: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All sentences of the clean texts, and those of the toxic texts that hold a witness. The rest say nothing."""
-    spans = Spans.of(texts)
+    spans = Spans.distinct(texts)
     witnesses = spans.vocabulary.take(_witnesses(spans, labels)[0])
     lists = pc.split_pattern_regex(texts, SENTENCE_END)
     sentences, inherited = lists.flatten(), labels[pc.list_parent_indices(lists).to_numpy()]
-    suspects = Spans.of(sentences.filter(inherited == 1))
+    suspects = Spans.distinct(sentences.filter(inherited == 1))
     is_witness = pc.is_in(suspects.vocabulary, witnesses).to_numpy(zero_copy_only=False)
     telling = inherited == 0
     telling[inherited == 1] = suspects.highest(is_witness, False)
@@ -94,7 +94,7 @@ def fit_sentences(
 
     Witnesses are also shown with a letter inserted, which keeps the boundary at a distance from the plain spelling.
     """
-    random, spans = np.random.default_rng(seed), Spans.of(sentences)
+    random, spans = np.random.default_rng(seed), Spans.distinct(sentences)
     witnesses, support = _witnesses(spans, labels)
     clean = spans.vocabulary.take(np.setdiff1d(spans.codes[labels[spans.owners] == 0], witnesses))
     if not len(witnesses) or not len(clean):
@@ -134,16 +134,15 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple
 
 
 def _witnesses(spans: Spans, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The spans that explain the toxic texts, most frequent first, and each one's chance of making a text toxic.
+    """The distinct spans that explain the toxic texts, most frequent first, with their chances of doing so.
 
     The chances are those of a noisy-or model, fitted by expectation-maximization. A span that only ever accompanies
     real insults, as the rare words of a much-copied toxic text do, never gains a chance. Each span keeps the highest
     that it reaches, because insults that tend to occur together would in the end explain each other away.
     """
-    size = max(len(spans.vocabulary), 1)
-    owners, codes = np.divmod(pc.unique(spans.owners.astype(np.int64) * size + spans.codes).to_numpy(), size)
-    texts_with = np.bincount(codes, minlength=size)
-    owners, codes = owners[labels[owners] == 1], codes[labels[owners] == 1]
+    size, in_toxic = len(spans.vocabulary), (labels == 1)[spans.owners]
+    texts_with = np.bincount(spans.codes, minlength=size)
+    owners, codes = spans.owners[in_toxic], spans.codes[in_toxic]
     peaks = chances = np.full(size, 1e-3)
     for _ in range(WITNESS_STEPS):
         toxic = -np.expm1(np.bincount(owners, np.log1p(-chances[codes]), spans.texts) - UNEXPLAINED)
