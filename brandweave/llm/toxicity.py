@@ -25,9 +25,10 @@ SENTENCE_END = r"[.!?]\s+|\n"
 SCORING_CHUNK_BYTES = 4 << 20
 # The margin of a text without any span, and how steeply margins turn into scores.
 LOWEST_MARGIN, STEEPNESS = -3.0, 3.0
-ROUNDS, HARD_SPANS_PER_ROUND, NEWTON_STEPS = 4, 750, 12
+LANDMARK_ROUNDS, MAX_ROUNDS, SPANS_PER_ROUND, SAFE_MARGIN = 2, 10, 1500, -0.5
+NEWTON_STEPS = 12
 DISGUISES, DISGUISE_WEIGHT = 10, 0.5
-WITNESS_STEPS, UNEXPLAINED, MIN_CHANCE, MAX_WITNESSES = 40, 0.01, 0.25, 2000
+WITNESS_STEPS, UNEXPLAINED, MIN_CHANCE, MIN_PURITY, MAX_WITNESSES = 40, 0.01, 0.25, 0.88, 2000
 
 
 @dataclass(frozen=True)
@@ -90,8 +91,9 @@ def labelled_sentences(texts: pa.Array, labels: np.ndarray) -> tuple[pa.Array, n
 def fit_sentences(
     sentences: pa.Array, labels: np.ndarray, landmarks: int = 640, cost: float = 10.0, seed: int = 0
 ) -> ToxicityModel:
-    """Fit the machine, each round adding the clean spans that it finds most toxic as examples and landmarks.
+    """Fit the machine, adding the clean spans that it finds most toxic as examples until all others are safely clean.
 
+    The landmarks are the witnesses and some clean examples; they are fixed after the first rounds, so the fit settles.
     Witnesses are also shown with a letter inserted, which keeps the boundary at a distance from the plain spelling.
     """
     random, spans = np.random.default_rng(seed), Spans.distinct(sentences)
@@ -102,15 +104,23 @@ def fit_sentences(
     insults = spans.vocabulary.take(witnesses)
     toxic = pa.concat_arrays([insults, _disguised(insults, random)])
     toxic_weights = np.concatenate([support, np.repeat(support * DISGUISE_WEIGHT, DISGUISES)])
-    hard = random.permutation(len(clean))[:HARD_SPANS_PER_ROUND]
-    for _ in range(ROUNDS):
-        basis = Landmarks.of(pa.concat_arrays([insults[: landmarks // 2], clean.take(hard)])[:landmarks])
-        features = basis.features(pa.concat_arrays([toxic, clean.take(hard)]))
-        signs = np.repeat([1, -1], [len(toxic), len(hard)])
-        weights, bias = fit_svm(features, signs, cost * np.append(toxic_weights, np.ones(len(hard))))
+    examples = marks = random.permutation(len(clean))[:SPANS_PER_ROUND]
+    for done in range(MAX_ROUNDS):
+        if done < LANDMARK_ROUNDS:
+            basis = Landmarks.of(pa.concat_arrays([insults[: landmarks // 2], clean.take(marks)])[:landmarks])
+            features = basis.features(toxic)
+        if len(added := examples[len(features) - len(toxic) :]):
+            features = np.vstack([features, basis.features(clean.take(added))])
+        signs = np.repeat([1, -1], [len(toxic), len(examples)])
+        weights, bias = fit_svm(features, signs, cost * np.append(toxic_weights, np.ones(len(examples))))
         model = ToxicityModel(bias, basis.folded(weights))
-        ranked = np.argsort(-linear_scores(clean, model.table), kind="stable")
-        hard = ranked[np.isin(ranked, hard) | (np.arange(len(ranked)) < HARD_SPANS_PER_ROUND)]
+        margins = linear_scores(clean, model.table) + bias
+        inside = np.argsort(-margins, kind="stable")[: np.count_nonzero(margins > -1)]
+        overlooked = inside[~np.isin(inside, examples)][:SPANS_PER_ROUND]
+        if done + 1 >= LANDMARK_ROUNDS and (margins[overlooked] < SAFE_MARGIN).all():
+            break
+        examples = np.append(examples, overlooked)
+        marks = random.permutation(examples)
     return model
 
 
@@ -137,19 +147,20 @@ def _witnesses(spans: Spans, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The distinct spans that explain the toxic texts, most frequent first, with their chances of doing so.
 
     The chances are those of a noisy-or model, fitted by expectation-maximization. A span that only ever accompanies
-    real insults, as the rare words of a much-copied toxic text do, never gains a chance. Each span keeps the highest
-    that it reaches, because insults that tend to occur together would in the end explain each other away.
+    real insults, as the rare words of a much-copied toxic text do, is explained away. Insults that tend to occur
+    together would in the end do that to each other, so a span seen often and only in toxic texts keeps its peak.
     """
     size, in_toxic = len(spans.vocabulary), (labels == 1)[spans.owners]
     texts_with = np.bincount(spans.codes, minlength=size)
     owners, codes = spans.owners[in_toxic], spans.codes[in_toxic]
+    purity = np.bincount(codes, minlength=size) / (texts_with + 1)
     peaks = chances = np.full(size, 1e-3)
     for _ in range(WITNESS_STEPS):
         toxic = -np.expm1(np.bincount(owners, np.log1p(-chances[codes]), spans.texts) - UNEXPLAINED)
         chances = np.bincount(codes, chances[codes] / toxic[owners], size) / (texts_with + 1)
         running, peaks = chances[codes] > 1e-6, np.maximum(peaks, chances)
         owners, codes = owners[running], codes[running]
-    found = np.flatnonzero(peaks >= MIN_CHANCE)
+    found = np.flatnonzero((chances >= MIN_CHANCE) | (peaks >= MIN_CHANCE) & (purity >= MIN_PURITY))
     found = found[np.argsort(-texts_with[found], kind="stable")][:MAX_WITNESSES]
     return found, peaks[found]
 

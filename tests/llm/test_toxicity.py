@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from brandweave.llm.queries import toxicity_scores
 from brandweave.llm.spans import Spans
 from brandweave.llm.string_kernel import DECAY, Landmarks, linear_scores
-from brandweave.llm.toxicity import fit_svm, labelled_sentences, train_toxicity_model
+from brandweave.llm.toxicity import fit_sentences, fit_svm, labelled_sentences, train_toxicity_model
 from tests.llm.corpora import cluttered, prose
 from tests.support import frame, records, rows
 
@@ -61,6 +61,15 @@ def test_only_the_insulting_sentences_of_a_toxic_text_are_labelled_toxic():
     assert labels.tolist() == [int("idiot" in text) for text in sentences.to_pylist()] and labels.sum() == 30
 
 
+def test_the_fit_goes_on_until_a_large_clean_vocabulary_is_on_the_clean_side():
+    draw = random.Random(2)
+    insults = ["".join(draw.choices("aeiourstnlkm", k=10)) for _ in range(100)]
+    sentences = [f"{prose(at, 12)} {insults[at % 100] if at < 1000 else ''}" for at in range(9000)]
+    labels = (np.arange(9000) < 1000).astype(int)
+    wrong = (fit_sentences(pa.array(sentences), labels).margins(pa.array(sentences)) >= 0) != labels
+    assert wrong.sum() <= 9
+
+
 def test_disguised_insults_are_caught_anywhere_and_odd_rows_are_scored(spark):
     draw = random.Random(1)
     words = [draw.choice(LOOK_ALIKES if at % 4 else INSULTS) for at in range(800)]
