@@ -3,6 +3,9 @@
 Both sides are reduced to templates and joined on the hashes of their windows. Windows that line up form an alignment,
 whose slots must be filled consistently: a value that recurs in the item must recur in the document, and different
 names must stay different. A Bloom filter of bounded size keeps windows that cannot match out of the join.
+
+All that a document has in common with the benchmark is its quote. Each distinct quote is aligned once, so a passage
+that many documents and many items share does not pair them all.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,20 +53,21 @@ def find_contamination(
     if not 1 <= min_item_tokens <= window:
         raise ValueError("min_item_tokens must be from 1 to window")
     items = _item_windows(benchmark, window, min_item_tokens)
-    known = measure(items, windows=F.count("*"), widths=F.collect_set(F.size("kinds")))
+    known = measure(items, windows=F.count("*"), widths=F.collect_set(F.size("kinds")), longest=F.max("tokens"))
     sieve = _bloom_filter(items, known.windows)
     texts = documents.select(F.struct("doc_id").alias("document"), F.xxhash64("text").alias("version"), "text")
-    candidates = _windows(texts, known.widths, sieve).selectExpr(
-        "document", "version", "key", "position AS found_at", "values AS found"
-    )
-    covers = _covers(balanced_join(candidates, items, "key"), slot_tolerance)
+    hits = balanced_join(_windows(texts, known.widths, sieve), items.select("key").distinct(), "key", "left_semi")
+    quotes = materialize(_quotes(hits, known.longest or 0))
+    covers = _covers(balanced_join(quotes.drop("document").distinct(), items, "key"), slot_tolerance)
 
     leaks = covers.where((F.col("matched_tokens") >= enough_tokens) | (F.col("coverage") >= enough_share))
     evidence = ["item_id", "reparameterised", "matched_tokens", "coverage"]
-    worst = leaks.groupBy("document").agg(
+    verdicts = leaks.groupBy("quote").agg(
         F.count_distinct("item").alias("items"),
         F.min(F.struct(-F.col("coverage"), -F.col("matched_tokens"), *evidence)).alias("best"),
     )
+    judged = balanced_join(quotes.select("document", "quote").distinct(), verdicts, "quote")
+    worst = judged.groupBy("document").agg(F.max("items").alias("items"), F.min("best").alias("best"))
     return balanced_join(texts.select("document"), worst, "document", "left").selectExpr(
         "document.doc_id",
         "best IS NOT NULL AS contaminated",
@@ -102,9 +106,28 @@ def _bloom_filter(items: DataFrame, windows: int) -> np.ndarray:
     return sieve
 
 
+def _quotes(hits: DataFrame, longest_item: int) -> DataFrame:
+    """Each document's matching windows, with a 128-bit hash of them all as `quote`.
+
+    Only the gaps between the windows count, not where they stand. No alignment spans a gap as long as the longest
+    item, so all such gaps are alike.
+    """
+    text = Window.partitionBy("document", "version")
+    so_far = text.orderBy("position")
+    gap = F.least(F.col("position") - F.lag("position").over(so_far), F.lit(longest_item))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "key", "found_at", "found")).over(text) for half in range(2))
+    return (
+        hits.selectExpr("document", "version", "key", "position", "values AS found")
+        .distinct()
+        .withColumn("gap", gap)
+        .withColumn("found_at", F.sum("gap").over(so_far))
+        .select("document", F.array(*halves).alias("quote"), "key", "found_at", "found")
+    )
+
+
 def _covers(matches: DataFrame, slot_tolerance: float) -> DataFrame:
-    """How many tokens of each item each document covers. No group is larger than one item times one document."""
-    pair = ["document", "version", "item_id", "item", "reading", "tokens"]
+    """How many tokens of each item each quote covers. No group is larger than one item times one document."""
+    pair = ["quote", "item_id", "item", "reading", "tokens"]
     tokens = matches.select(
         *pair,
         "position",

@@ -52,6 +52,25 @@ def test_null_ids_and_repeated_rows(spark):
     assert rows(result, "doc_id", "contaminated") == bag([(None, True), *[(1, True), (2, False)] * 2])
 
 
+def test_a_passage_that_documents_and_items_share_is_aligned_once_per_item(spark, monkeypatch):
+    aligned, covers = [], decontamination._covers
+    monkeypatch.setattr(decontamination, "_covers", lambda *given: aligned.append(given[0]) or covers(*given))
+    preamble = prose(999, 14)
+    items = [f"{preamble} item{'x' * at} {prose(1000 + at, 15)}" for at in range(200)]
+    texts = [f"{prose(at, at % 40)} {preamble} gap {prose(at, 30 + at)} {preamble} end" for at in range(300)]
+    documents = cluttered(spark, enumerate([items[7], *texts]))
+    result = find_contamination(documents, cluttered(spark, enumerate(items), "item_id long, text string"))
+    expected = [(0, 200, 7, 30), *((at, 200, 0, 14) for at in range(1, 301))]
+    assert rows(result, "doc_id", "items", "item_id", "matched_tokens") == bag(expected)
+    assert aligned[0].select("quote", "item").distinct().count() == 2 * 200
+
+
+def test_quotes_with_equal_windows_at_other_distances_are_judged_apart(spark):
+    opening, closing = "Carol walks 8 km to meet Dan and", "how far does Erin walk in 2 days"
+    texts = [f"{opening} {'filler ' * count} {closing}" for count in (6, 7, 100)]
+    assert judged(spark, texts, "matched_tokens") == [(0,), (16,), (16,)]
+
+
 def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, on_all_tables):
     def runs(text):
         words = re.findall(r"\w+", (text or "").lower())
