@@ -2,7 +2,8 @@
 
 A deliberately generous pattern proposes candidates. A random forest, trained on findings that people have labelled,
 then removes the false positives: digests, identifiers, numbers and placeholders. The trained forest is one SQL
-expression, so scanning needs neither Python nor a model object on the executors.
+expression, so scanning needs neither Python nor a model object on the executors. It needs no shuffle either, which
+would leave the credentials on their disks.
 """
 
 import json
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandweave.llm.corpus import lowest_lots
@@ -29,6 +30,8 @@ CANDIDATE = rf"(?<![\w+/-])(?:{ASSIGNED_VALUE}|{URL_PASSWORD}|{LONG_TOKEN})"
 CONTEXT_CHARACTERS, NEIGHBOURS = 48, 3
 FINDING = ["path", "before", "candidate", "after"]
 CUE_WORDS, MIN_CUE_FINDINGS = 256, 5
+# Arrays have no running sum. Cutting a text's n candidates into ever shorter runs locates them in about n^(4/3) steps.
+RUN_EXPONENTS = (2 / 3, 1 / 2, 0)
 
 # Common words of English and of source code. Random keys contain few of them; names and placeholders consist of them.
 DICTIONARY = """
@@ -84,28 +87,25 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     found = documents.where(F.col("text").rlike(CANDIDATE)).select(
         "doc_id",
         "path",
-        F.xxhash64("text").alias("version"),
         F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("candidates"),
         F.split("text", CANDIDATE).alias("gaps"),
     )
-    parts = F.arrays_zip("gaps", "candidates", F.slice("gaps", 2, F.size("candidates")).alias("next_gaps"))
-    findings = (
-        found.select("doc_id", "path", "version", F.posexplode(parts).alias("index", "part"))
-        .where("part.candidates IS NOT NULL")
-        .withColumns(
-            {
-                "before": F.right("part.gaps", F.lit(CONTEXT_CHARACTERS)),
-                "candidate": F.col("part.candidates"),
-                "after": F.left("part.next_gaps", F.lit(CONTEXT_CHARACTERS)),
-                "advance": F.length("part.gaps") + F.length("part.candidates"),
-            }
+
+    def described(part: Column) -> Column:
+        return F.struct(
+            F.right(part["before"], F.lit(CONTEXT_CHARACTERS)).alias("before"),
+            part["candidates"].alias("candidate"),
+            F.left(part["after"], F.lit(CONTEXT_CHARACTERS)).alias("after"),
+            (F.length(part["before"]) + F.length(part["candidates"])).alias("advance"),
         )
-        .drop("part")
-    )
-    # Copies of a row fall into one window, where they count every advance once per copy.
-    so_far = Window.partitionBy("doc_id", "version").orderBy("index")
-    end = F.sum("advance").over(so_far) / F.count("*").over(so_far.rangeBetween(0, 0))
-    return findings.select("doc_id", (end.cast("long") - F.length("candidate")).alias("start"), *FINDING)
+
+    before, after = (F.slice("gaps", first, F.size("candidates")) for first in (1, 2))
+    parts = F.transform(F.arrays_zip(before.alias("before"), "candidates", after.alias("after")), described)
+    runs = found.select("doc_id", "path", F.lit(0).cast("long").alias("offset"), parts.alias("parts"))
+    for exponent in RUN_EXPONENTS:
+        runs = runs.select("doc_id", "path", F.inline(_shorter_runs(exponent)))
+    findings = runs.select("doc_id", "path", "offset", F.inline("parts"))
+    return findings.selectExpr("doc_id", "offset + advance - length(candidate) AS start", *FINDING)
 
 
 def train_secret_model(
@@ -137,6 +137,17 @@ def train_secret_model(
     return SecretModel(f"({' + '.join(votes)}) / {len(votes)}", cues, list(dictionary))
 
 
+def _shorter_runs(exponent: float) -> Column:
+    """Cut a run of n `parts` into runs of n ** `exponent`, each with the `offset` in the text at which it begins."""
+    length = F.ceil(F.pow(F.size("parts"), exponent)).cast("int")
+
+    def run(skipped: Column) -> Column:
+        offset = F.aggregate(F.slice("parts", 1, skipped), "offset", lambda total, part: total + part["advance"])
+        return F.struct(offset.alias("offset"), F.slice("parts", skipped + 1, length).alias("parts"))
+
+    return F.transform(F.sequence(F.lit(0), F.size("parts") - 1, length), run)
+
+
 def _features(cues: Mapping[str, float], dictionary: Sequence[str]) -> dict[str, Column]:
     candidate = F.coalesce("candidate", F.lit(""))
     known_words = "|".join(re.escape(word.lower()) for word in sorted(dictionary, key=len, reverse=True))

@@ -66,3 +66,14 @@ def test_odd_rows_and_long_texts(spark, model):
 def test_without_findings_to_learn_from_nothing_is_removed(spark):
     model = train_secret_model(frame(spark, [], FINDINGS))
     assert rows(scan_secrets(cluttered(spark, [(1, "a", KEY)], DOCUMENTS), model), "is_secret") == bag([(True,)])
+
+
+def test_any_number_of_candidates_and_copies_is_located_without_a_shuffle(spark, capsys):
+    # The values are made up for the test.
+    texts = ["".join(f"{at:016d} {'é😀' * (at % 5)} " for at in range(count)) for count in (*range(30), 20_000)]
+    documents = [*enumerate(texts), *[(None, texts[3])] * 50]
+    found = find_candidates(cluttered(spark, [(number, None, text) for number, text in documents], DOCUMENTS))
+    expected = [(number, match.start(), match[0]) for number, text in documents for match in re.finditer(r"\d+", text)]
+    assert rows(found, "doc_id", "start", "candidate") == bag(expected)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
