@@ -1,12 +1,16 @@
 """Which elements of a page are shown, and whether as blocks: browser defaults, style sheets and inline styles.
 
-Style sheets count with their unconditional rules for simple selectors (`tag`, `.class`, `#id`, `tag.class`, `tag#id`).
-Any other rule is passed over, so that in doubt text is kept.
+Declarations compete by importance, specificity and order. A rule that may or may not apply, because of its selector or
+a media query, can reveal an element but never hide one, so that in doubt text is kept.
 """
 
+import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
+from typing import NamedTuple
 
+from brandweave.llm.html_selectors import matches, parse_selector
 from brandweave.llm.html_tree import STRUCTURE, Element
 
 # Elements whose content a browser does not show. Scripts are not run here, so `noscript` is shown.
@@ -14,19 +18,42 @@ UNRENDERED = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes rp script style template title video".split()
 )
 PREFORMATTED = frozenset("listing pre textarea xmp".split())
+HIDING = frozenset(["none", "hidden", "collapse"])
+INLINE_SPECIFICITY = (math.inf,)
 
 COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)")
+DECLARATION = re.compile(
+    r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]++)[^;!]*+(!\s*+important)?"
+)
 RULE_PART = re.compile(r"([^{}]*+)([{}]|\Z)")
+ARGUMENTS = re.compile(r"\([^()]*+\)")
+# The heads of the groups of rules that apply on every screen, and of those that may apply on some.
+ALWAYS = re.compile(r"@layer\b.*|@media\s++(?:only\s++)?(?:all|screen)", re.DOTALL)
+SOMETIMES = re.compile(r"@(?:supports|container|media(?!\s++(?:only\s++)?(?:print|speech)\b[^,]*+\Z))")
+
+
+class Declaration(NamedTuple):
+    """Of two for one property, the greater wins."""
+
+    important: bool
+    specificity: tuple
+    order: tuple[int, int]
+    name: str
+    value: str
 
 
 class Styles:
-    def __init__(self, sheets: list[str]):
-        self.rules: dict[str, list[tuple[int, dict[str, str]]]] = defaultdict(list)
-        for number, (selectors, body) in enumerate(rule for sheet in sheets for rule in _top_level_rules(sheet)):
-            if declared := _declarations(body):
-                for selector in selectors.split(","):
-                    self.rules[selector.strip()].append((number, declared))
+    def __init__(self, root: Element, sheets: list[str]):
+        rules = {}
+        for number, (selectors, body, certain) in enumerate(rule for sheet in sheets for rule in _rules(sheet)):
+            for selector in filter(None, map(parse_selector, ARGUMENTS.sub("", selectors).split(","))):
+                declared = _declarations(body, selector.specificity, number)
+                may_hide = certain and selector.certain
+                rules[selector.step] = [item for item in declared if may_hide or item.value not in HIDING]
+        self.declared: dict[Element, list[Declaration]] = defaultdict(list)
+        for element, steps in matches(root, rules) if rules else ():
+            for step in steps & rules.keys():
+                self.declared[element] += rules[step]
 
     def of(self, element: Element) -> dict[str, str]:
         """The properties set on the element itself. There is always a `display`."""
@@ -40,34 +67,31 @@ class Styles:
             style["white-space"] = "pre"
         if "align" in attributes:
             style["text-align"] = attributes["align"].lower()
-        if self.rules:
-            for selectors in _selectors_by_specificity(element):
-                found = (rule for selector in selectors for rule in self.rules.get(selector, ()))
-                for _, declared in sorted(found, key=lambda rule: rule[0]):
-                    style.update(declared)
+        declared = self.declared.get(element, [])
         if "style" in attributes:
-            style.update(_declarations(attributes["style"]))
+            declared = declared + _declarations(attributes["style"], INLINE_SPECIFICITY, 0)
+        for declaration in sorted(declared):
+            style[declaration.name] = declaration.value
         return style
 
 
-def _selectors_by_specificity(element: Element) -> list[list[str]]:
-    classes = [f".{name}" for name in element.attributes.get("class", "").split()]
-    ids = [f"#{element.attributes['id']}"] if "id" in element.attributes else []
-    tag = element.tag
-    return [[tag], classes, [tag + name for name in classes], ids, [tag + name for name in ids]]
-
-
-def _declarations(body: str) -> dict[str, str]:
-    return dict(DECLARATION.findall(body.lower()))
+def _declarations(body: str, specificity: tuple, rule: int) -> list[Declaration]:
+    return [
+        Declaration(bool(important), specificity, (rule, place), name, value)
+        for place, (name, value, important) in enumerate(DECLARATION.findall(body.lower()))
+    ]
 
 
-def _top_level_rules(sheet: str) -> list[tuple[str, str]]:
-    rules, heads = [], []
+def _rules(sheet: str) -> Iterator[tuple[str, str, bool]]:
+    """The selectors and body of each rule that could matter on a screen, and whether it holds on every screen."""
+    blocks = [("", True, True)]
     for text, brace in RULE_PART.findall(COMMENT.sub("", sheet)):
+        head, possible, certain = blocks[-1]
         if brace == "{":
-            heads.append(text.rpartition(";")[2])
-        elif heads:
-            selectors = heads.pop()
-            if not heads:
-                rules.append((selectors, text))
-    return rules
+            always = len(blocks) == 1 or bool(ALWAYS.fullmatch(head))
+            sometimes = always or bool(SOMETIMES.match(head))
+            blocks.append((text.rpartition(";")[2].strip(), possible and sometimes, certain and always))
+        elif len(blocks) > 1:
+            blocks.pop()
+            if possible and DECLARATION.search(text.lower()):
+                yield head, text, certain

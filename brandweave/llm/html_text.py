@@ -41,10 +41,13 @@ def visible_text(html: Column) -> Column:
 
 
 def render(html: str) -> str:
-    """The text of one page. Each step yields the steps within it, so that nesting costs no recursion."""
+    """The text of one page. Each step yields the steps within it, so that nesting costs no recursion.
+
+    The body itself always shows: pages hide it only until a script has run.
+    """
     root, sheets = parse(html.removeprefix("\ufeff"))
-    page = _Place(Flow(), Styles(sheets))
-    steps = [_content(root, root.children, page)]
+    page, (body,) = _Place(Flow(), Styles(root, sheets)), root.children
+    steps = [_content(body, body.children, page)]
     while steps:
         if (inner := next(steps[-1], None)) is None:
             steps.pop()

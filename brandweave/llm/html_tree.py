@@ -35,8 +35,8 @@ BLOCKS = HEADINGS.union(
 )
 STRUCTURE = BLOCKS | TABLE_PARTS
 
-# Head and body need no elements: whatever belongs in a head is invisible wherever it stands.
-SKIPPED = frozenset("html head body colgroup".split())
+# A head needs no element: whatever belongs in it is invisible wherever it stands.
+SKIPPED = frozenset(["head", "colgroup"])
 # No tag closes anything beyond an open one of these.
 SCOPE = frozenset("button caption object table td template th".split())
 # What a start tag closes, and beyond what it does not look.
@@ -66,8 +66,9 @@ class Element:
 
 
 def parse(html: str) -> tuple[Element, list[str]]:
-    """A page's root element, and the text of its style sheets."""
+    """A page's root element, whose only child is the body, and the text of its style sheets."""
     builder, sheets, position = _TreeBuilder(), [], 0
+    outermost = {"html": Element("html", children=[builder.stack[0]]), "body": builder.stack[0]}
     html = OVERLONG_REFERENCE.sub("\ufffd", html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     while markup := MARKUP.search(html, position):
         builder.text(unescape(html[position : markup.start()]))
@@ -78,6 +79,10 @@ def parse(html: str) -> tuple[Element, list[str]]:
             builder.end(tag)
             continue
         attributes = _attributes(markup["attributes"])
+        if tag in outermost:
+            for name, value in attributes.items():
+                outermost[tag].attributes.setdefault(name, value)
+            continue
         builder.start(tag, attributes)
         if markup["attributes"].endswith("/") and tag not in VOID and builder.depth_of(FOREIGN):
             builder.end(tag)
@@ -85,10 +90,10 @@ def parse(html: str) -> tuple[Element, list[str]]:
             stop = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, position).start()
             content, position = html[position:stop], stop
             builder.text(unescape(content) if tag in ESCAPABLE_TEXT else content)
-            if tag == "style" and attributes.get("media", "all").lower() in ("", "all", "screen"):
-                sheets.append(content)
+            if tag == "style":
+                sheets.append(f"@media {attributes.get('media', '').lower().strip() or 'all'} {{{content}}}")
     builder.text(unescape(html[position:]))
-    return builder.stack[0], sheets
+    return outermost["html"], sheets
 
 
 class _TreeBuilder:

@@ -28,6 +28,27 @@ PAGES = {
         "<p class='y x'>a<p class=x id=k>b<i>c</i><b>d</b>",
         "bd",
     ),
+    "compound selectors": ("<style>.t.on{display:block}.t{display:none}</style><p class=t>a<p class='on t'>b", "b"),
+    "descendants and children": (
+        "<style>nav i,div>b{display:none}</style><nav><u><i>a</i></u></nav><div><b>b</b><i><b>c</b></i></div>",
+        "c",
+    ),
+    "classes of the root": (
+        "<html class=plain><style>body,p{display:none} .plain body>p{display:block}</style><p>a</p><div><p>b</div>",
+        "a",
+    ),
+    "attribute selectors": ("<style>[x],[y='1']{display:none}</style><p x>a<p y=1>b<p y=2>c", "c"),
+    "important": ("<style>p{display:block !important}#k{display:none}</style><p id=k style=display:none>a", "a"),
+    "doubtful rules only reveal": (
+        "<style>b,i{display:none} @media (min-width:9em){b{display:inline}u{display:none}} i:not(a,b){display:inline}"
+        "b~u,u:empty{display:none}</style><b>a</b><i>b</i><u>c</u>",
+        "abc",
+    ),
+    "rules for other states and media": (
+        "<style>@media screen{p{display:none}} p:hover,p::after{display:block}</style>"
+        "<style media=print>p{display:block}</style>a<p>b",
+        "a",
+    ),
     "details": ("<details><summary>a</summary>b</details><details open><summary>c</summary>d</details>", "a\nc\nd"),
     "svg": ("<svg><title>a</title><style/><text>b</text></svg>c", "bc"),
     "preformatted": ("a<pre>\n b  c\n\n<b> d</b></pre>e", "a\n\n b  c\n\n d\n\ne"),
@@ -67,6 +88,15 @@ def test_huge_and_deep_pages_stay_in_proportion(unit):
     assert 0 < len(render(html)) < 10 * len(html)
 
 
+@given(st.lists(st.sampled_from([*"{}[]()>+~*.#:,;='\\ ", "p", "@media", "display:block", "!important"]), max_size=30))
+def test_no_broken_style_sheet_loses_text(parts):
+    assert render(f"<style>{''.join(parts)}</style><p>a") == "a"
+
+
+def test_selectors_reach_into_deep_pages():
+    assert render(f"<style>nav div b{{display:none}}</style><nav>{'<div><b>x</b>' * 20_000}y") == "y"
+
+
 def test_odd_rows_pass_through(spark):
     schema = "page_id long, url string, html string"
     pages = cluttered(spark, [(None, None, None), (1, "u", ""), *[(2, "v", "<p>a")] * 2], schema)
