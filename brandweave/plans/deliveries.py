@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandweave.entities.dictionary import dictionary_names
-from brandweave.entities.matches import attach_to_sides, flag_known_sides
-from brandweave.entities.products import of_stores
+from brandweave.entities.matches import attach_to_sides
 from brandweave.functions.keys import sku_uuid
 from brandweave.functions.text import plain_decimal, unquoted
 from brandweave.operators.relational import balanced_join
@@ -50,20 +49,31 @@ def delta_loss_funnel(spark: SparkSession, data: Data) -> DataFrame:
     deliveries, products, priorities, crawled_brands = read_tables(
         spark, data, "match_deltas", "product_dim", "store_priorities", "crawled_brands"
     )
-    in_scope = (
-        of_stores(products, "source", priorities)
-        .groupBy(F.col("product_segment").alias("segment"), F.col("uuid_n").alias("sku_uuid"))
-        .agg(unquoted(F.min("brand")).alias("brand"), F.lit(True).alias("in_scope"))
-    )
-    names = dictionary_names(crawled_brands).selectExpr("crawled_name AS brand", "true AS in_dictionary")
-    pairs = flag_known_sides(deliveries.select("segment", *PAIR).distinct(), products.select("uuid_n"), "sku_uuid")
-    traced = attach_to_sides(pairs, balanced_join(in_scope, names, "brand", "left"), "sku_uuid", "left", ["segment"])
+    listings = _listings_by_product(products, priorities, dictionary_names(crawled_brands))
+    traced = attach_to_sides(deliveries.select("segment", *PAIR).distinct(), listings, "sku_uuid", "left")
+    traced = traced.withColumns({side: F.try_element_at(f"listings_{side}", "segment") for side in "ab"})
     outcome = F.expr(
-        """CASE WHEN NOT (known_a AND known_b) THEN 'unknown_product'
-                WHEN in_scope_a IS NULL OR in_scope_b IS NULL THEN 'out_of_scope'
-                WHEN brand_a IS NULL OR brand_b IS NULL THEN 'no_brand'
-                WHEN in_dictionary_a IS NULL OR in_dictionary_b IS NULL THEN 'not_in_dictionary'
-                WHEN brand_a = brand_b THEN 'same_brand'
+        """CASE WHEN listings_a IS NULL OR listings_b IS NULL THEN 'unknown_product'
+                WHEN a IS NULL OR b IS NULL THEN 'out_of_scope'
+                WHEN a.brand IS NULL OR b.brand IS NULL THEN 'no_brand'
+                WHEN a.in_dictionary IS NULL OR b.in_dictionary IS NULL THEN 'not_in_dictionary'
+                WHEN a.brand = b.brand THEN 'same_brand'
                 ELSE 'edge' END"""
     )
     return traced.groupBy("segment", outcome.alias("outcome")).agg(F.count("*").alias("pairs"))
+
+
+def _listings_by_product(products: DataFrame, priorities: DataFrame, names: DataFrame) -> DataFrame:
+    """Each `sku_uuid` with its `listings`: its `brand` and `in_dictionary` for each segment in which it is in scope.
+
+    This one row answers every step of the funnel, so the matches are shuffled only once for each side.
+    """
+    stores = priorities.selectExpr("store AS source", "true AS in_scope").distinct()
+    brands = (
+        balanced_join(products.where("uuid_n IS NOT NULL"), stores, "source", "left")
+        .groupBy(F.col("uuid_n").alias("sku_uuid"), F.expr("if(in_scope, product_segment, NULL) AS segment"))
+        .agg(unquoted(F.min("brand")).alias("brand"))
+    )
+    checked = balanced_join(brands, names.selectExpr("crawled_name AS brand", "true AS in_dictionary"), "brand", "left")
+    entry = F.when(F.isnotnull("segment"), F.struct("segment", F.struct("brand", "in_dictionary")))
+    return checked.groupBy("sku_uuid").agg(F.map_from_entries(F.collect_list(entry)).alias("listings"))

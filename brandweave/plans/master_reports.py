@@ -203,5 +203,5 @@ def store_brand_coverage(spark: SparkSession, data: Data) -> DataFrame:
     )
     coverage = "coalesce(standing, if(crawled_name IS NULL, 'no_brand', 'not_in_master'))"
     shares = (F.expr(f"sum(if({coverage} = '{kind}', products, 0))").alias(kind) for kind in COVERAGE)
-    covered = balanced_join(brands, standing, "crawled_name", "left")
+    covered = brands.join(standing, "crawled_name", "left")
     return covered.groupBy("store").agg(F.sum("products").alias("products"), *shares)
