@@ -4,6 +4,9 @@ Both sides are reduced to templates and joined on the hashes of their windows. W
 whose slots must be filled consistently: a value that recurs in the item must recur in the document, and different
 names must stay different. A Bloom filter of bounded size keeps windows that cannot match out of the join.
 
+A window that is mostly slots would fit any list of numbers. On its own it matches only verbatim; its template extends
+the alignments that more telling windows have anchored.
+
 All that a document has in common with the benchmark is its quote. Each distinct quote is aligned once, so a passage
 that many documents and many items share does not pair them all.
 """
@@ -22,8 +25,10 @@ from brandweave.llm.words import chunks
 from brandweave.operators.relational import balanced_join
 from brandweave.workspace import materialize, measure
 
-WINDOW = "key long, position long, tokens long, kinds array<tinyint>, values array<long>"
+WINDOW = "key long, position long, tokens long, kinds array<tinyint>, values array<long>, role int"
 WINDOWS_AT_ONCE = 1 << 16
+# What a window's key stands for: a template that starts an alignment, its very values, or a template that extends one.
+ANCHOR, LITERAL, EXTENSION = range(3)
 
 # The filter has 64 bits per benchmark window but never more than 32 MB. Each probe takes other bits of the key.
 FILTER_BITS_PER_WINDOW, MAX_FILTER_BITS = 64, 1 << 28
@@ -44,6 +49,7 @@ def find_contamination(
     A document is contaminated if its consistent or verbatim windows cover `enough_tokens` tokens of one item, or
     `enough_share` of it. An alignment may have `slot_tolerance` conflicts per slot. Case and punctuation do not count.
     An item shorter than `window` must occur whole, and one under `min_item_tokens` is too short to mean anything.
+    An alignment with less than half a window of fixed tokens in all, such as a list of numbers, counts only verbatim.
 
     Returns one row per input row: `doc_id`, `contaminated`, the number of `items` found, and for the best covered of
     them (then the least id) `item_id`, `matched_tokens`, `coverage` and whether it was `reparameterised`. Null and
@@ -56,9 +62,10 @@ def find_contamination(
     known = measure(items, windows=F.count("*"), widths=F.collect_set(F.size("kinds")), longest=F.max("tokens"))
     sieve = _bloom_filter(items, known.windows)
     texts = documents.select(F.struct("doc_id").alias("document"), F.xxhash64("text").alias("version"), "text")
-    hits = balanced_join(_windows(texts, known.widths, sieve), items.select("key").distinct(), "key", "left_semi")
+    candidates = _windows(texts, known.widths, sieve, known.longest or 0)
+    hits = balanced_join(candidates, items.select("key").distinct(), "key", "left_semi")
     quotes = materialize(_quotes(hits, known.longest or 0))
-    covers = _covers(balanced_join(quotes.drop("document").distinct(), items, "key"), slot_tolerance)
+    covers = _covers(_matches(quotes.drop("document").distinct(), items), slot_tolerance)
 
     leaks = covers.where((F.col("matched_tokens") >= enough_tokens) | (F.col("coverage") >= enough_share))
     evidence = ["item_id", "reparameterised", "matched_tokens", "coverage"]
@@ -88,8 +95,9 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     return materialize(readings.mapInArrow(find, _window_schema(readings)))
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], sieve: np.ndarray) -> DataFrame:
-    return texts.mapInArrow(partial(_find_candidates, widths=widths, sieve=sieve), _window_schema(texts))
+def _windows(texts: DataFrame, widths: Sequence[int], sieve: np.ndarray, longest_item: int) -> DataFrame:
+    find = partial(_find_candidates, widths=widths, sieve=sieve, longest_item=longest_item)
+    return texts.mapInArrow(find, _window_schema(texts))
 
 
 def _window_schema(texts: DataFrame) -> StructType:
@@ -125,6 +133,18 @@ def _quotes(hits: DataFrame, longest_item: int) -> DataFrame:
     )
 
 
+def _matches(quotes: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of equal windows. Extensions are looked up only at the places where an anchor puts them."""
+    anchors, extensions = (items.where(F.col("role") == role) for role in (ANCHOR, EXTENSION))
+    shift = (F.col("found_at") - F.col("position")).alias("shift")
+    extensible = anchors.join(extensions.select("item", "reading").distinct(), ["item", "reading"], "left_semi")
+    alignments = balanced_join(quotes, extensible, "key").select("quote", "item", "reading", shift).distinct()
+    expected = balanced_join(alignments, extensions, ["item", "reading"])
+    expected = expected.withColumn("found_at", F.col("position") + F.col("shift")).drop("shift")
+    direct = balanced_join(quotes, items.where(F.col("role") != EXTENSION), "key")
+    return direct.unionByName(expected.join(quotes, ["quote", "key", "found_at"]))
+
+
 def _covers(matches: DataFrame, slot_tolerance: float) -> DataFrame:
     """How many tokens of each item each quote covers. No group is larger than one item times one document."""
     pair = ["quote", "item_id", "item", "reading", "tokens"]
@@ -144,7 +164,8 @@ def _covers(matches: DataFrame, slot_tolerance: float) -> DataFrame:
 
     split_values = different(filling, is_slot) - different(original, is_slot)
     merged_names = different(filling, is_name) - different(filled, is_name)
-    consistent = split_values + merged_names <= slot_tolerance * different(place, is_slot)
+    telling = 2 * different(place, ~is_slot) > F.max("offset")
+    consistent = telling & (split_values + merged_names <= slot_tolerance * different(place, is_slot))
     covered = F.when(consistent, F.collect_set(place)).otherwise(F.collect_set(F.when(F.col("verbatim"), place)))
     alignments = tokens.groupBy(*pair, "shift").agg(
         covered.alias("covered"), (consistent & ~F.bool_and("verbatim")).alias("reparameterised")
@@ -157,25 +178,46 @@ def _covers(matches: DataFrame, slot_tolerance: float) -> DataFrame:
 
 
 def _find_item_windows(batches: Iterator[pa.RecordBatch], widths: range) -> Iterator[pa.RecordBatch]:
+    """Anchors are at least half fixed. If an item's fixed tokens lie too far apart for that, its best windows serve."""
     for rows, templates in _templates(batches):
-        own_width = np.minimum(np.bincount(templates.owners), widths[-1])[templates.owners]
+        owners = templates.owners
+        own_width = np.minimum(np.bincount(owners), widths[-1])[owners]
+        all_fixed = np.bincount(owners[templates.kinds == FIXED], minlength=len(rows))
         for width in widths:
             keys = templates.window_keys(width)
-            yield from _described(rows, templates, np.flatnonzero(own_width[: len(keys)] == width), keys, width)
+            starts = np.flatnonzero((own_width[: len(keys)] == width) & (owners[: len(keys)] == owners[width - 1 :]))
+            items, fixed, most = owners[starts], templates.fixed_tokens(width)[starts], np.zeros(len(rows), np.int16)
+            np.maximum.at(most, items, fixed)
+            anchors = starts[(2 * fixed >= width) | (fixed == most[items]) & (2 * all_fixed[items] >= width)]
+            vague = starts[2 * fixed < width]
+            yield from _described(rows, templates, anchors, keys[anchors], width, ANCHOR)
+            yield from _described(rows, templates, vague, templates.literal_keys(vague, width), width, LITERAL)
+            yield from _described(rows, templates, vague, ~keys[vague], width, EXTENSION)
 
 
 def _find_candidates(
-    batches: Iterator[pa.RecordBatch], widths: Sequence[int], sieve: np.ndarray
+    batches: Iterator[pa.RecordBatch], widths: Sequence[int], sieve: np.ndarray, longest_item: int
 ) -> Iterator[pa.RecordBatch]:
     for rows, templates in _templates(batches):
         for width in widths:
-            keys = templates.window_keys(width)
-            starts, passing = np.arange(len(keys)), keys
-            for shift in PROBE_SHIFTS:
-                bit = (passing >> shift) & (64 * len(sieve) - 1)
-                marked = np.flatnonzero((sieve[bit >> 6] >> (bit & 63)) & 1)
-                starts, passing = starts[marked], passing[marked]
-            yield from _described(rows, templates, starts, keys, width)
+            keys, vague = templates.window_keys(width), np.flatnonzero(2 * templates.fixed_tokens(width) < width)
+            literals = templates.literal_keys(vague, width)
+            anchors, verbatim = _passing(keys, sieve), _passing(literals, sieve)
+            near = vague[anchors.searchsorted(vague - longest_item) < anchors.searchsorted(vague + longest_item)]
+            extensions = near[_passing(~keys[near], sieve)]
+            yield from _described(rows, templates, anchors, keys[anchors], width, ANCHOR)
+            yield from _described(rows, templates, vague[verbatim], literals[verbatim], width, LITERAL)
+            yield from _described(rows, templates, extensions, ~keys[extensions], width, EXTENSION)
+
+
+def _passing(keys: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    """The indexes of the keys that the Bloom filter lets through."""
+    indexes = np.arange(len(keys))
+    for shift in PROBE_SHIFTS:
+        bit = (keys >> shift) & (64 * len(sieve) - 1)
+        marked = np.flatnonzero((sieve[bit >> 6] >> (bit & 63)) & 1)
+        indexes, keys = indexes[marked], keys[marked]
+    return indexes
 
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Templates]]:
@@ -185,8 +227,10 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 
 
 def _described(
-    rows: pa.RecordBatch, templates: Templates, starts: np.ndarray, keys: np.ndarray, width: int
+    rows: pa.RecordBatch, templates: Templates, starts: np.ndarray, keys: np.ndarray, width: int, role: int
 ) -> Iterator[pa.RecordBatch]:
     for first in range(0, len(starts), WINDOWS_AT_ONCE):
-        owners, windows = templates.windows(starts[first : first + WINDOWS_AT_ONCE], keys, width)
+        part = slice(first, first + WINDOWS_AT_ONCE)
+        owners, windows = templates.windows(starts[part], keys[part], width)
+        windows["role"] = pa.array(np.full(len(owners), role, np.int32))
         yield pa.record_batch([*rows.take(owners).columns, *windows.values()], [*rows.column_names, *windows])

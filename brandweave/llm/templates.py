@@ -64,33 +64,39 @@ class Templates:
         return Templates(owners[kept], kinds[kept], values[kept])
 
     def window_keys(self, width: int) -> np.ndarray:
-        """The template hash of the `width` tokens from each position on.
-
-        A window that is mostly slots would fit any list of numbers, so it is hashed with its values instead.
-        """
+        """The template hash of the `width` tokens from each position on."""
         count = max(len(self.kinds) - width + 1, 0)
-        fixed = self.kinds == FIXED
-        shapes = np.where(fixed, self.values, PLACEHOLDERS[self.kinds])
-        keys, fixed_tokens = np.zeros(count, np.uint64), np.zeros(count, np.int16)
+        shapes = np.where(self.kinds == FIXED, self.values, PLACEHOLDERS[self.kinds])
+        keys = np.zeros(count, np.uint64)
         for offset in range(width):
             keys *= WINDOW_BASE
             keys += shapes[offset : offset + count]
-            fixed_tokens += fixed[offset : offset + count]
-        vague = np.flatnonzero(2 * fixed_tokens < width)
-        keys[vague] = 0
+        return keys.view(np.int64)
+
+    def literal_keys(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """The hash of the windows at `starts` with the values of their slots."""
+        keys = np.zeros(len(starts), np.uint64)
         for offset in range(width):
-            keys[vague] = keys[vague] * WINDOW_BASE + self.values[vague + offset]
+            keys = keys * WINDOW_BASE + self.values[starts + offset]
         return keys.view(np.int64)
 
+    def fixed_tokens(self, width: int) -> np.ndarray:
+        """How many of the `width` tokens from each position on are not slots."""
+        fixed, counts = self.kinds == FIXED, np.zeros(max(len(self.kinds) - width + 1, 0), np.int16)
+        for offset in range(width):
+            counts += fixed[offset : offset + len(counts)]
+        return counts
+
     def windows(self, starts: np.ndarray, keys: np.ndarray, width: int) -> tuple[np.ndarray, dict[str, pa.Array]]:
-        """The owners and the description of the windows at `starts` that lie within one text."""
-        starts = starts[self.owners[starts] == self.owners[starts + width - 1]]
+        """The owners and the description of the windows at `starts`, one per key, that lie within one text."""
+        within = self.owners[starts] == self.owners[starts + width - 1]
+        starts, keys = starts[within], keys[within]
         owners = self.owners[starts]
         first, end = (np.searchsorted(self.owners, owners, side) for side in ("left", "right"))
         members = (starts[:, None] + np.arange(width)).ravel()
         bounds = pa.array(np.arange(len(starts) + 1) * width, pa.int32())
         return owners, {
-            "key": pa.array(keys[starts]),
+            "key": pa.array(keys),
             "position": pa.array(starts - first),
             "tokens": pa.array(end - first),
             "kinds": pa.ListArray.from_arrays(bounds, self.kinds[members]),

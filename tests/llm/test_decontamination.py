@@ -13,8 +13,8 @@ BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (9, ORIGINAL), (2, "12 + 30 + 7 = 49
 BENCHMARK += [(None, "why do cats purr"), (3, None), (4, ""), (5, "too short")]
 
 
-def judged(spark, texts, *columns):
-    benchmark = cluttered(spark, BENCHMARK, "item_id long, text string")
+def judged(spark, texts, *columns, items=BENCHMARK):
+    benchmark = cluttered(spark, items, "item_id long, text string")
     result = find_contamination(cluttered(spark, enumerate(texts)), benchmark)
     return [row[1:] for row in sorted(rows(result, "doc_id", *columns))]
 
@@ -39,6 +39,25 @@ def test_reparameterised_questions_are_found_only_with_consistent_slots(spark):
     assert judged(spark, cases, "contaminated", "item_id", "reparameterised") == list(cases.values())
 
 
+def test_questions_dense_in_slots_are_covered_whole(spark):
+    # The questions are made up for the test.
+    drive = "{0} drove {1} {2} in {3} hours and {4} {2} in {5} hours. Find his average speed."
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who was faster?"
+    trip = "{} rowed {} km in {} days, {} hours and {} km in {} days"
+    items = [drive.format("Sam", 120, "miles", 2, 90, 3), race.format("Tom", 5, 30, "Ann", 7, 45)]
+    items += [trip.format("Ida", 80, 2, 3, 90, 4), "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16"]
+    cases = {
+        f"{prose(1, 30)} {drive.format('Leo', 200, 'km', 4, 150, 5)} {prose(2, 30)}": (0, 17, True),
+        race.format("Max", 8, 50, "Eva", 9, 55): (1, 18, True),
+        trip.format("Ole", 60, 5, 6, 70, 7): (2, 15, True),
+        race.format("Max", 8, 50, "Max", 9, 55).replace("9 km", "9 miles"): (None, 0, False),
+        "Ole rowed 60 km in 5 days, 6 hours and": (None, 0, False),
+        "1 2 3 4 5 6 7 8 29 30 31 32 33 34 35 36": (None, 0, False),
+    }
+    found = judged(spark, cases, "item_id", "matched_tokens", "reparameterised", items=enumerate(items))
+    assert found == list(cases.values())
+
+
 def test_long_texts_are_read_to_the_end_and_windows_stay_within_one(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 1024)
     two_versions = " ".join(WALK.format(name, 8, "km", "Dan", 8, "km", name, 2) for name in ("Carol", "Erin"))
