@@ -4,6 +4,8 @@ Both sides are reduced to templates and joined on the hashes of their windows. W
 whose slots must be filled consistently: a value that recurs in the item must recur in the document, and different
 names must stay different. A Bloom filter of bounded size keeps windows that cannot match out of the join.
 
+Capitals may mark names or be a matter of style, so both sides are read twice: with names, and without regard to case.
+
 A window that is mostly slots would fit any list of numbers. On its own it matches only verbatim; its template extends
 the alignments that more telling windows have anchored.
 
@@ -20,12 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brandweave.llm.templates import FIXED, NAME, Templates
+from brandweave.llm.templates import CASELESS, FIXED, NAME, Templates
 from brandweave.llm.words import chunks
 from brandweave.operators.relational import balanced_join
 from brandweave.workspace import materialize, measure
 
-WINDOW = "key long, position long, tokens long, kinds array<tinyint>, values array<long>, role int"
+WINDOW = "key long, position long, tokens long, kinds array<tinyint>, values array<long>, reading int, role int"
 WINDOWS_AT_ONCE = 1 << 16
 # What a window's key stands for: a template that starts an alignment, its very values, or a template that extends one.
 ANCHOR, LITERAL, EXTENSION = range(3)
@@ -87,12 +89,11 @@ def find_contamination(
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """Each distinct text is read as written and in lower case, since a copy without capitals shows no names."""
+    """The windows of each distinct text. One without names needs only the caseless reading."""
     distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    forms = F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("reading", "text")
-    readings = distinct.select("item_id", F.xxhash64("text").alias("item"), forms)
+    texts = distinct.select("item_id", F.xxhash64("text").alias("item"), "text")
     find = partial(_find_item_windows, widths=range(min_item_tokens, window + 1))
-    return materialize(readings.mapInArrow(find, _window_schema(readings)))
+    return materialize(texts.mapInArrow(find, _window_schema(texts)))
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], sieve: np.ndarray, longest_item: int) -> DataFrame:
@@ -118,14 +119,15 @@ def _quotes(hits: DataFrame, longest_item: int) -> DataFrame:
     """Each document's matching windows, with a 128-bit hash of them all as `quote`.
 
     Only the gaps between the windows count, not where they stand. No alignment spans a gap as long as the longest
-    item, so all such gaps are alike.
+    item, so all such gaps are alike. The second reading follows the first after such a gap.
     """
     text = Window.partitionBy("document", "version")
     so_far = text.orderBy("position")
     gap = F.least(F.col("position") - F.lag("position").over(so_far), F.lit(longest_item))
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "key", "found_at", "found")).over(text) for half in range(2))
+    position = "position + shiftleft(bigint(reading), 40) AS position"
     return (
-        hits.selectExpr("document", "version", "key", "position", "values AS found")
+        hits.selectExpr("document", "version", "key", position, "values AS found")
         .distinct()
         .withColumn("gap", gap)
         .withColumn("found_at", F.sum("gap").over(so_far))
@@ -181,7 +183,8 @@ def _find_item_windows(batches: Iterator[pa.RecordBatch], widths: range) -> Iter
     """Anchors are at least half fixed. If an item's fixed tokens lie too far apart for that, its best windows serve."""
     for rows, templates in _templates(batches):
         owners = templates.owners
-        own_width = np.minimum(np.bincount(owners), widths[-1])[owners]
+        needed = (templates.reading == CASELESS) | np.isin(owners, owners[templates.kinds == NAME])
+        own_width = np.where(needed, np.minimum(np.bincount(owners), widths[-1])[owners], 0)
         all_fixed = np.bincount(owners[templates.kinds == FIXED], minlength=len(rows))
         for width in widths:
             keys = templates.window_keys(width)
@@ -223,7 +226,8 @@ def _passing(keys: np.ndarray, sieve: np.ndarray) -> np.ndarray:
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Templates]]:
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            yield batch[chunk].drop_columns("text"), Templates.of(batch["text"][chunk])
+            for templates in Templates.readings(batch["text"][chunk]):
+                yield batch[chunk].drop_columns("text"), templates
 
 
 def _described(

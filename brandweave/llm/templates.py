@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from brandweave.llm.words import Words, hash_strings, matching, scramble, spread
 
 FIXED, NUMBER, NAME, UNIT, PUNCTUATION = range(5)
+CASELESS, WITH_NAMES = range(2)
 
 # A token is a number, a run of letters, or any other single character. Scripts without blanks go by character.
 TOKEN = r"\p{Nd}+(?:[.,]\p{Nd}+)*|[^\P{L}\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]+|."
@@ -45,29 +46,35 @@ class Templates:
     owners: np.ndarray
     kinds: np.ndarray
     values: np.ndarray
+    reading: int
 
     @staticmethod
-    def of(texts: pa.Array) -> "Templates":
-        """Punctuation is dropped. Capitalized words are names, and adjacent ones are a single name."""
+    def readings(texts: pa.Array) -> tuple["Templates", "Templates"]:
+        """The texts without regard to case, and with capitalized words as names, adjacent ones being a single name.
+
+        Punctuation is dropped. The keys of one reading never fit those of the other.
+        """
         words = Words.of(texts)
         parts = Words.of(_separated(words.vocabulary))
         word, place = spread(np.diff(parts.offsets)[words.codes])
         tokens, owners = parts.codes[parts.offsets[words.codes][word] + place], words.owners[word]
         lowered = pc.utf8_lower(parts.vocabulary)
         kinds, values = _kinds(parts.vocabulary, lowered)[tokens], hash_strings(lowered)[tokens]
+        kept = kinds != PUNCTUATION
+        caseless = Templates(owners[kept], np.where(kinds == NAME, FIXED, kinds)[kept], values[kept], CASELESS)
 
         opens = np.ones(len(kinds), bool)
         opens[1:] = (kinds[1:] != NAME) | (kinds[:-1] != NAME) | (owners[1:] != owners[:-1])
         starts, later_names = np.flatnonzero(opens), np.flatnonzero(~opens)
         np.add.at(values, starts[np.searchsorted(starts, later_names) - 1], values[later_names])
-        kept = opens & (kinds != PUNCTUATION)
-        return Templates(owners[kept], kinds[kept], values[kept])
+        kept &= opens
+        return caseless, Templates(owners[kept], kinds[kept], values[kept], WITH_NAMES)
 
     def window_keys(self, width: int) -> np.ndarray:
         """The template hash of the `width` tokens from each position on."""
         count = max(len(self.kinds) - width + 1, 0)
         shapes = np.where(self.kinds == FIXED, self.values, PLACEHOLDERS[self.kinds])
-        keys = np.zeros(count, np.uint64)
+        keys = np.full(count, self.reading, np.uint64)
         for offset in range(width):
             keys *= WINDOW_BASE
             keys += shapes[offset : offset + count]
@@ -75,7 +82,7 @@ class Templates:
 
     def literal_keys(self, starts: np.ndarray, width: int) -> np.ndarray:
         """The hash of the windows at `starts` with the values of their slots."""
-        keys = np.zeros(len(starts), np.uint64)
+        keys = np.full(len(starts), self.reading, np.uint64)
         for offset in range(width):
             keys = keys * WINDOW_BASE + self.values[starts + offset]
         return keys.view(np.int64)
@@ -101,6 +108,7 @@ class Templates:
             "tokens": pa.array(end - first),
             "kinds": pa.ListArray.from_arrays(bounds, self.kinds[members]),
             "values": pa.ListArray.from_arrays(bounds, self.values[members].view(np.int64)),
+            "reading": pa.array(np.full(len(starts), self.reading, np.int32)),
         }
 
 

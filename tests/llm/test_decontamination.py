@@ -58,6 +58,20 @@ def test_questions_dense_in_slots_are_covered_whole(spark):
     assert found == list(cases.values())
 
 
+def test_copies_that_add_capitals_are_covered_whole(spark):
+    # The questions are made up for the test.
+    film = "who played the role of albus dumbledore in the first harry potter film released in london"
+    cake = "a baker cuts {} cakes into equal slices and sells them all before noon"
+    cases = {
+        "Who played the role of Albus Dumbledore in the first Harry Potter film released in London?": (0, 16, False),
+        f"Quiz Night {film.title()} Answers Below": (0, 16, False),
+        cake.format(9).title(): (1, 14, True),
+        "Albus Dumbledore And Harry Potter In London": (None, 0, False),
+    }
+    found = judged(spark, cases, "item_id", "matched_tokens", "reparameterised", items=[(0, film), (1, cake.format(4))])
+    assert found == list(cases.values())
+
+
 def test_long_texts_are_read_to_the_end_and_windows_stay_within_one(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 1024)
     two_versions = " ".join(WALK.format(name, 8, "km", "Dan", 8, "km", name, 2) for name in ("Carol", "Erin"))
