@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from brandweave.llm.labelled import CLASSES, labelled_sample
 from brandweave.llm.network import Network
-from brandweave.llm.random_indexing import EMPHASIS, pool, word_vectors
+from brandweave.llm.random_indexing import EMPHASIS, frequent_words, pool, word_vectors
 
 CALIBRATE_ON_EVERY = 5
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Has a fixed size of about 4 MB. Without a network it gives every text the `prior`."""
+    """Takes 4 MB and 264 bytes per `frequent` word. Without a network it gives every text the `prior`."""
 
     prior: float
     vectors: np.ndarray | None = None
     network: Network | None = None
+    frequent: np.ndarray | None = None
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is good. Null, empty and blank texts all get the score of no words."""
@@ -29,7 +30,7 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(self.network.probabilities(pool(texts, self.vectors)), pa.float64())
+            return pa.array(self.network.probabilities(pool(texts, self.vectors, self.frequent)), pa.float64())
 
         return probabilities(text)
 
@@ -41,22 +42,25 @@ def train_quality_model(
     max_bytes: int = 24 << 20,
     hidden_units: int = 32,
     seed: int = 0,
+    max_words: int = 1 << 16,
 ) -> QualityModel:
     """Learn word vectors from all `documents`, and the network from those that `labels` marks good (1) or bad (0).
 
     The network is fitted on a sample of at most `max_rows` texts and `max_bytes`, weighted back to the true shares of
     the labels; a fifth of it is set aside for the temperature. Rows with a null id or label teach nothing, and
     repeated texts count once. If a class has no example, the model gives every text the smoothed share of good
-    labels, which is 0.5 if there are no labels at all.
+    labels, which is 0.5 if there are no labels at all. Up to `max_words` frequent words get vectors of their own.
     """
     sample = labelled_sample(documents, labels, max_rows, max_bytes)
     if not sample.has_both_classes:
         return QualityModel(sample.prior)
-    vectors = word_vectors(documents, seed)
-    inputs, targets = pool(sample.texts, vectors), sample.labels
+    frequent = frequent_words(documents, max_words)
+    vectors = word_vectors(documents, seed, frequent)
+    inputs, targets = pool(sample.texts, vectors, frequent), sample.labels
     weights = np.where(targets == 1, sample.prior / targets.mean(), (1 - sample.prior) / (1 - targets.mean()))
     aside = np.zeros(len(targets), bool)
     for label in CLASSES:
         aside[np.flatnonzero(targets == label)[CALIBRATE_ON_EVERY - 1 :: CALIBRATE_ON_EVERY]] = True
     network = Network.fit(inputs[~aside], targets[~aside], weights[~aside], EMPHASIS, hidden_units, seed)
-    return QualityModel(sample.prior, vectors, network.calibrated(inputs[aside], targets[aside], weights[aside]))
+    network = network.calibrated(inputs[aside], targets[aside], weights[aside])
+    return QualityModel(sample.prior, vectors, network, frequent)

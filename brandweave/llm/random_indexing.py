@@ -1,9 +1,9 @@
 """Word vectors by random indexing (Kanerva et al., 2000), and their pooling into one vector per document.
 
 Every word has a fixed, sparse, random index vector of a few +1 and -1. A word's vector is the sum of the index
-vectors of its neighbours over the whole corpus, so words that keep similar company get similar vectors. Words are
-hashed into a table of fixed size, in which each written shape has rows of its own; the table is therefore small enough
-to send to every task, however large the vocabulary is.
+vectors of its neighbours over the whole corpus, so words that keep similar company get similar vectors. The most
+frequent words each have a row of the table to themselves. The others, and words never seen, are hashed into rows shared
+by the rare words of their written shape; the table is therefore small enough to send to every task.
 """
 
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from brandweave.llm.words import Words, chunks, hash_strings, matching
 from brandweave.schemas import LONG, record
+from brandweave.workspace import materialize, release
 
 DIMENSIONS, NONZEROS = 64, 4
 NEIGHBOUR_DISTANCES = (1, 2)
@@ -24,13 +25,36 @@ BEGINNINGS = (r"^\p{Ll}", r"^\p{Lu}(\P{Lu}|$)", r"^\p{L}")
 ENDINGS = (r"^\p{L}+$", r"^\p{L}+[.,;:?!]$", r"[\p{L}\p{N}]$")
 ROWS_PER_SHAPE = 1024
 ROWS = (len(BEGINNINGS) + 1) * (len(ENDINGS) + 1) * ROWS_PER_SHAPE
+# The rows of frequent words follow the shared ones. A rarer word has too few neighbours for a vector of its own.
+MIN_OCCURRENCES = 5
+NO_WORDS = np.empty(0, np.uint64)
 # Of the pooled values, a whole vector should weigh as much as one of the four summaries.
 EMPHASIS = np.repeat([DIMENSIONS**-0.5, 1], [2 * DIMENSIONS, 4])
 WORDS_AT_ONCE = 1 << 16
 
 
-def word_vectors(documents: DataFrame, seed: int = 0) -> np.ndarray:
-    """The table of unit vectors learned from every word of every `text`. Rows of unseen words are zero.
+def frequent_words(documents: DataFrame, max_words: int) -> np.ndarray:
+    """The sorted hashes of the at most `max_words` commonest words of all texts. Ties are in or out together."""
+
+    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                words = Words.of(batch["text"][chunk])
+                hashes = hash_strings(words.vocabulary).view(np.int64)
+                yield pa.record_batch([hashes, np.bincount(words.codes)], ["word", "uses"])
+
+    partials = documents.select("text").mapInArrow(partial_counts, record(word=LONG, uses=LONG))
+    counts = partials.groupBy("word").agg(F.sum("uses").alias("uses"))
+    counts = materialize(counts.where(F.col("uses") >= MIN_OCCURRENCES))
+    histogram = counts.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+    too_rare = histogram["uses"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > max_words].max(initial=0)
+    chosen = counts.where(F.col("uses") > int(too_rare)).select("word").toArrow()
+    release(counts)
+    return np.sort(chosen["word"].to_numpy().view(np.uint64))
+
+
+def word_vectors(documents: DataFrame, seed: int = 0, frequent: np.ndarray = NO_WORDS) -> np.ndarray:
+    """The table of unit vectors learned from every word of every `text`. Rows that no word fell on are zero.
 
     Each task adds up its own table, so only one table per task is shuffled. The sums are whole numbers and do not
     depend on partitioning.
@@ -38,50 +62,57 @@ def word_vectors(documents: DataFrame, seed: int = 0) -> np.ndarray:
     columns = [f"d{dimension}" for dimension in range(DIMENSIONS)]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((ROWS, DIMENSIONS), np.int64)
+        sums = np.zeros((ROWS + len(frequent), DIMENSIONS), np.int64)
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                sums += context_sums(batch["text"][chunk], seed)
+                sums += context_sums(batch["text"][chunk], seed, frequent)
         seen = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([seen, *sums[seen].T], ["row", *columns])
 
     partials = documents.select("text").mapInArrow(partial_sums, record(row=LONG, **dict.fromkeys(columns, LONG)))
     totals = partials.groupBy("row").agg(*(F.sum(name).alias(name) for name in columns)).toArrow()
-    vectors = np.zeros((ROWS, DIMENSIONS))
-    vectors[totals["row"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in columns])
+    vectors = np.zeros((ROWS + len(frequent), DIMENSIONS))
+    for dimension, name in enumerate(columns):
+        vectors[totals["row"].to_numpy(), dimension] = totals[name].to_numpy()
     # All words stand next to the most frequent ones; what is left without that direction tells them apart.
     common = _unit(vectors.sum(axis=0))
-    return _unit(vectors - np.outer(vectors @ common, common)).astype(np.float32)
+    vectors -= np.outer(vectors @ common, common)
+    return _unit(vectors).astype(np.float32)
 
 
-def context_sums(texts: pa.Array, seed: int) -> np.ndarray:
+def context_sums(texts: pa.Array, seed: int, frequent: np.ndarray = NO_WORDS) -> np.ndarray:
     """For each row of the table, the sum of the index vectors of its words' neighbours in these texts."""
     words = Words.of(texts)
-    rows, owners = word_rows(words.vocabulary)[words.codes], words.owners
-    sums = np.zeros(ROWS * DIMENSIONS, np.int64)
+    rows, owners = word_rows(words.vocabulary, frequent)[words.codes], words.owners
+    size = ROWS + len(frequent)
+    sums = np.zeros(size * DIMENSIONS, np.int64)
     for distance in NEIGHBOUR_DISTANCES:
         together = owners[:-distance] == owners[distance:]
         left, right = rows[:-distance][together], rows[distance:][together]
         starts, neighbours = np.concatenate([left, right]) * DIMENSIONS, np.concatenate([right, left])
-        for number, places in enumerate(index_places(seed)):
-            sums += (-1) ** number * np.bincount(starts + places[neighbours], minlength=len(sums))
-    return sums.reshape(ROWS, DIMENSIONS)
+        for number, places in enumerate(index_places(seed, size)):
+            np.add.at(sums, starts + places[neighbours], (-1) ** number)
+    return sums.reshape(size, DIMENSIONS)
 
 
-def index_places(seed: int) -> np.ndarray:
+def index_places(seed: int, rows: int = ROWS) -> np.ndarray:
     """The dimensions at which each row's index vector is +1 and -1, in turn."""
-    return np.random.default_rng(seed).integers(DIMENSIONS, size=(NONZEROS, ROWS))
+    return np.random.default_rng(seed).integers(DIMENSIONS, size=(NONZEROS, rows))
 
 
-def word_rows(vocabulary: pa.Array) -> np.ndarray:
+def word_rows(vocabulary: pa.Array, frequent: np.ndarray = NO_WORDS) -> np.ndarray:
     shapes = np.zeros(len(vocabulary), np.int64)
     for patterns in (BEGINNINGS, ENDINGS):
         first = np.select([matching(vocabulary, pattern) for pattern in patterns], range(len(patterns)), len(patterns))
         shapes = shapes * (len(patterns) + 1) + first
-    return shapes * ROWS_PER_SHAPE + (hash_strings(vocabulary) % ROWS_PER_SHAPE).astype(np.int64)
+    hashes = hash_strings(vocabulary)
+    rows, places = shapes * ROWS_PER_SHAPE + (hashes % ROWS_PER_SHAPE).astype(np.int64), frequent.searchsorted(hashes)
+    own = places < len(frequent)
+    own[own] = frequent[places[own]] == hashes[own]
+    return np.where(own, ROWS + places, rows)
 
 
-def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+def pool(texts: pa.Array, vectors: np.ndarray, frequent: np.ndarray = NO_WORDS) -> np.ndarray:
     """One row per text, which is zero for a text without words.
 
     It holds the mean and the spread of the word vectors, the length of that mean, the mean similarity of adjacent
@@ -90,7 +121,7 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     pooled = np.zeros((len(texts), len(EMPHASIS)), np.float32)
     for chunk in chunks(texts):
         words = Words.of(texts[chunk])
-        per_text = np.split(word_rows(words.vocabulary)[words.codes], words.offsets[1:-1])
+        per_text = np.split(word_rows(words.vocabulary, frequent)[words.codes], words.offsets[1:-1])
         for number, rows in enumerate(per_text, chunk.start):
             if len(rows):
                 pooled[number] = _pool_one(rows, vectors)

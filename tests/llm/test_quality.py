@@ -37,6 +37,17 @@ def test_words_in_like_company_get_like_vectors_however_the_corpus_is_cut(spark)
     )
 
 
+def test_frequent_words_share_their_vectors_with_no_other_word(spark):
+    common = sorted(set(prose(1, 3000).split()))
+    rare = [f"{word}x" for word in common]
+    texts = [" ".join(common[at:] + common[:at] + rare * (at % 2)) for at in range(12)]
+    labels = frame(spark, [(at, at % 2) for at in range(12)], "doc_id long, label int")
+    model = train_quality_model(cluttered(spark, enumerate(texts)), labels, max_words=len(common) + 1)
+    own, shared = (word_rows(pa.array(words), model.frequent) for words in (common, [*rare, "zzqzz"]))
+    assert len(np.unique(model.vectors[own], axis=0)) == len(common) > 2000
+    assert set(own).isdisjoint(shared)
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     values = [random.normal(size=shape) for shape in ((3, 4), 4, 4, 1)]
