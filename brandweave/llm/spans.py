@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from brandweave.llm.string_kernel import promising_runs
 from brandweave.llm.words import Words, chunks, spread
 
-# Two adjacent words of up to this many letters are also read as one.
+# Two adjacent words of up to this many letters are always read as one, also before there is a model.
 FRAGMENT_LETTERS = 3
 # Longer spans are read in windows of this length that overlap by half.
 MAX_LETTERS = 20
@@ -19,6 +20,7 @@ class Spans:
     """Text `owners[i]` contains the span `vocabulary[codes[i]]`, which has only lower-case letters and digits.
 
     Spans are the words ("i.d.i.o.t"), pairs of fragments ("id iot") and runs of single letters ("i d i o t").
+    Given a model, `joined` searches all other runs of adjacent words ("dis gus ting").
     """
 
     vocabulary: pa.Array
@@ -28,14 +30,16 @@ class Spans:
 
     @staticmethod
     def of(texts: pa.Array) -> "Spans":
+        return Spans.words(texts).with_fragments()
+
+    @staticmethod
+    def words(texts: pa.Array) -> "Spans":
+        """The whole words alone, in their order."""
         words = Words.of(texts.cast(pa.string()))
         plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\p{L}\p{N}]+", "").dictionary_encode()
         vocabulary, codes = plain.dictionary, plain.indices.to_numpy()[words.codes]
         lengths = pc.utf8_length(vocabulary).to_numpy()[codes]
-        codes, owners, lengths = codes[lengths > 0], words.owners[lengths > 0], lengths[lengths > 0]
-        single = Spans(vocabulary, codes, owners, len(texts))
-        longest = np.where(owners[:-1] == owners[1:], np.maximum(lengths[:-1], lengths[1:]), MAX_LETTERS)
-        return single._plus(single._pairs(longest <= FRAGMENT_LETTERS))._plus(single._runs(longest == 1))._in_windows()
+        return Spans(vocabulary, codes[lengths > 0], words.owners[lengths > 0], len(texts))
 
     @staticmethod
     def distinct(texts: pa.Array) -> "Spans":
@@ -51,6 +55,16 @@ class Spans:
         codes = merged.indices.to_numpy()[np.concatenate(codes)]
         return Spans(merged.dictionary, codes, np.concatenate(owners), len(texts))
 
+    def with_fragments(self) -> "Spans":
+        """These `words` with their pairs of fragments and runs of single letters."""
+        lengths, owners = pc.utf8_length(self.vocabulary).to_numpy()[self.codes], self.owners
+        longest = np.where(owners[:-1] == owners[1:], np.maximum(lengths[:-1], lengths[1:]), MAX_LETTERS)
+        return self._plus(self._pairs(longest <= FRAGMENT_LETTERS))._plus(self._runs(longest == 1))._in_windows()
+
+    def joined(self, table: np.ndarray, floors: np.ndarray) -> "Spans":
+        """Every run of these `words`, of up to `MAX_LETTERS` in all, that `table` may score above its text's floor."""
+        return self._joined(*promising_runs(self.vocabulary.take(self.codes), self.owners, table, floors, MAX_LETTERS))
+
     def highest(self, scores: np.ndarray, default: float) -> np.ndarray:
         """For each text, the highest of the scores of its spans, but at least `default`."""
         best = np.full(self.texts, default, scores.dtype)
@@ -65,11 +79,14 @@ class Spans:
 
     def _runs(self, joinable: np.ndarray) -> "Spans":
         first, last = np.flatnonzero(np.diff(joinable, prepend=False, append=False)).reshape(-1, 2).T
-        sizes = last - first + 1
+        return self._joined(first, last - first + 1)
+
+    def _joined(self, first: np.ndarray, sizes: np.ndarray) -> "Spans":
         run, place = spread(sizes)
         letters = self.vocabulary.take(self.codes[first[run] + place])
         runs = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), letters)
-        return Spans(pc.binary_join(runs, ""), np.arange(len(runs), dtype=np.int32), self.owners[first], self.texts)
+        joined = pc.binary_join(runs, "").dictionary_encode()
+        return Spans(joined.dictionary, joined.indices.to_numpy(), self.owners[first], self.texts)
 
     def _in_windows(self) -> "Spans":
         overlong = pc.greater(pc.utf8_length(self.vocabulary), MAX_LETTERS).to_numpy(zero_copy_only=False)

@@ -20,6 +20,7 @@ OWN_SYMBOLS = (string.ascii_lowercase + string.digits).encode()
 SYMBOLS = 1 + len(OWN_SYMBOLS) + 64
 SUBSEQUENCES_AT_ONCE = 1 << 18
 STRINGS_AT_ONCE = 256
+LETTERS_AT_ONCE, ROUNDING_SLACK = 1 << 15, 1e-3
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,56 @@ def linear_scores(strings: pa.Array, table: np.ndarray) -> np.ndarray:
     return scores
 
 
+def promising_runs(
+    words: pa.Array, owners: np.ndarray, table: np.ndarray, floors: np.ndarray, max_letters: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first words and the sizes of all runs of one owner's words that, joined, may score above that owner's floor.
+
+    No such run of up to `max_letters` is lost: every run's weighted sum is computed in full and divided by the least
+    norm of its length, which is that of a string without repeated letters.
+    """
+    symbols, bounds = _symbols(words)
+    word_before = np.full(len(symbols) + max_letters + 1, -1, np.int32)
+    word_before[bounds[1:]] = np.arange(len(words))
+    least_norms = [_norms(np.arange(length + 2)[:, None])[0] for length in range(max_letters + 1)]
+    firsts, sizes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start in range(0, len(symbols), LETTERS_AT_ONCE):
+        first = np.arange(*bounds[:-1].searchsorted([start, start + LETTERS_AT_ONCE]))
+        places, floor = bounds[first] - start, floors[owners[first]] - ROUNDING_SLACK
+        floor[floor < 0] = -np.inf
+        letters = np.append(symbols[start : start + LETTERS_AT_ONCE + max_letters], np.zeros(max_letters, np.intp))
+        for length, sums in enumerate(_stretch_sums(letters, table, max_letters), 1):
+            high = first[sums[places] >= floor * least_norms[length]]
+            last = word_before[bounds[high] + length]
+            whole = (last > high) & (owners[last] == owners[high])
+            firsts.append(high[whole])
+            sizes.append((last - high + 1)[whole])
+    return np.concatenate(firsts), np.concatenate(sizes)
+
+
+def _stretch_sums(letters: np.ndarray, table: np.ndarray, max_letters: int) -> Iterator[np.ndarray]:
+    """For each length from 1, the score of the stretch at each position before it is divided by the norm.
+
+    A stretch has the subsequences of the two that are a letter shorter, and those with both its first and last letter.
+    """
+    second, third = letters * SYMBOLS, letters * SYMBOLS**2
+    between_marks = alone = table.take(second)
+    unclosed = closed = at_end = opening = closing = np.zeros(len(letters), np.float32)
+    yield alone
+    for length in range(2, max_letters + 1):
+        count = len(letters) - length + 1
+        outer, spanning = letters[:count] + third[-count:], np.zeros(count, np.float32)
+        for middle in range(1, length - 1):
+            spanning += table.take(outer + second[middle : middle + count], mode="wrap")
+        at_end = at_end[1:] + DECAY ** (length - 3) * spanning
+        opening = opening[1:] + table.take(second[:count] + third[-count:], mode="wrap")
+        closing = closing[:-1] + table.take(letters[:count] + second[-count:], mode="wrap")
+        unclosed = unclosed[:-1] + at_end + DECAY ** (length - 2) * opening
+        closed = closed[1:] + DECAY ** (length - 2) * closing
+        between_marks = between_marks[:-1] + alone[-count:]
+        yield unclosed + closed + DECAY ** (length - 1) * between_marks
+
+
 def _embedded(strings: pa.Array, subsequences: np.ndarray) -> np.ndarray:
     """The strings' coordinates along the given subsequences."""
     matrix = np.zeros((len(strings), len(subsequences)), np.float32)

@@ -4,11 +4,14 @@ It is trained on labelled sentences. One insult makes a sentence toxic however h
 margin is the highest margin of its spans (multiple-instance learning; Andrews et al., 2002), and a document's is that
 of its worst sentence. Every span of a clean sentence must fall on the clean side, and at least one span of a toxic
 sentence, its witness, on the other.
+
+Blanks may cut an insult anywhere, so every run of adjacent words is also read as one. Among so many runs some resemble
+an insult by chance; they are therefore judged by a second machine, which has also seen such look-alikes.
 """
 
 import math
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +36,11 @@ WITNESS_STEPS, UNEXPLAINED, MIN_CHANCE, MIN_PURITY, MAX_WITNESSES = 40, 0.01, 0.
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Has a fixed size of about 4 MB. Without a table it gives every text the margin `bias`."""
+    """Has a fixed size of about 8 MB, with the machine for `runs`. Without a table, every margin is `bias`."""
 
     bias: float
     table: np.ndarray | None = None
+    runs: "ToxicityModel | None" = None
 
     def score(self, text: Column) -> Column:
         """From 0 to 1 for a whole text, with 0.5 at the decision boundary. Texts without letters score near 0."""
@@ -50,10 +54,16 @@ class ToxicityModel:
     def margins(self, texts: pa.Array) -> np.ndarray:
         margins = np.full(len(texts), self.bias)
         for chunk in chunks(texts, SCORING_CHUNK_BYTES) if self.table is not None else ():
-            spans = Spans.of(texts[chunk])
-            margins[chunk] = spans.highest(linear_scores(spans.vocabulary, self.table) + self.bias, LOWEST_MARGIN)
+            words = Spans.words(texts[chunk])
+            margins[chunk] = worst = self.highest(words.with_fragments())
+            if runs := self.runs:
+                margins[chunk] = np.maximum(worst, runs.highest(words.joined(runs.table, worst - runs.bias)))
         return margins.round(5)
 
+    def highest(self, spans: Spans) -> np.ndarray:
+        """For each text, the highest margin among these spans."""
+        return spans.highest(linear_scores(spans.vocabulary, self.table) + self.bias, LOWEST_MARGIN)
+
 
 def train_toxicity_model(
     documents: DataFrame,
@@ -95,6 +105,7 @@ def fit_sentences(
 
     The landmarks are the witnesses and some clean examples; they are fixed after the first rounds, so the fit settles.
     Witnesses are also shown with a letter inserted, which keeps the boundary at a distance from the plain spelling.
+    The machine for runs is the same one, refitted with the clean runs that it finds most toxic and given a handicap.
     """
     random, spans = np.random.default_rng(seed), Spans.distinct(sentences)
     witnesses, support = _witnesses(spans, labels)
@@ -112,7 +123,8 @@ def fit_sentences(
         if len(added := examples[len(features) - len(toxic) :]):
             features = np.vstack([features, basis.features(clean.take(added))])
         signs = np.repeat([1, -1], [len(toxic), len(examples)])
-        weights, bias = fit_svm(features, signs, cost * np.append(toxic_weights, np.ones(len(examples))))
+        costs = cost * np.append(toxic_weights, np.ones(len(examples)))
+        weights, bias = fit_svm(features, signs, costs)
         model = ToxicityModel(bias, basis.folded(weights))
         margins = linear_scores(clean, model.table) + bias
         inside = np.argsort(-margins, kind="stable")[: np.count_nonzero(margins > -1)]
@@ -121,7 +133,12 @@ def fit_sentences(
             break
         examples = np.append(examples, overlooked)
         marks = random.permutation(examples)
-    return model
+    look_alikes, chance_margins = _look_alikes(model, sentences.filter(labels == 0))
+    if count := len(look_alikes):
+        features = np.vstack([features, basis.features(look_alikes)])
+        weights, bias = fit_svm(features, np.append(signs, [-1] * count), np.append(costs, [cost] * count))
+    handicap = _handicap(chance_margins, model.highest(spans)[labels == 1])
+    return replace(model, runs=ToxicityModel(bias - handicap, basis.folded(weights)))
 
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
@@ -143,6 +160,28 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple
     return weights[:-1], float(weights[-1])
 
 
+def _look_alikes(model: ToxicityModel, clean_sentences: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of words that the model finds most toxic, and for each sentence the margin of its worst unsafe run."""
+    found, margins = [pa.array([], pa.string())], [np.empty(0)]
+    for chunk in chunks(clean_sentences):
+        words = Spans.words(clean_sentences[chunk])
+        runs = words.joined(model.table, np.full(words.texts, SAFE_MARGIN - model.bias))
+        found.append(runs.vocabulary)
+        margins.append(model.highest(runs))
+    distinct = pc.unique(pa.concat_arrays(found))
+    worst = np.argsort(-linear_scores(distinct, model.table), kind="stable")[:SPANS_PER_ROUND]
+    return distinct.take(worst), np.concatenate(margins)
+
+
+def _handicap(chance_margins: np.ndarray, toxic_margins: np.ndarray) -> float:
+    """The margin that parts runs which the machine has not seen from real insults with the fewest errors."""
+    clean, toxic = (np.sort(np.maximum(margins, 0)) for margins in (chance_margins, toxic_margins))
+    levels = np.union1d(clean, toxic)
+    cuts = (levels[:-1] + levels[1:]) / 2
+    errors = len(clean) - clean.searchsorted(cuts) + toxic.searchsorted(cuts)
+    return float(cuts[errors.argmin()]) if len(cuts) else 0.0
+
+
 def _witnesses(spans: Spans, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct spans that explain the toxic texts, most frequent first, with their chances of doing so.
 

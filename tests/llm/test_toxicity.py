@@ -11,10 +11,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from brandweave.llm import string_kernel
 from brandweave.llm.queries import toxicity_scores
-from brandweave.llm.spans import Spans
+from brandweave.llm.spans import MAX_LETTERS, Spans
 from brandweave.llm.string_kernel import DECAY, Landmarks, linear_scores
-from brandweave.llm.toxicity import fit_sentences, fit_svm, labelled_sentences, train_toxicity_model
+from brandweave.llm.toxicity import ToxicityModel, fit_sentences, fit_svm, labelled_sentences, train_toxicity_model
 from tests.llm.corpora import cluttered, prose
 from tests.support import frame, records, rows
 
@@ -84,6 +85,28 @@ def test_disguised_insults_are_caught_anywhere_and_odd_rows_are_scored(spark):
     assert [row.score >= 0.5 for row in sorted(scored.collect())] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_an_insult_is_read_whole_wherever_blanks_cut_it():
+    # The insults and their broken spellings are made up for the test.
+    insults, broken = ["pathetic", "disgusting", "stupid", "idiot"], ["pat hetic", "dis gus ting", "stup id", "id i ot"]
+    sentences = [f"{prose(at, 8)} {insults[at % 4] if at < 200 else ''}" for at in range(800)]
+    model = fit_sentences(pa.array(sentences), (np.arange(800) < 200).astype(int), landmarks=200)
+    whole, cut = (model.margins(pa.array([f"how {word} that was" for word in words])) for words in (insults, broken))
+    assert (whole > 0).all() and (cut > 0).all()
+    assert (model.margins(pa.array(["dis", "gus", "ting"])) < 0).all()
+
+
+@pytest.mark.parametrize("mean", [-1, 0, 1])
+def test_margins_equal_those_from_scoring_every_run_of_words(monkeypatch, mean):
+    monkeypatch.setattr(string_kernel, "LETTERS_AT_ONCE", 50)
+    table = np.random.default_rng(0).normal(mean / 20, 0.5, string_kernel.SYMBOLS**3).astype(np.float32)
+    texts, expected = [*(prose(at, 1 + at % 15) for at in range(100)), "grö ße 猫 aaaa aaaa"], []
+    for words in map(str.split, texts):
+        runs = ("".join(words[first:end]) for first, end in combinations(range(len(words) + 1), 2))
+        expected.append(linear_scores(pa.array([run for run in runs if len(run) <= MAX_LETTERS]), table).max())
+    model = ToxicityModel(0.0, table, runs=ToxicityModel(0.0, table))
+    assert model.margins(pa.array(texts)) == pytest.approx(expected, abs=1e-4)
+
+
 def test_held_out_accuracy(spark, large_sample):
     labels = {row.doc_id: row.toxic for row in records(large_sample, "labels")}
     result = rows(toxicity_scores(spark, large_sample), "doc_id", "held_out", "predicted")
