@@ -20,12 +20,16 @@ from brandweave.llm.corpus import lowest_lots
 from brandweave.workspace import materialize
 
 # A value assigned to a telling name, the password of a URL, or a long token with a digit or an inner capital.
-ASSIGNMENT = r"""[=:][ \t]?["']?"""
-TELLING_NAME = r"""(?i:passw(?:or)?d|pwd|secret|token|key)["']?[ \t]?"""
-ASSIGNED_VALUE = rf"""(?<={ASSIGNMENT})(?<={TELLING_NAME}{ASSIGNMENT})(?!=)[^\s"',;]{{6,}}+"""
+TELLING_NAME, OPERATOR = r"(?i:passw(?:or)?d|pwd|secret|token|key)", r"(?:=>|:=|[=:])"
+# What leads from the name to the value. The candidate before it may have ended in the operator.
+UP_TO_OPERATOR = rf"""(?<=\w)(?=["']?[ \t]*+[=:])(?<={TELLING_NAME})["']?[ \t]*+{OPERATOR}"""
+ASSIGNMENT = rf"""(?:{UP_TO_OPERATOR}|\G(?<={TELLING_NAME}{OPERATOR}))[ \t]*+["']?"""
+ASSIGNED_VALUE = r"""(?!=)[^\s"',;]{6,}+"""
 URL_PASSWORD = r"(?<=\w:)(?<!mailto:)[^\s:/@]{4,128}+(?=@\w)"
-LONG_TOKEN = r"""(?=[\w+/-]{16})(?=[A-Z]?+[a-z_+/-]*+[A-Z0-9])[\w+/-]++(?:={1,2}+(?!["']?\w))?"""
-CANDIDATE = rf"(?<![\w+/-])(?:{ASSIGNED_VALUE}|{URL_PASSWORD}|{LONG_TOKEN})"
+PADDING = rf"""={{1,2}}+(?!["']?\w|(?<={TELLING_NAME}=)>)"""
+LONG_TOKEN = rf"(?=[\w+/-]{{16}})(?=[A-Z]?+[a-z_+/-]*+[A-Z0-9])[\w+/-]++(?:{PADDING})?"
+# A look-behind cannot span any number of blanks, so the assignment is matched too, as group 1, and cut off afterwards.
+CANDIDATE = rf"({ASSIGNMENT}){ASSIGNED_VALUE}|(?<![\w+/-])(?:{URL_PASSWORD}|{LONG_TOKEN})"
 
 CONTEXT_CHARACTERS, NEIGHBOURS = 48, 3
 FINDING = ["path", "before", "candidate", "after"]
@@ -87,20 +91,23 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     found = documents.where(F.col("text").rlike(CANDIDATE)).select(
         "doc_id",
         "path",
-        F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("candidates"),
+        F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("matches"),
+        F.regexp_extract_all("text", F.lit(CANDIDATE), 1).alias("assignments"),
         F.split("text", CANDIDATE).alias("gaps"),
     )
 
     def described(part: Column) -> Column:
+        # Blanks that align a value must not push its name out of the context.
+        assignment = F.regexp_replace(part["assignments"], r"[ \t]+", " ")
         return F.struct(
-            F.right(part["before"], F.lit(CONTEXT_CHARACTERS)).alias("before"),
-            part["candidates"].alias("candidate"),
+            F.right(F.concat(part["before"], assignment), F.lit(CONTEXT_CHARACTERS)).alias("before"),
+            F.substr(part["matches"], F.length(part["assignments"]) + 1).alias("candidate"),
             F.left(part["after"], F.lit(CONTEXT_CHARACTERS)).alias("after"),
-            (F.length(part["before"]) + F.length(part["candidates"])).alias("advance"),
+            (F.length(part["before"]) + F.length(part["matches"])).alias("advance"),
         )
 
-    before, after = (F.slice("gaps", first, F.size("candidates")) for first in (1, 2))
-    parts = F.transform(F.arrays_zip(before.alias("before"), "candidates", after.alias("after")), described)
+    before, after = (F.slice("gaps", first, F.size("matches")) for first in (1, 2))
+    parts = F.transform(F.arrays_zip(before.alias("before"), "assignments", "matches", after.alias("after")), described)
     runs = found.select("doc_id", "path", F.lit(0).cast("long").alias("offset"), parts.alias("parts"))
     for exponent in RUN_EXPONENTS:
         runs = runs.select("doc_id", "path", F.inline(_shorter_runs(exponent)))

@@ -54,6 +54,17 @@ def test_candidates_and_their_places(spark):
     assert rows(found, "candidate", "start") == bag((value, text.index(value)) for value in values)
 
 
+def test_short_values_follow_any_blanks_and_any_assignment_operator(spark):
+    # The password is made up for the test.
+    leads = ["password    = ", "pwd\t\t:\t\t'", "'secret' => '", "token := ", "key:=", "key=>"]
+    leads += [f"passwd{' ' * 5000}={' ' * 5000}", "DATABASE_ROOT_PASSWORD=   ", "DATABASE_ROOT_PASSWORD=> "]
+    texts = [f"{lead}hunter2!" for lead in [*leads, "password  == ", "colour  => ", "password    "]]
+    found = find_candidates(cluttered(spark, [(at, "a", text) for at, text in enumerate(texts)], DOCUMENTS))
+    passwords = found.where("candidate = 'hunter2!'")
+    assert rows(passwords, "doc_id", "start") == bag((at, len(lead)) for at, lead in enumerate(leads))
+    assert rows(passwords.where("start > 5000"), "before") == bag([("passwd = ",)])
+
+
 def test_odd_rows_and_long_texts(spark, model):
     long = f"{prose(1, 100_000)} {'a' * 200_000} " + f"{KEY} " * 3000
     documents = [(1, "a", None), (2, None, ""), *[(None, None, f"- {KEY} {KEY}")] * 2, (None, "b", KEY), (3, "c", long)]
