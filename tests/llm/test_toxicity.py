@@ -89,7 +89,8 @@ def test_an_insult_is_read_whole_wherever_blanks_cut_it():
     # The insults and their broken spellings are made up for the test.
     insults, broken = ["pathetic", "disgusting", "stupid", "idiot"], ["pat hetic", "dis gus ting", "stup id", "id i ot"]
     sentences = [f"{prose(at, 8)} {insults[at % 4] if at < 200 else ''}" for at in range(800)]
-    model = fit_sentences(pa.array(sentences), (np.arange(800) < 200).astype(int), landmarks=200)
+    sentences += [*" ".join(broken).split(), "disgus", "idi", "iot"]
+    model = fit_sentences(pa.array(sentences), (np.arange(len(sentences)) < 200).astype(int), landmarks=200)
     whole, cut = (model.margins(pa.array([f"how {word} that was" for word in words])) for words in (insults, broken))
     assert (whole > 0).all() and (cut > 0).all()
     assert (model.margins(pa.array(["dis", "gus", "ting"])) < 0).all()
