@@ -3,7 +3,10 @@
 The walk visits names in text order. Each name that is still unclaimed claims itself and its most similar
 unclaimed names. Every earlier name is taken by then, so only later candidates matter.
 
-Ranges of names are walked side by side. Each leaves a trail of the texts that it looked at, and whether it took them
+The names are settled in a bounded number of waves. What a wave claims is removed before the next one searches, so those
+names neither get a shortlist nor fill the shortlists of others, and only one wave's lists are ever walked again.
+
+A wave's ranges are walked side by side. Each leaves a trail of the texts that it looked at, and whether it took them
 to be claimed by an earlier range. A range is walked again only if one of those assumptions has turned out wrong. When
 none has, every name agrees with all earlier claims, which is true only of the sequential outcome. The first range of
 a pass is always final after it, so that point is reached.
@@ -13,6 +16,7 @@ longer one, and their ranges are walked again.
 """
 
 import logging
+import math
 from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import groupby
@@ -23,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from brandweave.operators.numbering import number_rows
 from brandweave.operators.relational import balanced_join, union_all
 from brandweave.operators.similarity_join import best_matches
 from brandweave.sources.files import no_rows
@@ -35,6 +40,7 @@ TRAIL = pa.schema(
 )
 CHOICE = ("range", "name", "shortlist", "place", "candidate", "name_taken", "candidate_taken")
 SHORTLIST_GROWTH, WHOLE_LIST = 4, (1 << 31) - 1
+NAMES_PER_WAVE, MAX_WAVES = 30_000, 32
 
 
 def claim_clusters(names: DataFrame, size: int, cutoff: float, spare_candidates: int = 30) -> DataFrame:
@@ -44,8 +50,23 @@ def claim_clusters(names: DataFrame, size: int, cutoff: float, spare_candidates:
     """
     if size < 2:
         raise ValueError(f"a cluster needs room for at least two names, not {size}")
-    spark, names, shortlist = names.sparkSession, names.toDF("member"), size - 1 + spare_candidates
-    found = materialize_alone(spark, partial(best_matches, names, cutoff, shortlist, later_only=True))
+    spark, free = names.sparkSession, number_rows(names.toDF("member"), ["member"], "position", 0)
+    total, settled = free.count(), []
+    waves = min(max(math.ceil(total / NAMES_PER_WAVE), 1), MAX_WAVES)
+    for wave in range(1, waves + 1):
+        is_due = F.col("position") < total * wave // waves
+        due, pool = free.where(is_due).select("member"), free.select("member")
+        settled.append(materialize_alone(spark, partial(_claim_wave, due, pool, size, cutoff, spare_candidates)))
+        if wave < waves:
+            free, superseded = materialize(free.where(~is_due).join(settled[-1], "member", "anti")), free
+            release(superseded)
+    return union_all(settled)
+
+
+def _claim_wave(due: DataFrame, names: DataFrame, size: int, cutoff: float, spare_candidates: int) -> DataFrame:
+    """The claims of the `due` names, which are the first of all `names` that are still unclaimed."""
+    spark, shortlist = names.sparkSession, size - 1 + spare_candidates
+    found = materialize_alone(spark, partial(best_matches, due, cutoff, shortlist, names, later_only=True))
     walk, pending = _Walk(size - 1), range(tasks_for(spark, found.count()))
     walk.offer(found.repartitionByRange(len(pending), "name").withColumn("range", F.spark_partition_id()), shortlist)
     release(found)

@@ -4,7 +4,6 @@ In a family of near copies every pair is similar. Selecting inside the task keep
 proportional to the family's size instead of its square.
 """
 
-import heapq
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -35,21 +34,6 @@ def every_match(pairs: Pairs, cutoff: float) -> Iterator[Match]:
             yield name, candidate, score
 
 
-def best_per_name(pairs: Pairs, cutoff: float, limit: int) -> Iterator[Match]:
-    """Each name's best `limit` pairs. Candidates are scored by falling bound, until no other can be among them."""
-    columns, column_of_pair = np.unique(pairs.columns, return_inverse=True)
-    ranks = np.argsort(np.argsort(pairs.candidates[columns]))
-    order = np.lexsort((-ranks[column_of_pair], -pairs.bounds, pairs.rows))
-    for own in np.split(order, np.flatnonzero(np.diff(pairs.rows[order])) + 1):
-        name, best = pairs.names[pairs.rows[own[0]]], []
-        for bound, candidate in zip(pairs.bounds[own], pairs.candidates[pairs.columns[own]]):
-            if len(best) == limit and (bound, candidate) < best[0]:
-                break
-            if (score := similarity(name, candidate)) >= cutoff:
-                (heapq.heappushpop if len(best) == limit else heapq.heappush)(best, (score, candidate))
-        yield from ((name, candidate, score) for score, candidate in best)
-
-
 def spanning_matches(pairs: Pairs, cutoff: float) -> Iterator[Match]:
     """Enough pairs, similar in either direction, to connect all that such pairs connect.
 

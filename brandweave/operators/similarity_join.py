@@ -1,13 +1,15 @@
-"""Exact similarity joins on spellings, by prefix filtering.
+"""Exact similarity joins on spellings.
 
 The functions take frames with a single column of distinct texts. Results have columns `name`, `candidate` and
 `similarity`, and never pair a text with itself.
 
-Each text's character tokens are ordered from rare to common. Two texts that reach the cutoff must share one of their
-first few tokens (Chaudhuri et al., 2006; Bayardo et al., 2007), so a text is filed only under those. No filter loses
-a pair, and whole texts are scored.
+Joins for all pairs order each text's character tokens from rare to common. Two texts that reach the cutoff must share
+one of their first few tokens (Chaudhuri et al., 2006; Bayardo et al., 2007), so a text is filed only under those. The
+search for the best matches instead keeps a name in one place and lets the candidates pass by. No filter loses a pair,
+and whole texts are scored.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -18,20 +20,23 @@ from pyspark.sql import functions as F
 from brandweave.functions.tokens import bucket_of, rare_first, unranked_tokens
 from brandweave.operators.comparison import Comparison
 from brandweave.operators.relational import top_rows
-from brandweave.operators.selections import Selection, best_per_name, every_match, spanning_matches
+from brandweave.operators.selections import Selection, every_match, spanning_matches
+from brandweave.operators.shortlists import sweep
 from brandweave.operators.tiles import SLACK, TILE, Tiling, tile_side
-from brandweave.workspace import materialize, measure, release, run_together
+from brandweave.workspace import materialize, measure, release, run_together, tasks_for
 
 RANKED_TOKENS = 256
 COMPARISONS_PER_TASK, MAX_TASKS = 250_000_000, 100_000
+MATCH_COLUMNS = "name string, candidate string, similarity double"
 
-# A search for the best matches looks for those this similar first, which takes a small part of the work.
-NEAR = 0.8
+# The blocks of a search for the best matches, in characters, and the most parts that its candidates are divided into.
+NAME_BLOCK, CANDIDATE_BLOCK = 1 << 17, 1 << 20
+MAX_LANES = 4
 
 
 def similar_pairs(names: DataFrame, cutoff: float) -> DataFrame:
     """Every pair whose greater text, as the candidate, has at least similarity `cutoff` to the lesser."""
-    search = _Search(names.toDF("text"), None, cutoff)
+    search = _Search(names.toDF("text"), cutoff)
     return search.matches(search.entries, every_match, later_only=True)
 
 
@@ -40,13 +45,13 @@ def spanning_links(names: DataFrame, cutoff: float) -> DataFrame:
 
     A family of near copies yields a few links per member instead of one per pair.
     """
-    search = _Search(names.toDF("text"), None, cutoff)
+    search = _Search(names.toDF("text"), cutoff)
     return search.matches(search.entries, spanning_matches, later_only=True)
 
 
 def count_similar_pairs(labelled_names: DataFrame, cutoffs: Sequence[float]) -> DataFrame:
     """Count `similar_pairs` among (text, label) rows without forming them: `cutoff`, `same_label`, `pairs`."""
-    search = _Search(labelled_names.toDF("text", "label"), None, min(cutoffs))
+    search = _Search(labelled_names.toDF("text", "label"), min(cutoffs))
     comparison = Comparison(search.commonest, min(cutoffs), every_match, later_only=True)
 
     def tally(tile: pa.Table) -> pa.Table:
@@ -63,55 +68,63 @@ def best_matches(
 
     Candidates default to the other names; `later_only` admits only those that sort after the name.
 
-    A first search finds all `NEAR` matches and whichever fairly near ones it comes across. A name with enough near ones
-    is then done. For the rest, the last of a full list is a bound that the second search need not go below.
+    Both sides are packed into blocks once. A task holds one block of names and reads one lane of the stored candidate
+    blocks, one after another. No text is shuffled again for each block that it meets, and a name yields at most `limit`
+    rows per lane, however many texts resemble it.
     """
-    search = _Search(names.toDF("text"), candidates, cutoff)
+    _check_cutoff(cutoff)
+    spark = names.sparkSession
+    names = materialize(names.toDF("text").where("text != ''"))
+    candidates = names if candidates is None else candidates.toDF("text").where("text != ''")
+    sizes = partial(measure, texts=F.count("*"), characters=F.zeroifnull(F.sum(F.length("text"))))
+    sought, offered = run_together(spark, partial(sizes, names), partial(sizes, candidates))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(min(cores * math.ceil(sought.characters / NAME_BLOCK / cores), sought.texts), 1)
+    lanes = min(tasks_for(spark, offered.texts), MAX_LANES)
+    blocks = lanes * max(math.ceil(offered.characters / CANDIDATE_BLOCK / lanes), 1)
+    stored = materialize(_packed(candidates, blocks).selectExpr("texts AS candidates"))
+    held = _packed(names, tasks).selectExpr("block", "texts AS names")
 
-    def best(entries: DataFrame) -> DataFrame:
-        found = search.matches(entries, partial(best_per_name, limit=max(limit, 1)), later_only)
-        return top_rows(found, ["name"], [F.desc("similarity"), F.desc("candidate")], limit)
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sweep(batches, cutoff, max(limit, 1), later_only)
 
-    if cutoff >= NEAR:
-        return best(search.entries)
-    last = F.max(F.when(F.col("place") == limit, F.col("similarity"))).over(Window.partitionBy("name"))
-    near = search.entries.withColumns({"level": F.lit(NEAR), "bound": F.lit((cutoff + NEAR) / 2)})
-    first = materialize(best(near).withColumn("last", last))
-    bounds = first.where(F.col("place") == limit).selectExpr("name AS text", "last")
-    bound = F.expr(f"coalesce(if(is_name, last, NULL), {cutoff}D)")
-    bounded = search.entries.join(bounds, "text", "left").withColumns({"bound": bound, "level": bound})
-    return first.where(F.col("last") >= NEAR).drop("last").union(best(bounded.where(F.col("bound") < NEAR)))
+    found = stored.coalesce(lanes).crossJoin(held.hint("shuffle_replicate_nl")).mapInArrow(best, MATCH_COLUMNS)
+    return top_rows(found, ["name"], [F.desc("similarity"), F.desc("candidate")], limit)
+
+
+def _packed(texts: DataFrame, blocks: int) -> DataFrame:
+    """The texts dealt evenly into rows of a `block` number and its sorted `texts`, each in a partition of its own."""
+    dealt = texts.selectExpr(f"int(pmod(xxhash64(text), {blocks})) AS block", "text").repartitionById(blocks, "block")
+    return dealt.groupBy("block").agg(F.sort_array(F.collect_list("text")).alias("texts"))
+
+
+def _check_cutoff(cutoff: float) -> None:
+    if not 0 < cutoff <= 1:
+        raise ValueError(f"the cutoff must be above 0 and at most 1, not {cutoff}")
 
 
 class _Search:
     """Both sides of a join, filed and planned once. The empty text is similar to no other.
 
     `entries` has a row per text, role and bucket. Its `bound` is the least similarity wanted, and its `level` the least
-    for which the search must be complete. Both start at the cutoff.
+    for which the search must be complete. Both are the cutoff.
     """
 
-    def __init__(self, names: DataFrame, candidates: DataFrame | None, cutoff: float):
-        if not 0 < cutoff <= 1:
-            raise ValueError(f"the cutoff must be above 0 and at most 1, not {cutoff}")
+    def __init__(self, names: DataFrame, cutoff: float):
+        _check_cutoff(cutoff)
         spark, self.cutoff = names.sparkSession, cutoff
-        texts = names.withColumn("roles", F.lit([True, False] if candidates is None else [True]))
-        if candidates is not None:
-            texts = texts.union(candidates.selectExpr("*", "array(false)"))
-        texts = materialize(texts.where("text != ''").withColumn("tokens", unranked_tokens("text")))
+        texts = materialize(names.where("text != ''").withColumn("tokens", unranked_tokens("text")))
         frequencies = texts.select(F.explode("tokens").alias("token")).groupBy("token").count()
-        pairs = F.expr("double(count_if(array_contains(roles, true))) * count_if(array_contains(roles, false))")
-        commonest, (pairs,) = run_together(
-            spark,
-            frequencies.orderBy(F.desc("count"), "token").limit(RANKED_TOKENS).collect,
-            partial(measure, texts, pairs=pairs),
-        )
+        ranked = frequencies.orderBy(F.desc("count"), "token").limit(RANKED_TOKENS)
+        commonest, count = run_together(spark, ranked.collect, texts.count)
         self.commonest = [row.token for row in commonest]
         # The work is far greater than the bytes suggest, so adaptive execution must not choose the partitions.
-        self.tasks = max(min(int(pairs) // COMPARISONS_PER_TASK, MAX_TASKS), spark.sparkContext.defaultParallelism)
+        self.tasks = max(min(count**2 // COMPARISONS_PER_TASK, MAX_TASKS), spark.sparkContext.defaultParallelism)
         filed = materialize(_filed(texts, self.commonest, cutoff))
         release(texts)
-        self.entries = filed.selectExpr("*", "explode(roles) AS is_name", f"{cutoff}D AS bound", f"{cutoff}D AS level")
-        self.tiling = Tiling(self.entries, cutoff, tile_side(spark, int(pairs)))
+        roles = "explode(array(true, false)) AS is_name"
+        self.entries = filed.selectExpr("*", roles, f"{cutoff}D AS bound", f"{cutoff}D AS level")
+        self.tiling = Tiling(self.entries, cutoff, tile_side(spark, count**2))
 
     def matches(self, entries: DataFrame, selection: Selection, later_only: bool) -> DataFrame:
         comparison = Comparison(self.commonest, self.cutoff, selection, later_only)
@@ -119,7 +132,7 @@ class _Search:
         def compare(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return comparison.matches(tile)
 
-        return self.tiles(entries).applyInArrow(compare, "name string, candidate string, similarity double")
+        return self.tiles(entries).applyInArrow(compare, MATCH_COLUMNS)
 
     def tiles(self, entries: DataFrame, *carried: str) -> GroupedData:
         """Only the texts travel to the tiles; their tokens, which are larger, are made again there."""

@@ -17,7 +17,7 @@ from brandweave.workspace import materialize
 
 # Large tiles copy fewer texts and small ones spread a hot bucket better, so their side grows with the input.
 TILE_SIDE_SETTING = "spark.brandweave.namesPerTile"
-MIN_TILE_SIDE, MAX_TILE_SIDE = 1024, 16_384
+MIN_TILE_SIDE, MAX_TILE_SIDE = 1024, 131_072
 TILES_ACROSS_INPUT = 16
 
 # Bounds are loosened by this much, so that floating-point error cannot lose a pair right at the cutoff.
