@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brandweave.llm.corpus import limit_text_batches
 from brandweave.llm.labelled import CLASSES, labelled_sample
 from brandweave.llm.network import Network
 from brandweave.llm.random_indexing import EMPHASIS, frequent_words, pool, word_vectors
@@ -51,6 +52,7 @@ def train_quality_model(
     repeated texts count once. If a class has no example, the model gives every text the smoothed share of good
     labels, which is 0.5 if there are no labels at all. Up to `max_words` frequent words get vectors of their own.
     """
+    limit_text_batches(documents.sparkSession)
     sample = labelled_sample(documents, labels, max_rows, max_bytes)
     if not sample.has_both_classes:
         return QualityModel(sample.prior)

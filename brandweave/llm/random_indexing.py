@@ -7,6 +7,7 @@ by the rare words of their written shape; the table is therefore small enough to
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from brandweave.workspace import materialize, release
 
 DIMENSIONS, NONZEROS = 64, 4
 NEIGHBOUR_DISTANCES = (1, 2)
+COLUMNS = [f"d{dimension}" for dimension in range(DIMENSIONS)]
 
 # A word's shape is the first of these beginnings and the first of these endings that it has, if any.
 BEGINNINGS = (r"^\p{Ll}", r"^\p{Lu}(\P{Lu}|$)", r"^\p{L}")
@@ -31,20 +33,15 @@ NO_WORDS = np.empty(0, np.uint64)
 # Of the pooled values, a whole vector should weigh as much as one of the four summaries.
 EMPHASIS = np.repeat([DIMENSIONS**-0.5, 1], [2 * DIMENSIONS, 4])
 WORDS_AT_ONCE = 1 << 16
+# The rows of the table that are copied at a time, and the word counts that a task gathers before it hands them on.
+ROWS_AT_ONCE, COUNTS_AT_ONCE = 2048, 1 << 19
 
 
 def frequent_words(documents: DataFrame, max_words: int) -> np.ndarray:
     """The sorted hashes of the at most `max_words` commonest words of all texts. Ties are in or out together."""
-
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                words = Words.of(batch["text"][chunk])
-                hashes = hash_strings(words.vocabulary).view(np.int64)
-                yield pa.record_batch([hashes, np.bincount(words.codes)], ["word", "uses"])
-
     partials = documents.select("text").mapInArrow(partial_counts, record(word=LONG, uses=LONG))
-    counts = partials.groupBy("word").agg(F.sum("uses").alias("uses"))
+    # The tasks have combined their counts already. Shuffling first spares Spark a hash table of each task's words.
+    counts = partials.repartition("word").groupBy("word").agg(F.sum("uses").alias("uses"))
     counts = materialize(counts.where(F.col("uses") >= MIN_OCCURRENCES))
     histogram = counts.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
     too_rare = histogram["uses"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > max_words].max(initial=0)
@@ -53,39 +50,70 @@ def frequent_words(documents: DataFrame, max_words: int) -> np.ndarray:
     return np.sort(chosen["word"].to_numpy().view(np.uint64))
 
 
+def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each `word` of a task's texts with its `uses`. In a large task, a word can come more than once."""
+    hashes = uses = np.empty(0, np.int64)
+    for batch in batches:
+        for chunk in chunks(batch["text"]):
+            words = Words.of(batch["text"][chunk])
+            hashes = np.append(hashes, hash_strings(words.vocabulary).view(np.int64))
+            hashes, places = np.unique(hashes, return_inverse=True)
+            uses = np.bincount(places, np.append(uses, np.bincount(words.codes))).astype(np.int64)
+            if len(hashes) >= COUNTS_AT_ONCE:
+                yield from pa.table({"word": hashes, "uses": uses}).to_batches(WORDS_AT_ONCE)
+                hashes = uses = np.empty(0, np.int64)
+    yield from pa.table({"word": hashes, "uses": uses}).to_batches(WORDS_AT_ONCE)
+
+
 def word_vectors(documents: DataFrame, seed: int = 0, frequent: np.ndarray = NO_WORDS) -> np.ndarray:
     """The table of unit vectors learned from every word of every `text`. Rows that no word fell on are zero.
 
     Each task adds up its own table, so only one table per task is shuffled. The sums are whole numbers and do not
     depend on partitioning.
     """
-    columns = [f"d{dimension}" for dimension in range(DIMENSIONS)]
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((ROWS + len(frequent), DIMENSIONS), np.int64)
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                sums += context_sums(batch["text"][chunk], seed, frequent)
-        seen = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([seen, *sums[seen].T], ["row", *columns])
-
-    partials = documents.select("text").mapInArrow(partial_sums, record(row=LONG, **dict.fromkeys(columns, LONG)))
-    totals = partials.groupBy("row").agg(*(F.sum(name).alias(name) for name in columns)).toArrow()
-    vectors = np.zeros((ROWS + len(frequent), DIMENSIONS))
-    for dimension, name in enumerate(columns):
-        vectors[totals["row"].to_numpy(), dimension] = totals[name].to_numpy()
+    schema = record(row=LONG, **dict.fromkeys(COLUMNS, LONG))
+    partials = documents.select("text").mapInArrow(partial(partial_sums, seed=seed, frequent=frequent), schema)
+    totals = partials.repartition("row").groupBy("row").agg(*(F.sum(name).alias(name) for name in COLUMNS))
+    vectors = _as_matrix(totals.toArrow(), ROWS + len(frequent))
     # All words stand next to the most frequent ones; what is left without that direction tells them apart.
     common = _unit(vectors.sum(axis=0))
-    vectors -= np.outer(vectors @ common, common)
-    return _unit(vectors).astype(np.float32)
-
-
-def context_sums(texts: pa.Array, seed: int, frequent: np.ndarray = NO_WORDS) -> np.ndarray:
-    """For each row of the table, the sum of the index vectors of its words' neighbours in these texts."""
+    along = vectors @ common
+    for start in range(0, len(vectors), ROWS_AT_ONCE):
+        rows = slice(start, start + ROWS_AT_ONCE)
+        vectors[rows] = _unit(vectors[rows] - np.outer(along[rows], common))
+    return vectors.astype(np.float32)
+
+
+def _as_matrix(totals: pa.Table, size: int) -> np.ndarray:
+    matrix = np.zeros((size, DIMENSIONS))
+    for dimension, name in enumerate(COLUMNS):
+        matrix[totals["row"].to_numpy(), dimension] = totals[name].to_numpy()
+    return matrix
+
+
+def partial_sums(batches: Iterator[pa.RecordBatch], seed: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The `context_sums` of a task's texts by `row`. The task holds the table once and hands it on in slices."""
+    sums = np.zeros((ROWS + len(frequent), DIMENSIONS), np.int64)
+    for batch in batches:
+        for chunk in chunks(batch["text"]):
+            context_sums(batch["text"][chunk], seed, frequent, onto=sums)
+    seen = np.flatnonzero(sums.any(axis=1))
+    for start in range(0, len(seen), ROWS_AT_ONCE):
+        rows = seen[start : start + ROWS_AT_ONCE]
+        yield pa.record_batch([rows, *np.ascontiguousarray(sums[rows].T)], ["row", *COLUMNS])
+
+
+def context_sums(
+    texts: pa.Array, seed: int, frequent: np.ndarray = NO_WORDS, onto: np.ndarray | None = None
+) -> np.ndarray:
+    """For each row of the table, the sum of the index vectors of its words' neighbours in these texts.
+
+    If earlier sums are given as `onto`, they are added to in place.
+    """
     words = Words.of(texts)
     rows, owners = word_rows(words.vocabulary, frequent)[words.codes], words.owners
     size = ROWS + len(frequent)
-    sums = np.zeros(size * DIMENSIONS, np.int64)
+    sums = np.zeros(size * DIMENSIONS, np.int64) if onto is None else onto.reshape(-1)
     for distance in NEIGHBOUR_DISTANCES:
         together = owners[:-distance] == owners[distance:]
         left, right = rows[:-distance][together], rows[distance:][together]

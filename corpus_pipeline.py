@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandweave.llm.corpus import identified, read_corpus, survivors, without
+from brandweave.llm.corpus import identified, limit_text_batches, read_corpus, survivors, without
 from brandweave.llm.decontamination import find_contamination
 from brandweave.llm.exact_dedup import exact_duplicates
 from brandweave.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, THRESHOLD, standard_mixture, standard_quality_model
@@ -35,12 +35,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked SimHash fingerprints, keep one row: that with the least id, null last."""
+    limit_text_batches(spark)
     groups = near_duplicates(identified(docs), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return survivors(docs, groups.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, verbatim or re-parameterised. Repeated rows stay or go together."""
+    limit_text_batches(spark)
     verdicts = find_contamination(identified(docs), read_corpus(spark, sf_dir, "benchmark"))
     return without(docs, verdicts.where("contaminated"))
 
