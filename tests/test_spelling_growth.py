@@ -6,9 +6,10 @@ from brandweave.operators import claims, similarity_join
 from brandweave.operators.claims import claim_clusters
 from brandweave.operators.similarity_join import best_matches
 from brandweave.operators.tiles import TILES_ACROSS_INPUT, tile_side
+from brandweave.plans.spelling_clusters import leftover_publish_job
 from brandweave.workspace import ROWS_PER_TASK_SETTING
 from tests import brute_force
-from tests.support import bag, rows
+from tests.support import bag, rows, write_tables
 from tests.test_similarity_operators import names_frame, spellings
 
 
@@ -67,3 +68,17 @@ def test_waves_equal_the_sequential_walk_and_do_not_search_for_claimed_names(spa
 
 def test_tiles_keep_growing_with_millions_of_names(spark):
     assert {count // tile_side(spark, count**2) for count in (200_000, 2_000_000)} == {TILES_ACROSS_INPUT}
+
+
+@pytest.fixture
+def two_waves(tmp_path, monkeypatch):
+    """Tables in which the first wave claims two names of the second, and the clusters that they must give."""
+    monkeypatch.setattr(claims, "NAMES_PER_WAVE", 3)
+    clusters = {"Acme": 1, "Birch": 2, "Kudzu": -1, "My Acme": 1, "My Birch": 2, "Zoo": -1}
+    return write_tables(tmp_path, crawled_brands=[{"crawled_name": name} for name in clusters]), bag(clusters.items())
+
+
+def test_publishing_leftovers_does_not_search_for_claimed_names(spark, two_waves, searched):
+    data, expected = two_waves
+    assert rows(leftover_publish_job(spark, data), "crawled_name", "cluster_id") == expected
+    assert searched == {"Acme", "Birch", "Kudzu", "Zoo"}
