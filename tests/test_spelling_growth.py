@@ -7,6 +7,7 @@ from brandweave.operators.claims import claim_clusters
 from brandweave.operators.similarity_join import best_matches
 from brandweave.operators.tiles import TILES_ACROSS_INPUT, tile_side
 from brandweave.plans.spelling_clusters import leftover_publish_job
+from brandweave.plans.weekly import weekly_run
 from brandweave.workspace import ROWS_PER_TASK_SETTING
 from tests import brute_force
 from tests.support import bag, rows, write_tables
@@ -82,3 +83,9 @@ def test_publishing_leftovers_does_not_search_for_claimed_names(spark, two_waves
     data, expected = two_waves
     assert rows(leftover_publish_job(spark, data), "crawled_name", "cluster_id") == expected
     assert searched == {"Acme", "Birch", "Kudzu", "Zoo"}
+
+
+def test_a_week_does_not_search_for_claimed_names(spark, two_waves, searched):
+    data, expected = two_waves
+    assert rows(weekly_run(spark, data), "crawled_name", "cluster_id") == expected
+    assert searched == {"Acme", "Birch", "Kudzu", "Zoo"}
