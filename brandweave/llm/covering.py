@@ -39,11 +39,13 @@ class Anchors:
         if not 0 <= max_distance <= MAX_DISTANCE:
             raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
         weights = COVERING_RADIUS + max_distance + 1
-        patterns = np.flatnonzero(np.bitwise_count(np.arange(1 << BLOCK_BITS, dtype=np.int32)) < weights)
+        checks = np.arange(1 << CHECK_BITS, dtype=np.int32)
+        runs = (message << CHECK_BITS | checks for message in range(1 << MESSAGE_BITS))
+        patterns = np.concatenate([run[np.bitwise_count(run) < weights] for run in runs])
         classes = (_syndromes(patterns) * weights + np.bitwise_count(patterns)).astype(np.uint16)
         within = np.bincount(classes, minlength=weights << CHECK_BITS).reshape(-1, weights).cumsum(axis=1)
         starts = np.cumsum(within[:, -1]) - within[:, -1]
-        return Anchors(max_distance, patterns[np.argsort(classes, kind="stable")].astype(np.int32), starts, within)
+        return Anchors(max_distance, patterns[np.argsort(classes, kind="stable")], starts, within)
 
     def homes(self, fingerprints: np.ndarray) -> np.ndarray:
         """The number of each fingerprint's nearest anchor."""

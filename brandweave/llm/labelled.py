@@ -1,5 +1,7 @@
 """Drawing the bounded sample of labelled texts on which a classifier is fitted."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,12 +29,29 @@ class Sample:
         return 0 < self.labels.sum() < len(self.labels)
 
 
+@dataclass(frozen=True)
+class StoredSample:
+    """A sample that stays on the cluster, as `rows` of a `label`, a `text` and the `key` that orders them."""
+
+    rows: DataFrame
+    has_both_classes: bool
+    prior: float
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
+    """The `stored_sample`, fetched with its texts."""
+    with stored_sample(documents, labels, max_rows, max_bytes) as sample:
+        rows = sample.rows.toArrow().sort_by("key")
+    return Sample(rows["text"].combine_chunks(), rows["label"].to_numpy(), sample.prior)
+
+
+@contextmanager
+def stored_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Iterator[StoredSample]:
     """At most `max_rows` whole texts of at most `max_bytes` together, half of each for either `label`.
 
     Documents are taken in the order of the hash of their `doc_id`, so the sample does not depend on partitioning.
     Null ids and labels other than 0 and 1 are ignored, and a text that occurs several times with one label counts once.
-    Only ids are joined in full; the texts are read in one scan without a shuffle.
+    Only ids are joined in full; the texts are read in one scan without a shuffle. They are stored until the block ends.
     """
     labels = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(*CLASSES))
     known = materialize(labels.join(documents.select("doc_id"), "doc_id", "left_semi").distinct())
@@ -45,16 +64,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     texts = documents.selectExpr("doc_id", "nvl(text, '') AS text").join(F.broadcast(chosen), "doc_id")
     texts = materialize(texts.selectExpr("*", "xxhash64(label, text) AS key", "octet_length(text) AS size"))
     offered = texts.groupBy("key", "label", "size").agg(F.min("lot").alias("lot")).orderBy("lot", "key").take(max_rows)
-    keys, room = [], dict.fromkeys(CLASSES, max_bytes // 2)
+    keys, present, room = [], set(), dict.fromkeys(CLASSES, max_bytes // 2)
     for key, label, size, _ in offered:
         if size <= room[label]:
             keys.append(key)
+            present.add(label)
             room[label] -= size
+    release(known)
     fitting = documents.sparkSession.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))
-    sample = texts.join(F.broadcast(fitting), "key").select("key", "label", "text").distinct().toArrow().sort_by("key")
-    release(known, texts)
+    rows = texts.join(F.broadcast(fitting), "key").select("key", "label", "text").distinct()
     prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
-    return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy(), prior)
+    try:
+        yield StoredSample(rows, present == set(CLASSES), prior)
+    finally:
+        release(texts)
 
 
 def logistic(values: np.ndarray) -> np.ndarray:

@@ -4,11 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandweave.llm.corpus import limit_text_batches
-from brandweave.llm.labelled import CLASSES, labelled_sample
+from brandweave.llm.labelled import CLASSES, stored_sample
 from brandweave.llm.network import Network
 from brandweave.llm.random_indexing import EMPHASIS, frequent_words, pool, word_vectors
 
@@ -28,10 +28,13 @@ class QualityModel:
         """The probability that a whole text is good. Null, empty and blank texts all get the score of no words."""
         if self.network is None:
             return F.lit(self.prior)
+        # Inside the function's closure, the table would be copied several times on its way to the tasks.
+        shared = SparkSession.active().sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(self.network.probabilities(pool(texts, self.vectors, self.frequent)), pa.float64())
+            model = shared.value
+            return pa.array(model.network.probabilities(pool(texts, model.vectors, model.frequent)), pa.float64())
 
         return probabilities(text)
 
@@ -53,12 +56,12 @@ def train_quality_model(
     labels, which is 0.5 if there are no labels at all. Up to `max_words` frequent words get vectors of their own.
     """
     limit_text_batches(documents.sparkSession)
-    sample = labelled_sample(documents, labels, max_rows, max_bytes)
-    if not sample.has_both_classes:
-        return QualityModel(sample.prior)
-    frequent = frequent_words(documents, max_words)
-    vectors = word_vectors(documents, seed, frequent)
-    inputs, targets = pool(sample.texts, vectors, frequent), sample.labels
+    with stored_sample(documents, labels, max_rows, max_bytes) as sample:
+        if not sample.has_both_classes:
+            return QualityModel(sample.prior)
+        frequent = frequent_words(documents, max_words)
+        vectors = word_vectors(documents, seed, frequent)
+        inputs, targets = _examples(sample.rows, vectors, frequent)
     weights = np.where(targets == 1, sample.prior / targets.mean(), (1 - sample.prior) / (1 - targets.mean()))
     aside = np.zeros(len(targets), bool)
     for label in CLASSES:
@@ -66,3 +69,18 @@ def train_quality_model(
     network = Network.fit(inputs[~aside], targets[~aside], weights[~aside], EMPHASIS, hidden_units, seed)
     network = network.calibrated(inputs[aside], targets[aside], weights[aside])
     return QualityModel(sample.prior, vectors, network, frequent)
+
+
+def _examples(sample: DataFrame, vectors: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The network's inputs and targets in the order of the sample's keys. Tasks pool the texts, so none is fetched."""
+    context = sample.sparkSession.sparkContext
+    shared = context.broadcast((vectors, frequent))
+
+    @F.arrow_udf("binary")
+    def pooled(texts: pa.Array) -> pa.Array:
+        return pa.array([values.tobytes() for values in pool(texts, *shared.value)], pa.binary())
+
+    examples = sample.coalesce(context.defaultParallelism).select("key", "label", pooled("text"))
+    _, targets, inputs = zip(*sorted(examples.collect()))
+    shared.destroy()
+    return np.stack([np.frombuffer(values, np.float32) for values in inputs]), np.array(targets, np.int32)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from brandweave.llm.words import Words, chunks, hash_strings, matching
 from brandweave.schemas import LONG, record
-from brandweave.workspace import materialize, release
+from brandweave.workspace import materialize, measure, release
 
 DIMENSIONS, NONZEROS = 64, 4
 NEIGHBOUR_DISTANCES = (1, 2)
@@ -35,6 +35,8 @@ EMPHASIS = np.repeat([DIMENSIONS**-0.5, 1], [2 * DIMENSIONS, 4])
 WORDS_AT_ONCE = 1 << 16
 # The rows of the table that are copied at a time, and the word counts that a task gathers before it hands them on.
 ROWS_AT_ONCE, COUNTS_AT_ONCE = 2048, 1 << 19
+# The finished table is fetched in at most this many parts, each by a job of its own.
+FETCHES = 8
 
 
 def frequent_words(documents: DataFrame, max_words: int) -> np.ndarray:
@@ -69,26 +71,30 @@ def word_vectors(documents: DataFrame, seed: int = 0, frequent: np.ndarray = NO_
     """The table of unit vectors learned from every word of every `text`. Rows that no word fell on are zero.
 
     Each task adds up its own table, so only one table per task is shuffled. The sums are whole numbers and do not
-    depend on partitioning.
+    depend on partitioning. Tasks also turn them into vectors, so the caller holds nothing but the finished table.
     """
     schema = record(row=LONG, **dict.fromkeys(COLUMNS, LONG))
     partials = documents.select("text").mapInArrow(partial(partial_sums, seed=seed, frequent=frequent), schema)
-    totals = partials.repartition("row").groupBy("row").agg(*(F.sum(name).alias(name) for name in COLUMNS))
-    vectors = _as_matrix(totals.toArrow(), ROWS + len(frequent))
-    # All words stand next to the most frequent ones; what is left without that direction tells them apart.
-    common = _unit(vectors.sum(axis=0))
-    along = vectors @ common
-    for start in range(0, len(vectors), ROWS_AT_ONCE):
-        rows = slice(start, start + ROWS_AT_ONCE)
-        vectors[rows] = _unit(vectors[rows] - np.outer(along[rows], common))
-    return vectors.astype(np.float32)
-
-
-def _as_matrix(totals: pa.Table, size: int) -> np.ndarray:
-    matrix = np.zeros((size, DIMENSIONS))
-    for dimension, name in enumerate(COLUMNS):
-        matrix[totals["row"].to_numpy(), dimension] = totals[name].to_numpy()
-    return matrix
+    sums = {name: F.sum(name).alias(name) for name in COLUMNS}
+    totals = materialize(partials.repartition("row").groupBy("row").agg(*sums.values()))
+    common = _unit(np.array([total or 0 for total in measure(totals, **sums)], np.float64))
+    slices = totals.coalesce(FETCHES).mapInArrow(partial(_unit_vectors, common=common), "rows binary, values binary")
+    vectors = np.zeros((ROWS + len(frequent), DIMENSIONS), np.float32)
+    for rows, values in slices.toLocalIterator():
+        vectors[np.frombuffer(rows, np.int64)] = np.frombuffer(values, np.float32).reshape(-1, DIMENSIONS)
+    release(totals)
+    return vectors
+
+
+def _unit_vectors(totals: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Slices of the finished table, as the bytes of their `rows` and `values`."""
+    for batch in totals:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            part = batch.slice(start, ROWS_AT_ONCE)
+            sums = np.column_stack([part[name].to_numpy() for name in COLUMNS]).astype(np.float64)
+            # All words stand next to the most frequent ones; what is left without that direction tells them apart.
+            vectors = _unit(sums - np.outer(sums @ common, common)).astype(np.float32)
+            yield pa.record_batch({"rows": [part["row"].to_numpy().tobytes()], "values": [vectors.tobytes()]})
 
 
 def partial_sums(batches: Iterator[pa.RecordBatch], seed: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:

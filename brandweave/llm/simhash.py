@@ -34,7 +34,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     members = distinct.join(components.selectExpr("vertex AS fingerprint", "component"), "fingerprint")
     names = members.groupBy("component").agg(F.min("least_id").alias("group_id"))
     linked = balanced_join(components, names, "component").selectExpr("vertex AS fingerprint", "group_id")
-    groups = distinct.join(linked, "fingerprint", "left")
+    groups = distinct.join(materialize(linked), "fingerprint", "left")
     return balanced_join(prints, groups, "fingerprint").select(
         "doc_id", "fingerprint", F.coalesce("group_id", "least_id").alias("component_id")
     )

@@ -1,13 +1,16 @@
-"""The memory that the quality model needs in a task. All texts are made up for these tests."""
+"""The memory that the quality model needs in a task and in its caller. All texts are made up for these tests."""
 
 import tracemalloc
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 
 from brandweave.llm.corpus import BATCH_BYTES_SETTING, TEXT_BATCH_BYTES, limit_text_batches
+from brandweave.llm.covering import Anchors
+from brandweave.llm.decontamination import find_contamination
 from brandweave.llm.quality import train_quality_model
-from brandweave.llm.random_indexing import COLUMNS, context_sums, partial_counts, partial_sums
+from brandweave.llm.random_indexing import COLUMNS, context_sums, partial_counts, partial_sums, word_vectors
 from brandweave.llm.words import hash_strings
 from tests.support import frame
 
@@ -49,3 +52,42 @@ def test_texts_reach_python_whole_in_small_batches_unless_the_caller_chose_a_siz
     train_quality_model(documents, frame(spark, [], "doc_id long, label int"))
     received = [row.size for row in documents.mapInArrow(sizes, "size long").collect()]
     assert sum(received) == 400 * 50_000 and max(received) <= TEXT_BATCH_BYTES + 50_000
+
+
+@contextmanager
+def at_most(megabytes):
+    tracemalloc.start()
+    try:
+        yield
+        assert tracemalloc.get_traced_memory()[1] < megabytes << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_caller_holds_the_word_vectors_once(spark):
+    words = [f"w{number}" for number in range(1 << 16)]
+    documents, frequent = frame(spark, [(" ".join(words),)], "text string"), np.sort(hash_strings(pa.array(words)))
+    with at_most(30):
+        vectors = word_vectors(documents, 0, frequent)
+    assert vectors.nbytes == 20 << 20 and np.allclose(np.linalg.norm(vectors[-len(words) :], axis=1), 1)
+
+
+def test_training_fetches_no_text(spark):
+    text = "concat(id, repeat(if(id % 2 = 1, ' a fine sentence.', ' ### $$$ %%% &&&'), 6000)) AS text"
+    documents = spark.range(0, 200, 1, 2).selectExpr("id AS doc_id", text, "id % 2 AS label")
+    with at_most(12):
+        model = train_quality_model(documents, documents.drop("text"))
+    assert all((score >= 0.5) == label for label, score in documents.select("label", model.score("text")).collect())
+
+
+def test_anchors_are_listed_without_a_table_of_all_blocks():
+    with at_most(30):
+        assert Anchors.for_distance(2).within[:, 3].tolist() == [1] * 2048
+
+
+def test_using_verdicts_on_leaks_does_not_plan_the_alignment_again(spark):
+    text = "which river runs through the old town before it meets the sea"
+    documents = frame(spark, [(1, text), (2, "nothing of the kind")], "doc_id long, text string")
+    verdicts = find_contamination(documents, frame(spark, [(7, text)], "item_id long, text string"))
+    assert dict(verdicts.select("doc_id", "item_id").collect()) == {1: 7, 2: None}
+    assert verdicts._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
