@@ -13,13 +13,17 @@ a pass is always final after it, so that point is reached.
 
 Names carry a shortlist of candidates rather than all of them. The names whose shortlist ran out, and only they, get a
 longer one, and their ranges are walked again.
+
+The texts are numbered in order and stored once. Shortlists, trails and claims hold only those numbers, and one bit per
+name tells whether it is claimed, so no wave copies the names that are left.
 """
 
 import logging
 import math
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -28,17 +32,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from brandweave.operators.numbering import number_rows
-from brandweave.operators.relational import balanced_join, union_all
+from brandweave.operators.relational import union_all
 from brandweave.operators.similarity_join import best_matches
 from brandweave.sources.files import no_rows
-from brandweave.workspace import materialize, materialize_alone, measure, release, tasks_for
+from brandweave.workspace import materialize, materialize_alone, measure, release, rows_per_task
 
 log = logging.getLogger(__name__)
 
 TRAIL = pa.schema(
-    {"range": pa.int32(), "text": pa.string(), "taken_before": pa.bool_(), "owner": pa.string(), "ran_out": pa.bool_()}
+    {"range": pa.int32(), "text": pa.int64(), "taken_before": pa.bool_(), "owner": pa.int64(), "ran_out": pa.bool_()}
 )
-CHOICE = ("range", "name", "shortlist", "place", "candidate", "name_taken", "candidate_taken")
 SHORTLIST_GROWTH, WHOLE_LIST = 4, (1 << 31) - 1
 NAMES_PER_WAVE, MAX_WAVES = 30_000, 32
 
@@ -50,57 +53,102 @@ def claim_clusters(names: DataFrame, size: int, cutoff: float, spare_candidates:
     """
     if size < 2:
         raise ValueError(f"a cluster needs room for at least two names, not {size}")
-    spark, free = names.sparkSession, number_rows(names.toDF("member"), ["member"], "position", 0)
-    total, settled = free.count(), []
+    spark, pool = names.sparkSession, _Pool(number_rows(names.toDF("member"), ["member"], "position", 0))
+    total, settled = pool.names.count(), []
     waves = min(max(math.ceil(total / NAMES_PER_WAVE), 1), MAX_WAVES)
     for wave in range(1, waves + 1):
-        is_due = F.col("position") < total * wave // waves
-        due, pool = free.where(is_due).select("member"), free.select("member")
+        due = range(total * (wave - 1) // waves, total * wave // waves)
         settled.append(materialize_alone(spark, partial(_claim_wave, due, pool, size, cutoff, spare_candidates)))
         if wave < waves:
-            free, superseded = materialize(free.where(~is_due).join(settled[-1], "member", "anti")), free
-            release(superseded)
-    return union_all(settled)
-
-
-def _claim_wave(due: DataFrame, names: DataFrame, size: int, cutoff: float, spare_candidates: int) -> DataFrame:
-    """The claims of the `due` names, which are the first of all `names` that are still unclaimed."""
-    spark, shortlist = names.sparkSession, size - 1 + spare_candidates
-    found = materialize_alone(spark, partial(best_matches, due, cutoff, shortlist, names, later_only=True))
-    walk, pending = _Walk(size - 1), range(tasks_for(spark, found.count()))
-    walk.offer(found.repartitionByRange(len(pending), "name").withColumn("range", F.spark_partition_id()), shortlist)
-    release(found)
+            pool, superseded = pool.without(settled[-1]), pool
+            superseded.release()
+    members = union_all(settled).join(pool.names, "position")
+    return members.select(F.min("member").over(Window.partitionBy("owner")).alias("owner"), "member")
+
+
+@dataclass(frozen=True)
+class _Pool:
+    """All `names` as `member` and `position`, and which are `claimed`, as the `bits` of each `word` of 64 positions."""
+
+    names: DataFrame
+    claimed: DataFrame | None = None
+
+    def free_from(self, position: int) -> DataFrame:
+        names = self.names.where(F.col("position") >= position)
+        if self.claimed is None:
+            return names
+        is_claimed = F.expr("word = position DIV 64 AND bit_get(bits, int(position % 64)) = 1")
+        return names.join(F.broadcast(self.claimed), is_claimed, "anti")
+
+    def without(self, claims: DataFrame) -> "_Pool":
+        marks = claims.selectExpr("position DIV 64 AS word", "shiftleft(1L, int(position % 64)) AS bits")
+        marks = marks if self.claimed is None else marks.union(self.claimed)
+        return replace(self, claimed=materialize(marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))))
+
+    def release(self) -> None:
+        if self.claimed is not None:
+            release(self.claimed)
+
+
+def _claim_wave(due: range, pool: _Pool, size: int, cutoff: float, spare_candidates: int) -> DataFrame:
+    """The claims of the names at the `due` positions, before which all are settled, as `owner` and `position`."""
+    spark, shortlist = pool.names.sparkSession, size - 1 + spare_candidates
+    # While one task can hold all that the wave may claim, shortlists are joined where they are.
+    strategy = "broadcast" if len(due) * size <= rows_per_task(spark) else "shuffle_hash"
+
+    def search(sought: DataFrame, free: DataFrame, limit: int) -> DataFrame:
+        found = best_matches(sought.select("member"), cutoff, limit, free, later_only=True, numbered=True)
+        found = found.withColumnRenamed("name", "member").join(sought.hint(strategy), "member")
+        return found.selectExpr("position AS name", f"{limit} AS shortlist", "candidates")
+
+    free = pool.free_from(due.start)
+    found = materialize_alone(spark, partial(search, free.where(F.col("position") < due.stop), free, shortlist))
+    range_of_name, pending = _ranges(found, due, shortlist)
+    walk = _Walk(size - 1, range_of_name, strategy, found)
     while True:
         while pending:
             log.info("greedy walk: walking %d ranges", len(pending))
             pending = walk.revise(pending)
-        claims = walk.trail().where("owner IS NOT NULL").selectExpr("owner", "text AS member")
+        claims = walk.trail().where("owner IS NOT NULL").selectExpr("owner", "text AS position")
         stalled = walk.trail().where("ran_out").selectExpr("range", "text AS name")
         first, pending, count = measure(stalled, first=F.min("name"), ranges=F.collect_set("range"), names=F.count("*"))
         if first is None:
-            release(*walk.choices)
             return claims
         shortlist = min(shortlist * SHORTLIST_GROWTH, WHOLE_LIST)
         log.info("greedy walk: refilling %d shortlists to %d candidates", count, shortlist)
         # The walk is final up to the first stalled name, so what was claimed before it is gone for good.
-        free = names.where(F.col("member") > first).join(claims.where(F.col("owner") < first), "member", "anti")
-        search = partial(best_matches, stalled.select("name"), cutoff, shortlist, free, later_only=True)
-        found = materialize_alone(spark, search)
-        walk.offer(stalled.join(found, "name", "left"), shortlist)
-        release(found)
+        left = pool.without(claims.where(F.col("owner") < first))
+        sought = pool.names.join(stalled.selectExpr("name AS position").hint(strategy), "position", "semi")
+        found = materialize_alone(spark, partial(search, sought, left.free_from(first + 1), shortlist))
+        nothing = stalled.selectExpr("name", f"{shortlist} AS shortlist", "cast(array() AS array<long>) AS candidates")
+        walk.choices += [found, materialize(nothing.join(found, "name", "anti"))]
+        left.release()
+
+
+def _ranges(choices: DataFrame, due: range, shortlist: int) -> tuple[Column, range]:
+    """Cut the names into runs whose shortlists fit a task. Returns the range of a `name`, and all the ranges."""
+    capacity = rows_per_task(choices.sparkSession)
+    width = max(capacity // shortlist, 1)
+    stretch = f"int((name - {due.start}) DIV {width})"
+    sizes = dict(choices.groupBy(F.expr(stretch)).agg(F.sum(F.size("candidates"))).collect())
+    numbers, count, room = [], 0, 0
+    for size in (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)):
+        if size > max(room, 0):
+            count, room = count + 1, capacity
+        numbers.append(count - 1)
+        room -= size
+    return F.expr(f"array({', '.join(map(str, numbers))})[{stretch}]"), range(count)
 
 
 class _Walk:
-    """The shortlists, each stored once, and for every range the table that holds its latest trail."""
+    """The shortlists, each stored once, and for every range the table that holds its latest trail.
 
-    def __init__(self, wanted: int):
-        self.wanted = wanted
-        self.choices: list[DataFrame] = []
-        self.trails: dict[DataFrame, set[int]] = {}
+    The `choices` give a `name` up to `shortlist` `candidates`. Of several for one name, the longest counts.
+    """
 
-    def offer(self, choices: DataFrame, shortlist: int) -> None:
-        """Add shortlists of up to `shortlist` candidates. Of several for one name, the longest counts."""
-        self.choices.append(materialize(choices.drop("similarity").withColumn("shortlist", F.lit(shortlist))))
+    def __init__(self, wanted: int, range_of_name: Column, strategy: str, choices: DataFrame):
+        self.wanted, self.range_of_name, self.strategy, self.choices = wanted, range_of_name, strategy, [choices]
+        self.trails: dict[DataFrame, set[int]] = {}
 
     def trail(self) -> DataFrame:
         parts = [table.where(_in_ranges(ranges)) for table, ranges in self.trails.items() if ranges]
@@ -109,13 +157,11 @@ class _Walk:
     def revise(self, ranges: Collection[int]) -> list[int]:
         """Walk the ranges under the present claims, and return those whose assumptions that has made wrong."""
         wanted, before = self.wanted, self.trail().where("owner IS NOT NULL")
-        informed = union_all(self.choices).where(_in_ranges(ranges))
-        taken = before.where(F.col("range") < max(ranges)).groupBy("text").agg(F.min("range"))
-        for role in ("name", "candidate"):
-            informed = balanced_join(informed, taken.toDF(role, f"{role}_taken"), role, "left")
-            informed = informed.withColumn(f"{role}_taken", F.expr(f"coalesce({role}_taken < range, false)"))
-        ordered = informed.select(*CHOICE).repartition("range")
-        ordered = ordered.sortWithinPartitions("range", "name", F.desc("shortlist"), "place")
+        informed = union_all(self.choices).withColumn("range", self.range_of_name).where(_in_ranges(ranges))
+        if self.trails:
+            taken = self._taken_before(informed, before.where(F.col("range") < max(ranges)))
+            informed = informed.unionByName(taken, allowMissingColumns=True)
+        ordered = informed.repartition("range").sortWithinPartitions("range", "name", F.desc("shortlist"))
         walked = materialize(ordered.mapInArrow(lambda rows: _walk_ranges(rows, wanted), from_arrow_schema(TRAIL)))
 
         self.trails = {table: held.difference(ranges) for table, held in self.trails.items()} | {walked: set(ranges)}
@@ -124,6 +170,13 @@ class _Walk:
         release(*(table for table, held in self.trails.items() if not held))
         return mistaken
 
+    def _taken_before(self, choices: DataFrame, claims: DataFrame) -> DataFrame:
+        """For each range, a row without a name whose `candidates` are those of its texts that an earlier one claims."""
+        texts = choices.selectExpr("range", "explode(array_append(candidates, name)) AS text")
+        first_claims = claims.groupBy("text").agg(F.min("range").alias("first_claim"))
+        taken = texts.join(first_claims.hint(self.strategy), "text").where("first_claim < range")
+        return taken.groupBy("range").agg(F.collect_set("text").alias("candidates"))
+
     def _mistaken(self, old_claims: DataFrame, walked: DataFrame) -> list[int]:
         claims = old_claims.union(walked.where("owner IS NOT NULL")).groupBy("range", "text").count()
         changed = materialize(claims.where("count = 1").select("text"))
@@ -141,32 +194,30 @@ def _in_ranges(ranges: Collection[int]) -> Column:
 
 
 def _walk_ranges(batches: Iterator[pa.RecordBatch], wanted: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(batch[name].to_numpy(zero_copy_only=False) for name in CHOICE)))
+    keys = ("range", "name", "shortlist")
+    rows = (row for batch in batches for row in zip(*(batch[key].to_pylist() for key in keys), batch["candidates"]))
     for number, choices in groupby(rows, itemgetter(0)):
         taken_before, owners, stalled = _walk_range(choices, wanted)
         trail = [(number, text, taken, owners.get(text), text in stalled) for text, taken in taken_before.items()]
-        yield pa.record_batch(list(zip(*trail)), schema=TRAIL)
+        yield pa.record_batch(list(zip(*sorted(trail))), schema=TRAIL)
 
 
-def _walk_range(choices: Iterator[tuple], wanted: int) -> tuple[dict[str, bool], dict[str, str], set[str]]:
+def _walk_range(choices: Iterator[tuple], wanted: int) -> tuple[dict[int, bool], dict[int, int], set[int]]:
     """The assumptions that one range relied on, the owner of each text that it claimed, and its stalled names."""
-    taken_before, owners, stalled = {}, {}, set()
+    assumed_taken, taken_before, owners, stalled = set(), {}, {}, set()
 
-    def is_free(text: str, assumed_taken: bool) -> bool:
-        return not taken_before.setdefault(text, assumed_taken) and text not in owners
+    def is_free(text: int) -> bool:
+        return not taken_before.setdefault(text, text in assumed_taken) and text not in owners
 
     for name, offers in groupby(choices, itemgetter(1)):
-        shortlist, offers = next(groupby(offers, itemgetter(2)))
-        members = []
-        for *_, place, candidate, name_taken, candidate_taken in offers:
-            if not is_free(name, name_taken) or candidate is None:
-                break
-            if is_free(candidate, candidate_taken):
-                members.append(candidate)
-            if len(members) == wanted:
-                break
-            if place == shortlist:
+        *_, shortlist, candidates = next(offers)
+        candidates = candidates.values.to_numpy().tolist()
+        if name is None:
+            assumed_taken.update(candidates)
+        elif is_free(name):
+            members = list(islice(filter(is_free, candidates), wanted))
+            if len(members) < wanted and len(candidates) == shortlist:
                 stalled.add(name)
-        if members:
-            owners.update(dict.fromkeys([name, *members], name))
+            if members:
+                owners.update(dict.fromkeys([name, *members], name))
     return taken_before, owners, stalled

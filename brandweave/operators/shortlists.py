@@ -10,42 +10,73 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from brandweave.functions.similarity import common_subsequences, similarity
 from brandweave.functions.tokens import tokens_of
-from brandweave.operators.comparison import MATCHES, MATCHES_PER_BATCH
+from brandweave.operators.comparison import MATCHES_PER_BATCH
 from brandweave.operators.tiles import SLACK
 
 NAMES_AT_ONCE, PAIRS_AT_ONCE = 1024, 200_000
 # A token that more than this share of the candidates have is counted faster by a mask than by their positions.
 COMMON_SHARE = 1 / 64
+SIMILARITIES = pa.list_(pa.float64())
+
+
+def candidate_blocks(batches: Iterator[pa.RecordBatch], characters: int) -> Iterator[pa.RecordBatch]:
+    """Pack rows of a `text` and its `key` into rows of sorted `texts` and their `keys`, of about `characters` each."""
+    held, seen = [], 0
+    for batch in filter(len, batches):
+        ends = seen + np.cumsum(pc.utf8_length(batch["text"]).to_numpy())
+        start = 0
+        for stop in np.flatnonzero(np.diff(ends // characters, prepend=seen // characters)) + 1:
+            yield _block([*held, batch[start:stop]])
+            held, start = [], stop
+        if start < len(batch):
+            held.append(batch[start:])
+        seen = ends[-1]
+    if held:
+        yield _block(held)
+
+
+def _block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(parts).sort_by("text")
+    texts, keys = (pa.ListArray.from_arrays([0, len(rows)], rows[name].combine_chunks()) for name in ("text", "key"))
+    return pa.record_batch({"texts": texts, "keys": keys})
 
 
 def sweep(batches: Iterator[pa.RecordBatch], cutoff: float, limit: int, later_only: bool) -> Iterator[pa.RecordBatch]:
-    """Each name's best `limit` matches over rows that pair a block of `names` with a block of sorted `candidates`."""
+    """Each name's best `limit` matches over rows that pair a block of `names` with one of the `candidate_blocks`.
+
+    A `name` with any match yields one row, with the keys of its `candidates` and their `similarities`, best first.
+    """
     shortlists: dict[int, _Shortlists] = {}
     for batch in batches:
-        for block, names, candidates in zip(batch["block"].to_pylist(), batch["names"], batch["candidates"]):
+        schema = pa.schema({"name": pa.string(), "similarities": SIMILARITIES, "candidates": batch["keys"].type})
+        for block, names, texts, keys in zip(batch["block"].to_pylist(), batch["names"], batch["texts"], batch["keys"]):
             if block not in shortlists:
                 shortlists[block] = _Shortlists(names.as_py(), cutoff, limit)
-            shortlists[block].consider(_Candidates(candidates.values.to_numpy(zero_copy_only=False), later_only))
-    matches = []
+            texts, keys = (column.values.to_numpy(zero_copy_only=False) for column in (texts, keys))
+            shortlists[block].consider(_Candidates(texts, keys, later_only))
+    found, matches = [], 0
     for name, best in (entry for block in shortlists.values() for entry in zip(block.names, block.best)):
-        matches += [(name, candidate, score) for score, candidate in best]
-        if len(matches) >= MATCHES_PER_BATCH:
-            yield pa.record_batch(list(zip(*matches)), schema=MATCHES)
-            matches = []
-    if matches:
-        yield pa.record_batch(list(zip(*matches)), schema=MATCHES)
+        if best:
+            found.append((name, *zip(*sorted(best, reverse=True))))
+            matches += len(best)
+        if matches >= MATCHES_PER_BATCH:
+            yield pa.record_batch(list(zip(*found)), schema=schema)
+            found, matches = [], 0
+    if found:
+        yield pa.record_batch(list(zip(*found)), schema=schema)
 
 
 class _Candidates:
     """One block of candidates by rising length, with the holders of each token."""
 
-    def __init__(self, ordered: np.ndarray, later_only: bool):
+    def __init__(self, ordered: np.ndarray, keys: np.ndarray, later_only: bool):
         lengths = np.fromiter(map(len, ordered), np.int64)
         self.ordered, self.later_only, self.ranks = ordered, later_only, np.argsort(lengths, kind="stable")
-        self.texts, self.lengths = ordered[self.ranks], lengths[self.ranks]
+        self.texts, self.keys, self.lengths = ordered[self.ranks], keys[self.ranks], lengths[self.ranks]
         tokens = tokens_of(self.texts, [])
         encoded = tokens.flatten().dictionary_encode()
         codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
@@ -87,14 +118,14 @@ def _needs(sizes: np.ndarray, counts: np.ndarray, length: int, bound: float) ->
 
 
 class _Shortlists:
-    """One block of names by rising length, each with a heap of its `best` (similarity, candidate) so far."""
+    """One block of names by rising length, each with a heap of its `best` (similarity, key) so far."""
 
     def __init__(self, names: list[str], cutoff: float, limit: int):
         self.names, self.cutoff, self.limit = np.array(sorted(names, key=len), object), cutoff, limit
         tokens = tokens_of(self.names, [])
         self.tokens = np.split(tokens.flatten().to_numpy(), tokens.offsets.to_numpy()[1:-1])
         self.lengths, self.bounds = tokens.value_lengths().to_numpy(), np.full(len(names), float(cutoff))
-        self.best: list[list[tuple[float, str]]] = [[] for _ in names]
+        self.best: list[list[tuple[float, str | int]]] = [[] for _ in names]
 
     def consider(self, candidates: _Candidates) -> None:
         """Let the candidates displace worse ones. Names of like length are aligned together, a few at a time."""
@@ -120,15 +151,16 @@ class _Shortlists:
         likely = likely[np.lexsort((-candidates.ranks[columns[likely]], -highest[likely], rows[likely]))]
         numbers, starts = np.unique(rows[likely], return_index=True)
         for number, own in zip(numbers, np.split(likely, starts[1:])):
-            self._score(number, zip(highest[own].tolist(), candidates.texts[columns[own]]))
+            keys, offered = candidates.keys[columns[own]].tolist(), candidates.texts[columns[own]]
+            self._score(number, zip(highest[own].tolist(), keys, offered))
 
-    def _score(self, number: int, offers: Iterator[tuple[float, str]]) -> None:
+    def _score(self, number: int, offers: Iterator[tuple[float, str | int, str]]) -> None:
         """Score a name's candidates by falling upper bound, until no other can be among its best."""
         name, best = self.names[number], self.best[number]
-        for highest, candidate in offers:
-            if len(best) == self.limit and (highest, candidate) < best[0]:
+        for highest, key, candidate in offers:
+            if len(best) == self.limit and (highest, key) < best[0]:
                 break
             if (score := similarity(name, candidate)) >= self.cutoff:
-                (heapq.heappushpop if len(best) == self.limit else heapq.heappush)(best, (score, candidate))
+                (heapq.heappushpop if len(best) == self.limit else heapq.heappush)(best, (score, key))
         if len(best) == self.limit:
             self.bounds[number] = best[0][0]

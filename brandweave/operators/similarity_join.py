@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from brandweave.functions.tokens import bucket_of, rare_first, unranked_tokens
 from brandweave.operators.comparison import Comparison
-from brandweave.operators.relational import top_rows
 from brandweave.operators.selections import Selection, every_match, spanning_matches
-from brandweave.operators.shortlists import sweep
+from brandweave.operators.shortlists import candidate_blocks, sweep
 from brandweave.operators.tiles import SLACK, TILE, Tiling, tile_side
 from brandweave.workspace import materialize, measure, release, run_together, tasks_for
 
@@ -62,34 +61,53 @@ def count_similar_pairs(labelled_names: DataFrame, cutoffs: Sequence[float]) ->
 
 
 def best_matches(
-    names: DataFrame, cutoff: float, limit: int, candidates: DataFrame | None = None, later_only: bool = False
+    names: DataFrame,
+    cutoff: float,
+    limit: int,
+    candidates: DataFrame | None = None,
+    later_only: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
     """Each name's best `limit` candidates with their `place`: higher similarity first, then the greater text.
 
     Candidates default to the other names; `later_only` admits only those that sort after the name.
 
-    Both sides are packed into blocks once. A task holds one block of names and reads one lane of the stored candidate
-    blocks, one after another. No text is shuffled again for each block that it meets, and a name yields at most `limit`
-    rows per lane, however many texts resemble it.
+    `numbered` is for searching the same candidates again and again. They must then be a scan of a stored table with a
+    second column of numbers that sort like the texts, and are read where they lie. The result is then one row per
+    `name` that has a match, with the numbers of its `candidates` in order of place.
+
+    A task holds one block of names and reads one lane of the stored candidates, block after block. No candidate is
+    shuffled, and a name yields one shortlist per lane, however many texts resemble it.
     """
     _check_cutoff(cutoff)
     spark = names.sparkSession
     names = materialize(names.toDF("text").where("text != ''"))
-    candidates = names if candidates is None else candidates.toDF("text").where("text != ''")
-    sizes = partial(measure, texts=F.count("*"), characters=F.zeroifnull(F.sum(F.length("text"))))
-    sought, offered = run_together(spark, partial(sizes, names), partial(sizes, candidates))
+    if not numbered:
+        candidates = (names if candidates is None else materialize(candidates.toDF("text"))).select("text", "text")
+    candidates = candidates.toDF("text", "key").where("text != ''")
+    sizes = partial(measure, names, texts=F.count("*"), characters=F.zeroifnull(F.sum(F.length("text"))))
+    sought, offered = run_together(spark, sizes, candidates.count)
     cores = spark.sparkContext.defaultParallelism
     tasks = max(min(cores * math.ceil(sought.characters / NAME_BLOCK / cores), sought.texts), 1)
-    lanes = min(tasks_for(spark, offered.texts), MAX_LANES)
-    blocks = lanes * max(math.ceil(offered.characters / CANDIDATE_BLOCK / lanes), 1)
-    stored = materialize(_packed(candidates, blocks).selectExpr("texts AS candidates"))
-    held = _packed(names, tasks).selectExpr("block", "texts AS names")
+    lanes = min(tasks_for(spark, offered), MAX_LANES)
+    keys = f"array<{candidates.schema['key'].dataType.simpleString()}>"
+    pack = partial(candidate_blocks, characters=CANDIDATE_BLOCK)
+    passing = candidates.coalesce(lanes).mapInArrow(pack, f"texts array<string>, keys {keys}")
+    held = _packed(names, tasks).selectExpr("block", "texts AS names").hint("shuffle_replicate_nl")
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return sweep(batches, cutoff, max(limit, 1), later_only)
 
-    found = stored.coalesce(lanes).crossJoin(held.hint("shuffle_replicate_nl")).mapInArrow(best, MATCH_COLUMNS)
-    return top_rows(found, ["name"], [F.desc("similarity"), F.desc("candidate")], limit)
+    found = passing.crossJoin(held).mapInArrow(best, f"name string, similarities array<double>, candidates {keys}")
+    if lanes > 1:
+        offers = "sort_array(flatten(collect_list(arrays_zip(similarities, candidates))), false)"
+        found = found.repartition("name").groupBy("name").agg(F.expr(f"slice({offers}, 1, {max(limit, 1)}) AS best"))
+        found = found.select("name", "best.similarities", "best.candidates")
+    if numbered:
+        return found.select("name", "candidates")
+    matches = found.selectExpr("name", "similarities", "posexplode(candidates) AS (at, candidate)")
+    matches = matches.selectExpr("name", "candidate", "similarities[at] AS similarity", "at + 1 AS place")
+    return matches.where(F.col("place") <= limit)
 
 
 def _packed(texts: DataFrame, blocks: int) -> DataFrame:

@@ -8,7 +8,7 @@ from brandweave.operators.similarity_join import best_matches
 from brandweave.operators.tiles import TILES_ACROSS_INPUT, tile_side
 from brandweave.plans.spelling_clusters import leftover_publish_job
 from brandweave.plans.weekly import weekly_run
-from brandweave.workspace import ROWS_PER_TASK_SETTING
+from brandweave.workspace import ROWS_PER_TASK_SETTING, materialize
 from tests import brute_force
 from tests.support import bag, rows, write_tables
 from tests.test_similarity_operators import names_frame, spellings
@@ -89,3 +89,37 @@ def test_a_week_does_not_search_for_claimed_names(spark, two_waves, searched):
     data, expected = two_waves
     assert rows(weekly_run(spark, data), "crawled_name", "cluster_id") == expected
     assert searched == {"Acme", "Birch", "Kudzu", "Zoo"}
+
+
+@pytest.fixture
+def stored_texts(monkeypatch):
+    """Every row that the search and the walk have stored, as text."""
+    stored = []
+
+    def recording(table):
+        table = materialize(table)
+        stored.extend(map(str, table.collect()))
+        return table
+
+    for module in (claims, similarity_join):
+        monkeypatch.setattr(module, "materialize", recording)
+    return stored
+
+
+def test_publishing_leftovers_does_not_copy_the_last_name_for_every_wave(spark, two_waves, stored_texts):
+    data, expected = two_waves
+    assert rows(leftover_publish_job(spark, data), "crawled_name", "cluster_id") == expected
+    assert sum("Zoo" in row for row in stored_texts) == 1
+
+
+@pytest.mark.parametrize("rows_per_task, lanes", [(1000, 1), (30, 4)])
+def test_numbered_shortlists_are_exact_and_travel_as_one_row(spark, configure, monkeypatch, rows_per_task, lanes):
+    configure({ROWS_PER_TASK_SETTING: rows_per_task})
+    monkeypatch.setattr(similarity_join, "CANDIDATE_BLOCK", 200)
+    names = spellings(5)
+    pool = materialize(spark.createDataFrame(list(zip(names, range(len(names))))).repartition(4))
+    closest = {name: brute_force.closest(name, set(names) - {name}, 8, 0.6) for name in names}
+    expected = {name: [names.index(candidate) for _, candidate in best] for name, best in closest.items() if best}
+    found = best_matches(names_frame(spark, names), 0.6, 8, pool, numbered=True)
+    assert sorted(found.collect()) == sorted(expected.items())
+    assert rows_shuffled(found._jdf.queryExecution().executedPlan()) <= (1 + lanes) * len(names)
