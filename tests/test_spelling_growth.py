@@ -123,3 +123,9 @@ def test_numbered_shortlists_are_exact_and_travel_as_one_row(spark, configure, m
     found = best_matches(names_frame(spark, names), 0.6, 8, pool, numbered=True)
     assert sorted(found.collect()) == sorted(expected.items())
     assert rows_shuffled(found._jdf.queryExecution().executedPlan()) <= (1 + lanes) * len(names)
+
+
+def test_a_week_does_not_copy_the_last_name_for_every_wave(spark, two_waves, stored_texts):
+    data, expected = two_waves
+    assert rows(weekly_run(spark, data), "crawled_name", "cluster_id") == expected
+    assert sum("Zoo" in row for row in stored_texts) == 1
