@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brandweave.functions.keys import nulls_last
 from brandweave.functions.text import unquoted
+from brandweave.operators.key_filter import KeyFilter
 from brandweave.operators.relational import balanced_join
 from brandweave.schemas import BY_MATCH, LINKS
 
@@ -24,6 +25,11 @@ def normalized_dictionary(crawled_brands: DataFrame) -> DataFrame:
     )
 
 
+def dictionary_entries(crawled_brands: DataFrame, names: KeyFilter) -> DataFrame:
+    """The rows of `normalized_dictionary` that pass `names`. The others are dropped before they are shuffled."""
+    return normalized_dictionary(names.passing(crawled_brands.withColumn("crawled_name", unquoted("crawled_name"))))
+
+
 def dictionary_from_catalog(catalog: DataFrame, store_ranks: DataFrame) -> DataFrame:
     """Each brand of a prepared catalog with its stores, and example links from its two preferred stores."""
     per_store = catalog.groupBy("brand", "store_name").agg(F.min(nulls_last("product_url", "image_url")).alias("page"))

@@ -14,10 +14,15 @@ IS_CLUSTERED = f"source IN ('{BY_MATCH}', '{BY_SPELLING}') AND cluster_id > 0"
 IS_CURATED = "standard_name != ''"
 
 
+def cluster_rows(master: DataFrame, source: str = BY_MATCH) -> DataFrame:
+    """The (`cluster_id`, `crawled_name`) of one source, as often as the master has them."""
+    clustered = master.where(F.col("source") == source).where("cluster_id > 0 AND crawled_name IS NOT NULL")
+    return clustered.select("cluster_id", "crawled_name")
+
+
 def stored_clusters(master: DataFrame, source: str = BY_MATCH) -> DataFrame:
     """The distinct (`cluster_id`, `crawled_name`) of one source. In a dirty master a name may be in several."""
-    clustered = master.where(F.col("source") == source).where("cluster_id > 0 AND crawled_name IS NOT NULL")
-    return clustered.select("cluster_id", "crawled_name").distinct()
+    return cluster_rows(master, source).distinct()
 
 
 def abnormal_clusters(master: DataFrame, max_size: int = MAX_PLAUSIBLE_SIZE) -> DataFrame:

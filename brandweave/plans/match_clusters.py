@@ -20,12 +20,13 @@ from brandweave.entities.changes import (
     with_query_type,
     write_result_folders,
 )
-from brandweave.entities.dictionary import normalized_dictionary
-from brandweave.entities.links import BRANDS, dictionary_links, links_through_products
-from brandweave.entities.master import stored_clusters
+from brandweave.entities.dictionary import dictionary_entries, dictionary_names, normalized_dictionary
+from brandweave.entities.links import BRANDS, dictionary_links, links_through_products, with_names
+from brandweave.entities.master import cluster_rows
 from brandweave.entities.matches import DEFAULT_MATCH_SOURCES, DEFAULT_SEGMENT, distinct_dates, feed
 from brandweave.entities.products import products_by_name
 from brandweave.functions.dates import on_date
+from brandweave.operators.key_filter import KeyFilter
 from brandweave.operators.merging import FRESH, KEPT, Merge, linked_sets, merge_sets
 from brandweave.operators.relational import balanced_join, greatest_value
 from brandweave.plans.staging import staged_tables
@@ -45,7 +46,7 @@ def new_clusters(links: DataFrame, master: DataFrame, max_size: int | None = Non
 
 def merge_into_master(links: DataFrame, master: DataFrame, max_size: int | None = None) -> Merge:
     """Merge the `new_clusters` of the links into the master's match clusters."""
-    return merge_sets(stored_clusters(master), new_clusters(links, master, max_size), *MEMBER)
+    return merge_sets(cluster_rows(master), new_clusters(links, master, max_size), *MEMBER)
 
 
 def publish_match_clusters(
@@ -53,18 +54,20 @@ def publish_match_clusters(
 ) -> tuple[DataFrame, DataFrame]:
     """Write the changed members of a merge and the names left without a cluster, and return both.
 
-    `members` and `dictionary` are read twice and should be stored. Without a master, every change is an insert.
+    `members` is read several times and should be stored. `dictionary` may be normalized or as supplied. Without a
+    master, every change is an insert.
     """
     spark = members.sparkSession
     changed = members.where(F.col("change") != KEPT).withColumn("source", F.lit(BY_MATCH))
-    tagged = with_query_type(changed, no_rows(spark, MASTER) if master is None else master).withColumn(
+    names = KeyFilter(changed.select("crawled_name"))
+    tagged = with_query_type(changed, no_rows(spark, MASTER) if master is None else names.passing(master)).withColumn(
         "folder", F.when(F.col("change") == FRESH, NEW_MATCH_CLUSTERS).otherwise(GROWN_MATCH_CLUSTERS)
     )
     clustered = members.select("crawled_name").distinct()
-    unmatched = dictionary.select("crawled_name").join(clustered, "crawled_name", "anti")
+    unmatched = dictionary_names(dictionary).join(clustered, "crawled_name", "anti")
     published, unmatched = run_together(
         spark,
-        partial(materialize, as_published(tagged.drop("change"), dictionary, run_time)),
+        partial(materialize, as_published(tagged.drop("change"), dictionary_entries(dictionary, names), run_time)),
         partial(replace_parquet, unmatched, f"{folder}/{UNMATCHED_BRANDS}"),
     )
     write_result_folders(published, folder, (NEW_MATCH_CLUSTERS, GROWN_MATCH_CLUSTERS))
@@ -86,10 +89,11 @@ def brand_cluster_job(
     """
     data = staged_tables(spark, staging_dir, data) if staging_dir else data
     matches, crawled_brands, master = read_tables(spark, data, "staged_matches", "crawled_brands", "brand_master")
-    dictionary = materialize(normalized_dictionary(crawled_brands))
-    members = materialize(merge_into_master(dictionary_links(matches, dictionary), master).members)
+    matched = KeyFilter(with_names(matches).select(F.explode(F.array(*BRANDS)).alias("crawled_name")))
+    links = dictionary_links(matches, dictionary_entries(crawled_brands, matched))
+    members = materialize(merge_into_master(links, master).members)
     folder = output_folder(spark, output_dir, "brand_cluster_job")
-    return publish_match_clusters(members, dictionary, master, folder, run_time)[0]
+    return publish_match_clusters(members, crawled_brands, master, folder, run_time)[0]
 
 
 def brand_cluster_first_run(

@@ -16,10 +16,11 @@ from brandweave.entities.changes import (
     with_query_type,
     write_result_folders,
 )
-from brandweave.entities.dictionary import normalized_dictionary, unmatched_names
+from brandweave.entities.dictionary import dictionary_entries, unmatched_names
 from brandweave.entities.master import stored_clusters
 from brandweave.operators.claims import claim_clusters
 from brandweave.operators.components import connected_components
+from brandweave.operators.key_filter import KeyFilter
 from brandweave.operators.numbering import number_rows
 from brandweave.operators.relational import balanced_join, greatest_value, with_group_size
 from brandweave.operators.similarity_join import best_matches, spanning_links
@@ -125,8 +126,9 @@ def leftover_publish_job(
     in_use = master.select("cluster_id").union(match_clusters.select("cluster_id"))
     new = renumber_unknown(clusters, stored_clusters(master, BY_SPELLING), greatest_value(in_use, "cluster_id"))
     assigned = _filed(new, BY_SPELLING, NEW_SPELLING_CLUSTERS).union(_filed(leftovers, UNCLUSTERED, UNCLUSTERED_BRANDS))
-    tagged = with_query_type(assigned, master)
-    published = materialize(as_published(tagged, normalized_dictionary(crawled_brands), run_time))
+    names = KeyFilter(clusters.union(leftovers).select("crawled_name"))
+    tagged = with_query_type(assigned, names.passing(master), hot_names=False)
+    published = materialize(as_published(tagged, dictionary_entries(crawled_brands, names), run_time, hot_names=False))
     write_result_folders(published, folder, (NEW_SPELLING_CLUSTERS, UNCLUSTERED_BRANDS))
     return published.drop("folder")
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from brandweave.entities.matches import DEFAULT_MATCH_SOURCES, DEFAULT_SEGMENT, added_pairs, attach_to_sides, feed
 from brandweave.entities.products import of_stores
 from brandweave.functions.text import clean_brand
+from brandweave.operators.key_filter import KeyFilter
+from brandweave.schemas import PAIR
 from brandweave.sources.files import read_note, replace_parquet, write_note
 from brandweave.sources.tables import Data, Tables, read_tables
-from brandweave.workspace import output_folder, run_together
+from brandweave.workspace import materialize, output_folder, run_together
 
 HANDOVER_NOTE = "_STAGED_TABLES"
 
@@ -40,13 +42,15 @@ def stage_match_delta(
     snapshots, products, priorities, dictionary = read_tables(
         spark, data, "match_snapshots", "product_dim", "store_priorities", "crawled_brands"
     )
-    products = products.where(F.col("product_segment") == segment)
+    added = materialize(added_pairs(feed(snapshots, segment, match_sources)))
+    matched = KeyFilter(added.select(F.explode(F.array(*PAIR)).alias("uuid_n")))
+    products = matched.passing(products.where(F.col("product_segment") == segment))
     if stores is None:
         products = of_stores(products, "source", priorities)
     else:
         products = products.where(F.col("source").isin(*stores))
     brands = products.select(F.col("uuid_n").alias("sku_uuid"), clean_brand("brand").alias("brand")).distinct()
-    delta = attach_to_sides(added_pairs(feed(snapshots, segment, match_sources)), brands, "sku_uuid")
+    delta = attach_to_sides(added, brands, "sku_uuid")
     if clean_dictionary:
         dictionary = dictionary.withColumn("crawled_name", clean_brand("crawled_name"))
 
